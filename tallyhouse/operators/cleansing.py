@@ -58,14 +58,14 @@ def cleanse_orders(orders: DataFrame) -> DataFrame:
     typed = orders.withColumnsRenamed(as_sent).transform(
         with_columns_once, {name: parse(F.col(as_sent[name])) for name, parse in _PARSERS.items()}
     )
-    # Both repairs look at the values as sent, so they stand in one projection.
+    unreadable = any_of(F.isnotnull(as_sent[name]) & F.isnull(name) for name in _PARSERS)
+    # The verdict and both repairs look at the values as sent, so they stand in one projection.
     repaired = typed.withColumns(
-        {"gross_sales": _repaired_sales(), "unit_price": _repaired_price()}
+        {"readable": ~unreadable, "gross_sales": _repaired_sales(), "unit_price": _repaired_price()}
     ).withColumn("net_sales", F.round((1 - F.col("discount")) * F.col("gross_sales"), 2))
 
-    unreadable = any_of(F.col(as_sent[name]).isNotNull() & F.isnull(name) for name in _PARSERS)
     oversized = any_of(F.abs(name) >= AMOUNT_LIMIT for name in ("gross_sales", "net_sales"))
-    judged = repaired.withColumn("converted", ~unreadable & ~oversized.eqNullSafe(True))
+    judged = repaired.withColumn("converted", F.col("readable") & ~oversized.eqNullSafe(True))
     values = {
         field.name: F.when(F.col("converted"), F.col(field.name)).cast(field.dataType)
         for field in ORDER_VALUES

@@ -4,21 +4,20 @@ The regular load never touches a stored line, so a corrected profit, date or qua
 it. This load applies such corrections.
 """
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_null
-from tallyhouse.operators.changes import greatest_per_key, upsert, within_range_of
+from tallyhouse.operators.changes import greatest_per_key
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
+from tallyhouse.operators.merging import merge_into
 from tallyhouse.plans.gold import with_member_keys
-from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, required_columns
+from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, required_columns
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.scratch import write_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
-_VALUES = [name for name in FACT_ORDERS.names if name not in FACT_GRAIN]
-
 
 def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the fact with the waiting orders merged in, each row with what happened to it."""
@@ -30,33 +29,11 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Merge the latest sound version of each line of ``orders`` into the fact, all or nothing.
 
-    ``orders`` are bronze rows with a ``delivery_no``. Only the fact's files that hold a corrected
-    line are rewritten. Returns the merged fact with ``merge_action`` INSERTED, UPDATED or KEPT.
+    ``orders`` are bronze rows with a ``delivery_no``. Merging them again changes nothing. Returns
+    the merged fact with ``merge_action`` INSERTED, UPDATED or KEPT.
     """
-    fact = warehouse.gold["fact_orders"]
-    stored = within_range_of(fact.read_with_file_names(), orders, "order_id").select(
-        *FACT_GRAIN, F.struct(*_VALUES).alias("stored"), "file_name"
-    )
-    action = F.when(F.isnull("stored"), "INSERTED").otherwise("UPDATED")
-    corrections = write_scratch(
-        latest_versions(warehouse, orders)
-        .join(stored, list(FACT_GRAIN), "left")
-        .where(~F.struct(*_VALUES).eqNullSafe(F.col("stored")))
-        .select(*FACT_ORDERS.names, action.alias("merge_action"), "file_name"),
-        inserted=F.count_if(F.isnull("file_name")),
-        files=F.collect_set("file_name"),
-    )
-
-    def kept(paths: list[str]) -> DataFrame:
-        return fact.read(paths).withColumn("merge_action", F.lit("KEPT"))
-
-    touched, untouched = fact.split_by_files(set(corrections.metrics["files"]))
-    if not corrections.count:
-        return kept(untouched)
-    with fact.stage(upsert(kept(touched), corrections.rows, FACT_GRAIN)) as rewritten:
-        fact.replace_all_but(untouched, rewritten, rows_added=corrections.metrics["inserted"])
-    corrections.folder.discard()
-    return kept(untouched).unionByName(rewritten.rows)
+    fact, versions = warehouse.gold["fact_orders"], latest_versions(warehouse, orders)
+    return merge_into(fact, versions, FACT_GRAIN, operator.ne, keys_like=orders)
 
 
 def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -67,4 +44,4 @@ def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     keyed = cleanse_orders(with_member_keys(orders, warehouse))
     loadable = keyed.where(~any_null(required_columns(FACT_ORDERS)))
     versions = conform(loadable, FACT_ORDERS, "delivery_no")
-    return greatest_per_key(versions, FACT_GRAIN, ["delivery_no", *_VALUES]).drop("delivery_no")
+    return greatest_per_key(versions, FACT_GRAIN, ["delivery_no", *FACT_VALUES]).drop("delivery_no")

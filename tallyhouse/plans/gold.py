@@ -147,6 +147,6 @@ def _enforce(delta: DataFrame, constraints: list[Check]) -> None:
     results = run_checks(delta, constraints).collect()
     broken = {result.dq_check_name: result.rows_failed for result in results if result.rows_failed}
     if broken:
-        number = ErrorNumber.VALUE_REQUIRED if "NOT_NULL" in broken else ErrorNumber.KEY_REPEATED
+        number = ErrorNumber.KEY_REPEATED if "UNIQUE" in broken else ErrorNumber.VALUE_REQUIRED
         counts = ", ".join(f"{name} by {rows}" for name, rows in broken.items())
         raise LoadRefused(number, f"Constraints would be broken: {counts} of the rows.")

@@ -14,7 +14,7 @@ from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.gold import with_member_keys
 from tallyhouse.quality.rules import REQUIRED_OF_ORDERS
-from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, ORDER_IDS, ORDERS
+from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, ORDER_IDS, ORDERS
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -45,11 +45,10 @@ def load_with_quarantine(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
         quarantine.replace(staged)
 
     # Of several rows for a line, that of the earliest delivery and then the lowest customer loads.
-    values = [name for name in FACT_ORDERS.names if name not in FACT_GRAIN]
     firsts = (
         judged.where(F.isnull("reason") & F.isnull("is_stored"))
         .groupBy(*FACT_GRAIN)
-        .agg(F.min(F.struct("delivery_no", "customer_id", *values, "row_id")).alias("first"))
+        .agg(F.min(F.struct("delivery_no", "customer_id", *FACT_VALUES, "row_id")).alias("first"))
         .select(*FACT_GRAIN, "first.*")
     )
     fact = warehouse.gold["fact_orders"]

@@ -21,12 +21,9 @@ from tallyhouse.operators.columns import conform
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
 from tallyhouse.quality import rules
-from tallyhouse.schemas import CREATE_DATE, ROW_HASH
+from tallyhouse.schemas import CREATE_DATE, LINE_VERSION, ROW_HASH
 from tallyhouse.sources.warehouse import Warehouse
 
-# What tells versions of an order line apart. One resent with other dates or amounts is no change.
-LINE_VERSION = (*schemas.ORDER_IDS, "quantity")
-
 
 @dataclass(frozen=True)
 class MemberList:

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 
 LONG = LongType()
 INT = IntegerType()
+DOUBLE = DoubleType()
 TEXT = StringType()
 DATE = DateType()
 TIME = TimestampNTZType()
@@ -88,6 +90,8 @@ ENTITIES = tuple(BRONZE)
 # Silver: cleaned rows with their change-detection hash and the time they were first loaded.
 
 ORDER_IDS = ("order_id", "customer_id", "product_id")
+# What tells versions of an order line apart. One resent with other dates or amounts is no change.
+LINE_VERSION = (*ORDER_IDS, "quantity")
 ORDER_VALUES = schema_of(
     optional("order_date", DATE),
     optional("shipping_date", DATE),
@@ -138,6 +142,7 @@ FACT_ORDERS = schema_of(
     required("unit_price", GOLD_AMOUNT),
 )
 FACT_GRAIN = ("order_id", "product_key")
+FACT_VALUES = tuple(name for name in FACT_ORDERS.names if name not in FACT_GRAIN)
 GOLD = {"dim_customers": DIM_CUSTOMERS, "dim_products": DIM_PRODUCTS, "fact_orders": FACT_ORDERS}
 
 # The audit trail. The first column of each table is its id.

@@ -47,12 +47,17 @@ class AuditTrail:
     def has_rows(self, table: str) -> bool:
         return self._folder(table).exists()
 
+    def last_id(self, table: str) -> int:
+        """The greatest id given out so far. The stored rows are consulted only the first time."""
+        if table not in self._last_ids and self.has_rows(table):
+            self._last_ids[table] = self.read(table).agg(F.max(AUDIT[table].names[0])).first()[0]
+        return self._last_ids.get(table) or FIRST_ID - 1
+
     def next_id(self, table: str) -> int:
         """An id that no row of ``table`` has yet."""
         with self._lock:
-            last = self._last_ids.get(table) or self._greatest_id(table) or FIRST_ID - 1
-            self._last_ids[table] = last + 1
-            return last + 1
+            self._last_ids[table] = self.last_id(table) + 1
+            return self._last_ids[table]
 
     def log(self, table: str, *rows: dict[str, Any]) -> None:
         """Append ``rows`` all at once. Those that come without an id get the next one."""
@@ -63,10 +68,5 @@ class AuditTrail:
         text = "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in numbered)
         self._folder(table).add_text(f"{numbered[0][id_column]}-{uuid.uuid4().hex}.json", text)
 
-    def _greatest_id(self, table: str) -> int | None:
-        if not self.has_rows(table):
-            return None
-        return self.read(table).agg(F.max(AUDIT[table].names[0])).first()[0]
-
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{table}")

@@ -61,6 +61,7 @@ class NewFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._entry(""), True)
+        self._fs.cancelDeleteOnExit(self._entry(""))
 
     def discard_at_exit(self) -> None:
         self.create()

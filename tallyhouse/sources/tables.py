@@ -69,9 +69,9 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_with_file_names(self) -> DataFrame:
-        """The current rows, each with the ``file_name`` of the data file that holds it."""
+        """The current rows, each with the name of the data file that holds it as ``_file``."""
         name = F.col("_metadata.file_name") if self.current.paths else F.lit(None).cast("string")
-        return self.read().withColumn("file_name", name)
+        return self.read().withColumn("_file", name)
 
     @contextmanager
     def stage(self, rows: DataFrame, **metrics: Column) -> Iterator[Written]:
@@ -97,6 +97,8 @@ class Table:
 
     def split_by_files(self, file_names: set[str]) -> tuple[list[str], list[str]]:
         """The paths of the data files of these names, and paths that cover all other rows."""
+        if not file_names:
+            return [], self.current.paths
         named, others = [], []
         for path in self.current.paths:
             files = [unquote(file) for file in self.read([path]).inputFiles()]
@@ -105,9 +107,9 @@ class Table:
             others += [file for file in files if file not in hits] if hits else [path]
         return named, others
 
-    def replace_all_but(self, kept: list[str], staged: Written, rows_added: int) -> None:
-        """Publish the staged rows in place of the stored ones outside the ``kept`` paths."""
-        self._publish([*kept, staged.folder.path], self.current.row_count + rows_added, {})
+    def replace_all_but(self, kept: list[str], staged: Written, growth: int, **note: Any) -> None:
+        """Publish the staged rows in place of the ``growth`` fewer outside the ``kept`` paths."""
+        self._publish([*kept, staged.folder.path], self.current.row_count + growth, note)
 
     def clone_from(self, path: str) -> None:
         """Start as a copy of the Parquet table at ``path``, sharing its files.
