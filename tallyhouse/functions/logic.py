@@ -1,20 +1,20 @@
-"""Conditions over several columns."""
+"""Conditions over several columns, as SQL that ``where`` and ``expr`` accept."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def any_of(conditions: Iterable[str]) -> str:
+    return _joined("OR", conditions) or "false"
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
 
+def all_of(conditions: Iterable[str]) -> str:
+    return _joined("AND", conditions) or "true"
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
 
+def any_null(columns: Iterable[str]) -> str:
+    return any_of(f"{name} IS NULL" for name in columns)
 
-def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in columns)
+
+def _joined(operator: str, conditions: Iterable[str]) -> str:
+    text = f" {operator} ".join(f"({condition})" for condition in conditions)
+    return text and f"({text})"

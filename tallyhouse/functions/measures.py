@@ -2,12 +2,58 @@
 
 Sums add up across any grouping, so they can be taken before a join and rolled up after it.
 Distinct counts cannot. Ratios are worked out last, from the finished sums and counts.
+
+Amounts are added as whole cents, which is as exact as adding decimals and several times as fast.
+A total may reach 9e16.
 """
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import rounded_percent, rounded_ratio, total, whole_quotient
+from tallyhouse.functions.arithmetic import rounded_percent, rounded_ratio, whole_quotient
+
+
+@dataclass(frozen=True)
+class Sum:
+    """The whole number that each line adds, in SQL, and how many of its digits are decimals."""
+
+    term: str
+    decimals: int = 0
+
+    def value_of(self, whole_number: str) -> str:
+        if not self.decimals:
+            return whole_number
+        unit = f"{0.1**self.decimals:.{self.decimals}f}"
+        return f"CAST({whole_number} * {unit} AS DECIMAL(38, {self.decimals}))"
+
+
+@dataclass(frozen=True)
+class Ratio:
+    """How the total of some sums is divided by another sum or by a count."""
+
+    divide: Callable[[Column, Column], Column]
+    dividends: tuple[str, ...]
+    divisor: str
+
+
+def cents(amount: str) -> str:
+    """A line's amount in hundredths, in SQL. Its ten digits pass through a double unharmed."""
+    return f"bigint(rint(double({amount}) * 100))"
+
+
+# Null for an unshipped line, negative if the shipping date precedes the order.
+DAYS_TO_SHIP = "datediff(shipping_date, order_date)"
+
+# The calendar attributes of a line. Picking a month's name is much cheaper than formatting it.
+PERIODS = {
+    "order_date_year": "year(order_date)",
+    "month_start": "trunc(order_date, 'month')",
+    "month_name": """elt(month(order_date), 'January', 'February', 'March', 'April', 'May', 'June',
+                         'July', 'August', 'September', 'October', 'November', 'December')""",
+}
 
 # The fact column whose distinct values each count is about.
 DISTINCT_COUNTS = {
@@ -16,51 +62,58 @@ DISTINCT_COUNTS = {
     "total_orders": "order_id",
 }
 
+SUMS = {
+    "total_lines": Sum("1"),
+    "total_quantity": Sum("quantity"),
+    "total_gross_sales": Sum(cents("gross_sales"), 2),
+    "total_net_sales": Sum(cents("net_sales"), 2),
+    "total_profit": Sum(cents("profit"), 2),
+    # In one piece, the discount given would spend two more of its digits on decimals.
+    "discount_on_units": Sum(f"({cents('gross_sales')} div 100) * {cents('discount')}", 2),
+    "discount_on_cents": Sum(f"({cents('gross_sales')} % 100) * {cents('discount')}", 4),
+    "total_days_to_ship": Sum(DAYS_TO_SHIP),
+    "shipped_lines": Sum("int(shipping_date IS NOT NULL)"),
+}
+
+RATIOS = {
+    "avg_quantity_per_order": Ratio(whole_quotient, ("total_quantity",), "total_orders"),
+    "avg_net_sales_per_order": Ratio(rounded_ratio, ("total_net_sales",), "total_orders"),
+    "weighted_avg_price": Ratio(rounded_ratio, ("total_gross_sales",), "total_quantity"),
+    "avg_profit_per_quantity": Ratio(rounded_ratio, ("total_profit",), "total_quantity"),
+    "profit_margin_pct": Ratio(rounded_percent, ("total_profit",), "total_gross_sales"),
+    "weighted_discount_pct": Ratio(
+        rounded_percent, ("discount_on_units", "discount_on_cents"), "total_gross_sales"
+    ),
+    "avg_days_to_ship": Ratio(whole_quotient, ("total_days_to_ship",), "shipped_lines"),
+}
+
 
-def days_to_ship() -> Column:
-    """Null for an unshipped line, negative if the shipping date precedes the order."""
-    return F.datediff("shipping_date", "order_date")
-
-
-def periods() -> dict[str, Column]:
-    """The calendar attributes of a line's order date."""
-    return {
-        "order_date_year": F.year("order_date"),
-        "month_name": F.date_format("order_date", "MMMM"),
-        "month_start": F.trunc("order_date", "month"),
-    }
-
-
-def sums() -> dict[str, Column]:
-    """The additive aggregates."""
-    return {
-        "total_lines": F.count("*"),
-        "total_quantity": F.sum("quantity"),
-        "total_gross_sales": total("gross_sales"),
-        "total_net_sales": total("net_sales"),
-        "total_profit": total("profit"),
-        "total_discount": F.sum(F.col("gross_sales") * F.col("discount")),
-        "total_days_to_ship": F.sum(days_to_ship()),
-        "shipped_lines": F.count(days_to_ship()),
-    }
-
-
-def ratios() -> dict[str, Column]:
-    """The measures derived from a row of sums and distinct counts."""
-    gross, profit = F.col("total_gross_sales"), F.col("total_profit")
-    quantity, orders = F.col("total_quantity"), F.col("total_orders")
-    return {
-        "avg_quantity_per_order": whole_quotient(quantity, orders),
-        "avg_net_sales_per_order": rounded_ratio(F.col("total_net_sales"), orders),
-        "weighted_avg_price": rounded_ratio(gross, quantity),
-        "avg_profit_per_quantity": rounded_ratio(profit, quantity),
-        "profit_margin_pct": rounded_percent(profit, gross),
-        "weighted_discount_pct": rounded_percent(F.col("total_discount"), gross),
-        "avg_days_to_ship": whole_quotient(F.col("total_days_to_ship"), F.col("shipped_lines")),
-    }
+def ingredients(measures: Iterable[str]) -> list[str]:
+    """The sums and distinct counts that the measures are made of, each once."""
+    names = []
+    for name in measures:
+        names += [*RATIOS[name].dividends, RATIOS[name].divisor] if name in RATIOS else [name]
+    return list(dict.fromkeys(names))
+
+
+def whole_sums(names: Iterable[str]) -> list[Column]:
+    """These sums as whole numbers, ready for ``agg``. ``measure`` finishes them."""
+    return [F.expr(f"sum({SUMS[name].term}) AS {name}") for name in names]
+
+
+def measure(name: str) -> Column:
+    """A measure under its name, from a row of whole sums and distinct counts."""
+    if name not in RATIOS:
+        return F.expr(f"{_value(name)} AS {name}")
+    ratio = RATIOS[name]
+    dividend = " + ".join(map(_value, ratio.dividends))
+    return ratio.divide(F.expr(dividend), F.expr(_value(ratio.divisor))).alias(name)
 
 
 def summed(*names: str) -> list[Column]:
-    """The additive aggregates of these names, ready for ``agg``."""
-    aggregates = sums()
-    return [aggregates[name].alias(name) for name in names]
+    """These sums as finished values, ready for ``agg``."""
+    return [F.expr(SUMS[name].value_of(f"sum({SUMS[name].term})")).alias(name) for name in names]
+
+
+def _value(name: str) -> str:
+    return SUMS[name].value_of(name) if name in SUMS else name

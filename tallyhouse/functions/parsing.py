@@ -1,33 +1,30 @@
 """Strict conversions of delivered text. Text that does not convert gives null, never an error.
 
-Spark's casts alone are too forgiving: they take '+7', '1e3' and a trailing tab.
+Spark's casts alone are too forgiving: they take '+7', '1e3' and a trailing tab. ``text`` is the
+name of a column or any SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType
 
-# Amounts are kept to the cent and stay below ten million.
-AMOUNT = DecimalType(9, 2)
 
-_INTEGER = r"^-?[0-9]+\z"
-_AMOUNT = r"^-?[0-9]+([,.][0-9]+)?\z"
-_DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-
-
-def parse_integer(text: Column, data_type: DataType) -> Column:
+def parse_integer(text: str, data_type: DataType) -> Column:
     """An optional minus and ASCII digits that fit ``data_type``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return _if_matches(text, "-?[0-9]+", f"try_cast({text} AS {data_type.simpleString()})")
 
 
-def parse_amount(text: Column) -> Column:
-    """A number with a decimal comma or point and no grouping, rounded to the cent."""
-    bare = F.trim(text)
-    return F.when(bare.rlike(_AMOUNT), F.replace(bare, F.lit(","), F.lit(".")).try_cast(AMOUNT))
+def parse_amount(text: str) -> Column:
+    """A number below ten million, with a decimal comma or point, rounded to the cent."""
+    amount = f"try_cast(replace({text}, ',', '.') AS DECIMAL(9, 2))"
+    return _if_matches(text, " *-?[0-9]+(?:[,.][0-9]+)? *", amount)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """A real day/month/year date with a four-digit year, padded with zeros or not."""
-    bare = F.trim(text)
-    year_month_day = F.concat_ws("-", F.reverse(F.split(bare, "/")))
-    return F.when(bare.rlike(_DAY_MONTH_YEAR), year_month_day.try_cast("date"))
+    day = f"try_to_date(trim({text}), 'd/M/yyyy')"
+    return _if_matches(text, " *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *", day)
+
+
+def _if_matches(text: str, pattern: str, value: str) -> Column:
+    return F.expr(rf"if({text} RLIKE r'^{pattern}\z', {value}, NULL)")

@@ -1,4 +1,4 @@
-"""Comparing, standardising and hashing text without regard to case."""
+"""Standardising and hashing text without regard to case."""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,15 +14,10 @@ def standard_spelling(text: Column, spellings: Mapping[str, str]) -> Column:
     )
 
 
-def is_one_of(text: Column, values: Iterable[str]) -> Column:
-    """Whether the text is among ``values``, ignoring case; null for null."""
-    return F.upper(text).isin([value.upper() for value in values])
-
-
 def row_hash(columns: Iterable[str]) -> Column:
     """Hex SHA-256 of the columns, upper-cased and joined by '|', with nulls empty.
 
     A change of case alone, or between null and empty text, therefore is no change.
     """
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
-    return F.sha2(F.upper(F.concat_ws("|", *parts)), 256)
+    parts = ", ".join(f"ifnull(string({name}), '')" for name in columns)
+    return F.sha2(F.upper(F.expr(f"concat_ws('|', {parts})")), 256)

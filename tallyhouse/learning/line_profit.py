@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.holdout import last_order_day
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.datasets import Star
-from tallyhouse.sources.scratch import write_scratch
+from tallyhouse.sources.scratch import materialize, write_scratch
 
 # Just enough to split a margin between a category and its sub-categories, so that a new
 # sub-category starts from its category's.
 RIDGE_PENALTY = 1e-6
 
+_FEATURES = ["category", "sub_category", "discount"]
 _KINDS = ["category_kind", "sub_category_kind"]
 
 
@@ -39,12 +40,13 @@ def predict_profit(training: DataFrame, lines: DataFrame) -> DataFrame:
 
     Both are fact lines with their category and sub-category. Training lines that agree in all
     features are summed first, which gives the same weighted least squares from a few hundred rows.
+    The model is likewise applied once per combination of features.
     """
     gross = F.col("gross_sales").cast("double")
     weight = F.sum(F.abs(gross))
     cells = write_scratch(
         training.where(gross != 0)
-        .groupBy("category", "sub_category", "discount")
+        .groupBy(*_FEATURES)
         .agg(weight.alias("weight"), (F.sum(F.signum(gross) * F.col("profit")) / weight).alias("y"))
     )
     if not cells.count:
@@ -60,7 +62,9 @@ def predict_profit(training: DataFrame, lines: DataFrame) -> DataFrame:
         ),
     ]
     model = Pipeline(stages=stages).fit(_with_kinds(cells.rows))
-    scored = model.transform(_with_kinds(lines))
+    margins = model.transform(_with_kinds(lines.select(*_FEATURES).distinct()))
+    margins = materialize(margins.select(*_FEATURES, "margin"))
+    scored = lookup(lines, margins, _FEATURES, nulls_match=True)
     return scored.select(*lines.columns, (gross * F.col("margin")).alias("predicted_profit"))
 
 

@@ -30,7 +30,7 @@ RANKS_PER_RUN = 10_000
 
 
 def learn_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's ten offers as of 180 days before the end, to be held against what followed."""
+    """Each customer's ten offers as of 180 days before the end, to hold against what followed."""
     fact = Star(spark, data_dir).fact
     return recommend(fact, last_order_day(fact) - HALF_YEAR)
 
@@ -85,7 +85,7 @@ def _rules(lines: DataFrame) -> DataFrame:
         F.struct(
             F.col(f"product_key_{own}").alias("product_key"),
             F.col(f"product_key_{other}").alias("suggested"),
-            (F.col("orders_together") / (F.col(f"orders_{own}") + PRIOR_ORDERS)).alias("confidence"),
+            F.expr(f"orders_together / (orders_{own} + {PRIOR_ORDERS})").alias("confidence"),
         )
         for own, other in ("ab", "ba")
     ]

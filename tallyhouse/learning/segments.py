@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import summed
 from tallyhouse.learning.holdout import last_order_day
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import write_scratch
@@ -23,10 +24,9 @@ def learn_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, orders and net sales, and the segment from 0 to 4 that they suggest."""
     fact = Star(spark, data_dir).fact
     recency = F.datediff(F.lit(last_order_day(fact)), F.max("order_date")).alias("recency_days")
-    by_customer = fact.groupBy("customer_key")
-    orders = by_customer.agg(F.count_distinct("order_id").alias("total_orders"))
-    profiles = by_customer.agg(recency, *summed("total_net_sales")).join(orders, "customer_key")
-    return segment_customers(profiles.select("customer_key", *TRAITS))
+    orders = count_distinct_ids(fact, ["customer_key"], {"total_orders": "order_id"})
+    spending = fact.groupBy("customer_key").agg(recency, *summed("total_net_sales"))
+    return segment_customers(spending.join(orders, "customer_key").select("customer_key", *TRAITS))
 
 
 def segment_customers(profiles: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.sources.datasets import Star
@@ -28,7 +29,7 @@ def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact = Star(spark, data_dir).fact
     together, orders_a, orders_b = F.col("orders_together"), F.col("orders_a"), F.col("orders_b")
-    all_orders = fact.agg(F.count_distinct("order_id")).scalar()
+    all_orders = count_distinct_ids(fact, [], {"orders": "order_id"}).scalar()
     return product_pairs(fact).withColumns(
         {
             "confidence_a_to_b": together / orders_a,

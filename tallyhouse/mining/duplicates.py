@@ -5,7 +5,10 @@ Two ids match by the first rule that applies:
 
 * SAME_NAME: the same name at the same postal code or in the same city.
 * MISSPELT_NAME: as before, but first or last name is one slip of the keyboard away.
-* RARE_NAME: the same name anywhere, if it is so rare that a namesake is improbable.
+* RARE_NAME: the same name anywhere.
+
+A name counts only where a namesake is improbable, given how common its two parts are and how many
+customers live there. So the matches stay trustworthy as the customer base grows.
 
 No two records are ever compared. Each emits keys that it shares exactly with the records that it
 matches, and links to the smallest id holding the same key. Chains of links form the groups.
@@ -20,16 +23,21 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, write_scratch
 
 RULES = ("SAME_NAME", "MISSPELT_NAME", "RARE_NAME")
 # Shorter names that differ by a letter are usually different names.
 MIN_MISSPELT_LENGTH = 4
-# A name is rare if, given how common its two parts are, fewer bearers than this are expected.
-RARE_NAME_EXPECTATION = 0.002
+# How many namesakes chance may put at an address, and anywhere, for a name to count there. Fewer
+# people register again after a move than at their old address, so the second limit is tighter.
+MAX_NAMESAKES_NEARBY = 0.05
+MAX_NAMESAKES_ANYWHERE = 0.002
+# A short customer list makes every name look common, so this many unseen names are assumed.
+PRIOR_NAMES = 1000
 
-_NAME = ["first", "last"]
-_SHOWN = ["first_name", "last_name", "postal_code", "city", "country"]
+_ANYWHERE = "*"
+_NAME = ["given", "family"]
+_ADDRESSED = ["first_name", "last_name", "postal_code", "city"]
 
 
 def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,27 +52,27 @@ def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame
 
 def find_duplicates(records: DataFrame) -> DataFrame:
     """Match customer rows, any number per id; ``delivery_no`` orders them, null being oldest."""
-    records = cleanse_customers(records).where(F.isnotnull("customer_id"))
-    versions = materialize(_versions(records))
-    placed = versions.select("customer_id", *_NAME, F.explode("places").alias("place"))
-    keyed = [placed, _misspellings(placed), _rare_names(versions)]
-    links = materialize(
-        stack(_links(keys).withColumn("rule", F.lit(rule)) for rule, keys in enumerate(keyed))
-    )
+    records = records.where(F.isnotnull("customer_id"))
+    telling = materialize(_telling_names(materialize(_versions(records))))
+    rule = F.when(F.col("place") == _ANYWHERE, "RARE_NAME").otherwise("SAME_NAME")
+    misspelt = materialize(_misspellings(telling.where(F.col("place") != _ANYWHERE)))
+    links = materialize(stack(map(_links, [telling.withColumn("rule", rule), misspelt])))
 
     groups = connected_components(links.select("customer_id", "anchor")).toDF(
         "customer_id", "master_customer_id", "group_size"
     )
-    strongest = links.groupBy("customer_id").agg(
-        F.get(F.lit(list(RULES)), F.min("rule")).alias("match_rule")
+    strength = F.array_position(F.lit(list(RULES)), F.col("rule"))
+    strongest = links.groupBy("customer_id").agg(F.min_by("rule", strength).alias("match_rule"))
+    latest = greatest_per_key(
+        cleanse_customers(lookup(records, strongest, "customer_id", "inner")),
+        ["customer_id", "match_rule"],
+        ["delivery_no", *_ADDRESSED, "country"],
     )
-    matched = lookup(records, strongest, "customer_id", "inner")
-    latest = greatest_per_key(matched, ["customer_id", "match_rule"], ["delivery_no", *_SHOWN])
     return groups.join(latest, "customer_id").drop("delivery_no")
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    """The distinct names and places of each id, reduced to lower-case letters and digits."""
+    """The names and places that each id has had, reduced to lower-case letters and digits."""
 
     def bare(column: str) -> Column:
         return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""), F.lit(""))
@@ -72,74 +80,70 @@ def _versions(records: DataFrame) -> DataFrame:
     # Sources write -1 for an unknown postal code.
     postal_code = F.when(F.col("postal_code") >= 0, F.concat(F.lit("#"), "postal_code"))
     return (
-        records.select("customer_id", *_SHOWN)
+        records.select("customer_id", *_ADDRESSED)
         .distinct()
         .select(
             "customer_id",
-            bare("first_name").alias("first"),
-            bare("last_name").alias("last"),
-            F.array_compact(F.array(postal_code, bare("city"))).alias("places"),
+            bare("first_name").alias("given"),
+            bare("last_name").alias("family"),
+            F.array(postal_code, bare("city"), F.lit(_ANYWHERE)).alias("places"),
         )
         .dropna()
     )
 
 
-def _shared(keyed: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key another id holds too, with the smallest id that does as ``anchor``."""
-    anchors = (
-        keyed.groupBy(*key)
-        .agg(F.min("customer_id").alias("anchor"), F.max("customer_id").alias("other"))
-        .where(F.col("anchor") < F.col("other"))
+def _telling_names(versions: DataFrame) -> DataFrame:
+    """Each id's names with every ``place`` of its own where a namesake is improbable."""
+    names = write_scratch(versions.select(*_NAME).distinct())
+    placed = versions.select("customer_id", *_NAME, F.explode("places").alias("place")).dropna()
+    counted = lookup(placed, placed.groupBy("place").count(), "place")
+    namesakes = F.col("count")
+    for part in _NAME:
+        frequency = names.rows.groupBy(part).agg(F.count("*").alias(f"with_{part}"))
+        counted = lookup(counted, frequency, part, keys_like=versions)
+        namesakes *= F.col(f"with_{part}") / (names.count + PRIOR_NAMES)
+    anywhere = F.col("place") == _ANYWHERE
+    limit = F.when(anywhere, MAX_NAMESAKES_ANYWHERE).otherwise(MAX_NAMESAKES_NEARBY)
+    return counted.where(namesakes < limit).select(*placed.columns)
+
+
+def _misspellings(named: DataFrame) -> DataFrame:
+    """The rows with one name part replaced by a pattern that it shares with another spelling."""
+    words = named.select(F.explode(F.array(*_NAME)).alias("word")).distinct()
+    patterns = _slip_patterns(words.where(F.length("word") >= MIN_MISSPELT_LENGTH))
+    shared = materialize(_shared(patterns, ["pattern"], "word").select("word", "pattern"))
+    return stack(
+        lookup(named, shared.toDF(part, "pattern"), part, "inner")
+        .withColumn(part, F.col("pattern"))
+        .select(*named.columns, F.lit("MISSPELT_NAME").alias("rule"))
+        for part in _NAME
     )
-    return lookup(keyed, anchors.drop("other"), key, "inner")
-
-
-def _links(keyed: DataFrame) -> DataFrame:
-    """``customer_id, anchor`` for ids that agree with another in all other columns."""
-    key = [name for name in keyed.columns if name != "customer_id"]
-    return _shared(keyed, key).select("customer_id", "anchor").distinct()
-
-
-def _misspellings(placed: DataFrame) -> DataFrame:
-    """Keys of one name part as spelt and the other with a slip, where another id has the former."""
-    halves = [
-        F.struct(F.lit(kept).alias("kept"), F.col(kept).alias("as"), F.col(other).alias("other"))
-        for kept, other in (_NAME, reversed(_NAME))
-    ]
-    block = ["place", "kept", "as"]
-    split = placed.select("customer_id", "place", F.inline(F.array(*halves)))
-    contested = materialize(_shared(split.where(F.length("other") >= MIN_MISSPELT_LENGTH), block))
-    return contested.select("customer_id", *block, F.explode(_slips(F.col("other"))).alias("slip"))
 
 
-def _slips(word: Column) -> Column:
+def _slip_patterns(words: DataFrame) -> DataFrame:
     """Patterns that two words share if a letter is wrong, missing, or swapped with the next."""
+    pair = "substr(word, spot, 1), substr(word, spot + 1, 1)"
+    endings = f"""array('?' || substr(word, spot + 1),
+                        '?' || substr(word, spot),
+                        '~' || least({pair}) || greatest({pair}) || substr(word, spot + 2))"""
+    return (
+        words.selectExpr("word", "explode(sequence(1, length(word) + 1)) AS spot")
+        .selectExpr("*", f"explode({endings}) AS ending")
+        .selectExpr("word", "left(word, spot - 1) || ending AS pattern")
+    )
 
-    def at_each_letter(count: Column, skipped: int, middle=lambda at: F.lit("?")) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), count),
-            lambda at: F.concat(F.left(word, at - 1), middle(at), F.substr(word, at + skipped)),
-        )
-
-    def in_either_order(at: Column) -> Column:
-        letters = F.substr(word, at, F.lit(1)), F.substr(word, at + 1, F.lit(1))
-        return F.concat(F.lit("~"), F.least(*letters), F.greatest(*letters))
 
-    length = F.length(word)
-    return F.concat(
-        at_each_letter(length, skipped=1),
-        at_each_letter(length + 1, skipped=0),
-        at_each_letter(length - 1, skipped=2, middle=in_either_order),
-    )
+def _links(keyed: DataFrame) -> DataFrame:
+    """``customer_id, anchor, rule`` for ids that agree with another in all other columns."""
+    key = [name for name in keyed.columns if name != "customer_id"]
+    return _shared(keyed, key, "customer_id").select("customer_id", "anchor", "rule")
 
 
-def _rare_names(versions: DataFrame) -> DataFrame:
-    """The ids and names of those who bear a rare name that another id bears too."""
-    bearers = versions.select("customer_id", *_NAME)
-    names = bearers.select(*_NAME).distinct()
-    shared = counted = _shared(bearers, _NAME)
-    for part in _NAME:
-        frequency = names.groupBy(part).agg(F.count("*").alias(f"with_{part}"))
-        counted = lookup(counted, frequency, part, keys_like=shared)
-    expected = F.col("with_first") * (F.col("with_last") / names.agg(F.count("*")).scalar())
-    return materialize(counted.where(expected < RARE_NAME_EXPECTATION).select(*bearers.columns))
+def _shared(rows: DataFrame, key: list[str], holder: str) -> DataFrame:
+    """The rows whose key has another ``holder`` too, with the smallest of them as ``anchor``."""
+    anchors = (
+        rows.groupBy(*key)
+        .agg(F.min(holder).alias("anchor"), F.max(holder).alias("other"))
+        .where(F.col("anchor") < F.col("other"))
+    )
+    return lookup(rows, anchors.drop("other"), key, "inner")

@@ -158,10 +158,10 @@ class Baskets:
             .select(*PAIR, F.inline(F.array_union("orders", "partner_orders")))
         )
         holds = self._bulk.select(*LINE)
-        holds_partner = holds.toDF("order_id", "partner")
+        holds_too = holds.toDF("order_id", "partner")
         confirmed = (
             lookup(suspects, holds, LINE, "left_semi")
-            .transform(lookup, holds_partner, holds_partner.columns, "left_semi", keys_like=suspects)
+            .transform(lookup, holds_too, holds_too.columns, "left_semi", keys_like=suspects)
             .withColumn("orders_together", F.lit(1))
         )
         together = F.sum("orders_together").alias("orders_together")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.logic import all_of, any_of
 from tallyhouse.operators.joins import join_null_safe, lookup
 from tallyhouse.schemas import ROW_HASH, TEXT
 
@@ -24,7 +24,7 @@ def hash_delta(source: DataFrame, stored: DataFrame, key: str, *carry: str) -> D
     known = stored.select(key, F.col(ROW_HASH).alias("_stored_hash"), *carry)
     return (
         lookup(source, known, key)
-        .where(~F.col(ROW_HASH).eqNullSafe(F.col("_stored_hash")))
+        .where(f"{ROW_HASH} IS DISTINCT FROM _stored_hash")
         .withColumn("is_new", F.isnull("_stored_hash"))
         .drop("_stored_hash")
     )
@@ -40,23 +40,25 @@ def compare_members(
     value" in all these ways. ``carry`` names stored columns to bring along.
     """
 
-    def differs(name: str, fill_nulls: bool) -> Column:
+    def differs(name: str, fill_nulls: bool) -> str:
         is_text = source.schema[name].dataType == TEXT
-        sides = [F.col(name), F.col(f"_stored.{name}")]
+        sides = [name, f"_stored.{name}"]
         if is_text:
-            sides = [F.upper(side) for side in sides]
+            sides = [f"upper({side})" for side in sides]
         if fill_nulls:
-            sides = [F.coalesce(side, F.lit("" if is_text else -1)) for side in sides]
-        return sides[0] != sides[1]
-
-    change = (
-        F.when(F.isnull("_stored"), NEW)
-        .when(any_of(differs(name, fill_nulls=False) for name in attributes), CHANGED)
-        .when(any_of(differs(name, fill_nulls=True) for name in attributes), NULLS_CHANGED)
-        .otherwise(UNCHANGED)
-    )
+            nothing = "''" if is_text else "-1"
+            sides = [f"ifnull({side}, {nothing})" for side in sides]
+        return " != ".join(sides)
+
+    # Most rows are exactly as stored, which is much cheaper to see.
+    change = f"""CASE
+        WHEN _stored IS NULL THEN '{NEW}'
+        WHEN {all_of(f"{name} <=> _stored.{name}" for name in attributes)} THEN '{UNCHANGED}'
+        WHEN {any_of(differs(name, fill_nulls=False) for name in attributes)} THEN '{CHANGED}'
+        WHEN {any_of(differs(name, fill_nulls=True) for name in attributes)} THEN '{NULLS_CHANGED}'
+        ELSE '{UNCHANGED}' END"""
     members = stored.select(key, F.struct(*attributes).alias("_stored"), *carry)
-    return lookup(source, members, key).withColumn("change", change).drop("_stored")
+    return lookup(source, members, key).withColumn("change", F.expr(change)).drop("_stored")
 
 
 def absent_from(
@@ -67,16 +69,6 @@ def absent_from(
     return absent.select(*rows.columns)
 
 
-def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its extremes in ``rows``; no other can match.
-
-    Order ids rise with time and deliveries are about recent orders, so Parquet's statistics let the
-    scan skip most of a long history.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
-
-
 def upsert(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each delta row replace the stored row of its key, nulls too, or add it. No row is lost.
 

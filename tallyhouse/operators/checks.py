@@ -1,38 +1,41 @@
-"""Counting the rows that break quality rules and constraints, all rules in one pass."""
+"""Counting the rows that break quality rules and constraints, all rules in one pass.
+
+Rules are stated in Spark SQL, so a set of them is plain data.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_null
 from tallyhouse.schemas import FAILED, PASSED
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class RowCheck:
     """Fails each row for which ``offends`` is true. Null is not true, so it passes."""
 
     name: str
-    offends: Column
+    offends: str
     critical: bool = False
 
-    def rows_failed(self, in_scope: Column) -> Column:
-        return F.count_if(in_scope & self.offends)
+    def rows_failed(self, in_scope: str) -> str:
+        return f"count_if(({in_scope}) AND ({self.offends}))"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class UniqueCheck:
-    """Fails the surplus rows of each non-null ``key``: three copies count as two."""
+    """Fails the surplus rows of each ``key``: three copies count as two. A null part exempts."""
 
     name: str
-    key: Column
+    key: Sequence[str]
     critical: bool = True
 
-    def rows_failed(self, in_scope: Column) -> Column:
-        key = F.when(in_scope, self.key)
-        return F.count(key) - F.count_distinct(key)
+    def rows_failed(self, in_scope: str) -> str:
+        key = ", ".join(f"if({in_scope}, {part}, NULL)" for part in self.key)
+        return f"count({key}) - count(DISTINCT {key})"
 
 
 Check = RowCheck | UniqueCheck
@@ -43,35 +46,30 @@ def not_null(name: str, columns: Iterable[str]) -> Check:
     return RowCheck(name, any_null(columns), critical=True)
 
 
-def unique(name: str, columns: Sequence[str]) -> Check:
-    """A critical check that no two rows agree in the columns. Keys holding a null are skipped."""
-    if len(columns) == 1:
-        return UniqueCheck(name, F.col(columns[0]))
-    return UniqueCheck(name, F.when(~any_null(columns), F.struct(*columns)))
+def one_of(name: str, column: str, values: Iterable[str], *, any_case: bool = False) -> Check:
+    """A check that a text column holds one of ``values``. Null passes."""
+    if any_case:
+        column, values = f"upper({column})", map(str.upper, values)
+    return RowCheck(name, f"{column} NOT IN ({', '.join(map(repr, values))})")
 
 
 def run_checks(
-    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), where: Column | None = None
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), where: str = "true"
 ) -> DataFrame:
     """One row per ``by`` group and check, with how many rows were checked and how many failed.
 
     ``where`` limits the rows that are checked; a group without such rows is still reported.
     """
-    in_scope = F.lit(True) if where is None else where
-    results = [
-        F.struct(
-            F.lit(check.name).alias("dq_check_name"),
-            F.lit(check.critical).alias("critical"),
-            F.count_if(in_scope).alias("rows_checked"),
-            check.rows_failed(in_scope).alias("rows_failed"),
-        )
+    results = ", ".join(
+        f"""struct({check.name!r} AS dq_check_name, {check.critical} AS critical,
+                   count_if({where}) AS rows_checked, {check.rows_failed(where)} AS rows_failed)"""
         for check in checks
-    ]
+    )
     return (
         rows.groupBy(*by)
-        .agg(F.array(*results).alias("results"))
-        .select(*by, F.inline("results"))
-        .withColumn("dq_status", F.when(F.col("rows_failed") > 0, FAILED).otherwise(PASSED))
+        .agg(F.expr(f"array({results}) AS results"))
+        .selectExpr(*by, "inline(results)")
+        .withColumn("dq_status", F.expr(f"if(rows_failed > 0, '{FAILED}', '{PASSED}')"))
     )
 
 
@@ -81,10 +79,8 @@ def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame
     ``parent`` holds each key once. Rows are counted per key before the join, so a hot key crosses
     it as a single row.
     """
-    per_key = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    known = parent.select(key, F.lit(True).alias("known"))
-    orphans = F.when(F.col(key).isNotNull() & F.isnull("known"), F.col("rows"))
-    counts = per_key.join(known, key, "left").agg(
-        F.sum("rows").alias("rows_checked"), F.sum(orphans).alias("rows_failed")
+    per_key = rows.groupBy(key).count()
+    return per_key.join(parent.selectExpr(key, f"{key} AS known"), key, "left").selectExpr(
+        "ifnull(sum(count), 0) AS rows_checked",
+        f"ifnull(sum(count) FILTER (WHERE {key} IS NOT NULL AND known IS NULL), 0) AS rows_failed",
     )
-    return counts.fillna(0)

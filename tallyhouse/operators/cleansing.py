@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import any_of
+from tallyhouse.functions.logic import all_of
 from tallyhouse.functions.parsing import parse_amount, parse_date
 from tallyhouse.functions.text import standard_spelling
 from tallyhouse.operators.columns import with_columns_once
@@ -37,6 +37,34 @@ def standardize_values(rows: DataFrame, column: str, spellings: Mapping[str, str
     return rows.withColumn(column, F.coalesce(standard, column))
 
 
+def type_orders(orders: DataFrame) -> DataFrame:
+    """Parse the dates and amounts, and tell as ``readable`` whether every text converted."""
+    typed = with_columns_once(
+        orders.withColumnsRenamed({name: f"_{name}_text" for name in _PARSERS}),
+        {name: parse(f"_{name}_text") for name, parse in _PARSERS.items()},
+    )
+    readable = all_of(f"_{name}_text IS NULL OR {name} IS NOT NULL" for name in _PARSERS)
+    return typed.selectExpr(*orders.columns, f"{readable} AS readable")
+
+
+def repair_amounts(typed: DataFrame) -> DataFrame:
+    """Make ``gross_sales`` and ``unit_price`` agree, and derive ``net_sales``.
+
+    A price other than zero is trusted, apart from its sign: sales follow it, or stay if they are
+    positive and there is no quantity. Without such a price, sales are trusted and imply one.
+    """
+    from_price = "coalesce(abs(quantity * unit_price), if(sales > 0, sales, NULL))"
+    implied_price = "round(try_divide(sales, quantity), 3)"
+    # Both repairs look at the values as sent, so they stand in one projection.
+    repaired = typed.withColumns(
+        {
+            "gross_sales": F.expr(f"if(unit_price != 0, {from_price}, sales)"),
+            "unit_price": F.expr(f"abs(if(unit_price != 0, unit_price, {implied_price}))"),
+        }
+    )
+    return repaired.withColumn("net_sales", F.expr("round((1 - discount) * gross_sales, 2)"))
+
+
 def cleanse_customers(customers: DataFrame) -> DataFrame:
     """Trim the text and standardise the country."""
     return standardize_values(trim_text(customers), "country", COUNTRY_NAMES)
@@ -54,41 +82,18 @@ def cleanse_orders(orders: DataFrame) -> DataFrame:
     all dates and amounts are null, if a text is unreadable or an amount too large for silver.
     """
     extras = [name for name in orders.columns if name not in ORDERS.names]
-    as_sent = {name: f"_{name}_text" for name in _PARSERS}
-    typed = orders.withColumnsRenamed(as_sent).transform(
-        with_columns_once, {name: parse(F.col(as_sent[name])) for name, parse in _PARSERS.items()}
+    oversized = f"greatest(abs(double(gross_sales)), abs(double(net_sales))) >= {AMOUNT_LIMIT}"
+    judged = repair_amounts(type_orders(orders)).withColumn(
+        "converted", F.expr(f"readable AND ({oversized}) IS NOT TRUE")
     )
-    unreadable = any_of(F.isnotnull(as_sent[name]) & F.isnull(name) for name in _PARSERS)
-    # The verdict and both repairs look at the values as sent, so they stand in one projection.
-    repaired = typed.withColumns(
-        {"readable": ~unreadable, "gross_sales": _repaired_sales(), "unit_price": _repaired_price()}
-    ).withColumn("net_sales", F.round((1 - F.col("discount")) * F.col("gross_sales"), 2))
-
-    oversized = any_of(F.abs(name) >= AMOUNT_LIMIT for name in ("gross_sales", "net_sales"))
-    judged = repaired.withColumn("converted", F.col("readable") & ~oversized.eqNullSafe(True))
     values = {
-        field.name: F.when(F.col("converted"), F.col(field.name)).cast(field.dataType)
+        field.name: F.expr(f"if(converted, {field.name}, NULL)::{field.dataType.simpleString()}")
         for field in ORDER_VALUES
         if field.name != "quantity"
     }
-    return with_columns_once(judged, values | {"converted": F.col("converted")}).select(
+    return with_columns_once(judged, values | {"converted": F.col("converted")}).selectExpr(
         *ORDER_IDS, *ORDER_VALUES.names, *extras, "converted"
     )
 
 
 CLEANSERS = {"customers": cleanse_customers, "products": cleanse_products, "orders": cleanse_orders}
-
-
-def _repaired_sales() -> Column:
-    """Sales that are missing, not positive or at odds with a usable price follow that price."""
-    sales, price = F.col("sales"), F.col("unit_price")
-    expected = F.col("quantity") * price
-    suspect = sales.isNull() | (sales <= 0) | (sales != expected)
-    return F.when((price != 0) & suspect, F.abs(expected)).otherwise(sales)
-
-
-def _repaired_price() -> Column:
-    """A price is never negative; where there is none, it follows from sales and quantity."""
-    price = F.col("unit_price")
-    implied = F.round(F.try_divide("sales", "quantity"), 3)
-    return F.abs(F.when(price != 0, price).otherwise(implied))

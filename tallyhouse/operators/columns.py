@@ -15,7 +15,8 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def conform(rows: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """The columns of ``schema``, in its order and cast to its types, followed by ``keep``."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema), *keep)
+    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
+    return rows.selectExpr(*casts, *keep)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,8 +30,10 @@ def merge_on(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame:
     This is a full outer join in which null keys match, at the price of a single shuffle.
     """
     stacked = stack(frames)
-    values = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
+    if len(frames) == 1:
+        return stacked
+    values = [F.expr(f"max(`{name}`) AS `{name}`") for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*values)
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -24,17 +24,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds few rows per key, as a dimension does.
 
-    While ``members`` is under the session's broadcast threshold, Spark broadcasts it and ``rows``
+    While ``members`` is under the session's broadcast threshold, it is broadcast and ``rows``
     is not shuffled. Beyond that both sides shuffle, and the rows of each hot key are salted over
     many tasks, with a copy of their member in each.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". ``keys_like`` is a table with the same
-    keys as ``rows`` to look for hot ones in, where ``rows`` is a stream or costly to compute.
+    keys as ``rows`` to look for hot ones in, where ``rows`` is costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if nulls_match else type(rows).join
     if fits_broadcast(members):
-        return join(rows, members, keys, how)
+        return join(rows, F.broadcast(members), keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = min(4 * partitions, MAX_SPREAD)
@@ -61,5 +61,5 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys whose nulls equal each other, as they do in a grouping. Keeps the left keys."""
     theirs = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)
+    same_key = F.expr(all_of(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

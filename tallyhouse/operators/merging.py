@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import upsert, within_range_of
+from tallyhouse.operators.changes import upsert
 from tallyhouse.sources.tables import Table
 
 
@@ -29,9 +29,7 @@ def merge_into(
     Returns the merged table, each row with its ``merge_action``: INSERTED, UPDATED or KEPT.
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    nearby = within_range_of(
-        table.read_with_file_names(), rows if keys_like is None else keys_like, keys[0]
-    )
+    nearby = table.read_range(keys[0], rows if keys_like is None else keys_like)
     is_new = F.isnull("_file")
     changes = (
         rows.join(nearby.select(*keys, values.alias("_stored"), "_file"), list(keys), "left")

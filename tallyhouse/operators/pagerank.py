@@ -51,7 +51,7 @@ def pagerank(
     for _ in range(MAX_PASSES):
         norm, worst = state.agg(dot(residual, residual), F.max(F.abs(residual))).first()
         if worst <= tolerance * (1 - DAMPING):
-            # Adding the residual is one more averaging pass, for free, and keeps scores above 1 - d.
+            # Adding the residual is one more averaging pass for free. It keeps scores above 1 - d.
             return state.select(*nodes.columns, (score + residual).alias("score"))
         state = state.withColumn("direction", residual + norm / last_norm * direction)
         previous, written = written, with_image(state, direction)

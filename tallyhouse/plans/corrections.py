@@ -8,7 +8,6 @@ import operator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.logic import any_null
 from tallyhouse.operators.changes import greatest_per_key
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
@@ -42,6 +41,6 @@ def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     Within a delivery the greatest values win, so the choice does not depend on row order.
     """
     keyed = cleanse_orders(with_member_keys(orders, warehouse))
-    loadable = keyed.where(~any_null(required_columns(FACT_ORDERS)))
+    loadable = keyed.dropna(subset=required_columns(FACT_ORDERS))
     versions = conform(loadable, FACT_ORDERS, "delivery_no")
     return greatest_per_key(versions, FACT_GRAIN, ["delivery_no", *FACT_VALUES]).drop("delivery_no")

@@ -17,6 +17,13 @@ class ErrorNumber(IntEnum):
     PRODUCTS_BLOCKED = 50003
 
 
+BLOCKED = {
+    "customers": ErrorNumber.CUSTOMERS_BLOCKED,
+    "orders": ErrorNumber.ORDERS_BLOCKED,
+    "products": ErrorNumber.PRODUCTS_BLOCKED,
+}
+
+
 class LoadRefused(Exception):
     """The data is not fit to load. The table stays as it was and the job goes on."""
 

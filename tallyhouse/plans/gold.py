@@ -81,34 +81,43 @@ def fact_step(warehouse: Warehouse) -> Step:
 
 
 def load_dimension(dimension: Dimension, source: Table, run: StepRun) -> None:
-    """Overwrite changed members and give new ones the next keys, in business key order."""
+    """Overwrite changed members and give new ones the next keys, in business key order.
+
+    A load that leaves no difference notes the silver version, so that it is not compared again.
+    """
     target, stored, key = run.target, run.target.read(), dimension.surrogate_key
-    run.counts.rows_in_source = source.current.row_count
+    silver = source.current
+    run.counts.rows_in_source = silver.row_count
+    if _silver_version(target) == silver.number:
+        run.counts.rows_to_load = 0
+        return
 
     differing = changes.compare_members(
         source.read(), stored, dimension.business_key, dimension.attributes, key
     ).where(F.col("change") != changes.UNCHANGED)
     is_new, is_applied = F.col("change") == changes.NEW, F.col("change").isin(*dimension.applied)
+    is_update = is_applied & ~is_new
     with target.stage(
         conform(differing, target.schema, "change"),
         inserted=F.count_if(is_new),
-        updated=F.count_if(is_applied & ~is_new),
+        updated=F.count_if(is_update),
     ) as delta:
         run.counts.rows_to_load = delta.count
         inserted, updated = delta.metrics["inserted"], delta.metrics["updated"]
         if not inserted and not updated:
             return
-        _enforce(delta.rows.where(is_applied), rules.dimension_constraints(dimension.table))
+        _enforce(delta.rows.where(is_applied), rules.CONSTRAINTS[dimension.entity])
 
-        members = conform(delta.rows.where(is_applied & ~is_new), target.schema)
+        members = conform(delta.rows.where(is_update), target.schema)
         if inserted:
-            last_key = stored.agg(F.coalesce(F.max(key), F.lit(FIRST_KEY - 1))).first()[0]
+            last_key = stored.selectExpr(f"ifnull(max({key}), {FIRST_KEY - 1})").scalar()
             keyed = assign_keys(delta.rows.where(is_new), key, last_key, dimension.business_key)
             members = members.unionByName(conform(keyed, target.schema))
         if updated:
             members = changes.upsert(stored, members, [key])
+        note = {"silver_version": silver.number} if inserted + updated == delta.count else {}
         with target.stage(members) as staged:
-            run.publish(staged, replace_all=bool(updated), inserted=inserted, updated=updated)
+            run.publish(staged, replace_all=updated > 0, inserted=inserted, updated=updated, **note)
 
 
 def load_fact(warehouse: Warehouse, run: StepRun) -> None:
@@ -121,15 +130,18 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
     silver = source.current
     run.counts.rows_in_source = silver.row_count
 
-    loaded = set(source.version(target.current.note.get("silver_version", 0)).paths)
+    loaded = set(source.version(_silver_version(target)).paths)
+    if loaded == set(silver.paths):
+        run.counts.rows_to_load = 0
+        return
     pending = source.read([path for path in silver.paths if path not in loaded])
-    stored = changes.within_range_of(target.read(), pending, "order_id")
+    stored = target.read_range("order_id", pending)
     unseen = changes.absent_from(with_member_keys(pending, warehouse), stored, schemas.FACT_GRAIN)
     with target.stage(conform(unseen, target.schema, "customer_id", "product_id")) as delta:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _enforce(delta.rows, [*rules.fact_constraints(), *rules.member_constraints()])
+        _enforce(delta.rows, [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS])
         run.publish(delta, replace_all=False, inserted=delta.count, silver_version=silver.number)
 
 
@@ -143,6 +155,11 @@ def with_member_keys(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return keyed
 
 
+def _silver_version(target: Table) -> int:
+    """The version of its silver table that a gold table is known to hold completely."""
+    return target.current.note.get("silver_version", 0)
+
+
 def _enforce(delta: DataFrame, constraints: list[Check]) -> None:
     results = run_checks(delta, constraints).collect()
     broken = {result.dq_check_name: result.rows_failed for result in results if result.rows_failed}

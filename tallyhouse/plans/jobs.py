@@ -8,12 +8,12 @@ resumes one that it was stopped in.
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.plans import bronze, gold, silver
 from tallyhouse.plans.audited import History, Job
 from tallyhouse.schemas import ENTITIES, GOLD
-from tallyhouse.sources.landing import Delivery, delivery_numbers, list_deliveries
+from tallyhouse.sources.backlog import split_backlog
+from tallyhouse.sources.landing import Delivery, list_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -54,10 +54,8 @@ def run_backlog(
     """
     audit = warehouse.audit
     history = History(audit)
-    for number in delivery_numbers(*backlog.values()):
+    for number, delivery in split_backlog(backlog):
         if not history.finished("SILVER", number):
-            sent = F.col("delivery_no") == number
-            delivery = {entity: rows.where(sent) for entity, rows in backlog.items()}
             with Job(audit, "SILVER", number, history.attempts("SILVER", number)) as job:
                 job.run(silver.steps(warehouse, delivery))
         if gold_tables and not history.finished("GOLD", number):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_null
-from tallyhouse.operators.changes import absent_from, within_range_of
+from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
@@ -40,7 +40,8 @@ def load_with_quarantine(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
     quarantine = warehouse.quarantine
     flawed = judged.where(F.col("reason").isNotNull()).select("sent.*", "delivery_no", "reason")
-    others = absent_from(quarantine.read(), orders.select("delivery_no").distinct(), ["delivery_no"])
+    deliveries = orders.select("delivery_no").distinct()
+    others = absent_from(quarantine.read(), deliveries, deliveries.columns)
     with quarantine.stage(others.unionByName(flawed)) as staged:
         quarantine.replace(staged)
 
@@ -67,14 +68,14 @@ def load_with_quarantine(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 
 def _judge(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Each row cleaned and keyed, with a ``row_id``, any ``reason`` against it and ``is_stored``."""
-    fact = within_range_of(warehouse.gold["fact_orders"].read(), orders, "order_id")
+    """Each row cleaned and keyed, with a ``row_id``, any ``reason`` and ``is_stored``."""
+    fact = warehouse.gold["fact_orders"].read_range("order_id", orders)
     stored = fact.select(*FACT_GRAIN, F.lit(True).alias("is_stored"))
     keyed = lookup(with_member_keys(orders, warehouse), stored, FACT_GRAIN)
     reason = (
-        F.when(any_null(ORDER_IDS), "NULL_ID")
+        F.when(F.expr(any_null(ORDER_IDS)), "NULL_ID")
         .when(~F.col("converted"), "UNREADABLE")
-        .when(any_null(REQUIRED_OF_ORDERS), "NULL_VALUE")
+        .when(F.expr(any_null(REQUIRED_OF_ORDERS)), "NULL_VALUE")
         .when(F.isnull("customer_key"), "UNKNOWN_CUSTOMER")
         .when(F.isnull("product_key"), "UNKNOWN_PRODUCT")
     )

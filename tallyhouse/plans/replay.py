@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, jobs
-from tallyhouse.plans.errors import ErrorNumber
+from tallyhouse.plans.errors import BLOCKED
 from tallyhouse.schemas import CREATE_DATE, ENTITIES, GOLD, ORDER_VALUES
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.landing import restore_files
@@ -28,11 +28,6 @@ RECONCILIATION = (
     "rows_loaded",
     "rows_diff",
 )
-GATE_ERRORS = (
-    ErrorNumber.CUSTOMERS_BLOCKED,
-    ErrorNumber.ORDERS_BLOCKED,
-    ErrorNumber.PRODUCTS_BLOCKED,
-)
 
 
 def bronze_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +72,7 @@ def silver_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _load_backlog(spark, data_dir, ENTITIES)
     blocked = (
         warehouse.audit.read("etl_step_run_error_log")
-        .where(F.col("err_number").isin(*map(int, GATE_ERRORS)))
+        .where(F.col("err_number").isin(*map(int, BLOCKED.values())))
         .select("step_run_id", F.col("err_number").alias("gate_error"))
     )
     steps = step_log(warehouse).join(blocked, "step_run_id", "left")

@@ -5,8 +5,7 @@ see the delta alone, so a key sent twice passes if one copy is stored already; t
 ``tallyhouse.quality.deliveries`` check whole deliveries.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,118 +13,101 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.text import row_hash
-from tallyhouse.operators.changes import absent_from, hash_delta, upsert, within_range_of
-from tallyhouse.operators.checks import Check, run_checks
-from tallyhouse.operators.cleansing import cleanse_customers, cleanse_orders, cleanse_products
+from tallyhouse.operators.changes import hash_delta, upsert
+from tallyhouse.operators.checks import run_checks
+from tallyhouse.operators.cleansing import CLEANSERS, cleanse_orders
 from tallyhouse.operators.columns import conform
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.audited import Step, StepRun
-from tallyhouse.plans.errors import ErrorNumber, LoadRefused
-from tallyhouse.quality import rules
+from tallyhouse.plans.errors import BLOCKED, ErrorNumber, LoadRefused
+from tallyhouse.quality.rules import CHECKS
 from tallyhouse.schemas import CREATE_DATE, LINE_VERSION, ROW_HASH
+from tallyhouse.sources.backlog import Sent
 from tallyhouse.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class MemberList:
-    """A list that the source sends whole with every delivery."""
-
-    entity: str
-    key: str
-    cleanse: Callable[[DataFrame], DataFrame]
-    checks: Callable[[], list[Check]]
-    blocked: ErrorNumber
-
-
-CUSTOMERS = MemberList(
-    "customers",
-    "customer_id",
-    cleanse_customers,
-    rules.customer_checks,
-    ErrorNumber.CUSTOMERS_BLOCKED,
-)
-PRODUCTS = MemberList(
-    "products",
-    "product_id",
-    cleanse_products,
-    rules.product_checks,
-    ErrorNumber.PRODUCTS_BLOCKED,
-)
-
-
-def steps(warehouse: Warehouse, delivery: Mapping[str, DataFrame] | None = None) -> list[Step]:
+def steps(warehouse: Warehouse, delivery: Mapping[str, Sent] | None = None) -> list[Step]:
     """The silver loads of the bronze tables as they stand, or of bronze rows given per entity."""
     if delivery is None:
-        delivery = {entity: table.read() for entity, table in warehouse.bronze.items()}
-    loads = {
-        "customers": partial(upsert_members, CUSTOMERS),
-        "products": partial(upsert_members, PRODUCTS),
-        "orders": append_order_lines,
-    }
+        delivery = {
+            entity: Sent(table.read(), table.current.row_count)
+            for entity, table in warehouse.bronze.items()
+        }
     return [
-        Step("silver", name, warehouse.silver[name], f"bronze.{name}", partial(loads[name], rows))
-        for name, rows in delivery.items()
+        Step(
+            "silver",
+            entity,
+            warehouse.silver[entity],
+            f"bronze.{entity}",
+            partial(append_order_lines if entity == "orders" else upsert_members, sent),
+        )
+        for entity, sent in delivery.items()
     ]
 
 
-def upsert_members(members: MemberList, source: DataFrame, run: StepRun) -> None:
+def upsert_members(sent: Sent, run: StepRun) -> None:
     """Overwrite the changed customers or products and add the new ones. None is ever deleted."""
-    target, stored = run.target, run.target.read()
-    run.counts.rows_in_source = source.count()
+    entity, target, stored = run.step.table, run.target, run.target.read()
+    key, *attributes = schemas.BRONZE[entity].names
+    run.counts.rows_in_source = sent.count
 
-    hashed = members.cleanse(source).withColumn(
-        ROW_HASH, row_hash(schemas.BRONZE[members.entity].names)
-    )
-    changes = hash_delta(hashed, stored, members.key, CREATE_DATE).withColumn(
+    hashed = CLEANSERS[entity](sent.spread()).withColumn(ROW_HASH, row_hash([key, *attributes]))
+    changes = hash_delta(hashed, stored, key, CREATE_DATE).withColumn(
         CREATE_DATE, F.coalesce(CREATE_DATE, _load_time(run))
     )
     with target.stage(conform(changes, target.schema, "is_new"), new=F.count_if("is_new")) as delta:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _gate(run, delta.rows, members.checks(), members.blocked)
+        _gate(run, delta.rows)
 
         inserted = delta.metrics["new"]
         updated = delta.count - inserted
         if not updated:
             run.publish(delta, replace_all=False, inserted=inserted)
             return
-        with target.stage(upsert(stored, delta.rows, [members.key])) as merged:
+        with target.stage(upsert(stored, delta.rows, [key])) as merged:
             run.publish(merged, replace_all=True, inserted=inserted, updated=updated)
 
 
-def append_order_lines(source: DataFrame, run: StepRun) -> None:
-    """Append the line versions not seen before. One unreadable line refuses the whole delivery."""
-    target = run.target
-    sent, converted = cleanse_orders(source).agg(F.count("*"), F.count_if("converted")).first()
-    run.counts.rows_in_source = sent
-    if unreadable := sent - converted:
-        raise LoadRefused(
-            ErrorNumber.VALUE_UNREADABLE,
-            f"{unreadable} of {sent} rows hold a date or an amount that cannot be read or stored.",
-        )
+def append_order_lines(sent: Sent, run: StepRun) -> None:
+    """Append the line versions not seen before. One unreadable line refuses the whole delivery.
 
-    # The four numbers say as much as their hash in half the bytes, and cleansing leaves them alone.
-    stored = within_range_of(target.read(), source, "order_id")
-    unseen = absent_from(source, stored, LINE_VERSION, nulls_match=True)
-    lines = cleanse_orders(unseen).withColumns(
-        {ROW_HASH: row_hash(LINE_VERSION), CREATE_DATE: _load_time(run)}
+    Unreadable lines are staged too, seen or not, so that every line is converted only once.
+    """
+    target = run.target
+    run.counts.rows_in_source = sent.count
+
+    # The four numbers say as much as their hash in half the bytes.
+    stored = target.read_range("order_id", sent.rows).selectExpr(*LINE_VERSION, "true AS seen")
+    lines = (
+        cleanse_orders(sent.spread())
+        .transform(lookup, stored, LINE_VERSION, nulls_match=True, keys_like=sent.rows)
+        .where("seen IS NULL OR NOT converted")
+        .withColumns({ROW_HASH: row_hash(LINE_VERSION), CREATE_DATE: _load_time(run)})
+        .transform(conform, target.schema, "converted")
     )
-    with target.stage(conform(lines, target.schema)) as delta:
+    with target.stage(lines, readable=F.count_if("converted")) as delta:
+        if unreadable := delta.count - delta.metrics["readable"]:
+            raise LoadRefused(
+                ErrorNumber.VALUE_UNREADABLE,
+                f"{unreadable} of {sent.count} rows hold an unreadable or oversized value.",
+            )
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _gate(run, delta.rows, rules.order_checks(), ErrorNumber.ORDERS_BLOCKED)
+        _gate(run, delta.rows)
         run.publish(delta, replace_all=False, inserted=delta.count)
 
 
-def _gate(run: StepRun, delta: DataFrame, checks: list[Check], blocked: ErrorNumber) -> None:
+def _gate(run: StepRun, delta: DataFrame) -> None:
     """Record the checks of a delta, then refuse it if a critical one failed."""
-    results = run_checks(delta, checks).collect()
+    entity = run.step.table
+    results = run_checks(delta, CHECKS[entity]).collect()
     run.record_checks(results)
-    failed = [result.dq_check_name for result in results if result.critical and result.rows_failed]
-    if failed:
-        raise LoadRefused(blocked, f"Critical checks blocked the load: {', '.join(failed)}.")
+    if failed := [check.dq_check_name for check in results if check.critical and check.rows_failed]:
+        raise LoadRefused(BLOCKED[entity], f"Critical checks failed: {', '.join(failed)}.")
 
 
 def _load_time(run: StepRun) -> Column:
-    return F.lit(run.start_time.isoformat()).cast(schemas.TIME)
+    return F.expr(f"TIMESTAMP_NTZ '{run.start_time.isoformat()}'")

@@ -19,18 +19,17 @@ MEMBERS = ("customer", "product")
 
 def dq_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four customer checks per delivery. Finds duplicates that checks on the delta miss."""
-    return run_checks(_cleansed(spark, data_dir, "customers"), rules.customer_checks(), PER_DELIVERY)
+    return _check_deliveries(spark, data_dir, "customers")
 
 
 def dq_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three product checks per delivery."""
-    return run_checks(_cleansed(spark, data_dir, "products"), rules.product_checks(), PER_DELIVERY)
+    return _check_deliveries(spark, data_dir, "products")
 
 
 def dq_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight order checks per delivery, on the repaired values of the rows that convert."""
-    lines = orders_cleanse(spark, data_dir)
-    return run_checks(lines, rules.order_checks(), PER_DELIVERY, where=F.col("converted"))
+    return _check_deliveries(spark, data_dir, "orders", where="converted")
 
 
 def orders_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +51,11 @@ def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member counts as known if it is stored, or listed by the same or an earlier delivery.
     """
-    constraints = {
-        "customers": rules.dimension_constraints("dim_customers"),
-        "products": rules.dimension_constraints("dim_products"),
-        "orders": rules.fact_constraints(),
-    }
     own_rules = [
         run_checks(_cleansed(spark, data_dir, entity), checks, PER_DELIVERY).withColumns(
             {"entity": F.lit(entity), "rule_name": F.col("dq_check_name")}
         )
-        for entity, checks in constraints.items()
+        for entity, checks in rules.CONSTRAINTS.items()
     ]
     foreign_keys = [
         _orders_by_member(spark, data_dir, member)
@@ -131,6 +125,12 @@ def _cleansed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return CLEANSERS[entity](read_table(spark, data_dir, f"raw_{entity}"))
 
 
+def _check_deliveries(
+    spark: SparkSession, data_dir: str, entity: str, where: str = "true"
+) -> DataFrame:
+    return run_checks(_cleansed(spark, data_dir, entity), rules.CHECKS[entity], PER_DELIVERY, where)
+
+
 def _orders_by_member(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
     """The waiting order rows; ``is_early`` if their customer or product is unknown by then."""
     key = f"{member}_id"

@@ -42,7 +42,8 @@ DQ_ORDERS_REPORT = _report(f"""
            rows_checked - count(customer_id) FILTER (converted) AS CUSTOMER_ID_NULL,
            rows_checked - count(product_id) FILTER (converted) AS PRODUCT_ID_NULL,
            rows_checked - count(*) FILTER (gross_sales > 0 AND agrees) AS INVALID_GROSS_SALES,
-           rows_checked - count(*) FILTER (converted AND quantity > 0 AND (agrees OR unit_price = 0))
+           rows_checked - count(*) FILTER (converted AND quantity > 0
+                                           AND (agrees OR unit_price = 0))
                AS INVALID_QUANTITY,
            rows_checked - count(*) FILTER (unit_price > 0 AND (agrees OR quantity = 0))
                AS INVALID_UNIT_PRICE,

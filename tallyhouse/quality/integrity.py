@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.checks import RowCheck, check_foreign_key, run_checks
+from tallyhouse.operators.checks import RowCheck, check_foreign_key, one_of, run_checks
 from tallyhouse.operators.columns import stack
 from tallyhouse.sources.datasets import read_table
 
@@ -50,12 +50,12 @@ def _findings(tables: dict[str, DataFrame]) -> Iterator[tuple[str, str, DataFram
                 yield name, "FOREIGN_KEY", counts.withColumn("dq_check_name", F.lit(key))
 
     for name, allowed in ALLOWED_VALUES.items():
-        checks = [RowCheck(column, ~F.col(column).isin(*allowed[column])) for column in allowed]
+        checks = [one_of(column, column, values) for column, values in allowed.items()]
         yield name, "ALLOWED_VALUE", run_checks(tables[name], checks)
 
     for name in ("dim_customers", "dim_products"):
         checks = [
-            RowCheck(column, F.length(column) > schemas.max_length(column))
+            RowCheck(column, f"length({column}) > {schemas.max_length(column)}")
             for column in schemas.text_columns(schemas.GOLD[name])
         ]
         yield name, "MAX_LENGTH", run_checks(tables[name], checks)

@@ -4,11 +4,10 @@ A failed critical check blocks the load of its table. Any other is a warning: it
 the rows still load.
 """
 
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from tallyhouse import schemas
-from tallyhouse.functions.text import is_one_of
-from tallyhouse.operators.checks import Check, RowCheck, UniqueCheck, not_null, unique
+from tallyhouse.operators.checks import Check, RowCheck, UniqueCheck, not_null, one_of
 
 # The countries that the business sells to, and the categories of its catalogue.
 COUNTRIES = ("United States", "Germany", "Italy", "France")
@@ -21,67 +20,58 @@ REQUIRED_OF_ORDERS = (
 )
 
 
-def customer_checks() -> list[Check]:
-    """The checks of cleaned customers. A null country passes."""
-    return [
-        *_key_checks("customer_id"),
-        RowCheck("INVALID_COUNTRY", ~is_one_of(F.col("country"), COUNTRIES)),
-        RowCheck("INVALID_SCORE", F.isnull("score") | (F.col("score") < 0)),
-    ]
-
-
-def product_checks() -> list[Check]:
-    """The checks of cleaned products. A null category passes."""
-    return [
-        *_key_checks("product_id"),
-        RowCheck("INVALID_CATEGORY", ~is_one_of(F.col("category"), CATEGORIES)),
-    ]
-
-
-def order_checks() -> list[Check]:
-    """The checks of typed and repaired order lines."""
-    mismatch = F.col("gross_sales") != F.col("quantity") * F.col("unit_price")
-    # A mismatch speaks against a factor only if the other one is not zero.
-    contradicted = {
-        "gross_sales": mismatch,
-        "quantity": mismatch & (F.col("unit_price") != 0),
-        "unit_price": mismatch & (F.col("quantity") != 0),
-    }
-    # A line is known by the ids that it has, so lines lacking one can repeat each other too.
-    ids_present = F.concat_ws(",", "order_id", "product_id")
-    return [
-        UniqueCheck("UNQ_ORDER_ID_PRODUCT_ID", ids_present),
-        *(not_null(f"{name.upper()}_NULL", [name]) for name in schemas.ORDER_IDS),
-        *(
-            RowCheck(f"INVALID_{name.upper()}", F.isnull(name) | (F.col(name) <= 0) | doubt)
-            for name, doubt in contradicted.items()
-        ),
-        RowCheck("INVALID_PROFIT", F.col("profit") >= F.col("net_sales")),
-    ]
-
+def _key_checks(key: str) -> list[Check]:
+    return [not_null("PK_NULL", [key]), UniqueCheck("PK_DUPLICATE", [key])]
 
-def dimension_constraints(dimension: str) -> list[Check]:
-    """What a dimension demands of cleaned rows, which have no surrogate key yet."""
-    _, business_key, *attributes = schemas.required_columns(schemas.GOLD[dimension])
-    return [not_null("NOT_NULL", [business_key, *attributes]), unique("UNIQUE", [business_key])]
 
+def _plausible(column: str, blamed_if: str = "true") -> Check:
+    """The column is positive, and not to blame for sales that miss quantity times price."""
+    mismatch = f"gross_sales != quantity * unit_price AND {blamed_if}"
+    return RowCheck(f"INVALID_{column.upper()}", f"({column} > 0) IS NOT TRUE OR ({mismatch})")
 
-def fact_constraints() -> list[Check]:
-    """What the fact demands of cleaned order lines, apart from their members being known."""
-    return [not_null("NOT_NULL", REQUIRED_OF_ORDERS), unique("UNIQUE", ["order_id", "product_id"])]
 
+def _constraints(required: Iterable[str], *key: str) -> list[Check]:
+    return [not_null("NOT_NULL", required), UniqueCheck("UNIQUE", key)]
 
-def member_constraints() -> list[Check]:
-    """The fact's foreign keys, on order lines whose surrogate keys have been looked up."""
-    return [
-        RowCheck(
-            f"{member.upper()}_FK",
-            F.col(f"{member}_id").isNotNull() & F.isnull(f"{member}_key"),
-            critical=True,
-        )
-        for member in ("customer", "product")
-    ]
 
+# A line is known by the ids that it has, so lines lacking one can repeat each other too. The key is
+# how many ids are missing, then those present, filled up with zeros.
+_IDS_PRESENT = (
+    "int(order_id IS NULL) + int(product_id IS NULL)",
+    "coalesce(order_id, product_id, 0)",
+    "if(order_id IS NULL, 0, ifnull(product_id, 0))",
+)
 
-def _key_checks(key: str) -> list[Check]:
-    return [not_null("PK_NULL", [key]), unique("PK_DUPLICATE", [key])]
+# The quality checks of each entity's cleaned rows. A null country or category passes.
+CHECKS = {
+    "customers": [
+        *_key_checks("customer_id"),
+        one_of("INVALID_COUNTRY", "country", COUNTRIES, any_case=True),
+        RowCheck("INVALID_SCORE", "(score >= 0) IS NOT TRUE"),
+    ],
+    "products": [
+        *_key_checks("product_id"),
+        one_of("INVALID_CATEGORY", "category", CATEGORIES, any_case=True),
+    ],
+    "orders": [
+        UniqueCheck("UNQ_ORDER_ID_PRODUCT_ID", _IDS_PRESENT),
+        *(not_null(f"{name.upper()}_NULL", [name]) for name in schemas.ORDER_IDS),
+        _plausible("gross_sales"),
+        _plausible("quantity", blamed_if="unit_price != 0"),
+        _plausible("unit_price", blamed_if="quantity != 0"),
+        RowCheck("INVALID_PROFIT", "profit >= net_sales"),
+    ],
+}
+
+# What the star demands of each entity's cleaned rows, which have no surrogate keys yet.
+CONSTRAINTS = {
+    "customers": _constraints(schemas.required_columns(schemas.DIM_CUSTOMERS)[1:], "customer_id"),
+    "products": _constraints(schemas.required_columns(schemas.DIM_PRODUCTS)[1:], "product_id"),
+    "orders": _constraints(REQUIRED_OF_ORDERS, "order_id", "product_id"),
+}
+
+# The fact's foreign keys, on order lines whose surrogate keys have been looked up.
+FOREIGN_KEYS = [
+    RowCheck("CUSTOMER_FK", "customer_id IS NOT NULL AND customer_key IS NULL", critical=True),
+    RowCheck("PRODUCT_FK", "product_id IS NOT NULL AND product_key IS NULL", critical=True),
+]

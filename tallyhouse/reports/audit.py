@@ -10,6 +10,7 @@ from tallyhouse.operators.ordered import percentiles, running_totals
 from tallyhouse.schemas import FAILED, NO_OPERATION, RUNNING, SUCCESSFUL
 from tallyhouse.sources.datasets import read_table
 
+JOB = ("job_run_id", "job_scope", "job_status")
 LOADED_TABLE = ("ingest_layer", "ingest_table")
 
 
@@ -48,7 +49,7 @@ def audit_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     hidden_failure = (F.col("job_status") == SUCCESSFUL) & (F.col("failed_steps") > 0)
     return (
         read_table(spark, data_dir, "etl_job_run")
-        .select("job_run_id", "job_scope", "job_status", "job_duration_seconds")
+        .select(*JOB, "job_duration_seconds")
         .join(tallies, "job_run_id", "left")
         .fillna(0, tallies.columns)
         .withColumn("hidden_failure", hidden_failure)
@@ -75,7 +76,7 @@ def audit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         {"job_error_id": "error_id", "error_timestamp": "error_time"}
     ).withColumn("error_level", F.lit("JOB"))
 
-    jobs = read_table(spark, data_dir, "etl_job_run").select("job_run_id", "job_scope", "job_status")
+    jobs = read_table(spark, data_dir, "etl_job_run").select(*JOB)
     errors = stack([step_errors, job_errors.drop("job_status")])
     return lookup(errors, jobs, "job_run_id", keys_like=stack([step_log, job_log])).select(
         "error_level",

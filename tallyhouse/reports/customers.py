@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent, total
-from tallyhouse.functions.measures import ratios
+from tallyhouse.functions.measures import summed
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.reports.summary import summarize
 from tallyhouse.sources.datasets import Star
@@ -24,9 +24,10 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_net_sales",
         "total_profit",
     ]
+    trade = summarize(star, ["customer_key"], [*totals, "avg_net_sales_per_order"])
     return (
         star.customers.join(_order_days(star.fact), "customer_key", "left")
-        .join(summarize(star, ["customer_key"], totals), "customer_key", "left")
+        .join(trade, "customer_key", "left")
         .fillna(0, totals)
         .select(
             "customer_key",
@@ -35,7 +36,7 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
             "first_order_date",
             "last_order_date",
             *totals,
-            ratios()["avg_net_sales_per_order"].alias("avg_net_sales_per_order"),
+            "avg_net_sales_per_order",
             F.datediff(latest_order_date(star.fact), "last_order_date").alias("recency_days"),
             "longest_gap_days",
         )
@@ -74,7 +75,7 @@ def customer_sales_concentration(spark: SparkSession, data_dir: str) -> DataFram
         order_by=[sales.desc(), "customer_key"],
         totals={"rank_sales": F.lit(1), "cumulative_gross_sales": sales},
     )
-    all_sales = star.fact.agg(total("gross_sales")).scalar()
+    all_sales = star.fact.agg(*summed("total_gross_sales")).scalar()
     return ranked.withColumn("cumulative_pct", percent(F.col("cumulative_gross_sales"), all_sales))
 
 

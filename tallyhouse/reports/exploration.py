@@ -44,15 +44,12 @@ def explore_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _null_counts(rows: DataFrame) -> DataFrame:
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("ordinal_position"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-        )
+    profiles = ", ".join(
+        f"""struct('{name}' AS column_name, {position} AS ordinal_position,
+                   count(*) - count({name}) AS null_count)"""
         for position, name in enumerate(rows.columns, start=1)
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
+    return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))
 
 
 def _about(table: str, findings: DataFrame) -> DataFrame:

@@ -1,11 +1,20 @@
 """The twenty key measures of the business, as one report or one at a time."""
 
+from collections.abc import Collection, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_percent
-from tallyhouse.functions.measures import DISTINCT_COUNTS, days_to_ship, ratios, sums
-from tallyhouse.operators.columns import named, stack
+from tallyhouse.functions.measures import (
+    DAYS_TO_SHIP,
+    DISTINCT_COUNTS,
+    ingredients,
+    measure,
+    whole_sums,
+)
+from tallyhouse.operators.columns import stack
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.reports.summary import CATEGORY, coverage
 from tallyhouse.sources.datasets import Star
 
@@ -32,57 +41,66 @@ LABELS = {
     "total_products_ordered": "Total Products Ordered",
     "percent_product_not_ordered": "Products Not Ordered (%)",
 }
+# The key measures that follow from sums, and the names that they have in the breakdowns.
+_FROM_SUMS = {
+    "total_gross_sales": "total_gross_sales",
+    "total_net_sales": "total_net_sales",
+    "total_quantity": "total_quantity",
+    "total_profit": "total_profit",
+    "profit_ratio": "profit_margin_pct",
+    "weighted_avg_price": "weighted_avg_price",
+    "percent_weighted_discount": "weighted_discount_pct",
+    "avg_days_to_ship": "avg_days_to_ship",
+}
+_EXTREMES = {
+    f"{end}_{name}": f"{aggregate}({value})"
+    for end, aggregate in [("highest", "max"), ("lowest", "min")]
+    for name, value in [
+        ("selling_price", "unit_price"),
+        ("discount", "discount"),
+        ("days_to_ship", DAYS_TO_SHIP),
+    ]
+}
 
 
 def key_measures(star: Star) -> DataFrame:
     """All key measures as rows of ``measure_name`` and ``measure_value``, in report order."""
     rows = stack(
-        part.select(
-            *(F.col(name).cast("double").alias(LABELS[name]) for name in part.columns)
-        ).unpivot([], None, "measure_name", "measure_value")
-        for part in _parts(star)
+        part.selectExpr(*(f"double({name}) AS `{LABELS[name]}`" for name in part.columns)).unpivot(
+            [], None, "measure_name", "measure_value"
+        )
+        for part in _parts(star, LABELS)
     )
     return rows.orderBy(F.array_position(F.lit(list(LABELS.values())), F.col("measure_name")))
 
 
 def key_measure(star: Star, name: str) -> DataFrame:
     """One key measure as a single value of its own type. Only the columns it needs are read."""
-    return next(part.select(name) for part in _parts(star) if name in part.columns)
-
-
-def _parts(star: Star) -> list[DataFrame]:
-    """Single rows that hold the key measures between them.
-
-    Each distinct count scans and shuffles its one column; the rest needs no shuffle of lines.
-    """
-    spreads = {
-        "selling_price": F.col("unit_price"),
-        "discount": F.col("discount"),
-        "days_to_ship": days_to_ship(),
-    }
-    extremes = {f"highest_{name}": F.max(column) for name, column in spreads.items()}
-    extremes |= {f"lowest_{name}": F.min(column) for name, column in spreads.items()}
-    derived = ratios()
-    of_lines = star.fact.agg(*named(sums() | extremes)).withColumns(
-        {
-            "profit_ratio": derived["profit_margin_pct"],
-            "weighted_avg_price": derived["weighted_avg_price"],
-            "percent_weighted_discount": derived["weighted_discount_pct"],
-            "avg_days_to_ship": derived["avg_days_to_ship"],
-        }
-    )
-
-    products, ordered = F.sum("members"), F.sum("members_ordered")
-    of_products = coverage(star, CATEGORY).agg(
-        F.coalesce(products, F.lit(0)).alias("total_products"),
-        rounded_percent(products - ordered, products).alias("percent_product_not_ordered"),
-    )
-    return [
-        of_lines.select(*(name for name in of_lines.columns if name in LABELS)),
-        *(star.fact.agg(F.count_distinct(of).alias(name)) for name, of in DISTINCT_COUNTS.items()),
-        star.customers.agg(F.count("*").alias("total_customers")),
-        of_products,
-    ]
+    return next(_parts(star, [name])).select(name)
+
+
+def _parts(star: Star, names: Collection[str]) -> Iterator[DataFrame]:
+    """Single rows that hold the named key measures between them, one per pass over a table."""
+    from_sums = {name: _FROM_SUMS[name] for name in names if name in _FROM_SUMS}
+    extremes = [name for name in names if name in _EXTREMES]
+    if from_sums or extremes:
+        totals = star.fact.agg(
+            *whole_sums(ingredients(from_sums.values())),
+            *(F.expr(f"{_EXTREMES[name]} AS {name}") for name in extremes),
+        )
+        yield totals.select(*(measure(of).alias(name) for name, of in from_sums.items()), *extremes)
+
+    if counts := {name: column for name, column in DISTINCT_COUNTS.items() if name in names}:
+        yield count_distinct_ids(star.fact, [], counts)
+
+    if "total_customers" in names:
+        yield star.customers.agg(F.count("*").alias("total_customers"))
+    if "total_products" in names:
+        yield star.products.agg(F.count("*").alias("total_products"))
+    if "percent_product_not_ordered" in names:
+        products, ordered = F.sum("members"), F.sum("members_ordered")
+        unsold = rounded_percent(products - ordered, products)
+        yield coverage(star, CATEGORY).agg(unsold.alias("percent_product_not_ordered"))
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent, ratio, total
-from tallyhouse.functions.measures import days_to_ship, periods, summed
+from tallyhouse.functions.measures import DAYS_TO_SHIP, PERIODS, summed
 from tallyhouse.operators.columns import merge_on
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import percentiles
 from tallyhouse.reports.summary import CITY, SUB_CATEGORY, summarize
@@ -78,8 +79,7 @@ def hierarchy_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(lines, places, "customer_key", keys_like=star.fact)
         .transform(_at_each_level, "product_level", SUB_CATEGORY)
         .transform(_at_each_level, "geo_level", CITY)
-        .groupBy(*grain)
-        .agg(F.count_distinct("order_id").alias("total_orders"))
+        .transform(count_distinct_ids, grain, {"total_orders": "order_id"})
     )
     return merge_on(grain, [orders, buyers])
 
@@ -93,7 +93,7 @@ def profit_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lookup(star.fact, star.products.select("product_key", *SUB_CATEGORY), "product_key")
     factors = ["gross_sales", "discount", "quantity", "days_to_ship"]
     return (
-        lines.withColumn("days_to_ship", days_to_ship())
+        lines.withColumn("days_to_ship", F.expr(DAYS_TO_SHIP))
         .withColumns({name: F.col(name).cast("double") for name in ["profit", *factors]})
         .groupBy(*SUB_CATEGORY)
         .agg(
@@ -114,13 +114,18 @@ def shipping_days_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.col("days")
     histogram = (
         lookup(star.fact, star.customers.select("customer_key", "country"), "customer_key")
-        .withColumns(periods() | {"days": days_to_ship()})
+        .withColumn("order_date_year", F.expr(PERIODS["order_date_year"]))
+        .withColumn("days", F.expr(DAYS_TO_SHIP))
         .groupBy(*by, "days")
         .count()
         .withColumn("plausible_days", F.when(days >= 0, days))
     )
     levels = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
-    counts = {"total_lines": F.lit(True), "unshipped_lines": days.isNull(), "negative_lines": days < 0}
+    counts = {
+        "total_lines": F.lit(True),
+        "unshipped_lines": days.isNull(),
+        "negative_lines": days < 0,
+    }
     return percentiles(
         histogram,
         by,

@@ -14,7 +14,8 @@ _COUNTRIES = """(
 
 def _catalogue(by: str) -> str:
     return f"""(
-    SELECT *, {rounded("100 * total_products_ordered", "total_products")} AS percent_products_ordered
+    SELECT *,
+           {rounded("100 * total_products_ordered", "total_products")} AS percent_products_ordered
     FROM (
         SELECT {by}, count(DISTINCT product_key) AS total_products,
                count(DISTINCT product_key) FILTER (order_id IS NOT NULL) AS total_products_ordered,

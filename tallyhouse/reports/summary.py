@@ -5,11 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import DISTINCT_COUNTS, periods, ratios, sums
-from tallyhouse.operators.columns import merge_on, named
+from tallyhouse.functions.measures import (
+    DISTINCT_COUNTS,
+    PERIODS,
+    SUMS,
+    ingredients,
+    measure,
+    whole_sums,
+)
+from tallyhouse.operators.columns import merge_on
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DIM_CUSTOMERS
 from tallyhouse.sources.datasets import Star
+from tallyhouse.sources.scratch import materialize
 
 COUNTRY = ("country",)
 CITY = ("country", "city")
@@ -24,42 +33,25 @@ def summarize(
     """One row per group that has fact lines, with the named measures.
 
     ``by`` may name fact columns, calendar periods and attributes of one dimension. A line without
-    a dimension row has null attributes, or is left out if ``unmatched`` is false. Measures per
-    order need ``total_orders`` beside them.
-
-    Sums are taken per member before the join, so a hot customer or product crosses it as one row;
-    counting these rows counts the members. Only the other distinct counts need single lines, and
-    they go their own way with ids alone, which is twice as fast as dragging the sums along.
+    a dimension row has null attributes, or is left out if ``unmatched`` is false.
     """
-    lines = star.fact.withColumns(periods())
+    lines = star.fact.withColumns({name: F.expr(PERIODS[name]) for name in by if name in PERIODS})
     own = [name for name in by if name in lines.columns]
-    attributes = [name for name in by if name not in own]
-    counted = {column: name for name, column in DISTINCT_COUNTS.items() if name in measures}
-    additive = sums()
-
-    if attributes:
-        members, key = _members(star, attributes)
-        how = "left" if unmatched else "inner"
-        rolled_up = {name: F.sum(name) for name in additive}
-        if key in counted:
-            rolled_up[counted.pop(key)] = F.count("*")
-        per_member = lines.groupBy(key, *own).agg(*named(additive))
-        groups = per_member.join(members, key, how).groupBy(*by).agg(*named(rolled_up))
-        if counted:
-            lines = lookup(lines, members, key, how)
+    needed = ingredients(measures)
+    if attributes := [name for name in by if name not in own]:
+        members, how = _members(star, attributes), "left" if unmatched else "inner"
+        has_long_labels = len(attributes) > 1 and _counts(needed)
+        aggregate = _by_group_keys if has_long_labels else _by_attributes
+        groups = aggregate(lines, own, members, how, needed)
     else:
-        groups = lines.groupBy(*by).agg(*named(additive))
-
-    if counted:
-        distinct = [F.count_distinct(column).alias(name) for column, name in counted.items()]
-        groups = merge_on(by, [groups, lines.groupBy(*by).agg(*distinct)])
-    derived = ratios()
-    return groups.select(*by, *(derived.get(name, F.col(name)).alias(name) for name in measures))
+        groups = _by_own_columns(lines, own, needed)
+    return groups.select(*by, *map(measure, measures))
 
 
 def coverage(star: Star, by: Sequence[str]) -> DataFrame:
     """Per group of a dimension, sold to or not: its ``members`` and ``members_ordered``."""
-    members, key = _members(star, by)
+    members = _members(star, by)
+    key = members.columns[0]
     ordered = star.fact.select(key).distinct().withColumn("has_ordered", F.lit(True))
     return (
         members.join(ordered, key, "left")
@@ -68,8 +60,62 @@ def coverage(star: Star, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _members(star: Star, attributes: Sequence[str]) -> tuple[DataFrame, str]:
-    """The dimension that has these attributes, cut down to them, and its key."""
+def _members(star: Star, attributes: Sequence[str]) -> DataFrame:
+    """The dimension that has these attributes, cut down to its key and them."""
     dimension = star.customers if attributes[0] in DIM_CUSTOMERS.names else star.products
-    key = dimension.columns[0]
-    return dimension.select(key, *attributes), key
+    return dimension.select(dimension.columns[0], *attributes)
+
+
+def _by_own_columns(lines: DataFrame, by: Sequence[str], needed: Sequence[str]) -> DataFrame:
+    """Distinct counts go their own way with ids alone, which beats dragging the sums along."""
+    parts = []
+    if sums := _sums(needed):
+        parts.append(lines.groupBy(*by).agg(*whole_sums(sums)))
+    if counts := _counts(needed):
+        parts.append(count_distinct_ids(lines, by, counts))
+    return merge_on(by, parts)
+
+
+def _by_attributes(
+    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, needed: Sequence[str]
+) -> DataFrame:
+    """Aggregate by the lines' ``own`` columns and by the attributes of their ``members``.
+
+    Sums are taken per member before the join, so a hot customer or product crosses it as one row,
+    and counting these rows counts the members. Only the other distinct counts need single lines.
+    """
+    key, *attributes = members.columns
+    by, sums, counts = [*attributes, *own], _sums(needed), _counts(needed)
+    rolled_up = [F.expr(f"sum({name}) AS {name}") for name in sums]
+    rolled_up += [F.expr(f"count(*) AS {name}") for name in counts if counts[name] == key]
+    parts = []
+    if rolled_up:
+        per_member = lines.groupBy(key, *own).agg(*whole_sums(sums or ["total_lines"]))
+        parts.append(per_member.join(members, key, how).groupBy(*by).agg(*rolled_up))
+    if of_lines := {name: column for name, column in counts.items() if column != key}:
+        parts.append(count_distinct_ids(lookup(lines, members, key, how), by, of_lines))
+    return merge_on(by, parts)
+
+
+def _by_group_keys(
+    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, needed: Sequence[str]
+) -> DataFrame:
+    """Like ``_by_attributes``, with the smallest key of each group standing in for its texts.
+
+    Those would be most of every row that the distinct counts hash and shuffle. A group of nothing
+    but nulls gets no key, so that the lines without a member join it.
+    """
+    key, *attributes = members.columns
+    labelled = members.dropna("all", subset=attributes)
+    labels = labelled.groupBy(*attributes).agg(F.min(key).alias("group_key"))
+    group_keys = lookup(members, labels, attributes, nulls_match=True).select(key, "group_key")
+    groups = _by_attributes(lines, own, materialize(group_keys), how, needed)
+    return groups.join(labels, "group_key", "left")
+
+
+def _sums(needed: Sequence[str]) -> list[str]:
+    return [name for name in needed if name in SUMS]
+
+
+def _counts(needed: Sequence[str]) -> dict[str, str]:
+    return {name: DISTINCT_COUNTS[name] for name in needed if name not in SUMS}

@@ -4,14 +4,14 @@ Spark's CSV reader skips blank lines, accepts integers such as '+7' and cannot s
 stands. The loads must refuse such lines and point at them, so files are read as text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.columns import with_columns_once
-from tallyhouse.schemas import TEXT, max_length
+from tallyhouse.schemas import TEXT, max_length, text_columns
 
 SEPARATOR = ";"
 
@@ -22,21 +22,20 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     Large files are read in parallel splits and no line is shuffled. A first scan counts the lines
     of each split; the second adds the lines before a split to each position within it.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
     splits = lines.groupBy("file_name", "split").agg(
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
-    through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offset = through_split - F.col("lines") - F.col("first_position") + 1
-    offsets = splits.select("file_name", "split", offset.alias("offset"))
+    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines"
+    offsets = splits.selectExpr("file_name", "split", f"{lines_before} - first_position AS shift")
     # One short row per split: no larger than the list of splits that Spark holds to plan the scan.
-    return lines.join(F.broadcast(offsets), ["file_name", "split"], "left").select(
-        "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+    return lines.join(F.broadcast(offsets), ["file_name", "split"], "left").selectExpr(
+        "file_name", "position + shift + 1 AS line_no", "line_text"
     )
 
 
@@ -46,28 +45,21 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Quotes and spaces are data and an empty field is null. ``reason`` is null for a well-formed
     line, else the first that applies of FIELD_COUNT, BAD_INTEGER and TOO_LONG.
     """
-    text = {name: _field(index) for index, name in enumerate(schema.names)}
-    integers = {
-        field.name: parse_integer(text[field.name], field.dataType)
-        for field in schema
-        if field.dataType != TEXT
+    text = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(schema.names)}
+    integers = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    values = {
+        name: parse_integer(field, integers[name]) if name in integers else F.expr(field)
+        for name, field in text.items()
     }
-    bad_integer = any_of(text[name].isNotNull() & F.col(name).isNull() for name in integers)
-    too_long = any_of(F.length(name) > max_length(name) for name in text if name not in integers)
-    reason = (
-        F.when(F.size("fields") != len(schema), "FIELD_COUNT")
-        .when(bad_integer, "BAD_INTEGER")
-        .when(too_long, "TOO_LONG")
-    )
+    bad_integer = any_of(f"{text[name]} IS NOT NULL AND {name} IS NULL" for name in integers)
+    too_long = any_of(f"length({name}) > {max_length(name)}" for name in text_columns(schema))
+    reason = f"""CASE WHEN size(fields) != {len(schema)} THEN 'FIELD_COUNT'
+                      WHEN {bad_integer} THEN 'BAD_INTEGER'
+                      WHEN {too_long} THEN 'TOO_LONG' END"""
     return (
-        lines.where(F.col("line_no") != 1)
+        lines.where("line_no != 1")
         .transform(with_columns_once, {"fields": F.split("line_text", SEPARATOR)})
-        .transform(with_columns_once, text | integers)
-        .withColumn("reason", reason)
+        .transform(with_columns_once, values)
+        .withColumn("reason", F.expr(reason))
         .drop("fields")
     )
-
-
-def _field(index: int) -> Column:
-    field = F.get("fields", index)
-    return F.when(field != "", field)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import stack
 from tallyhouse.schemas import ENTITIES
 from tallyhouse.sources.files import Folder
 
@@ -74,16 +73,10 @@ def restore_files(
         .text(source_dir)
     )
     # A delivery without files of these entities still took place, and its load must say so.
-    for number in delivery_numbers(lines):
+    for (number,) in lines.select("delivery_no").distinct().collect():
         Folder(lines.sparkSession, f"{source_dir}/delivery_no={number}").create()
 
 
-def delivery_numbers(*tables: DataFrame) -> list[int]:
-    """The deliveries that any of the tables has rows of, oldest first: one number per job."""
-    numbers = stack(table.select("delivery_no") for table in tables).distinct()
-    return sorted(row.delivery_no for row in numbers.collect())
-
-
 def _delivery(number: int | None, folder: Folder) -> Delivery:
     names = folder.names()
     paths = {

@@ -68,10 +68,17 @@ class Table:
             return self.spark.createDataFrame([], self.schema.toNullable()).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_with_file_names(self) -> DataFrame:
-        """The current rows, each with the name of the data file that holds it as ``_file``."""
-        name = F.col("_metadata.file_name") if self.current.paths else F.lit(None).cast("string")
-        return self.read().withColumn("_file", name)
+    def read_range(self, column: str, like: DataFrame) -> DataFrame:
+        """The rows whose ``column`` lies between its extremes in ``like``, each with its ``_file``.
+
+        No other row can match one of ``like``. Order ids rise with time and deliveries are about
+        recent orders, so Parquet's statistics let the scan skip most of a long history.
+        """
+        if not self.current.paths:
+            return self.read().selectExpr("*", "string(NULL) AS _file")
+        lowest, highest = like.agg(F.min(column), F.max(column)).first()
+        rows = self.read().selectExpr("*", "_metadata.file_name AS _file")
+        return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
 
     @contextmanager
     def stage(self, rows: DataFrame, **metrics: Column) -> Iterator[Written]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.logic import any_null
 from tallyhouse.functions.text import row_hash
-from tallyhouse.operators.changes import absent_from, within_range_of
+from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.columns import merge_on, stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LINE_VERSION, ORDER_IDS, ORDERS, ROW_HASH, required, schema_of
@@ -51,11 +51,11 @@ class OrderLineVersions(StreamJob):
         self.quarantine = self._table("quarantine", schemas.BACKLOG["raw_orders"])
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        return orders.withColumn("lacks_id", any_null(ORDER_IDS))
+        return orders.withColumn("lacks_id", F.expr(any_null(ORDER_IDS)))
 
     def store(self, batch: Batch) -> None:
         arrived = batch.rows.where(~F.col("lacks_id")).select(*LINE_VERSION)
-        stored = within_range_of(self.versions.read(), arrived, "order_id")
+        stored = self.versions.read_range("order_id", arrived)
         unseen = absent_from(arrived.distinct(), stored, LINE_VERSION, nulls_match=True)
         batch.append(self.versions, unseen.withColumn(ROW_HASH, row_hash(LINE_VERSION)))
         batch.append(self.quarantine, batch.rows.where("lacks_id"))
@@ -98,9 +98,10 @@ class OrdersAwaitingCustomers(StreamJob):
         lines = waiting.groupBy(*ORDER_IDS).agg(F.min("first_delivery").alias("first_delivery"))
         known = self._known_customers().select("customer_id")
         ready = lookup(lines, known, "customer_id", "left_semi", keys_like=waiting)
+        unknown = lookup(lines, known, "customer_id", "left_anti", keys_like=waiting)
         # Releasing comes first: a stop between the two writes then leaves no line in neither table.
         batch.merge(self.released, ready, ORDER_IDS, operator.lt, keys_like=waiting)
-        batch.replace(self.held, lookup(lines, known, "customer_id", "left_anti", keys_like=waiting))
+        batch.replace(self.held, unknown)
 
     def result(self) -> DataFrame:
         """Every line as READY, WAITED for a later delivery, or still HELD."""
@@ -126,7 +127,7 @@ def stream_order_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct version of an order line in a stream of overlapping deliveries, with its hash."""
+    """Each version of an order line in a stream of overlapping deliveries, with its hash."""
     return OrderLineVersions(spark).catch_up(read_arrivals(spark, data_dir, "raw_orders"))
 
 

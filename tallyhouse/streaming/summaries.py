@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent
-from tallyhouse.functions.measures import summed
-from tallyhouse.operators.changes import absent_from, within_range_of
+from tallyhouse.functions.measures import SUMS, summed
+from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import DATE, DOUBLE, FAILED, LONG, TEXT, TOTAL, optional, required, schema_of
+from tallyhouse.schemas import (
+    DATE,
+    DOUBLE,
+    FAILED,
+    LONG,
+    TEXT,
+    TOTAL,
+    optional,
+    required,
+    schema_of,
+)
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.scratch import write_scratch
 from tallyhouse.streaming.job import Batch, StreamJob, read_arrivals
@@ -48,14 +58,14 @@ class DailyCountrySales(StreamJob):
     def store(self, batch: Batch) -> None:
         customers = read_table(self.spark, self.data_dir, "dim_customers")
         lines = lookup(batch.rows, customers.select("customer_key", "country"), "customer_key")
-        counted = within_range_of(self.counted_orders.read(), batch.rows, "order_id")
+        counted = self.counted_orders.read_range("order_id", batch.rows)
         orders = lines.select(*COUNTED_ORDERS.names).distinct()
         new_orders = write_scratch(absent_from(orders, counted, orders.columns, nulls_match=True))
 
         grain = _DAY_AND_COUNTRY.names
         totals = [name for name in DAILY_SALES.names if name not in grain]
         parts = [
-            lines.groupBy(*grain).agg(*summed(*(name for name in totals if name != "total_orders"))),
+            lines.groupBy(*grain).agg(*summed(*(name for name in totals if name in SUMS))),
             new_orders.rows.groupBy(*grain).agg(F.count("*").alias("total_orders")),
             self.summary.read(),
         ]

@@ -115,7 +115,8 @@ def _spoil(rng, rows):
         case "copy":
             rows.append(dict(victim))
         case "rival":
-            rows.append(other | {name: victim[name] for name in (key, "product_id") if name in other})
+            ids = {name: victim[name] for name in (key, "product_id") if name in other}
+            rows.append(other | ids)
         case "null":
             victim[rng.choice([key, *columns])] = None
         case "date":
@@ -160,13 +161,14 @@ def _file_lines(rng):
     for entity, schema in schemas.BRONZE.items():
         padding = ";" * (len(schema) - 1)
         texts = [text for flaw in MALFORMED_FIELDS for text in (flaw + padding, padding + flaw)]
-        archive += [(f"{entity} 6.csv", n, entity, 6, text) for n, text in enumerate(texts, start=2)]
+        archive += [(f"{entity} 6.csv", n, entity, 6, text) for n, text in enumerate(texts, 2)]
     return archive
 
 
 def _audit_trail(rng):
     def moment():
-        return datetime(2024, 3, 31, 2, 30) + timedelta(hours=rng.choice([-2.5, 0, 21.5, 900, 2000]))
+        hours = rng.choice([-2.5, 0, 21.5, 900, 2000])
+        return datetime(2024, 3, 31, 2, 30) + timedelta(hours=hours)
 
     def job():
         return rng.randint(1, 9)

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from tallyhouse import schemas
 
 AMOUNTS = ["gross_sales", "net_sales", "discount", "profit", "unit_price"]
+HASH = "dwh_row_hash"
 GATE_ERRORS = {"customers": 50001, "orders": 50002, "products": 50003}
 
 
@@ -71,11 +72,11 @@ class ModelWarehouse:
             return self._log("silver", entity, len(rows), None, refused=True)
 
         if entity == "orders":
-            key, ids, grain = "dwh_row_hash", schemas.ORDER_IDS, ["order_id", "product_id"]
+            key, ids, grain = HASH, schemas.ORDER_IDS, ["order_id", "product_id"]
         else:
             key = schemas.BRONZE[entity].names[0]
             ids = grain = [key]
-        delta = [r for r in cleaned if stored.get(r[key], {}).get("dwh_row_hash") != r["dwh_row_hash"]]
+        delta = [r for r in cleaned if stored.get(r[key], {}).get(HASH) != r[HASH]]
         counts = ("silver", entity, len(rows), len(delta))
         if _has_null(delta, ids) or _has_repeat(delta, grain):
             return self._log(*counts, refused=True, gate_error=GATE_ERRORS[entity])
@@ -93,7 +94,8 @@ class ModelWarehouse:
         surrogate, key, *attributes = schemas.GOLD[f"dim_{entity}"].names
 
         def differing(row):
-            return [a for a in attributes if _comparable(row[a]) != _comparable(members[row[key]][a])]
+            member = members[row[key]]
+            return [a for a in attributes if _comparable(row[a]) != _comparable(member[a])]
 
         new = [row for member, row in sorted(source.items()) if member not in members]
         changed = [row for member, row in source.items() if member in members and differing(row)]
@@ -168,7 +170,7 @@ def clean_row(entity, row):
     if entity == "orders":
         row, names = _clean_order(row), ["order_id", "customer_id", "product_id", "quantity"]
     text = "|".join("" if row[name] is None else str(row[name]).upper() for name in names)
-    return row | {"dwh_row_hash": hashlib.sha256(text.encode()).hexdigest()}
+    return row | {HASH: hashlib.sha256(text.encode()).hexdigest()}
 
 
 def _clean_order(row):

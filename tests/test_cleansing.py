@@ -24,7 +24,7 @@ REPAIRS = {
     "refund, no price": (("-20", 2, "0", "1", None), ("-20", "-20", "10"), f"{MISMATCH} PROFIT"),
     "both missing": ((None, 2, "0", "1", None), (None, None, None), "GROSS_SALES UNIT_PRICE"),
     "zero quantity": (("20", 0, "0", "1", "10"), ("0", "0", "10"), "GROSS_SALES QUANTITY PROFIT"),
-    "zero quantity and price": (("20", 0, "0", "1", "0"), ("20", "20", None), "QUANTITY UNIT_PRICE"),
+    "both zero": (("20", 0, "0", "1", "0"), ("20", "20", None), "QUANTITY UNIT_PRICE"),
     "negative quantity": (("20", -2, "0", "1", "10"), ("20", "20", "10"), MISMATCH),
     "missing quantity": (("20", None, "0", "1", "10"), ("20", "20", "10"), "QUANTITY"),
     "rounded on parsing": (("2,01", 2, "0,125", "1", "1,005"), ("2.02", "1.76", "1.01"), ""),
@@ -42,7 +42,7 @@ def order_rows(spark, amounts):
 @pytest.fixture(scope="module")
 def repaired(spark):
     lines = cleanse_orders(order_rows(spark, [sent for sent, _, _ in REPAIRS.values()]))
-    failed = run_checks(lines, rules.order_checks(), ["delivery_no"]).where("rows_failed > 0")
+    failed = run_checks(lines, rules.CHECKS["orders"], ["delivery_no"]).where("rows_failed > 0")
     return {row.delivery_no: row for row in lines.collect()}, failed.collect()
 
 
@@ -67,13 +67,14 @@ def test_unreadable_or_oversized_rows_lose_all_dates_and_amounts(spark):
         ("9000000", 1, "-1", "1", None),
     ]
     lines = cleanse_orders(order_rows(spark, flawed))
-    assert rows_of(lines.drop("quantity", "delivery_no").distinct()) == [(1, 1, 1, *[None] * 7, False)]
+    emptied = (1, 1, 1, *[None] * 7, False)
+    assert rows_of(lines.drop("quantity", "delivery_no").distinct()) == [emptied]
     assert lines.where(F.isnull("quantity")).isEmpty()
 
 
 def test_lines_lacking_an_id_repeat_each_other(spark):
     ids = [(1, 1, None), (None, 1, 1), (None, 1, None), (None, 1, None), (1, 1, 1)]
-    results = run_checks(cleanse_orders(frame(spark, ids, ORDERS)), rules.order_checks())
+    results = run_checks(cleanse_orders(frame(spark, ids, ORDERS)), rules.CHECKS["orders"])
     assert dict(rows_of(results.where("critical"), "dq_check_name", "rows_failed")) == {
         "UNQ_ORDER_ID_PRODUCT_ID": 2,
         "ORDER_ID_NULL": 3,
@@ -96,7 +97,7 @@ def test_customers_are_trimmed_of_spaces_only_and_then_checked(spark):
         ("\tAda\xa0", "U.S.A."),
         ("Ada", "United States"),
     ]
-    assert rows_of(run_checks(cleaned, rules.customer_checks())) == [
+    assert rows_of(run_checks(cleaned, rules.CHECKS["customers"])) == [
         ("INVALID_COUNTRY", False, 4, 1, "FAILED"),
         ("INVALID_SCORE", False, 4, 2, "FAILED"),
         ("PK_DUPLICATE", True, 4, 2, "FAILED"),

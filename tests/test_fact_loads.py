@@ -41,7 +41,8 @@ def test_the_latest_sound_version_wins_and_a_second_merge_changes_nothing(spark,
     ]
     orders = frame(spark, rows, BACKLOG["raw_orders"])
     merged = merge_corrections(warehouse, orders)
-    assert rows_of(merged.selectExpr("order_id", "isnull(shipping_date)", "profit", "merge_action")) == [
+    outcomes = merged.selectExpr("order_id", "isnull(shipping_date)", "profit", "merge_action")
+    assert rows_of(outcomes) == [
         (1, False, 1, "KEPT"),
         (2, True, 1, "UPDATED"),
         (3, False, 5, "INSERTED"),

@@ -20,7 +20,7 @@ def converted(request, spark, settings):
 
     def apply(parse, texts):
         rows = frame(spark, [(text,) for text in texts], "text string")
-        return dict(rows.select("text", parse(F.col("text"))).collect())
+        return dict(rows.select("text", parse("text")).collect())
 
     with settings({"spark.sql.ansi.enabled": request.param}):
         yield apply
@@ -37,7 +37,8 @@ def test_amounts(converted):
         "9999999,994": "9999999.99",
     }
     unreadable = ["", "1.234,56", "+1", "1e3", ",5", "5,", "5\t", "5\n", "٣", "9999999,995", None]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert converted(parse_amount, expected) == expected
 
 

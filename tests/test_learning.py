@@ -36,7 +36,8 @@ def test_line_profit_beats_a_flat_margin(spark, data_dir):
         """WITH lines AS (SELECT *, year(order_date) = year(max(order_date) OVER ()) AS held_out
                           FROM fact_orders)
            SELECT order_id, product_key, profit,
-                  gross_sales * (SELECT sum(profit) / sum(gross_sales) FROM lines WHERE NOT held_out)
+                  gross_sales * (SELECT sum(profit) / sum(gross_sales)
+                                 FROM lines WHERE NOT held_out)
            FROM lines WHERE held_out ORDER BY ALL""",
     )
     found = rows_of(learn_line_profit(spark, data_dir))
@@ -53,8 +54,9 @@ def test_line_profit_is_learned_from_earlier_years_only(spark, tmp_path):
         line(3, gross_sales=50, discount=0.1, profit=-999),
         line(4, 1, 404, gross_sales=50, discount=0.1, profit=999),
     ]
-    found = learn_line_profit(spark, write_tables(tmp_path, fact_orders=lines, dim_products=[product(1)]))
-    assert dict(rows_of(found, "order_id", "predicted_profit")) == pytest.approx({3: 15, 4: 15}, 0.01)
+    data_dir = write_tables(tmp_path, fact_orders=lines, dim_products=[product(1)])
+    found = rows_of(learn_line_profit(spark, data_dir), "order_id", "predicted_profit")
+    assert dict(found) == pytest.approx({3: 15, 4: 15}, 0.01)
 
 
 def test_lapse_scores_separate_those_who_stop(spark, data_dir):
@@ -66,7 +68,7 @@ def test_lapse_scores_separate_those_who_stop(spark, data_dir):
     found = rows_of(learn_customer_lapse(spark, data_dir))
     assert [row[:2] for row in found] == expected
     assert all(0 <= row[2] <= 1 for row in found)
-    lapsed, stayed = (np.array([row[2] for row in found if row[1] is side]) for side in (True, False))
+    lapsed, stayed = (np.array([r[2] for r in found if r[1] is side]) for side in (True, False))
     area_under_roc = (1 + np.sign(lapsed[:, None] - stayed).mean()) / 2
     assert area_under_roc > 0.78
 
@@ -183,7 +185,7 @@ def test_names_tell_the_category(spark, data_dir):
 def test_neither_a_products_own_label_nor_its_case_sways_its_prediction(spark):
     filed = [("Oak Desk", "Furniture")] * 4 + [("Slim Mouse", " technology ")] * 4
     filed += [("Zorblat Quenix DESK", "Technology"), ("slim mouse", "Tech."), ("42", "Toys")]
-    products = [product(key, category, product_name=name) for key, (name, category) in enumerate(filed)]
+    products = [product(key, label, product_name=name) for key, (name, label) in enumerate(filed)]
     found = rows_of(suggest_categories(frame(spark, products, DIM_PRODUCTS)))
     assert found[7:10] == [
         (7, "Technology", "Technology"),

@@ -59,7 +59,8 @@ def test_frequent_pairs_are_exact_across_bulk_orders(spark, as_if_large, min_ord
 def test_centrality_is_exact_across_bulk_orders(spark, monkeypatch):
     monkeypatch.setattr(baskets, "SHARED_ORDERS", 2)
     lines = mixed_orders()
-    assert_true_pagerank(centrality(Baskets(frame(spark, lines, LINE), max_ordinary_lines=4)), lines)
+    orders = Baskets(frame(spark, lines, LINE), max_ordinary_lines=4)
+    assert_true_pagerank(centrality(orders), lines)
 
 
 def test_centrality_of_the_sample_tables(spark, sample_dir):
@@ -84,7 +85,8 @@ def test_orders_of_the_whole_catalogue_are_never_squared(spark):
 
 def test_components_of_chains_stars_and_loops(spark):
     chain = Random(2).sample(range(1000, 2000), 120)
-    edges = [*zip(chain, chain[1:]), *((90, leaf) for leaf in range(50, 90)), (1, 2), (2, 1), (7, 7)]
+    edges = [*zip(chain, chain[1:]), *((90, leaf) for leaf in range(50, 90))]
+    edges += [(1, 2), (2, 1), (7, 7)]
     expected = [
         (node, min(nodes), len(nodes)) for nodes in (chain, range(50, 91), [1, 2]) for node in nodes
     ]
@@ -117,7 +119,8 @@ def test_duplicates_are_found_despite_slips_and_moves(spark):
     records = [(*person[:5], None, None, person[5]) for person in people]
 
     found = find_duplicates(frame(spark, records, BACKLOG["raw_customers"]))
-    assert rows_of(found, "customer_id", "master_customer_id", "group_size", "match_rule", "city") == [
+    shown = ["customer_id", "master_customer_id", "group_size", "match_rule", "city"]
+    assert rows_of(found, *shown) == [
         (1, 1, 3, "SAME_NAME", "Turin"),
         (2, 1, 3, "SAME_NAME", None),
         (3, 1, 3, "MISSPELT_NAME", "turin"),
@@ -129,6 +132,15 @@ def test_duplicates_are_found_despite_slips_and_moves(spark):
     ]
 
 
+def test_a_common_name_matches_in_a_village_but_not_in_a_large_city(spark):
+    # People made up for the test. Half the city is called Ann and the other half Miller.
+    people = [(n, "Ann", "Miller", None, "Bigtown" if n < 3 else "Hamlet") for n in range(1, 5)]
+    people += [(1000 + n, "Ann", f"Other{n:03}" * 2, None, "Bigtown") for n in range(100)]
+    people += [(2000 + n, f"Other{n:03}" * 2, "Miller", None, "Bigtown") for n in range(100)]
+    found = find_duplicates(frame(spark, people, BACKLOG["raw_customers"]))
+    assert rows_of(found, "customer_id", "master_customer_id") == [(3, 3), (4, 3)]
+
+
 def test_stored_customers_of_one_name_and_postal_code_share_a_group(spark, sample_dir):
     data_dir = sample_dir("0.01")
     stored = read_rows(data_dir, "dim_customers")

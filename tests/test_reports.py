@@ -7,8 +7,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.reports import estimates, exploration, kpis, magnitude, pack, ranking, scorecards, top
+from tallyhouse.reports import estimates, exploration, kpis, magnitude, pack, ranking, scorecards
 from tallyhouse.reports.products import product_profit_trend
+from tallyhouse.reports.top import top_products_sales_gap
 from tallyhouse.sources.datasets import Star
 from tests.support import customer, line, product, rows_of, run_sql, write_tables
 
@@ -17,7 +18,8 @@ from tests.support import customer, line, product, rows_of, run_sql, write_table
 def star_of(tmp_path):
     def write(lines, customers=(), products=()):
         folder = tmp_path / f"star{len(list(tmp_path.iterdir()))}"
-        return write_tables(folder, fact_orders=lines, dim_customers=customers, dim_products=products)
+        tables = {"fact_orders": lines, "dim_customers": customers, "dim_products": products}
+        return write_tables(folder, **tables)
 
     return write
 
@@ -61,7 +63,8 @@ def test_the_top_ten_break_ties_by_name_and_rank_profit_among_all(spark, star_of
         [line(1, 1, key, profit=-key) for key in range(12)],
         products=[product(key, product_name=name) for key, name in enumerate(names)],
     )
-    found = rows_of(top.top_products_sales_gap(spark, data_dir), "rank_sales", "product_name", "rank_profit")
+    best_sellers = top_products_sales_gap(spark, data_dir)
+    found = rows_of(best_sellers, "rank_sales", "product_name", "rank_profit")
     assert found == [(n + 1, name, 12 - n) for n, name in enumerate("ABCDEFGHIJ")]
 
 
@@ -78,7 +81,12 @@ def test_no_sales_beat_a_loss_among_countries_but_not_among_categories(spark, st
 
 
 def test_a_year_without_lines_counts_as_no_profit(spark, star_of):
-    profits = {1: {2020: -1, 2022: 2}, 2: {2020: 3, 2022: 3}, 3: {2021: 1}, 4: {2020: 2, 2021: 1.99}}
+    profits = {
+        1: {2020: -1, 2022: 2},
+        2: {2020: 3, 2022: 3},
+        3: {2021: 1},
+        4: {2020: 2, 2021: 1.99},
+    }
     lines = [
         line(year, 1, key, on=date(year, 6, 1), profit=profit)
         for key, years in profits.items()
@@ -132,12 +140,13 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
         any_dir,
         """SELECT country, period, count(*), count(DISTINCT customer_key),
                   count(DISTINCT product_key), count(DISTINCT order_id)
-           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'ALL'])
-                        AS period
+           FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'),
+                                   'ALL']) AS period
                  FROM fact_orders LEFT JOIN dim_customers USING (customer_key))
            GROUP BY ALL""",
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_distinct_by_period(spark, any_dir).collect()}
+    estimated = estimates.approx_distinct_by_period(spark, any_dir).collect()
+    found = {row[:2]: row[2:] for row in estimated}
     assert len(found) == len(exact)
     for country, period, lines, *counts in exact:
         assert found[country, period][0] == lines
@@ -147,7 +156,8 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
 def test_quantiles_are_real_order_values_near_their_rank(spark, any_dir):
     _, orders = run_sql(
         any_dir,
-        "SELECT year(min(order_date)), sum(net_sales) FROM fact_orders GROUP BY order_id ORDER BY ALL",
+        """SELECT year(min(order_date)), sum(net_sales)
+           FROM fact_orders GROUP BY order_id ORDER BY ALL""",
     )
     values = {year: [row[1] for row in rows] for year, rows in groupby(orders, lambda row: row[0])}
     found = estimates.approx_order_value_quantiles(spark, any_dir).collect()

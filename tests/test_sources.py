@@ -110,7 +110,10 @@ def test_lines_are_numbered_however_files_are_split_and_packed(
         content = ("\r\n" if name == "windows.csv" else "\n").join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
 
-    sizes = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(sizes):
         found = rows_of(read_lines(spark, [str(tmp_path)]))
     assert [(Path(name).name.replace("%20", " "), n, text) for name, n, text in found] == [
@@ -128,8 +131,8 @@ def test_lines_are_judged_by_the_first_rule_that_they_break(spark):
         f"+1;a;{'x' * 51};c": "BAD_INTEGER",
         f"1;a;{'x' * 51};c": "TOO_LONG",
     }
-    lines = frame(spark, enumerate(["1;a;sound;header", *verdicts], 1), "line_no long, line_text string")
-    parsed = parse_lines(lines, PRODUCTS)
+    lines = enumerate(["1;a;sound;header", *verdicts], start=1)
+    parsed = parse_lines(frame(spark, lines, "line_no long, line_text string"), PRODUCTS)
     assert dict(rows_of(parsed, "line_text", "reason")) == verdicts
     assert rows_of(parsed.where("line_no = 2"), *PRODUCTS.names) == [(7, '"Lamp', " a ", None)]
 
