@@ -1,4 +1,4 @@
-"""The library's queries by name: every public function of ``(spark, data_dir)``."""
+"""The streaming jobs and the queries by name. A query is a function of ``(spark, data_dir)``."""
 
 import importlib
 import inspect
@@ -7,6 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.streaming import customers, files, orders, summaries
+
+STREAM_JOBS = {
+    "landed-orders": files.LandedOrderIngest,
+    "archived-orders": files.ArchivedOrderIngest,
+    "line-versions": orders.OrderLineVersions,
+    "await-customers": orders.OrdersAwaitingCustomers,
+    "latest-customers": customers.LatestCustomers,
+    "daily-sales": summaries.DailyCountrySales,
+    "step-failures": summaries.StepFailureWindows,
+}
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("plans", "quality", "reports", "streaming", "mining", "learning")

@@ -1,31 +1,47 @@
-"""The command line: load a warehouse, publish its reports, or run a single query."""
+"""Load a sales warehouse, keep tables current from streams, and report on them."""
 
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import find_queries, purpose
+from tallyhouse.catalog import STREAM_JOBS, find_queries, purpose
 from tallyhouse.plans import jobs
+from tallyhouse.plans.corrections import merge_corrections
+from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.plans.replay import RECONCILIATION, step_log
 from tallyhouse.reports.pack import ReportPack
-from tallyhouse.schemas import FAILED
+from tallyhouse.schemas import ENTITIES, FAILED
 from tallyhouse.session import build_session
-from tallyhouse.sources.datasets import Star
+from tallyhouse.sources.datasets import Star, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The exit status of a load in which a step refused its data. A fault exits with 1.
 EXIT_REFUSED = 3
 
-FROM_FILES = {"all": jobs.run_end_to_end, "bronze": jobs.run_bronze}
-FROM_TABLES = {"silver": jobs.run_silver, "gold": jobs.run_gold}
+_DATA_DIR_HELP = "a warehouse, a source folder, or a folder of <table>.parquet tables"
+
+
+def _run_backlog(warehouse: Warehouse, data_dir: str) -> None:
+    backlog = {name: read_table(warehouse.spark, data_dir, f"raw_{name}") for name in ENTITIES}
+    jobs.run_backlog(warehouse, backlog)
+
+
+FROM_SOURCE = {"all": jobs.run_end_to_end, "bronze": jobs.run_bronze, "backlog": _run_backlog}
+WITHIN_WAREHOUSE = {
+    "silver": jobs.run_silver,
+    "gold": jobs.run_gold,
+    "corrections": merge_corrections,
+    "quarantine": load_with_quarantine,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.run is _load and arguments.layer in FROM_FILES and not arguments.source:
-        parser.error(f"loading {arguments.layer} needs --source")
+    if arguments.run is _load and arguments.job in FROM_SOURCE and not arguments.source:
+        parser.error(f"loading {arguments.job} needs --source")
     return arguments.run(arguments) or 0
 
 
@@ -34,50 +50,73 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    load = commands.add_parser("load", help="load one layer of a warehouse, or all three")
-    load.add_argument("layer", choices=[*FROM_FILES, *FROM_TABLES])
+    def command(run) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=purpose(run))
+        added.set_defaults(run=run)
+        return added
+
+    load = command(_load)
+    load.add_argument("job", choices=[*FROM_SOURCE, *WITHIN_WAREHOUSE])
     load.add_argument("warehouse", help="the warehouse's root folder")
-    load.add_argument("--source", help="the folder where deliveries land")
-    load.set_defaults(run=_load)
+    load.add_argument("--source", help="where deliveries land, or where the raw_* tables lie")
+
+    adopt = command(_adopt)
+    adopt.add_argument("data_dir", help="a folder with the star's three <table>.parquet tables")
+    adopt.add_argument("warehouse", help="the root folder of the new warehouse")
 
-    publish = commands.add_parser("publish", help="publish the key measures and breakdowns")
-    publish.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet tables")
+    stream = command(_stream)
+    stream.add_argument("job", choices=list(STREAM_JOBS))
+    stream.add_argument("inbox", help="the folder that files arrive in")
+    stream.add_argument("path", help="the folder for the job's tables and checkpoint")
+    stream.add_argument("--star", help="where the dimensions are, if not in the inbox")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+
+    publish = command(_publish)
+    publish.add_argument("data_dir", help=_DATA_DIR_HELP)
     publish.add_argument("pack", help="the folder of the report pack")
-    publish.set_defaults(run=_publish)
 
-    query = commands.add_parser("query", help="show or save the result of a query")
+    query = command(_query)
     query.add_argument("name", choices=list(find_queries()), metavar="name", help="see 'list'")
-    query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet tables")
+    query.add_argument("data_dir", help=_DATA_DIR_HELP)
     query.add_argument("--output", help="a new folder to save the whole result in, as Parquet")
     query.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
-    query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list)
+    command(_list)
+    command(_unused).add_argument("warehouse", help="the warehouse's root folder")
     return parser
 
 
 def _load(arguments: argparse.Namespace) -> int:
-    """Run the job and show the steps that it logged."""
-    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse)
+    """Run a load and show the steps that it logged."""
+    warehouse = _warehouse(arguments)
     last_job = warehouse.audit.last_id("etl_job_run")
-    if arguments.layer in FROM_FILES:
-        FROM_FILES[arguments.layer](warehouse, arguments.source)
+    if arguments.job in FROM_SOURCE:
+        FROM_SOURCE[arguments.job](warehouse, arguments.source)
     else:
-        FROM_TABLES[arguments.layer](warehouse)
+        WITHIN_WAREHOUSE[arguments.job](warehouse)
 
-    errors = warehouse.audit.read("etl_step_run_error_log").select("step_run_id", "err_message")
-    steps = (
-        step_log(warehouse)
-        .where(F.col("job_run_id") > last_job)
-        .join(errors, "step_run_id", "left")
-        .orderBy("step_run_id")
-        .select("delivery_no", "step_name", *RECONCILIATION, "err_message")
-    )
-    steps.show(steps.count(), truncate=False)
-    return 0 if steps.where(F.col("step_status") == FAILED).isEmpty() else EXIT_REFUSED
+    steps = _steps_after(warehouse, last_job)
+    count, failed = steps.agg(F.count("*"), F.count_if(F.col("step_status") == FAILED)).first()
+    steps.show(count, truncate=False)
+    return EXIT_REFUSED if failed else 0
+
+
+def _adopt(arguments: argparse.Namespace) -> None:
+    """Start a warehouse from an existing star, whose files it shares and never changes."""
+    _warehouse(arguments).clone_star(arguments.data_dir)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Let a streaming job catch up with its inbox, or keep it running."""
+    spark = build_session(arguments.master)
+    job = STREAM_JOBS[arguments.job](spark, arguments.inbox, arguments.path, arguments.star)
+    job.start(arguments.every).awaitTermination()
+    for name, table in job.tables.items():
+        print(f"{name}: {table.current.row_count} rows")
 
 
 def _publish(arguments: argparse.Namespace) -> None:
+    """Publish the key measures and the breakdowns as tables."""
     spark = build_session(arguments.master)
     pack = ReportPack(spark, arguments.pack)
     pack.publish(Star(spark, arguments.data_dir))
@@ -85,6 +124,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
+    """Show or save the result of a query."""
     result = find_queries()[arguments.name](build_session(arguments.master), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -93,5 +133,28 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the queries."""
     for name, query in find_queries().items():
         print(f"{name:32} {purpose(query)}")
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the data folders that no current table needs. Nothing is removed."""
+    for table in _warehouse(arguments).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(arguments.master), arguments.warehouse)
+
+
+def _steps_after(warehouse: Warehouse, job_run_id: int) -> DataFrame:
+    errors = warehouse.audit.read("etl_step_run_error_log").select("step_run_id", "err_message")
+    return (
+        step_log(warehouse)
+        .where(F.col("job_run_id") > job_run_id)
+        .join(errors, "step_run_id", "left")
+        .orderBy("step_run_id")
+        .select("delivery_no", "step_name", *RECONCILIATION, "err_message")
+    )

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import any_null
+from tallyhouse.functions.logic import any_null, any_of
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FAILED, PASSED
 
 
@@ -73,6 +74,29 @@ def run_checks(
     )
 
 
+def failing_rows(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """The rows that fail a check, with their ``failed_checks`` and whether one is ``critical``.
+
+    Of a key that is repeated within its ``by`` group every row is listed, not just the surplus.
+    """
+    marked, offends = rows, {}
+    for check in checks:
+        if isinstance(check, RowCheck):
+            offends[check.name] = check.offends
+            continue
+        key = {f"_key_{index}": F.expr(part) for index, part in enumerate(check.key)}
+        copies = rows.withColumns(key).groupBy(*by, *key).count().where("count > 1")
+        repeated = copies.withColumnRenamed("count", f"_{check.name}")
+        marked = lookup(marked.withColumns(key), repeated, [*by, *key])
+        offends[check.name] = f"_{check.name} IS NOT NULL"
+
+    names = ", ".join(f"if({offends[name]}, {name!r}, NULL)" for name in sorted(offends))
+    blocks = any_of(offends[check.name] for check in checks if check.critical)
+    return marked.where(any_of(offends.values())).selectExpr(
+        *rows.columns, f"concat_ws(',', {names}) AS failed_checks", f"{blocks} IS TRUE AS critical"
+    )
+
+
 def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row with the number of rows checked, and of those whose non-null key ``parent`` lacks.
 

@@ -53,9 +53,14 @@ def lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the size is within the session's broadcast threshold."""
+    """Whether the estimated size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, from the sizes of the files read. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

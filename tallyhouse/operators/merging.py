@@ -1,14 +1,27 @@
-"""Merging rows into a stored table, at a cost that follows the change and not the table."""
+"""Changing a stored table, at a cost that follows the change and not the table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import upsert
+from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.sources.tables import Table
 
+SMALL_PART_BYTES = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class Merged:
+    """A merged table. Each of its ``rows`` has a ``merge_action``: INSERTED, UPDATED or KEPT."""
+
+    rows: DataFrame
+    inserted: int
+    updated: int
+
 
 def merge_into(
     table: Table,
@@ -18,15 +31,13 @@ def merge_into(
     *,
     keys_like: DataFrame | None = None,
     **note: Any,
-) -> DataFrame:
+) -> Merged:
     """Insert the rows with a new key and let others replace their stored row, all or nothing.
 
     ``rows`` holds each key once, without nulls. ``replaces`` is given the other columns of the new
     and the stored row, as two structs in the column order of ``rows``. Only the stored range of the
     first key is searched, taken from ``keys_like`` if that is cheaper to read, and only files that
     hold a replaced row are rewritten.
-
-    Returns the merged table, each row with its ``merge_action``: INSERTED, UPDATED or KEPT.
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
     nearby = table.read_range(keys[0], rows if keys_like is None else keys_like)
@@ -43,11 +54,23 @@ def merge_into(
 
     with table.stage(changes, inserted=F.count_if(is_new), files=F.collect_set("_file")) as delta:
         touched, untouched = table.split_by_files(set(delta.metrics["files"]))
-        if not delta.count:
-            return kept(untouched)
-        if not touched:
+        inserted, merged = delta.metrics["inserted"], kept(untouched)
+        if touched:
+            with table.stage(upsert(kept(touched), delta.rows, keys)) as rewritten:
+                table.replace_all_but(untouched, rewritten, inserted, **note)
+            merged = merged.unionByName(rewritten.rows)
+        elif inserted:
             table.append(delta, **note)
-            return kept(untouched).unionByName(delta.rows.drop("_file"))
-        with table.stage(upsert(kept(touched), delta.rows, keys)) as rewritten:
-            table.replace_all_but(untouched, rewritten, delta.metrics["inserted"], **note)
-        return kept(untouched).unionByName(rewritten.rows)
+            merged = merged.unionByName(delta.rows.drop("_file"))
+        return Merged(merged, inserted, updated=delta.count - inserted)
+
+
+def compact(table: Table) -> None:
+    """Rewrite the small parts that frequent writes leave as one. The rows and the note stay."""
+    stored = table.current
+    sizes = {path: estimated_bytes(table.read([path])) for path in stored.paths}
+    small = [path for path, size in sizes.items() if size < SMALL_PART_BYTES]
+    if len(small) > 1:
+        with table.stage(table.read(small).hint("rebalance")) as staged:
+            large = [path for path in stored.paths if path not in small]
+            table.replace_all_but(large, staged, growth=0, **stored.note)

@@ -32,11 +32,12 @@ class Step:
     table: str
     target: Table
     source_path: str
-    load: Callable[["StepRun"], None]
+    load: Callable[["StepRun"], Any]
+    verb: str = "load"
 
     @property
     def name(self) -> str:
-        return f"load_{self.layer}_{self.table}"
+        return f"{self.verb}_{self.layer}_{self.table}"
 
     @property
     def load_type(self) -> str:
@@ -84,19 +85,20 @@ class StepRun:
         shared = self._ids | where | {"dq_timestamp": now()}
         self._audit.log("etl_data_quality_check", *(shared | row.asDict() for row in results))
 
-    def run(self, stopped_attempts: Sequence[int] = ()) -> None:
-        """Log the step, load, and log how it ended.
+    def run(self, stopped_attempts: Sequence[int] = ()) -> Any:
+        """Log the step, load, log how it ended, and pass on what the load returned.
 
         If one of the ``stopped_attempts`` published its rows but never got to say so, only its
         counts are logged now: a load does not take effect twice.
         """
         self._log(RUNNING)
+        result = None
         try:
             published = self.target.current.note
             if published.get("step_run_id") in stopped_attempts:
                 self.counts = Counts(**published["counts"])
             else:
-                self.step.load(self)
+                result = self.step.load(self)
         except LoadRefused as refusal:
             self._log_failure(refusal.number, refusal)
         except Exception as fault:
@@ -104,6 +106,7 @@ class StepRun:
             raise
         else:
             self._log(NO_OPERATION if self.counts.rows_to_load == 0 else SUCCESSFUL)
+        return result
 
     def _log(self, status: str) -> None:
         row = {
@@ -205,12 +208,12 @@ class Job:
             self._audit.log("etl_job_run_error_log", row)
             self._log(FAILED)
 
-    def run(self, steps: Iterable[Step]) -> None:
+    def run(self, steps: Iterable[Step]) -> list[Any]:
         """Run steps that do not depend on each other, except those settled by a stopped job."""
         settled = {attempt.step_name for attempt in self._attempts if attempt.settled}
         stopped = [attempt.step_run_id for attempt in self._attempts]
         runs = [StepRun(self._audit, self._id, step) for step in steps if step.name not in settled]
-        side_by_side(self._audit.spark, [partial(run.run, stopped) for run in runs])
+        return side_by_side(self._audit.spark, [partial(run.run, stopped) for run in runs])
 
     def _log(self, status: str) -> None:
         state = {"job_run_id": self._id, "job_status": status}

@@ -17,24 +17,18 @@ def steps(
     warehouse: Warehouse, delivery: Delivery, entities: Sequence[str] = ENTITIES
 ) -> list[Step]:
     """The bronze loads of one delivery."""
+    load = partial(full_refresh, delivery)
     return [
-        Step(
-            "bronze",
-            entity,
-            warehouse.bronze[entity],
-            delivery.folder,
-            partial(full_refresh, delivery.paths[entity]),
-        )
-        for entity in entities
+        Step("bronze", name, warehouse.bronze[name], delivery.folder, load) for name in entities
     ]
 
 
-def full_refresh(paths: list[str], run: StepRun) -> None:
+def full_refresh(delivery: Delivery, run: StepRun) -> None:
     """Replace the table by the lines of the files, unless there is no file or a line is malformed.
 
     Lines are parsed, judged and staged in one pass, without a shuffle.
     """
-    target = run.target
+    target, paths = run.target, delivery.paths[run.step.table]
     lines = read_lines(target.spark, paths) if paths else None
     if lines is None or not lines.inputFiles():
         raise LoadRefused(ErrorNumber.FILE_MISSING, f"The delivery has no {run.step.table} file.")
@@ -48,4 +42,4 @@ def full_refresh(paths: list[str], run: StepRun) -> None:
                 f"{staged.metrics['malformed']} of {staged.count} lines are malformed, "
                 f"first line {first.line_no} of {first.file_name}: {first.reason}.",
             )
-        run.publish(staged, replace_all=True, inserted=staged.count)
+        run.publish(staged, replace_all=True, inserted=staged.count, delivery_no=delivery.number)

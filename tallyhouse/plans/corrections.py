@@ -5,6 +5,7 @@ it. This load applies such corrections.
 """
 
 import operator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from tallyhouse.operators.changes import greatest_per_key
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.merging import merge_into
+from tallyhouse.plans.audited import Counts, StepRun
 from tallyhouse.plans.gold import with_member_keys
+from tallyhouse.plans.jobs import run_fact_load
 from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, required_columns
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,14 +28,14 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_corrections(warehouse, read_table(spark, data_dir, "raw_orders"))
 
 
-def merge_corrections(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
     """Merge the latest sound version of each line of ``orders`` into the fact, all or nothing.
 
-    ``orders`` are bronze rows with a ``delivery_no``. Merging them again changes nothing. Returns
-    the merged fact with ``merge_action`` INSERTED, UPDATED or KEPT.
+    ``orders`` are bronze rows with a ``delivery_no``, by default those in bronze. Merging them
+    again changes nothing. Returns the merged fact with ``merge_action`` INSERTED, UPDATED or KEPT.
     """
-    fact, versions = warehouse.gold["fact_orders"], latest_versions(warehouse, orders)
-    return merge_into(fact, versions, FACT_GRAIN, operator.ne, keys_like=orders)
+    load = partial(_merge, warehouse, warehouse.read("raw_orders") if orders is None else orders)
+    return run_fact_load(warehouse, "correct", load)
 
 
 def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
@@ -44,3 +47,10 @@ def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     loadable = keyed.dropna(subset=required_columns(FACT_ORDERS))
     versions = conform(loadable, FACT_ORDERS, "delivery_no")
     return greatest_per_key(versions, FACT_GRAIN, ["delivery_no", *FACT_VALUES]).drop("delivery_no")
+
+
+def _merge(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
+    versions = latest_versions(warehouse, orders)
+    merged = merge_into(run.target, versions, FACT_GRAIN, operator.ne, keys_like=orders)
+    run.counts = Counts(None, merged.updated + merged.inserted, merged.updated, merged.inserted)
+    return merged.rows

@@ -5,17 +5,20 @@ numbered delivery is loaded once: calling a job again skips the deliveries that
 resumes one that it was stopped in.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans import bronze, gold, silver
-from tallyhouse.plans.audited import History, Job
+from tallyhouse.plans.audited import History, Job, Step, StepRun
 from tallyhouse.schemas import ENTITIES, GOLD
 from tallyhouse.sources.backlog import split_backlog
 from tallyhouse.sources.landing import Delivery, list_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
+T = TypeVar("T")
+
 
 def run_end_to_end(warehouse: Warehouse, source_dir: str) -> None:
     """Load each delivery of the source folder through bronze and silver into the star."""
@@ -63,6 +66,13 @@ def run_backlog(
                 _load_star(job, warehouse, gold_tables)
 
 
+def run_fact_load(warehouse: Warehouse, verb: str, load: Callable[[StepRun], T]) -> T:
+    """Run another way of loading bronze orders into the fact as a gold job of one step."""
+    step = Step("gold", "fact_orders", warehouse.gold["fact_orders"], "bronze.orders", load, verb)
+    with Job(warehouse.audit, "GOLD") as job:
+        return job.run([step])[0]
+
+
 def _load_star(job: Job, warehouse: Warehouse, tables: Collection[str] = GOLD) -> None:
     job.run(gold.dimension_steps(warehouse, tables))
     if "fact_orders" in tables:

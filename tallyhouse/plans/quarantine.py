@@ -4,19 +4,22 @@ The regular load refuses everything for one bad line. This load is for when the
 wait for the source to be corrected.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_null
-from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.audited import StepRun
 from tallyhouse.plans.gold import with_member_keys
+from tallyhouse.plans.jobs import run_fact_load
 from tallyhouse.quality.rules import REQUIRED_OF_ORDERS
 from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, ORDER_IDS, ORDERS
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import write_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -27,21 +30,27 @@ def fact_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_with_quarantine(warehouse, read_table(spark, data_dir, "raw_orders"))
 
 
-def load_with_quarantine(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def load_with_quarantine(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
     """Append each sound, unseen line of ``orders`` to the fact once, and quarantine flawed rows.
 
-    ``orders`` are bronze rows with a ``delivery_no``. Returns the ids and ``outcome`` of every row:
-    the reason for its quarantine, ALREADY_LOADED, LOADED, or REPEAT of a loaded row.
+    ``orders`` are bronze rows with a ``delivery_no``, by default those in bronze. Returns the ids
+    and ``outcome`` of every row: the reason for its quarantine, ALREADY_LOADED, LOADED, or REPEAT
+    of a loaded row.
 
     The quarantine keeps rows as they were sent. Loading a delivery again, say after its missing
     customers have arrived, replaces its rows there.
     """
-    judged = materialize(_judge(warehouse, orders))
+    load = partial(_load, warehouse, warehouse.read("raw_orders") if orders is None else orders)
+    return run_fact_load(warehouse, "salvage", load)
+
+
+def _load(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
+    written = write_scratch(_judge(warehouse, orders), deliveries=F.collect_set("delivery_no"))
+    judged, run.counts.rows_in_source = written.rows, written.count
 
     quarantine = warehouse.quarantine
     flawed = judged.where(F.col("reason").isNotNull()).select("sent.*", "delivery_no", "reason")
-    deliveries = orders.select("delivery_no").distinct()
-    others = absent_from(quarantine.read(), deliveries, deliveries.columns)
+    others = quarantine.read().where(~F.col("delivery_no").isin(written.metrics["deliveries"]))
     with quarantine.stage(others.unionByName(flawed)) as staged:
         quarantine.replace(staged)
 
@@ -52,9 +61,9 @@ def load_with_quarantine(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("delivery_no", "customer_id", *FACT_VALUES, "row_id")).alias("first"))
         .select(*FACT_GRAIN, "first.*")
     )
-    fact = warehouse.gold["fact_orders"]
-    with fact.stage(conform(firsts, FACT_ORDERS, "row_id")) as loaded:
-        fact.append(loaded)
+    with run.target.stage(conform(firsts, FACT_ORDERS, "row_id")) as loaded:
+        run.counts.rows_to_load = loaded.count
+        run.publish(loaded, replace_all=False, inserted=loaded.count)
 
     outcome = F.coalesce(
         "reason",

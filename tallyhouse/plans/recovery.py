@@ -20,13 +20,12 @@ def end_to_end_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     are stored but not yet logged. The second start knows only the files and the warehouse folder,
     and must arrive at the rows of a load that was never stopped.
     """
-    source_dir = restored_source(spark, data_dir)
     root = Warehouse.temporary(spark).root
-    if deliveries := list_deliveries(spark, source_dir):
-        run_until_stopped(spark, root, source_dir, deliveries[-1].number, "load_silver_orders")
-
-    warehouse = Warehouse(spark, root)
-    run_end_to_end(warehouse, source_dir)
+    with restored_source(spark, data_dir) as source_dir:
+        if deliveries := list_deliveries(spark, source_dir):
+            run_until_stopped(spark, root, source_dir, deliveries[-1].number, "load_silver_orders")
+        warehouse = Warehouse(spark, root)
+        run_end_to_end(warehouse, source_dir)
     return star_lines(warehouse).select(
         "order_id", *CUSTOMERS.names, *PRODUCTS.names, *ORDER_VALUES.names
     )

@@ -5,7 +5,8 @@ log. The data folder is only read. Files come from its ``file_lines`` archive, w
 from its ``raw_*`` tables, and the star to start from is its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,8 @@ def gold_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine steps of each delivery on its way from files into an empty warehouse's star."""
     warehouse = Warehouse.temporary(spark)
-    jobs.run_end_to_end(warehouse, restored_source(spark, data_dir))
+    with restored_source(spark, data_dir) as source_dir:
+        jobs.run_end_to_end(warehouse, source_dir)
     return step_log(warehouse).select(
         "delivery_no", "ingest_layer", "ingest_table", "load_type", *RECONCILIATION
     )
@@ -131,18 +133,26 @@ def star_lines(warehouse: Warehouse) -> DataFrame:
     return lines
 
 
-def restored_source(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> str:
-    """A temporary source folder with the archived files of a data folder."""
-    source_dir = f"{scratch_folder(spark, 'restored').path}/deliveries"
-    restore_files(read_table(spark, data_dir, "file_lines"), source_dir, entities)
-    return source_dir
+@contextmanager
+def restored_source(
+    spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES
+) -> Iterator[str]:
+    """A source folder with the archived files of a data folder, for the length of the block."""
+    scratch = scratch_folder(spark, "restored")
+    source_dir = f"{scratch.path}/deliveries"
+    try:
+        restore_files(read_table(spark, data_dir, "file_lines"), source_dir, entities)
+        yield source_dir
+    finally:
+        scratch.discard()
 
 
 def _load_bronze(
     spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES
 ) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    jobs.run_bronze(warehouse, restored_source(spark, data_dir, entities), entities)
+    with restored_source(spark, data_dir, entities) as source_dir:
+        jobs.run_bronze(warehouse, source_dir, entities)
     return warehouse
 
 

@@ -52,7 +52,7 @@ def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     A member counts as known if it is stored, or listed by the same or an earlier delivery.
     """
     own_rules = [
-        run_checks(_cleansed(spark, data_dir, entity), checks, PER_DELIVERY).withColumns(
+        run_checks(read_cleansed(spark, data_dir, entity), checks, PER_DELIVERY).withColumns(
             {"entity": F.lit(entity), "rule_name": F.col("dq_check_name")}
         )
         for entity, checks in rules.CONSTRAINTS.items()
@@ -83,7 +83,8 @@ def dimension_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         is_new = change == changes.NEW
         listed = F.count_distinct(F.when(~is_new, F.col(key)))
         return (
-            changes.compare_members(_cleansed(spark, data_dir, entity), stored, key, attributes)
+            read_cleansed(spark, data_dir, entity)
+            .transform(changes.compare_members, stored, key, attributes)
             .groupBy(F.lit(entity).alias("entity"), *PER_DELIVERY)
             .agg(
                 F.count("*").alias("rows_in_source"),
@@ -121,14 +122,16 @@ def late_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cleansed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def read_cleansed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The waiting rows of an entity as silver would hold them, with their ``delivery_no``."""
     return CLEANSERS[entity](read_table(spark, data_dir, f"raw_{entity}"))
 
 
 def _check_deliveries(
     spark: SparkSession, data_dir: str, entity: str, where: str = "true"
 ) -> DataFrame:
-    return run_checks(_cleansed(spark, data_dir, entity), rules.CHECKS[entity], PER_DELIVERY, where)
+    rows = read_cleansed(spark, data_dir, entity)
+    return run_checks(rows, rules.CHECKS[entity], PER_DELIVERY, where)
 
 
 def _orders_by_member(spark: SparkSession, data_dir: str, member: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading the audit trail: which jobs and loads fail, since when, and how the source is doing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent
@@ -11,6 +11,7 @@ from tallyhouse.schemas import FAILED, NO_OPERATION, RUNNING, SUCCESSFUL
 from tallyhouse.sources.datasets import read_table
 
 JOB = ("job_run_id", "job_scope", "job_status")
+STEP = ("step_run_id", "job_run_id")
 LOADED_TABLE = ("ingest_layer", "ingest_table")
 
 
@@ -179,3 +180,30 @@ def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("recovery.start_time").alias("recovered_at"),
         )
     )
+
+
+def audit_overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that began while others of the same table were under way, and how many those were.
+
+    A table should have one writer at a time. A step that never ended is taken to have crashed, and
+    does not count as under way.
+    """
+    steps = read_table(spark, data_dir, "etl_step_run")
+    lasts = F.coalesce(F.col("end_time") > F.col("start_time"), F.lit(False))
+
+    def events(rows: DataFrame, time: str, change: Column) -> DataFrame:
+        columns = [F.col(time).alias("time"), F.lit(time == "start_time").alias("is_start")]
+        return rows.select(*LOADED_TABLE, *STEP, *columns, change.alias("change"))
+
+    # Loads are counted up and down along the time line, where an end goes before a start.
+    starts = events(steps, "start_time", lasts.cast("int"))
+    ends = events(steps.where(lasts), "end_time", F.lit(-1))
+    counted = running_totals(
+        starts.unionByName(ends),
+        order_by=["time", "is_start", "step_run_id"],
+        totals={"running": F.col("change")},
+        within=LOADED_TABLE,
+    )
+    return counted.where("is_start AND running > change").selectExpr(
+        *LOADED_TABLE, *STEP, "time AS start_time", "running - change AS loads_under_way"
+    )

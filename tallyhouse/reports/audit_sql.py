@@ -86,3 +86,11 @@ WITH finished AS (
 SELECT ingest_layer, ingest_table, first_step_run_id, failing_since, failed_runs,
        step_run_id AS recovered_step_run_id, start_time AS recovered_at
 FROM streaks LEFT JOIN finished USING (ingest_layer, ingest_table, place)"""
+
+AUDIT_OVERLAPPING_LOADS = """
+SELECT later.ingest_layer, later.ingest_table, later.step_run_id, later.job_run_id,
+       later.start_time, count(*) AS loads_under_way
+FROM etl_step_run AS later JOIN etl_step_run AS earlier USING (ingest_layer, ingest_table)
+WHERE (earlier.start_time, earlier.step_run_id) < (later.start_time, later.step_run_id)
+  AND earlier.end_time > later.start_time
+GROUP BY ALL"""

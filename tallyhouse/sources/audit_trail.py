@@ -30,6 +30,7 @@ class AuditTrail:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folders = {table: Folder(spark, f"{path}/{table}") for table in AUDIT}
         self._last_ids: dict[str, int] = {}
         self._lock = threading.Lock()
 
@@ -38,14 +39,14 @@ class AuditTrail:
         schema = AUDIT[table]
         if not self.has_rows(table):
             return self.spark.createDataFrame([], schema.toNullable()).limit(0)
-        rows = self.spark.read.json(self._folder(table).path, schema, mode="FAILFAST")
+        rows = self.spark.read.json(self._folders[table].path, schema, mode="FAILFAST")
         if "end_time" not in schema.names:
             return rows
         latest = F.max_by(F.struct(*schema.names), F.col("end_time").isNotNull())
         return rows.groupBy(schema.names[0]).agg(latest.alias("row")).select("row.*")
 
     def has_rows(self, table: str) -> bool:
-        return self._folder(table).exists()
+        return self._folders[table].exists()
 
     def last_id(self, table: str) -> int:
         """The greatest id given out so far. The stored rows are consulted only the first time."""
@@ -66,7 +67,4 @@ class AuditTrail:
             row if id_column in row else {id_column: self.next_id(table), **row} for row in rows
         ]
         text = "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in numbered)
-        self._folder(table).add_text(f"{numbered[0][id_column]}-{uuid.uuid4().hex}.json", text)
-
-    def _folder(self, table: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{table}")
+        self._folders[table].add_text(f"{numbered[0][id_column]}-{uuid.uuid4().hex}.json", text)

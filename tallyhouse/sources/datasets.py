@@ -1,7 +1,10 @@
 """Finding tables by name in a data folder.
 
-A data folder either holds plain tables, each a file or folder called ``<table>.parquet``, or is
-the root of a warehouse. Every report accepts both.
+A data folder is one of three things, and a query accepts any that has the tables it reads:
+
+* a folder of plain tables, each a Parquet file or folder called ``<table>.parquet``;
+* a warehouse, with its star, its audit trail, and its bronze tables as the ``raw_*`` tables;
+* a source folder, whose delivered files are the ``file_lines`` table.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.landing import archive_lines, list_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,11 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.path}/{name}.parquet")
-    if folder.has("gold") or folder.has("audit"):
-        if name in schemas.GOLD:
-            return Warehouse(spark, data_dir).gold[name].read()
-        if name in schemas.AUDIT:
-            return Warehouse(spark, data_dir).audit.read(name)
+    if name == "file_lines":
+        sent = [paths for each in list_deliveries(spark, data_dir) for paths in each.paths.values()]
+        if any(sent):
+            return archive_lines(spark, data_dir, [path for paths in sent for path in paths])
+    elif folder.has("audit") or folder.has("gold"):
+        return Warehouse(spark, data_dir).read(name)
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage. It need not exist yet."""
+    """A folder on shared storage. It need not exist yet. Its ``path`` is fully qualified."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(given).toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import ENTITIES
+from tallyhouse.operators.columns import stack
+from tallyhouse.schemas import ENTITIES, FILE_LINES
+from tallyhouse.sources.delimited import read_lines
 from tallyhouse.sources.files import Folder
 
 LINES_PER_PART = 1_000_000
@@ -43,6 +45,25 @@ def list_deliveries(spark: SparkSession, source_dir: str) -> list[Delivery]:
     return [whole] if any(whole.paths.values()) else []
 
 
+def archive_lines(spark: SparkSession, source_dir: str, paths: list[str]) -> DataFrame:
+    """The lines of the files at or under ``paths`` of a source folder, as ``file_lines`` rows.
+
+    Files are named from the source folder down. A delivery without a number counts as 0.
+    """
+    root = Folder(spark, source_dir).path
+    # File paths come as URIs, in which a plus sign stands for itself.
+    name = f"substr(url_decode(replace(file_name, '+', '%2B')), {len(root) + 2})"
+    place = f"^(?:{_DELIVERY_FOLDER.pattern}/)?(?:entity=)?({'|'.join(ENTITIES)})"
+    number = F.regexp_extract("file_name", place, 1).try_cast("int")
+    return (
+        read_lines(spark, paths)
+        .withColumn("file_name", F.expr(name))
+        .withColumn("entity", F.regexp_extract("file_name", place, 2))
+        .withColumn("delivery_no", F.coalesce(number, F.lit(0)))
+        .select(*FILE_LINES.names)
+    )
+
+
 def restore_files(
     lines: DataFrame,
     source_dir: str,
@@ -55,16 +76,12 @@ def restore_files(
     lines. Every part opens with a header line: the archived one, or else an empty one.
     """
     part = ["delivery_no", "entity", "file_name", "part"]
-    is_header = F.col("line_no") == 1
     placed = lines.where(F.col("entity").isin(*entities)).withColumn(
         "part", F.floor((F.col("line_no") - 1) / lines_per_part)
     )
-    headers = placed.groupBy(*part).agg(
-        F.coalesce(F.max(F.when(is_header, F.col("line_text"))), F.lit("")).alias("line_text")
-    )
+    headless = placed.groupBy(*part).agg(F.min("line_no").alias("first")).where("first != 1")
     (
-        placed.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
+        stack([placed, headless.select(*part, F.lit("").alias("line_text"))])
         .repartition(*part)
         .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
         .select(*part, "line_text")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.sources.files import Folder, NewFolder
 from tallyhouse.sources.scratch import Written
 
@@ -39,17 +40,21 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = path
+        self.path = Folder(spark, path).path
         self.schema = schema
         self._versions = Folder(spark, f"{path}/versions")
         self._current = Version()
+        self._published: list[NewFolder] = []
 
     @property
     def current(self) -> Version:
-        """The latest published version."""
-        number = self._current.number
-        while self._versions.has(_file_name(number + 1)):
-            number += 1
+        """The latest published version, found in doubling strides however many there are."""
+        number, stride = self._current.number, 1
+        while stride:
+            if self._versions.has(_file_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
         if number > self._current.number:
             self._current = self.version(number)
         return self._current
@@ -58,7 +63,9 @@ class Table:
         """An earlier or the current version; 0 is the empty table before the first write."""
         if number == 0:
             return Version()
-        return Version(**json.loads(self._versions.read_text(_file_name(number))))
+        stored = json.loads(self._versions.read_text(_file_name(number)))
+        paths = [self.path + path[1:] if path[0] == "." else path for path in stored["paths"]]
+        return Version(**stored | {"paths": paths})
 
     def read(self, paths: list[str] | None = None) -> DataFrame:
         """The rows as they are now, or those under some of the table's ``paths``."""
@@ -69,15 +76,18 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_range(self, column: str, like: DataFrame) -> DataFrame:
-        """The rows whose ``column`` lies between its extremes in ``like``, each with its ``_file``.
+        """The rows that may agree with one of ``like`` in ``column``, each with its ``_file``.
 
-        No other row can match one of ``like``. Order ids rise with time and deliveries are about
-        recent orders, so Parquet's statistics let the scan skip most of a long history.
+        Of a large table, only the range that ``like`` spans is read. Order ids rise with time and
+        deliveries are about recent orders, so the scan skips most of a long history.
         """
         if not self.current.paths:
             return self.read().selectExpr("*", "string(NULL) AS _file")
+        stored = self.read()
+        rows = stored.selectExpr("*", "_metadata.file_name AS _file")
+        if fits_broadcast(stored):
+            return rows
         lowest, highest = like.agg(F.min(column), F.max(column)).first()
-        rows = self.read().selectExpr("*", "_metadata.file_name AS _file")
         return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
 
     @contextmanager
@@ -90,7 +100,9 @@ class Table:
         try:
             yield Written(rows, folder, **metrics)
         finally:
-            if folder.path not in self.current.paths:
+            if folder.path in self.current.paths:
+                self._published.append(folder)
+            else:
                 folder.discard()
 
     def replace(self, staged: Written, **note: Any) -> None:
@@ -108,7 +120,7 @@ class Table:
             return [], self.current.paths
         named, others = [], []
         for path in self.current.paths:
-            files = [unquote(file) for file in self.read([path]).inputFiles()]
+            files = [_plain(file) for file in self.read([path]).inputFiles()]
             hits = {file for file in files if file.rpartition("/")[2] in file_names}
             named += sorted(hits)
             others += [file for file in files if file not in hits] if hits else [path]
@@ -125,13 +137,35 @@ class Table:
         """
         if self.current.number:
             raise ValueError(f"{self.path} has been written already")
-        self._publish([path], self.read([path]).count(), {})
+        self._publish([Folder(self.spark, path).path], self.read([path]).count(), {})
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version has no rows in, including any being staged."""
+        data = Folder(self.spark, f"{self.path}/data")
+        used = {part for path in self.current.paths for part in path.split("/")[-2:]}
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+
+    def release_replaced(self) -> list[NewFolder]:
+        """Hand over the folders that this object published and the table no longer uses."""
+        unused = set(self.unused_folders())
+        released = [folder for folder in self._published if folder.path in unused]
+        self._published = [folder for folder in self._published if folder.path not in unused]
+        return released
 
     def _publish(self, paths: list[str], row_count: int, note: dict[str, Any]) -> None:
         version = Version(self.current.number + 1, paths, row_count, note)
-        self._versions.add_text(_file_name(version.number), json.dumps(asdict(version)))
+        # The table's own paths are stored relative to it, so that it can be moved or copied.
+        own = f"{self.path}/"
+        stored = [f"./{path.removeprefix(own)}" if path.startswith(own) else path for path in paths]
+        text = json.dumps(asdict(version) | {"paths": stored})
+        self._versions.add_text(_file_name(version.number), text)
         self._current = version
 
 
+def _plain(uri: str) -> str:
+    """A file's URI as a path of the form that folders have."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

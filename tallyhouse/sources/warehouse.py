@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -28,6 +29,23 @@ class Warehouse:
         """An empty warehouse in shared scratch space, for trying loads out."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    def read(self, name: str) -> DataFrame:
+        """A table of the star or the audit trail, or a bronze table as ``raw_<entity>``.
+
+        Bronze rows come with the number of the delivery that brought them, 0 if it had none.
+        """
+        if name in schemas.GOLD:
+            return self.gold[name].read()
+        if name in schemas.AUDIT:
+            return self.audit.read(name)
+        bronze = self.bronze[name.removeprefix("raw_")]
+        number = bronze.current.note.get("delivery_no") or 0
+        return bronze.read().withColumn("delivery_no", F.lit(number))
+
+    def tables(self) -> list[Table]:
+        """All tables but those of the audit trail."""
+        return [*self.bronze.values(), *self.silver.values(), *self.gold.values(), self.quarantine]
+
     def clone_star(self, data_dir: str, tables: Iterable[str] = schemas.GOLD) -> None:
         """Start the gold layer as a copy of the ``<table>.parquet`` tables in ``data_dir``."""
         for name in tables:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import greatest_per_key
 from tallyhouse.operators.cleansing import cleanse_customers
 from tallyhouse.schemas import BACKLOG, CUSTOMERS
-from tallyhouse.streaming.job import Batch, StreamJob, read_arrivals
+from tallyhouse.streaming.job import Batch, StreamJob
 
 
 class LatestCustomers(StreamJob):
@@ -18,25 +18,22 @@ class LatestCustomers(StreamJob):
     depend on arrival, so an old row never replaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        super().__init__(spark, path)
-        self.customers = self._table("customers", BACKLOG["raw_customers"])
-        self.quarantine = self._table("quarantine", BACKLOG["raw_customers"])
+    SCHEMAS = {"customers": BACKLOG["raw_customers"], "quarantine": BACKLOG["raw_customers"]}
 
-    def transform(self, customers: DataFrame) -> DataFrame:
-        return cleanse_customers(customers)
+    def stream(self) -> DataFrame:
+        return cleanse_customers(self._arrivals("raw_customers"))
 
     def store(self, batch: Batch) -> None:
         key, *attributes = CUSTOMERS.names
         identified = batch.rows.where(F.isnotnull(key))
         latest = greatest_per_key(identified, [key], ["delivery_no", *attributes])
-        batch.merge(self.customers, latest, [key], operator.gt, keys_like=identified)
-        batch.append(self.quarantine, batch.rows.where(F.isnull(key)))
+        batch.merge(self.tables["customers"], latest, [key], operator.gt, keys_like=identified)
+        batch.append(self.tables["quarantine"], batch.rows.where(F.isnull(key)))
 
     def result(self) -> DataFrame:
-        return self.customers.read()
+        return self.tables["customers"].read()
 
 
 def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest cleaned row, kept current from a stream of deliveries."""
-    return LatestCustomers(spark).catch_up(read_arrivals(spark, data_dir, "raw_customers"))
+    return LatestCustomers(spark, data_dir).catch_up()

@@ -6,24 +6,22 @@ batch skip what it cannot touch.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.merging import merge_into
+from tallyhouse.operators.merging import compact, merge_into
+from tallyhouse.sources.datasets import Star
+from tallyhouse.sources.files import NewFolder
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
-
-def read_arrivals(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table ``name`` of a data folder as a stream: its files now, and those added later."""
-    # Given as a pattern, the path may be a single file as well as a folder.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(pattern)
+BATCHES_BETWEEN_TIDYING = 25
 
 
 class Batch:
@@ -65,42 +63,86 @@ class Batch:
 
 
 class StreamJob(ABC):
-    """A streaming job with its tables and checkpoint under ``path``; it resumes from there."""
+    """A job over the files that arrive in ``inbox``.
+
+    Its ``tables`` and its checkpoint lie under ``path``, from where it resumes. Dimensions are read
+    from the data folder ``star_dir``, by default the inbox. ``options`` go to Spark's file source,
+    such as ``maxFilesPerTrigger``.
+    """
 
-    output_mode = "append"
+    SCHEMAS: ClassVar[Mapping[str, StructType]]
+    OUTPUT_MODE = "append"
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        path: str | None = None,
+        star_dir: str | None = None,
+        **options: str,
+    ):
         self.spark = spark
+        self.inbox = inbox
         self.path = path or scratch_folder(spark, "stream").path
+        self.tables = {
+            name: Table(spark, f"{self.path}/{name}", schema)
+            for name, schema in self.SCHEMAS.items()
+        }
+        self._star_dir = star_dir or inbox
+        self._options = options
+        self._expiring: list[NewFolder] = []
 
     @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
     def store(self, batch: Batch) -> None:
-        """Apply one micro-batch of the transformed stream to the job's tables."""
+        """Apply one micro-batch of the stream to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job's tables say now."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Process arrivals at an interval such as "1 minute", or else just those there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, batch_id: self.store(Batch(rows, batch_id)))
+            self.stream()
+            .writeStream.outputMode(self.OUTPUT_MODE)
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process what has arrived since the last start, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+        self.start().awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schema)
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.options(**self._options)
+
+    def _arrivals(self, name: str) -> DataFrame:
+        """The inbox's table ``name`` as a stream: its files now, and those added later."""
+        # Given as a pattern, the path may be a single file as well as a folder.
+        pattern = f"{self.inbox}/{{{name}}}.parquet"
+        return self._reader().schema(schemas.TABLES[name]).parquet(pattern)
+
+    def _current_star(self) -> Star:
+        return Star(self.spark, self._star_dir)
+
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        self.store(Batch(rows, batch_id))
+        if (batch_id + 1) % BATCHES_BETWEEN_TIDYING == 0:
+            self._tidy()
+
+    def _tidy(self) -> None:
+        """Compact the tables. What this run wrote and replaced goes one turn later, for readers."""
+        for folder in self._expiring:
+            folder.discard()
+        self._expiring = []
+        for table in self.tables.values():
+            compact(table)
+            self._expiring += table.release_replaced()

@@ -1,4 +1,4 @@
-"""Streams of order lines: ingesting files, passing each version on once, awaiting customers."""
+"""Streams of order lines: passing each version on once, and holding lines for their customer."""
 
 import operator
 
@@ -12,30 +12,11 @@ from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.columns import merge_on, stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LINE_VERSION, ORDER_IDS, ORDERS, ROW_HASH, required, schema_of
-from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.delimited import parse_lines
-from tallyhouse.streaming.job import Batch, StreamJob, read_arrivals
+from tallyhouse.streaming.job import Batch, StreamJob
 
-
-class OrderFileIngest(StreamJob):
-    """Appends the well-formed lines of order files to ``bronze``, the others to ``quarantine``."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        super().__init__(spark, path)
-        place = [schemas.FILE_LINES[name] for name in ("file_name", "line_no", "delivery_no")]
-        rejected = schema_of(*schemas.FILE_LINES, required("reason", schemas.TEXT))
-        self.bronze = self._table("bronze", schema_of(*place, *ORDERS))
-        self.quarantine = self._table("quarantine", rejected)
-
-    def transform(self, file_lines: DataFrame) -> DataFrame:
-        return parse_lines(file_lines.where(F.col("entity") == "orders"), ORDERS)
-
-    def store(self, batch: Batch) -> None:
-        batch.append(self.bronze, batch.rows.where(F.isnull("reason")))
-        batch.append(self.quarantine, batch.rows.where(F.isnotnull("reason")))
-
-    def result(self) -> DataFrame:
-        return self.bronze.read()
+VERSIONS = schema_of(*(schemas.SILVER["orders"][name] for name in (*LINE_VERSION, ROW_HASH)))
+LINES = schema_of(*(ORDERS[name] for name in ORDER_IDS), required("first_delivery", schemas.INT))
+LISTINGS = schema_of(ORDERS["customer_id"], required("listed_delivery", schemas.INT))
 
 
 class OrderLineVersions(StreamJob):
@@ -44,96 +25,79 @@ class OrderLineVersions(StreamJob):
     Rows that lack an id go to ``quarantine`` as they came.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        super().__init__(spark, path)
-        fields = [schemas.SILVER["orders"][name] for name in (*LINE_VERSION, ROW_HASH)]
-        self.versions = self._table("versions", schema_of(*fields))
-        self.quarantine = self._table("quarantine", schemas.BACKLOG["raw_orders"])
+    SCHEMAS = {"versions": VERSIONS, "quarantine": schemas.BACKLOG["raw_orders"]}
 
-    def transform(self, orders: DataFrame) -> DataFrame:
-        return orders.withColumn("lacks_id", F.expr(any_null(ORDER_IDS)))
+    def stream(self) -> DataFrame:
+        return self._arrivals("raw_orders").withColumn("lacks_id", F.expr(any_null(ORDER_IDS)))
 
     def store(self, batch: Batch) -> None:
         arrived = batch.rows.where(~F.col("lacks_id")).select(*LINE_VERSION)
-        stored = self.versions.read_range("order_id", arrived)
+        stored = self.tables["versions"].read_range("order_id", arrived)
         unseen = absent_from(arrived.distinct(), stored, LINE_VERSION, nulls_match=True)
-        batch.append(self.versions, unseen.withColumn(ROW_HASH, row_hash(LINE_VERSION)))
-        batch.append(self.quarantine, batch.rows.where("lacks_id"))
+        batch.append(self.tables["versions"], unseen.withColumn(ROW_HASH, row_hash(LINE_VERSION)))
+        batch.append(self.tables["quarantine"], batch.rows.where("lacks_id"))
 
     def result(self) -> DataFrame:
-        return self.versions.read()
+        return self.tables["versions"].read()
 
 
 class OrdersAwaitingCustomers(StreamJob):
     """Moves order lines to ``released`` once their customer is known; the rest stay in ``held``.
 
-    A customer is known by being in ``dim_customers`` of ``data_dir`` or by arriving on the customer
-    stream. Both streams may run out of order: an earlier delivery corrects the stored number.
+    A customer is known by being in ``dim_customers`` or by arriving on the customer stream. Both
+    streams may run out of order: an earlier delivery corrects the stored number.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, path: str | None = None):
-        super().__init__(spark, path)
-        self.data_dir = data_dir
-        ids = [ORDERS[name] for name in ORDER_IDS]
-        line = schema_of(*ids, required("first_delivery", schemas.INT))
-        listing = schema_of(ORDERS["customer_id"], required("listed_delivery", schemas.INT))
-        self.listings = self._table("listings", listing)
-        self.released = self._table("released", line)
-        self.held = self._table("held", line)
-
-    def transform(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    SCHEMAS = {"released": LINES, "held": LINES, "listings": LISTINGS}
+
+    def stream(self) -> DataFrame:
+        orders, customers = self._arrivals("raw_orders"), self._arrivals("raw_customers")
         delivery = F.col("delivery_no")
         lines = orders.select(*ORDER_IDS, delivery.alias("first_delivery"))
         listings = customers.select("customer_id", delivery.alias("listed_delivery"))
         return stack([lines.dropna(), listings.dropna()])
 
     def store(self, batch: Batch) -> None:
+        released, held, listings = self.tables.values()
         listed = batch.rows.where(F.isnotnull("listed_delivery"))
         earliest = listed.groupBy("customer_id").agg(
             F.min("listed_delivery").alias("listed_delivery")
         )
-        batch.merge(self.listings, earliest, ["customer_id"], operator.lt, keys_like=listed)
+        batch.merge(listings, earliest, ["customer_id"], operator.lt, keys_like=listed)
 
-        waiting = stack([batch.rows.where(F.isnotnull("first_delivery")), self.held.read()])
+        waiting = stack([batch.rows.where(F.isnotnull("first_delivery")), held.read()])
         lines = waiting.groupBy(*ORDER_IDS).agg(F.min("first_delivery").alias("first_delivery"))
         known = self._known_customers().select("customer_id")
         ready = lookup(lines, known, "customer_id", "left_semi", keys_like=waiting)
         unknown = lookup(lines, known, "customer_id", "left_anti", keys_like=waiting)
         # Releasing comes first: a stop between the two writes then leaves no line in neither table.
-        batch.merge(self.released, ready, ORDER_IDS, operator.lt, keys_like=waiting)
-        batch.replace(self.held, unknown)
+        batch.merge(released, ready, ORDER_IDS, operator.lt, keys_like=waiting)
+        batch.replace(held, unknown)
 
     def result(self) -> DataFrame:
         """Every line as READY, WAITED for a later delivery, or still HELD."""
         first = F.col("first_delivery")
         known_by = F.when(F.col("is_stored"), first).otherwise(F.greatest(first, "listed_delivery"))
-        released = lookup(self.released.read(), self._known_customers(), "customer_id").select(
+        released, held = self.tables["released"].read(), self.tables["held"].read()
+        dated = lookup(released, self._known_customers(), "customer_id").select(
             *ORDER_IDS,
             first,
             F.when(known_by > first, "WAITED").otherwise("READY").alias("status"),
             known_by.alias("released_delivery"),
         )
-        return stack([released, self.held.read().withColumn("status", F.lit("HELD"))])
+        return stack([dated, held.withColumn("status", F.lit("HELD"))])
 
     def _known_customers(self) -> DataFrame:
-        dimension = read_table(self.spark, self.data_dir, "dim_customers")
+        dimension = self._current_star().customers
         stored = dimension.select("customer_id", F.lit(True).alias("is_stored"))
-        return merge_on(["customer_id"], [stored, self.listings.read()])
-
-
-def stream_order_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed line of the order files, ingested as a stream, with its place."""
-    return OrderFileIngest(spark).catch_up(read_arrivals(spark, data_dir, "file_lines"))
+        return merge_on(["customer_id"], [stored, self.tables["listings"].read()])
 
 
 def stream_order_lines_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an order line in a stream of overlapping deliveries, with its hash."""
-    return OrderLineVersions(spark).catch_up(read_arrivals(spark, data_dir, "raw_orders"))
+    return OrderLineVersions(spark, data_dir).catch_up()
 
 
 def stream_orders_await_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed order line, and the delivery with which its customer was known, if ever."""
-    return OrdersAwaitingCustomers(spark, data_dir).catch_up(
-        read_arrivals(spark, data_dir, "raw_orders"),
-        read_arrivals(spark, data_dir, "raw_customers"),
-    )
+    return OrdersAwaitingCustomers(spark, data_dir).catch_up()

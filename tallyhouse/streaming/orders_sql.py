@@ -1,11 +1,6 @@
 """Where the order streams end up, in DuckDB SQL."""
 
 from tallyhouse.operators.cleansing_sql import LACKS_ID
-from tallyhouse.sources.delimited_sql import JUDGED_LINES, ORDER_FIELDS
-
-STREAM_ORDER_FILES_INGEST = f"""
-SELECT file_name, line_no, delivery_no, {ORDER_FIELDS}
-FROM {JUDGED_LINES} WHERE entity = 'orders' AND reason IS NULL"""
 
 STREAM_ORDER_LINES_APPEND = f"""
 SELECT DISTINCT order_id, customer_id, product_id, quantity,

@@ -19,9 +19,8 @@ from tallyhouse.schemas import (
     required,
     schema_of,
 )
-from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.scratch import write_scratch
-from tallyhouse.streaming.job import Batch, StreamJob, read_arrivals
+from tallyhouse.streaming.job import Batch, StreamJob
 
 _DAY_AND_COUNTRY = schema_of(required("order_date", DATE), optional("country", TEXT))
 COUNTED_ORDERS = schema_of(*_DAY_AND_COUNTRY, required("order_id", LONG))
@@ -43,22 +42,19 @@ class DailyCountrySales(StreamJob):
     """Adds arriving fact lines to ``summary``, which has a row per day and country.
 
     The lines of an order may arrive apart, so ``counted_orders`` remembers which orders a day and
-    country has counted. Each batch looks countries up in ``dim_customers`` of ``data_dir`` afresh.
+    country has counted. Each batch looks countries up in ``dim_customers`` afresh.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, path: str | None = None):
-        super().__init__(spark, path)
-        self.data_dir = data_dir
-        self.summary = self._table("summary", DAILY_SALES)
-        self.counted_orders = self._table("counted_orders", COUNTED_ORDERS)
+    SCHEMAS = {"summary": DAILY_SALES, "counted_orders": COUNTED_ORDERS}
 
-    def transform(self, fact: DataFrame) -> DataFrame:
-        return fact.drop("product_key", "shipping_date", "discount", "unit_price")
+    def stream(self) -> DataFrame:
+        unused = ["product_key", "shipping_date", "discount", "unit_price"]
+        return self._arrivals("fact_orders").drop(*unused)
 
     def store(self, batch: Batch) -> None:
-        customers = read_table(self.spark, self.data_dir, "dim_customers")
+        customers = self._current_star().customers
         lines = lookup(batch.rows, customers.select("customer_key", "country"), "customer_key")
-        counted = self.counted_orders.read_range("order_id", batch.rows)
+        counted = self.tables["counted_orders"].read_range("order_id", batch.rows)
         orders = lines.select(*COUNTED_ORDERS.names).distinct()
         new_orders = write_scratch(absent_from(orders, counted, orders.columns, nulls_match=True))
 
@@ -67,16 +63,16 @@ class DailyCountrySales(StreamJob):
         parts = [
             lines.groupBy(*grain).agg(*summed(*(name for name in totals if name in SUMS))),
             new_orders.rows.groupBy(*grain).agg(F.count("*").alias("total_orders")),
-            self.summary.read(),
+            self.tables["summary"].read(),
         ]
         summary = stack(parts).groupBy(*grain).agg(*(F.sum(name).alias(name) for name in totals))
         # The summary comes first: a batch repeated after a stop must find its orders still new.
-        batch.replace(self.summary, summary)
-        batch.append(self.counted_orders, new_orders.rows)
+        batch.replace(self.tables["summary"], summary)
+        batch.append(self.tables["counted_orders"], new_orders.rows)
         new_orders.folder.discard()
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.tables["summary"].read()
 
 
 class StepFailureWindows(StreamJob):
@@ -85,13 +81,11 @@ class StepFailureWindows(StreamJob):
     The state is one row per day and table however many steps there are, so it needs no watermark.
     """
 
-    output_mode = "complete"
+    SCHEMAS = {"windows": WEEKLY_FAILURES}
+    OUTPUT_MODE = "complete"
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        super().__init__(spark, path)
-        self.windows = self._table("windows", WEEKLY_FAILURES)
-
-    def transform(self, steps: DataFrame) -> DataFrame:
+    def stream(self) -> DataFrame:
+        steps = self._arrivals("etl_step_run")
         return (
             steps.groupBy(F.window("start_time", "7 days", "1 day"), "ingest_layer", "ingest_table")
             .agg(
@@ -106,19 +100,18 @@ class StepFailureWindows(StreamJob):
 
     def store(self, batch: Batch) -> None:
         """Write even a repeated batch: it is the whole result, and reading it saves the state."""
-        with self.windows.stage(batch.rows) as staged:
-            self.windows.replace(staged, batch_id=batch.id)
+        with self.tables["windows"].stage(batch.rows) as staged:
+            self.tables["windows"].replace(staged, batch_id=batch.id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.tables["windows"].read()
 
 
 def stream_daily_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, units, sales and profit per day and country, from a stream of fact lines."""
-    job = DailyCountrySales(spark, data_dir)
-    return job.catch_up(read_arrivals(spark, data_dir, "fact_orders"))
+    return DailyCountrySales(spark, data_dir).catch_up()
 
 
 def stream_step_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads and failures per table over a sliding week, from a stream of the step log."""
-    return StepFailureWindows(spark).catch_up(read_arrivals(spark, data_dir, "etl_step_run"))
+    return StepFailureWindows(spark, data_dir).catch_up()

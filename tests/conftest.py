@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
 from tallyhouse.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import Collected, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes SQL settings for its block."""
@@ -62,3 +68,34 @@ def as_if_large(settings):
     }
     with settings(large):
         yield
+
+
+@pytest.fixture(scope="session")
+def results_ahead():
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, results_ahead):
+    """Run the test's ``query`` on a data folder.
+
+    On small tables no query keeps Spark busy. So the first case of a test runs the batch queries of
+    all its selected cases side by side, and each case then picks up its own rows or error.
+    """
+    cases = [item for item in request.session.items if item.function is request.function]
+    queries = [case.callspec.params["query"] for case in cases]
+    batch_queries = [query for query in queries if ".streaming." not in query.__module__]
+
+    def run(query, data_dir):
+        return Collected(query(spark, data_dir))
+
+    def result(query, data_dir):
+        if query not in batch_queries:
+            return run(query, data_dir)
+        if request.function not in results_ahead:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                started = {each: pool.submit(run, each, data_dir) for each in batch_queries}
+            results_ahead[request.function] = started
+        return results_ahead[request.function][query].result()
+
+    return result

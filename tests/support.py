@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 
 
+class Collected:
+    """A result that has been fetched, and still answers like a DataFrame."""
+
+    def __init__(self, result):
+        self.columns = result.columns
+        self._rows = result.collect()
+
+    def collect(self):
+        return self._rows
+
+
 def arrow_table(rows, schema):
     """Rows are dicts or tuples; columns that they leave out are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]

@@ -17,18 +17,24 @@ def stated_queries():
             queries = vars(importlib.import_module(found.name.removesuffix("_sql")))
             for name, statement in statements.items():
                 if name.isupper() and callable(queries.get(name.lower())):
-                    yield pytest.param(queries[name.lower()], statement, id=name.lower())
+                    yield queries[name.lower()], statement
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+STATEMENTS = dict(stated_queries())
+each_query = pytest.mark.parametrize("query", STATEMENTS)
 
 
 @each_query
-def test_on_sample_tables(spark, sample_dir, query, statement):
+def test_on_sample_tables(result_of, sample_dir, query):
     data_dir = sample_dir("0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    assert_matches_sql(result_of(query, data_dir), data_dir, STATEMENTS[query])
 
 
 @each_query
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_dir, as_if_large, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+def test_on_awkward_tables_planned_as_if_large(result_of, awkward_dir, as_if_large, query):
+    assert_matches_sql(result_of(query, awkward_dir), awkward_dir, STATEMENTS[query])
+
+
+@each_query
+def test_on_empty_tables(result_of, empty_dir, query):
+    assert_matches_sql(result_of(query, empty_dir), empty_dir, STATEMENTS[query])

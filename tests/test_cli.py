@@ -2,7 +2,8 @@ import pytest
 
 from tallyhouse.catalog import find_queries
 from tallyhouse.cli import EXIT_REFUSED, main
-from tests.support import write_delivery
+from tallyhouse.sources.warehouse import Warehouse
+from tests.support import customer, line, product, rows_of, write_delivery, write_tables
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -29,3 +30,31 @@ def test_load_and_query(spark, tmp_path, capsys):
 
     assert main(["query", "explore_geography", warehouse, "--output", f"{tmp_path}/places"]) == 0
     assert spark.read.parquet(f"{tmp_path}/places").collect() == [("Italy", "Rome", None)]
+
+
+def test_an_adopted_star_takes_the_sound_lines_and_corrections_of_bronze(spark, tmp_path, capsys):
+    source, root = f"{tmp_path}/source", f"{tmp_path}/warehouse"
+    star = {"dim_customers": [customer(1)], "dim_products": [product(1)], "fact_orders": [line(1)]}
+    # Order lines made up for the test: a corrected one, a new one and one of an unknown product.
+    sent = [f"{ids};1/1/2024;;10;1;0;4;10" for ids in ("1;1;1", "2;1;1", "3;1;9")]
+    write_delivery(source, 6, customers=[], products=[], orders=sent)
+
+    assert main(["adopt", write_tables(tmp_path / "star", **star), root]) == 0
+    assert main(["load", "bronze", root, "--source", source]) == 0
+    assert main(["query", "late_member_report", root]) == 0
+    assert "MISSING" in capsys.readouterr().out
+    for job in ("quarantine", "corrections", "quarantine"):
+        assert main(["load", job, root]) == 0
+
+    warehouse = Warehouse(spark, root)
+    assert rows_of(warehouse.read("fact_orders"), "order_id", "profit") == [(1, 4), (2, 4)]
+    assert rows_of(warehouse.quarantine.read(), "order_id", "delivery_no") == [(3, 6)]
+    capsys.readouterr()
+    assert main(["unused", root]) == 0
+    assert capsys.readouterr().out.splitlines() == warehouse.quarantine.version(1).paths
+
+
+def test_a_stream_catches_up(spark, tmp_path, capsys):
+    inbox = write_tables(tmp_path, raw_customers=[{"customer_id": 1, "delivery_no": 1}] * 2)
+    assert main(["stream", "latest-customers", inbox, f"{tmp_path}/job"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["customers: 1 rows", "quarantine: 0 rows"]

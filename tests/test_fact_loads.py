@@ -29,6 +29,11 @@ def sent(order_id, delivery_no=1, customer_id=1, product_id=1, shipped="2/1/2024
     return (*ids, "1/1/2024", shipped, "10", 1, "0", profit, "10", delivery_no)
 
 
+def logged_steps(warehouse):
+    steps = warehouse.read("etl_step_run").orderBy("step_run_id")
+    return steps.select("step_status", "rows_updated", "rows_inserted").collect()
+
+
 def test_the_latest_sound_version_wins_and_a_second_merge_changes_nothing(spark, warehouse):
     rows = [
         sent(1, 1, profit="9"),
@@ -53,6 +58,7 @@ def test_the_latest_sound_version_wins_and_a_second_merge_changes_nothing(spark,
     assert rows_of(fact.read()) == rows_of(merged.drop("merge_action"))
     assert rows_of(merge_corrections(warehouse, orders), "merge_action") == [("KEPT",)] * 3
     assert fact.current == version
+    assert logged_steps(warehouse) == [("SUCCESSFUL", 1, 1), ("NO_OPERATION", 0, 0)]
 
 
 def test_sound_lines_load_once_and_flawed_rows_are_kept_as_sent(spark, warehouse):
@@ -79,3 +85,4 @@ def test_sound_lines_load_once_and_flawed_rows_are_kept_as_sent(spark, warehouse
     fact = warehouse.gold["fact_orders"].read()
     assert rows_of(fact, "order_id", "customer_key") == [(1, 1), (2, 1), (3, 2)]
     assert rows_of(warehouse.quarantine.read()) == [(*row, why) for row, why in flawed.items()]
+    assert logged_steps(warehouse) == [("SUCCESSFUL", 0, 1), ("NO_OPERATION", 0, 0)]

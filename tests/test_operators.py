@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import compare_members, upsert
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import merge_into
 from tallyhouse.operators.ordered import assign_keys, percentiles, running_totals
@@ -54,6 +55,18 @@ def test_null_keys_match_on_request(spark, as_if_large):
     assert rows_of(lookup(rows, members, "key", nulls_match=True)) == [(None, "none"), (1, None)]
 
 
+def test_distinct_ids_are_counted_exactly_wherever_they_lie(spark):
+    rng = Random(8)
+    ids = [None, -(2**63), 2**63 - 1, 2**32, 2**38, *range(-70, 140)]
+    rows = [(rng.choice(["a", "b", None]), rng.choice(ids), rng.choice(ids)) for _ in range(2000)]
+    table = frame(spark, [*rows, ("nulls", None, None)], "team string, x long, y long")
+
+    counts, plain = {"xs": "x", "ys": "y"}, [F.count_distinct("x"), F.count_distinct("y")]
+    for by in (["team"], []):
+        found = count_distinct_ids(table.repartition(3), by, counts)
+        assert rows_of(found) == rows_of(table.groupBy(*by).agg(*plain))
+
+
 def test_running_totals_carry_over_the_cuts_of_a_hot_group(spark, as_if_large):
     rng = Random(3)
     rows = [(rng.choice(["hot", "hot", "b", None]), key, rng.randint(-2, 2)) for key in range(400)]
@@ -119,7 +132,7 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
     files_before = set(table.read().inputFiles())
 
     rows = frame(spark, [(3, None), (15, 15), (99, 1)], schema)
-    merged = merge_into(table, rows, ["id"], operator.ne)
+    merged = merge_into(table, rows, ["id"], operator.ne).rows
 
     changed = merged.where("merge_action <> 'KEPT'")
     assert rows_of(changed) == [(3, None, "UPDATED"), (99, 1, "INSERTED")]
@@ -128,5 +141,6 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
     assert len(files_before & set(table.read().inputFiles())) == 3
 
     version = table.current
-    assert rows_of(merge_into(table, rows, ["id"], operator.ne), "merge_action") == [("KEPT",)] * 41
+    again = merge_into(table, rows, ["id"], operator.ne).rows
+    assert rows_of(again, "merge_action") == [("KEPT",)] * 41
     assert table.current == version

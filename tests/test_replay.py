@@ -39,18 +39,23 @@ EXPECTED = {
 }
 
 
-def assert_matches_model(spark, data_dir, query):
+def assert_matches_model(result_of, data_dir, query):
     load_model, rows_in = EXPECTED[query]
-    result = query(spark, data_dir)
+    result = result_of(query, data_dir)
     expected = [[row[name] for name in result.columns] for row in rows_in(load_model(data_dir))]
     assert_same_rows(result.collect(), expected)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_model(spark, sample_dir("0.001"), query)
+def test_on_sample_tables(result_of, sample_dir, query):
+    assert_matches_model(result_of, sample_dir("0.001"), query)
 
 
 @pytest.mark.parametrize("query", [replay.gold_layer_job, replay.end_to_end_job])
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_dir, as_if_large, query):
-    assert_matches_model(spark, awkward_dir, query)
+def test_on_awkward_tables_planned_as_if_large(result_of, awkward_dir, as_if_large, query):
+    assert_matches_model(result_of, awkward_dir, query)
+
+
+@pytest.mark.parametrize("query", EXPECTED)
+def test_on_empty_tables(result_of, empty_dir, query):
+    assert_matches_model(result_of, empty_dir, query)

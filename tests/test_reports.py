@@ -42,6 +42,23 @@ def test_an_empty_star_has_counts_of_zero_and_no_other_measures(spark, star_of):
     }
 
 
+def test_the_largest_amounts_are_summed_to_the_cent(spark, star_of):
+    amounts = [Decimal(text) for text in ("99999999.99", "99999999.97", "-70368744.17", "0.29")]
+    data_dir = star_of([line(n, gross_sales=a, discount=a) for n, a in enumerate(amounts)])
+    discount = 100 * sum(amount * amount for amount in amounts) / sum(amounts)
+    year = magnitude.magnitude_year(spark, data_dir).first()
+    assert year.total_gross_sales == sum(amounts)
+    assert year.weighted_discount_pct == float(round(discount, 2))
+
+
+def test_lines_without_a_member_join_the_members_without_a_place(spark, star_of):
+    data_dir = star_of([line(1, 1, 1), line(1, 404, 2)], customers=[customer(1, None)])
+    places = magnitude.magnitude_city(spark, data_dir)
+    assert rows_of(places, "country", "city", "total_customers_ordered", "total_orders") == [
+        (None, None, 2, 1)
+    ]
+
+
 def test_two_days_around_new_year_span_a_year(spark, star_of):
     data_dir = star_of([line(1, on=date(2020, 12, 31)), line(2, on=date(2021, 1, 1))])
     assert exploration.explore_date_range(spark, data_dir).first().order_date_scope_yr == 1

@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import list_deliveries, restore_files
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import Table
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of, write_delivery
 
 IDS = schema_of(optional("id", LONG))
 
@@ -50,10 +51,41 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, table):
     assert table.current.number == 1
 
 
-def test_rows_that_are_not_published_are_removed(spark, table):
+def test_rows_that_are_not_published_are_removed(spark, table, tmp_path):
     with table.stage(spark.range(9)):
         pass
-    assert [str(path) for path in Path(table.path, "data").iterdir()] == table.current.paths
+    assert [f"file:{path}" for path in (tmp_path / "table/data").iterdir()] == table.current.paths
+
+
+def test_replaced_rows_stay_until_they_are_released(spark, table):
+    [first] = table.current.paths
+    with table.stage(spark.range(1)) as staged:
+        table.replace(staged)
+
+    reopened = Table(spark, table.path, IDS)
+    assert reopened.unused_folders() == [first]
+    assert reopened.release_replaced() == []
+    assert [folder.path for folder in table.release_replaced()] == [first]
+
+
+def test_a_copy_of_a_table_reads_its_own_files(spark, table, tmp_path):
+    copy = Table(spark, shutil.copytree(tmp_path / "table", tmp_path / "copy"), IDS).read()
+    assert ids_of(copy) == [0, 1, 2]
+    assert all("/copy/" in file for file in copy.inputFiles())
+
+
+def test_the_latest_of_many_versions_is_found(spark, table):
+    with table.stage(spark.range(1)) as staged:
+        for number in range(2, 20):
+            table.replace(staged, number=number)
+            assert Table(spark, table.path, IDS).current.note == {"number": number}
+
+
+def test_only_the_range_in_question_is_read_of_a_large_table(spark, table, as_if_large):
+    nearby = table.read_range("id", like=spark.range(1, 9)).select("id")
+    assert ids_of(nearby) == [1, 2]
+    assert "GreaterThanOrEqual(id,1)" in final_plan(nearby)
+    assert table.read_range("id", like=spark.range(0)).isEmpty()
 
 
 def test_a_clone_never_touches_its_origin(spark, tmp_path):
@@ -96,6 +128,17 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "fact_orders")
 
 
+def test_a_source_folder_reads_as_a_table_of_lines(spark, tmp_path):
+    write_delivery(tmp_path, 4, products=["one"], orders=["two"])
+    lines = read_table(spark, str(tmp_path), "file_lines").where("line_no > 1")
+    assert rows_of(lines) == [
+        ("4/orders.csv", 2, "orders", 4, "two"),
+        ("4/products.csv", 2, "products", 4, "one"),
+    ]
+    unnumbered = read_table(spark, f"{tmp_path}/4", "file_lines").where("line_text = 'one'")
+    assert rows_of(unnumbered) == [("products.csv", 2, "products", 0, "one")]
+
+
 @pytest.mark.parametrize("split_bytes", ["97", "1000000"])
 def test_lines_are_numbered_however_files_are_split_and_packed(
     spark, settings, tmp_path, split_bytes

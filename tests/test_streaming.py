@@ -1,5 +1,6 @@
 """Arrival order, batch sizes and restarts do not change where a stream ends up."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming import customers_sql, orders_sql, summaries_sql
+from tallyhouse.streaming import customers_sql, files_sql, orders_sql, summaries_sql
 from tallyhouse.streaming.customers import LatestCustomers
-from tallyhouse.streaming.job import read_arrivals
-from tallyhouse.streaming.orders import OrderFileIngest, OrderLineVersions, OrdersAwaitingCustomers
+from tallyhouse.streaming.files import ArchivedOrderIngest, LandedOrderIngest
+from tallyhouse.streaming.orders import OrderLineVersions, OrdersAwaitingCustomers
 from tallyhouse.streaming.summaries import DailyCountrySales, StepFailureWindows
 from tests.support import (
     arrow_table,
@@ -20,12 +21,13 @@ from tests.support import (
     read_rows,
     rows_of,
     run_sql,
+    write_delivery,
     write_tables,
 )
 
 # Each job, the tables that it streams, and the statement of its result.
 JOBS = {
-    OrderFileIngest: (["file_lines"], orders_sql.STREAM_ORDER_FILES_INGEST),
+    ArchivedOrderIngest: (["file_lines"], files_sql.STREAM_ORDER_FILES_INGEST),
     OrderLineVersions: (["raw_orders"], orders_sql.STREAM_ORDER_LINES_APPEND),
     LatestCustomers: (["raw_customers"], customers_sql.STREAM_CUSTOMERS_UPSERT),
     DailyCountrySales: (["fact_orders"], summaries_sql.STREAM_DAILY_COUNTRY_SALES),
@@ -36,8 +38,8 @@ JOBS = {
     ),
 }
 QUARANTINED = {
-    OrderFileIngest: f"""file_lines ANTI JOIN ({orders_sql.STREAM_ORDER_FILES_INGEST})
-                         USING (file_name, line_no) WHERE entity = 'orders' AND line_no > 1""",
+    ArchivedOrderIngest: f"""file_lines ANTI JOIN ({files_sql.STREAM_ORDER_FILES_INGEST})
+                             USING (file_name, line_no) WHERE entity = 'orders' AND line_no > 1""",
     OrderLineVersions: "raw_orders WHERE order_id + customer_id + product_id IS NULL",
     LatestCustomers: "raw_customers WHERE customer_id IS NULL",
 }
@@ -69,13 +71,12 @@ def crash_after_each_write(monkeypatch):
 @pytest.mark.parametrize("kind", JOBS)
 def test_shuffled_arrivals_and_crashes(spark, awkward_dir, tmp_path, crash_after_each_write, kind):
     names, statement = JOBS[kind]
-    inbox, stored = f"{tmp_path}/inbox", {"path": f"{tmp_path}/job"}
-    if kind in (DailyCountrySales, OrdersAwaitingCustomers):
-        stored["data_dir"] = awkward_dir
+    inbox = f"{tmp_path}/inbox"
+    fresh_job = partial(kind, spark, inbox, f"{tmp_path}/job", star_dir=awkward_dir)
 
     def restart():
         try:
-            kind(spark, **stored).catch_up(*(read_arrivals(spark, inbox, name) for name in names))
+            fresh_job().catch_up()
         except StreamingQueryException as error:
             assert "stopped by the test" in str(error)
             restart()
@@ -88,34 +89,65 @@ def test_shuffled_arrivals_and_crashes(spark, awkward_dir, tmp_path, crash_after
             land(inbox, name, rows[third::3])
         restart()
 
-    job = kind(spark, **stored)
+    job = fresh_job()
     assert crash_after_each_write
     assert_matches_sql(job.result(), awkward_dir, statement)
     if kind in QUARANTINED:
         _, [(expected,)] = run_sql(awkward_dir, f"SELECT count(*) FROM {QUARANTINED[kind]}")
-        assert job.quarantine.read().count() == expected > 0
+        assert job.tables["quarantine"].read().count() == expected > 0
 
 
 def test_a_line_is_held_until_its_customer_arrives(spark, tmp_path):
     inbox = f"{tmp_path}/inbox"
-    job = OrdersAwaitingCustomers(spark, write_tables(tmp_path / "star"), f"{tmp_path}/job")
+    job = OrdersAwaitingCustomers(spark, inbox, star_dir=write_tables(tmp_path / "star"))
     lines = [{"order_id": n, "customer_id": n, "product_id": 1, "delivery_no": 2} for n in (1, 2)]
     land(inbox, "raw_orders", lines)
     land(inbox, "raw_customers", [{"customer_id": 1, "delivery_no": 1}])
 
-    streams = [read_arrivals(spark, inbox, name) for name in ("raw_orders", "raw_customers")]
-    query = job.start(*streams, every="100 milliseconds")
+    query = job.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert rows_of(job.released.read(), "order_id") == [(1,)]
-        assert rows_of(job.held.read(), "order_id") == [(2,)]
+        assert rows_of(job.tables["released"].read(), "order_id") == [(1,)]
+        assert rows_of(job.tables["held"].read(), "order_id") == [(2,)]
 
         land(inbox, "raw_customers", [{"customer_id": 2, "delivery_no": 4}])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert job.held.read().isEmpty()
+    assert job.tables["held"].read().isEmpty()
     assert rows_of(job.result(), "order_id", "status", "released_delivery") == [
         (1, "READY", 2),
         (2, "WAITED", 4),
     ]
+
+
+def test_landed_files_are_ingested_once_with_their_places(spark, tmp_path):
+    source, path = tmp_path / "landing zone", f"{tmp_path}/job"
+    # Lines made up for the test; the short one is malformed.
+    write_delivery(source, 1, orders=["1;1;1;;;;;;;", "cut;short"], products=["1;a;b;c"])
+    LandedOrderIngest(spark, str(source), path).catch_up()
+    write_delivery(source / "delivery_no=12" / "orders", "a+b 100%", orders=["2;1;1;;;;;;;"] * 2)
+
+    job = LandedOrderIngest(spark, str(source), path)
+    assert rows_of(job.catch_up(), "delivery_no", "file_name", "line_no", "order_id") == [
+        (1, "1/orders.csv", 2, 1),
+        (12, "delivery_no=12/orders/a+b 100%/orders.csv", 2, 2),
+        (12, "delivery_no=12/orders/a+b 100%/orders.csv", 3, 2),
+    ]
+    assert rows_of(job.tables["quarantine"].read()) == [
+        ("1/orders.csv", 3, "orders", 1, "cut;short", "FIELD_COUNT")
+    ]
+
+
+def test_a_long_run_compacts_its_tables_and_removes_what_it_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.job.BATCHES_BETWEEN_TIDYING", 2)
+    for number in range(4):
+        lines = [(order_id, 1, 1, *[None] * 7, number) for order_id in (0, number)]
+        land(tmp_path, "raw_orders", lines)
+
+    job = OrderLineVersions(spark, str(tmp_path), f"{tmp_path}/job", maxFilesPerTrigger="1")
+    assert rows_of(job.catch_up(), "order_id") == [(0,), (1,), (2,), (3,)]
+    versions = job.tables["versions"]
+    assert len(versions.current.paths) == 1
+    assert versions.current.note == {"batch_id": 3}
+    assert versions.unused_folders() == sorted(versions.version(versions.current.number - 1).paths)
