@@ -1,7 +1,9 @@
 """Load a sales warehouse, keep tables current from streams, and report on them."""
 
 import argparse
+import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import STREAM_JOBS, find_queries, purpose
 from tallyhouse.plans import jobs
 from tallyhouse.plans.corrections import merge_corrections
+from tallyhouse.plans.errors import LoadRefused
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.plans.replay import RECONCILIATION, step_log
 from tallyhouse.reports.pack import ReportPack
@@ -42,6 +45,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if arguments.run is _load and arguments.job in FROM_SOURCE and not arguments.source:
         parser.error(f"loading {arguments.job} needs --source")
+    if arguments.run is _load and arguments.stop_on_error and arguments.job != "all":
+        parser.error("--stop-on-error goes with loading all")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     return arguments.run(arguments) or 0
 
 
@@ -59,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("job", choices=[*FROM_SOURCE, *WITHIN_WAREHOUSE])
     load.add_argument("warehouse", help="the warehouse's root folder")
     load.add_argument("--source", help="where deliveries land, or where the raw_* tables lie")
+    load.add_argument("--stop-on-error", action="store_true", help="go no further than a refusal")
 
     adopt = command(_adopt)
     adopt.add_argument("data_dir", help="a folder with the star's three <table>.parquet tables")
@@ -90,7 +98,11 @@ def _load(arguments: argparse.Namespace) -> int:
     """Run a load and show the steps that it logged."""
     warehouse = _warehouse(arguments)
     last_job = warehouse.audit.last_id("etl_job_run")
-    if arguments.job in FROM_SOURCE:
+    if arguments.stop_on_error:
+        # The steps shown below tell of the refusal.
+        with suppress(LoadRefused):
+            jobs.run_end_to_end(warehouse, arguments.source, stop_on_error=True)
+    elif arguments.job in FROM_SOURCE:
         FROM_SOURCE[arguments.job](warehouse, arguments.source)
     else:
         WITHIN_WAREHOUSE[arguments.job](warehouse)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import named
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
@@ -30,18 +29,18 @@ def running_totals(
         .repartitionByRange(*within, *order_by)
         .withColumn("_range", F.spark_partition_id())
     )
-    piece = ["_range", *within]
-    through_range = Window.partitionBy(*within).orderBy("_range")
-    before = {f"_before_{name}": F.sum(name).over(through_range) - F.col(name) for name in totals}
-    piece_totals = ranges.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in totals))
-    carried = piece_totals.select(*piece, *named(before))
+    pieces = ranges.withColumn("_piece", F.struct("_range", *within))
+    through_piece = Window.partitionBy(*(f"_piece.{name}" for name in within)).orderBy("_piece")
+    before = {f"_before_{name}": F.sum(name).over(through_piece) - F.col(name) for name in totals}
+    piece_totals = pieces.groupBy("_piece").agg(*(F.sum(name).alias(name) for name in totals))
     so_far = (
-        Window.partitionBy(*piece)
+        Window.partitionBy("_piece")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranges.withColumns({name: F.sum(name).over(so_far) for name in totals})
-    return lookup(local, carried, piece, nulls_match=True, keys_like=ranges).select(
+    local = pieces.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    # No piece is larger than a range, and the join shares the window's shuffle.
+    return local.join(piece_totals.select("_piece", *named(before)), "_piece", "left").select(
         *(name for name in rows.columns if name not in totals),
         *((F.col(name) + F.col(f"_before_{name}")).alias(name) for name in totals),
     )

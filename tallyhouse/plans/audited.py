@@ -2,9 +2,11 @@
 
 A step that refuses its data is logged as FAILED and the job goes on, ending SUCCESSFUL. Any other
 error is a fault: it is logged too, but ends the job as FAILED, because later steps would otherwise
-take a delivery for loaded that never was. The next run resumes that delivery.
+take a delivery for loaded that never was. The next run resumes that delivery. With
+``stop_on_error``, a refusal is treated like a fault.
 """
 
+import logging
 import traceback
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -23,6 +25,8 @@ from tallyhouse.sources.audit_trail import AuditTrail, now
 from tallyhouse.sources.scratch import Written
 from tallyhouse.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -85,7 +89,7 @@ class StepRun:
         shared = self._ids | where | {"dq_timestamp": now()}
         self._audit.log("etl_data_quality_check", *(shared | row.asDict() for row in results))
 
-    def run(self, stopped_attempts: Sequence[int] = ()) -> Any:
+    def run(self, stopped_attempts: Sequence[int] = (), stop_on_error: bool = False) -> Any:
         """Log the step, load, log how it ended, and pass on what the load returned.
 
         If one of the ``stopped_attempts`` published its rows but never got to say so, only its
@@ -101,6 +105,8 @@ class StepRun:
                 result = self.step.load(self)
         except LoadRefused as refusal:
             self._log_failure(refusal.number, refusal)
+            if stop_on_error:
+                raise
         except Exception as fault:
             self._log_failure(ErrorNumber.FAULT, fault)
             raise
@@ -120,6 +126,7 @@ class StepRun:
         }
         times = _times(self.start_time, "step_duration_seconds", status)
         self._audit.log("etl_step_run", self._ids | row | times | self.counts.as_columns())
+        logger.info("Step %s %s: %s", self._ids["step_run_id"], self.step.name, status)
 
     def _log_failure(self, number: ErrorNumber, error: Exception) -> None:
         row = {
@@ -131,6 +138,7 @@ class StepRun:
             "err_line": traceback.extract_tb(error.__traceback__)[-1].lineno,
         }
         self._audit.log("etl_step_run_error_log", self._ids | row)
+        logger.warning("Error %d in %s: %s", number, self.step.name, error)
         self._log(FAILED)
 
 
@@ -147,7 +155,7 @@ class History:
         return (scope, delivery_no) in self._finished
 
     def attempts(self, scope: str, delivery_no: int | None) -> list[Row]:
-        """``step_name, step_run_id, settled`` of the steps that stopped jobs had begun."""
+        """``step_name, step_run_id, step_status, err_number`` of what stopped jobs had begun."""
         return self._attempts[scope, delivery_no]
 
     def _read(self, audit: AuditTrail) -> None:
@@ -158,14 +166,13 @@ class History:
         self._finished = {tuple(row) for row in finished.collect()}
 
         errors = audit.read("etl_step_run_error_log").select("step_run_id", "err_number")
-        faulted = F.col("err_number").eqNullSafe(int(ErrorNumber.FAULT))
         steps = (
             jobs.join(finished, delivery, "left_anti")
             .join(audit.read("etl_step_run"), "job_run_id")
             .join(errors, "step_run_id", "left")
-            .withColumn("settled", (F.col("step_status") != RUNNING) & ~faulted)
+            .select(*delivery, "step_name", "step_run_id", "step_status", "err_number")
         )
-        for step in steps.select(*delivery, "step_name", "step_run_id", "settled").collect():
+        for step in steps.collect():
             self._attempts[step.job_scope, step.delivery_no].append(step)
 
 
@@ -182,9 +189,11 @@ class Job:
         scope: str,
         delivery_no: int | None = None,
         attempts: Sequence[Row] = (),
+        stop_on_error: bool = False,
     ):
         self._audit = audit
         self._attempts = attempts
+        self._stop_on_error = stop_on_error
         self._name = f"run_{scope.lower()}"
         self._row = {"job_name": self._name, "job_scope": scope, "delivery_no": delivery_no}
         self._id = audit.next_id("etl_job_run")
@@ -210,15 +219,23 @@ class Job:
 
     def run(self, steps: Iterable[Step]) -> list[Any]:
         """Run steps that do not depend on each other, except those settled by a stopped job."""
-        settled = {attempt.step_name for attempt in self._attempts if attempt.settled}
+        settled = {attempt.step_name for attempt in self._attempts if self._settles(attempt)}
         stopped = [attempt.step_run_id for attempt in self._attempts]
         runs = [StepRun(self._audit, self._id, step) for step in steps if step.name not in settled]
-        return side_by_side(self._audit.spark, [partial(run.run, stopped) for run in runs])
+        loads = [partial(run.run, stopped, self._stop_on_error) for run in runs]
+        return side_by_side(self._audit.spark, loads)
+
+    def _settles(self, attempt: Row) -> bool:
+        """Whether the attempt ended in a way that this job would go on from."""
+        if attempt.step_status == FAILED:
+            return attempt.err_number != ErrorNumber.FAULT and not self._stop_on_error
+        return attempt.step_status != RUNNING
 
     def _log(self, status: str) -> None:
         state = {"job_run_id": self._id, "job_status": status}
         times = _times(self._start_time, "job_duration_seconds", status)
         self._audit.log("etl_job_run", state | self._row | times)
+        logger.info("Job %s %s: %s", self._id, self._name, status)
 
 
 def _times(start: datetime, duration_column: str, status: str) -> dict[str, Any]:

@@ -20,9 +20,13 @@ from tallyhouse.sources.warehouse import Warehouse
 T = TypeVar("T")
 
 
-def run_end_to_end(warehouse: Warehouse, source_dir: str) -> None:
-    """Load each delivery of the source folder through bronze and silver into the star."""
-    for job, delivery in _pending(warehouse, "END_TO_END", source_dir):
+def run_end_to_end(warehouse: Warehouse, source_dir: str, stop_on_error: bool = False) -> None:
+    """Load each delivery of the source folder through bronze and silver into the star.
+
+    With ``stop_on_error``, a step that refuses its data ends the run with ``LoadRefused``, and the
+    next run tries that step again.
+    """
+    for job, delivery in _pending(warehouse, "END_TO_END", source_dir, stop_on_error):
         with job:
             job.run(bronze.steps(warehouse, delivery))
             job.run(silver.steps(warehouse))
@@ -79,7 +83,9 @@ def _load_star(job: Job, warehouse: Warehouse, tables: Collection[str] = GOLD) -
         job.run([gold.fact_step(warehouse)])
 
 
-def _pending(warehouse: Warehouse, scope: str, source_dir: str) -> Iterator[tuple[Job, Delivery]]:
+def _pending(
+    warehouse: Warehouse, scope: str, source_dir: str, stop_on_error: bool = False
+) -> Iterator[tuple[Job, Delivery]]:
     """A job for each delivery still to load. An unreadable source is logged as a failed job."""
     audit = warehouse.audit
     try:
@@ -91,4 +97,5 @@ def _pending(warehouse: Warehouse, scope: str, source_dir: str) -> Iterator[tupl
     for delivery in deliveries:
         number = delivery.number
         if not history.finished(scope, number):
-            yield Job(audit, scope, number, history.attempts(scope, number)), delivery
+            attempts = history.attempts(scope, number)
+            yield Job(audit, scope, number, attempts, stop_on_error), delivery

@@ -11,7 +11,7 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.quality import rules
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.delimited import parse_lines
+from tallyhouse.sources.delimited import malformed_lines
 
 PER_DELIVERY = ["delivery_no"]
 MEMBERS = ("customer", "product")
@@ -41,9 +41,9 @@ def file_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line that would fail the bronze load, with its place and the reason."""
     lines = read_table(spark, data_dir, "file_lines")
     return stack(
-        parse_lines(lines.where(F.col("entity") == entity), schema).select(*lines.columns, "reason")
+        malformed_lines(lines.where(F.col("entity") == entity), schema)
         for entity, schema in schemas.BRONZE.items()
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.functions.measures import (
 )
 from tallyhouse.operators.columns import merge_on
 from tallyhouse.operators.distinct import count_distinct_ids
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.schemas import DIM_CUSTOMERS
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize
@@ -40,8 +40,8 @@ def summarize(
     needed = ingredients(measures)
     if attributes := [name for name in by if name not in own]:
         members, how = _members(star, attributes), "left" if unmatched else "inner"
-        has_long_labels = len(attributes) > 1 and _counts(needed)
-        aggregate = _by_group_keys if has_long_labels else _by_attributes
+        labels_weigh = len(attributes) > 1 and _counts(needed) and not fits_broadcast(star.fact)
+        aggregate = _by_group_keys if labels_weigh else _by_attributes
         groups = aggregate(lines, own, members, how, needed)
     else:
         groups = _by_own_columns(lines, own, needed)

@@ -10,6 +10,7 @@ from tallyhouse.operators.ranking import top_ranks, top_rows, top_rows_with_rank
 from tallyhouse.reports.ranking import ORDERS, PROFIT, QUANTITY, RANK_OF, SALES, with_rank_gap
 from tallyhouse.reports.summary import summarize
 from tallyhouse.sources.datasets import Star
+from tallyhouse.sources.scratch import materialize
 
 TOP = 10
 NAMES = ("first_name", "last_name")
@@ -63,7 +64,7 @@ def _top_ten(star: Star, member: str, measure: str) -> DataFrame:
 
 
 def _best_sellers(star: Star, member: str) -> DataFrame:
-    groups = summarize(star, [member], [SALES, PROFIT])
+    groups = materialize(summarize(star, [member], [SALES, PROFIT]))
     return top_rows_with_rank_by(groups, {"rank_sales": SALES, "rank_profit": PROFIT}, member, TOP)
 
 
@@ -73,11 +74,6 @@ def _customers_on_top_ranks(star: Star, measure: str, ranks: int) -> DataFrame:
 
 
 def _by_name(star: Star, leaders: DataFrame) -> DataFrame:
-    """Swap the customer key for the names.
-
-    An outer join cannot broadcast the side that it preserves, so the dimension is first cut down
-    to the leaders by a join that can.
-    """
-    theirs = star.customers.join(leaders, "customer_key", "left_semi")
+    """Swap the customer key for the names."""
     values = [name for name in leaders.columns if name != "customer_key"]
-    return leaders.join(theirs, "customer_key", "left").select(*NAMES, *values)
+    return leaders.join(star.customers, "customer_key", "left").select(*NAMES, *values)

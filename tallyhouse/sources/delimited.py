@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.columns import with_columns_once
-from tallyhouse.schemas import TEXT, max_length, text_columns
+from tallyhouse.schemas import INT, LONG, TEXT, max_length, text_columns
 
 SEPARATOR = ";"
 
@@ -63,3 +63,19 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("reason", F.expr(reason))
         .drop("fields")
     )
+
+
+def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that ``parse_lines`` gives a ``reason``, with that reason.
+
+    One pattern first clears the lines whose fields are plainly in order, which is nearly all.
+    """
+    safe_digits = {INT: 9, LONG: 18}
+    plain = SEPARATOR.join(
+        f"[^{SEPARATOR}]{{0,{max_length(field.name)}}}"
+        if field.dataType == TEXT
+        else f"[0-9]{{0,{safe_digits[field.dataType]}}}"
+        for field in schema
+    )
+    judged = parse_lines(lines.where(~F.col("line_text").rlike(rf"^{plain}\z")), schema)
+    return judged.where("reason IS NOT NULL").select(*lines.columns, "reason")

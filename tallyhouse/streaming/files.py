@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FILE_LINES, ORDERS, TEXT, required, schema_of
-from tallyhouse.sources.delimited import parse_lines
+from tallyhouse.sources.delimited import malformed_lines, parse_lines
 from tallyhouse.sources.landing import archive_lines
 from tallyhouse.streaming.job import Batch, StreamJob
 
@@ -28,9 +28,9 @@ class ArchivedOrderIngest(StreamJob):
         return self._arrivals("file_lines").where(F.col("entity") == "orders")
 
     def store(self, batch: Batch) -> None:
-        lines = parse_lines(self._lines_of(batch), ORDERS)
-        batch.append(self.tables["bronze"], lines.where(F.isnull("reason")))
-        batch.append(self.tables["quarantine"], lines.where(F.isnotnull("reason")))
+        lines = self._lines_of(batch)
+        batch.append(self.tables["bronze"], parse_lines(lines, ORDERS).where(F.isnull("reason")))
+        batch.append(self.tables["quarantine"], malformed_lines(lines, ORDERS))
 
     def result(self) -> DataFrame:
         return self.tables["bronze"].read()

@@ -15,11 +15,12 @@ from tallyhouse import schemas
 
 
 class Collected:
-    """A result that has been fetched, and still answers like a DataFrame."""
+    """A fetched result and the plan that made it. It still answers like a DataFrame."""
 
     def __init__(self, result):
         self.columns = result.columns
         self._rows = result.collect()
+        self.plan = _executed_plan(result)
 
     def collect(self):
         return self._rows
@@ -113,8 +114,12 @@ def rows_of(result, *columns):
 
 def final_plan(result):
     """The physical plan that ran, as text."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return Collected(result).plan
+
+
+def _executed_plan(result):
+    plan = result._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def _same_value(found, wanted):

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -32,7 +33,9 @@ def test_on_sample_tables(result_of, sample_dir, query):
 
 @each_query
 def test_on_awkward_tables_planned_as_if_large(result_of, awkward_dir, as_if_large, query):
-    assert_matches_sql(result_of(query, awkward_dir), awkward_dir, STATEMENTS[query])
+    result = result_of(query, awkward_dir)
+    assert_matches_sql(result, awkward_dir, STATEMENTS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result.plan)
 
 
 @each_query

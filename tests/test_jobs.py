@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import gold, jobs
+from tallyhouse.plans.errors import LoadRefused
 from tallyhouse.plans.recovery import run_until_stopped
 from tallyhouse.plans.replay import star_lines, step_log
 from tallyhouse.quality.integrity import warehouse_integrity_check
@@ -250,3 +251,17 @@ def test_a_fault_fails_the_job_and_the_next_run_resumes(spark, tmp_path, rival_r
     warehouse = Warehouse(spark, root)
     jobs.run_end_to_end(warehouse, rival_rows)
     assert_loaded_once(warehouse)
+
+
+def test_stopping_on_an_error_waits_for_the_file_to_be_mended(spark, tmp_path, rival_rows):
+    root = f"{tmp_path}/warehouse"
+    write_delivery(rival_rows, 1, orders=["cut;short"])
+    with pytest.raises(LoadRefused, match="FIELD_COUNT"):
+        jobs.run_end_to_end(Warehouse(spark, root), rival_rows, stop_on_error=True)
+    assert rows_of(audit_job_runs(spark, root), "job_status", "total_steps") == [("FAILED", 3)]
+
+    write_delivery(rival_rows, 1, orders=FIRST_ORDERS)
+    write_delivery(rival_rows, 2, products=[])
+    warehouse = Warehouse(spark, root)
+    jobs.run_end_to_end(warehouse, rival_rows, stop_on_error=True)
+    assert_loaded_once(warehouse)

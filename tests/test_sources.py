@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FILE_LINES, LONG, PRODUCTS, optional, schema_of
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.delimited import parse_lines, read_lines
+from tallyhouse.sources.delimited import malformed_lines, parse_lines, read_lines
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import list_deliveries, restore_files
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -51,6 +52,19 @@ def test_a_write_that_fails_halfway_leaves_no_trace(spark, table):
     assert table.current.number == 1
 
 
+def test_tasks_that_die_midway_are_counted_and_written_once(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    flaky = spark.range(3, 40, 1, 2).mapInArrow(lose_first_attempt, IDS)
+    with table.stage(flaky, total=F.sum("id")) as staged:
+        table.append(staged)
+    assert (table.current.row_count, staged.metrics) == (40, {"total": sum(range(3, 40))})
+    assert ids_of(table.read()) == list(range(40))
+
+
 def test_rows_that_are_not_published_are_removed(spark, table, tmp_path):
     with table.stage(spark.range(9)):
         pass
@@ -173,9 +187,14 @@ def test_lines_are_judged_by_the_first_rule_that_they_break(spark):
         "x;a;b;c;": "FIELD_COUNT",
         f"+1;a;{'x' * 51};c": "BAD_INTEGER",
         f"1;a;{'x' * 51};c": "TOO_LONG",
+        f"{2**63 - 1};;;": None,
+        f"{2**63};;;": "BAD_INTEGER",
     }
-    lines = enumerate(["1;a;sound;header", *verdicts], start=1)
-    parsed = parse_lines(frame(spark, lines, "line_no long, line_text string"), PRODUCTS)
+    numbered = enumerate(["1;a;sound;header", *verdicts], start=1)
+    lines = frame(spark, numbered, "line_no long, line_text string")
+    malformed = dict(rows_of(malformed_lines(lines, PRODUCTS), "line_text", "reason"))
+    assert malformed == {text: reason for text, reason in verdicts.items() if reason}
+    parsed = parse_lines(lines, PRODUCTS)
     assert dict(rows_of(parsed, "line_text", "reason")) == verdicts
     assert rows_of(parsed.where("line_no = 2"), *PRODUCTS.names) == [(7, '"Lamp', " a ", None)]
 
