@@ -55,7 +55,7 @@ def find_duplicates(records: DataFrame) -> DataFrame:
     records = records.where(F.isnotnull("customer_id"))
     telling = materialize(_telling_names(materialize(_versions(records))))
     rule = F.when(F.col("place") == _ANYWHERE, "RARE_NAME").otherwise("SAME_NAME")
-    misspelt = materialize(_misspellings(telling.where(F.col("place") != _ANYWHERE)))
+    misspelt = _misspellings(telling.where(F.col("place") != _ANYWHERE))
     links = materialize(stack(map(_links, [telling.withColumn("rule", rule), misspelt])))
 
     groups = connected_components(links.select("customer_id", "anchor")).toDF(
@@ -110,7 +110,7 @@ def _telling_names(versions: DataFrame) -> DataFrame:
 def _misspellings(named: DataFrame) -> DataFrame:
     """The rows with one name part replaced by a pattern that it shares with another spelling."""
     words = named.select(F.explode(F.array(*_NAME)).alias("word")).distinct()
-    patterns = _slip_patterns(words.where(F.length("word") >= MIN_MISSPELT_LENGTH))
+    patterns = materialize(_slip_patterns(words.where(F.length("word") >= MIN_MISSPELT_LENGTH)))
     shared = materialize(_shared(patterns, ["pattern"], "word").select("word", "pattern"))
     return stack(
         lookup(named, shared.toDF(part, "pattern"), part, "inner")

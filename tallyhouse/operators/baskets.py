@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, write_scratch
 
 MAX_ORDINARY_LINES = 256
@@ -141,10 +142,9 @@ class Baskets:
         products = lines.groupBy(
             "order_id", F.pmod(F.xxhash64("product_key"), blocks).alias("block")
         ).agg(F.collect_list("product_key").alias("products"))
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             holders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .repartition(tasks, "order_id", "block")
+            .repartition(shuffle_partitions(lines.sparkSession), "order_id", "block")
             .join(products, ["order_id", "block"])
             .select(*holders.columns, F.explode("products").alias("partner"))
         )

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, any_of
-from tallyhouse.operators.joins import join_null_safe, lookup
+from tallyhouse.operators.joins import fits_broadcast, hinted_by_size, join_null_safe, lookup
 from tallyhouse.schemas import ROW_HASH, TEXT
 
 NEW = "NEW"
@@ -64,18 +64,25 @@ def compare_members(
 def absent_from(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
-    """The rows, repeats included, whose ``keys`` no stored row has."""
-    absent = lookup(rows, stored.select(*keys), keys, "left_anti", nulls_match=nulls_match)
-    return absent.select(*rows.columns)
+    """The rows whose ``keys`` no stored row has. For keys that may be hot, use ``lookup``."""
+    join = join_null_safe if nulls_match else type(rows).join
+    return join(rows, hinted_by_size(stored.select(*keys)), list(keys), "left_anti")
 
 
 def upsert(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each delta row replace the stored row of its key, nulls too, or add it. No row is lost.
 
-    Both sides hold each key once, so the join has no hot keys.
+    Both sides hold each key once, without nulls. A small delta leaves the stored rows in their
+    order. A large one is merged range by range: hashing would scatter each range of keys over all
+    files, and every later change would then have to rewrite them all.
     """
-    untouched = join_null_safe(stored, delta.select(*keys), keys, "left_anti")
-    return untouched.unionByName(delta.select(*stored.columns))
+    replaced, new = delta.select(*keys), delta.select(*stored.columns)
+    if fits_broadcast(replaced):
+        return new.unionByName(stored.join(F.broadcast(replaced), list(keys), "left_anti"))
+    both = new.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+    ranked = both.repartitionByRange(*keys).withColumn("_place", place)
+    return ranked.where("_place = 1").select(*stored.columns)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

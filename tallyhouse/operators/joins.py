@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
+from tallyhouse.session import shuffle_partitions
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
@@ -36,8 +37,7 @@ def lookup(
     if fits_broadcast(members):
         return join(rows, F.broadcast(members), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = min(4 * partitions, MAX_SPREAD)
+    spread = min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
     key_hash = F.xxhash64(*keys)
     probe = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
     hot = probe.sample(PROBE_FRACTION, seed=0).freqItems(["key"], 1 / spread).first()[0]
@@ -48,14 +48,26 @@ def lookup(
     salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
     salted_rows = rows.withColumn("_salt", salt)
-    salted_members = members.withColumn("_salt", F.explode(salts))
+    salted_members = hinted_by_size(members.withColumn("_salt", F.explode(salts)))
     return join(salted_rows, salted_members, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's broadcast threshold."""
+def hinted_by_size(members: DataFrame) -> DataFrame:
+    """A join side with few rows per key, hinted to spare the other side what its size allows.
+
+    It is broadcast if it is small, and hashed if each task's share of it is. Else both are sorted.
+    """
+    if fits_broadcast(members):
+        return F.broadcast(members)
+    if fits_broadcast(members, shares=shuffle_partitions(members.sparkSession)):
+        return members.hint("shuffle_hash")
+    return members
+
+
+def fits_broadcast(rows: DataFrame, shares: int = 1) -> bool:
+    """Whether the rows, or each of their ``shares``, keep to the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= threshold * shares
 
 
 def estimated_bytes(rows: DataFrame) -> int:

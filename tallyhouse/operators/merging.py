@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.joins import estimated_bytes
+from tallyhouse.operators.ordered import clustered
 from tallyhouse.sources.tables import Table
 
 SMALL_PART_BYTES = 128 * 2**20
@@ -71,6 +72,6 @@ def compact(table: Table) -> None:
     sizes = {path: estimated_bytes(table.read([path])) for path in stored.paths}
     small = [path for path, size in sizes.items() if size < SMALL_PART_BYTES]
     if len(small) > 1:
-        with table.stage(table.read(small).hint("rebalance")) as staged:
+        with table.stage(clustered(table.read(small), *table.schema.names)) as staged:
             large = [path for path in stored.paths if path not in small]
             table.replace_all_but(large, staged, growth=0, **stored.note)

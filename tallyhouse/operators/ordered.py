@@ -1,4 +1,4 @@
-"""Numbering and running totals over more rows than one task can sort."""
+"""Ordering, numbering and running totals over more rows than one task can sort."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,11 @@ from tallyhouse.operators.columns import named
 from tallyhouse.sources.scratch import materialize
 
 
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows arranged for writing, so that each file holds a narrow, sorted range of keys."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[Column | str],

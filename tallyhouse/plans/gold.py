@@ -16,14 +16,18 @@ from tallyhouse.operators import changes
 from tallyhouse.operators.checks import Check, run_checks
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import assign_keys
+from tallyhouse.operators.ordered import assign_keys, clustered
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
 from tallyhouse.quality import rules
+from tallyhouse.schemas import FACT_GRAIN
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 FIRST_KEY = 101
+# A load that fills several files is stored by order id. Later loads then skip most of those files,
+# and reports find the lines of an order in one task.
+MIN_LINES_TO_CLUSTER = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,10 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in schemas.BRONZE[self.entity].names if name != self.business_key]
 
+    def keys_in(self, warehouse: Warehouse) -> DataFrame:
+        """The business and the surrogate key of each stored member."""
+        return warehouse.gold[self.table].read().select(self.business_key, self.surrogate_key)
+
 
 CUSTOMERS = Dimension(
     "dim_customers",
@@ -136,23 +144,24 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
         return
     pending = source.read([path for path in silver.paths if path not in loaded])
     stored = target.read_range("order_id", pending)
-    unseen = changes.absent_from(with_member_keys(pending, warehouse), stored, schemas.FACT_GRAIN)
+    unseen = changes.absent_from(with_member_keys(pending, warehouse), stored, FACT_GRAIN)
     with target.stage(conform(unseen, target.schema, "customer_id", "product_id")) as delta:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
         _enforce(delta.rows, [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS])
-        run.publish(delta, replace_all=False, inserted=delta.count, silver_version=silver.number)
+        append = partial(run.publish, replace_all=False, silver_version=silver.number)
+        if delta.count < MIN_LINES_TO_CLUSTER:
+            append(delta, inserted=delta.count)
+            return
+        with target.stage(clustered(conform(delta.rows, target.schema), *FACT_GRAIN)) as in_order:
+            append(in_order, inserted=delta.count)
 
 
 def with_member_keys(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the surrogate keys of each line's customer and product, null for an unknown id."""
-    keyed = lines
-    for dimension in DIMENSIONS:
-        members = warehouse.gold[dimension.table].read()
-        keys = members.select(dimension.business_key, dimension.surrogate_key)
-        keyed = lookup(keyed, keys, dimension.business_key, keys_like=lines)
-    return keyed
+    keyed = lookup(lines, PRODUCTS.keys_in(warehouse), "product_id")
+    return lookup(keyed, CUSTOMERS.keys_in(warehouse), "customer_id", keys_like=lines)
 
 
 def _silver_version(target: Table) -> int:

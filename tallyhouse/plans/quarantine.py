@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import any_null
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hinted_by_size, lookup
 from tallyhouse.plans.audited import StepRun
-from tallyhouse.plans.gold import with_member_keys
+from tallyhouse.plans.gold import CUSTOMERS, PRODUCTS
 from tallyhouse.plans.jobs import run_fact_load
 from tallyhouse.quality.rules import REQUIRED_OF_ORDERS
 from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, ORDER_IDS, ORDERS
@@ -71,7 +71,7 @@ def _load(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
         F.lit("REPEAT"),
     )
     marks = loaded.rows.select("row_id", F.lit(True).alias("is_loaded"))
-    return judged.join(marks, "row_id", "left").select(
+    return judged.join(hinted_by_size(marks), "row_id", "left").select(
         "delivery_no", *ORDER_IDS, outcome.alias("outcome")
     )
 
@@ -80,7 +80,11 @@ def _judge(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Each row cleaned and keyed, with a ``row_id``, any ``reason`` and ``is_stored``."""
     fact = warehouse.gold["fact_orders"].read_range("order_id", orders)
     stored = fact.select(*FACT_GRAIN, F.lit(True).alias("is_stored"))
-    keyed = lookup(with_member_keys(orders, warehouse), stored, FACT_GRAIN)
+    keyed = (
+        lookup(orders, PRODUCTS.keys_in(warehouse), "product_id")
+        .transform(lookup, stored, FACT_GRAIN)
+        .transform(lookup, CUSTOMERS.keys_in(warehouse), "customer_id", keys_like=orders)
+    )
     reason = (
         F.when(F.expr(any_null(ORDER_IDS)), "NULL_ID")
         .when(~F.col("converted"), "UNREADABLE")

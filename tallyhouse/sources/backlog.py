@@ -28,8 +28,10 @@ class Sent:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.count // MIN_ROWS_PER_TASK, cores)
-        fills_enough_splits = self.count // MAX_ROWS_PER_SPLIT + 1 >= tasks
-        return self.rows if fills_enough_splits else self.rows.repartition(tasks)
+        if tasks <= 1 + self.count // MAX_ROWS_PER_SPLIT:
+            return self.rows
+        # A scan yields its rows in the same order on a retry, so runs of them can be dealt out.
+        return self.rows.repartition(tasks, F.expr("monotonically_increasing_id() div 256"))
 
 
 def split_backlog(backlog: Mapping[str, DataFrame]) -> Iterator[tuple[int, dict[str, Sent]]]:

@@ -2,13 +2,14 @@
 
 Rows are staged in a new folder, checked there, and published by adding a small numbered file that
 lists the paths making up the table. Nothing is overwritten, so a failed load leaves the old rows
-and a running report keeps the state it started with. A table has one writer at a time.
+and a running report keeps the state it started with. Of two writers at a time, the slower fails.
 """
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,28 +37,21 @@ class Version:
 
 
 class Table:
-    """A table with a declared schema, stored under ``path``. It starts out empty."""
+    """A table with a declared schema, stored under ``path``. It starts out empty.
+
+    ``current`` is the latest version as of its first use, and moves on with this object's writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = Folder(spark, path).path
         self.schema = schema
         self._versions = Folder(spark, f"{path}/versions")
-        self._current = Version()
         self._published: list[NewFolder] = []
 
-    @property
+    @cached_property
     def current(self) -> Version:
-        """The latest published version, found in doubling strides however many there are."""
-        number, stride = self._current.number, 1
-        while stride:
-            if self._versions.has(_file_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._current.number:
-            self._current = self.version(number)
-        return self._current
+        return self._latest()
 
     def version(self, number: int) -> Version:
         """An earlier or the current version; 0 is the empty table before the first write."""
@@ -100,7 +94,7 @@ class Table:
         try:
             yield Written(rows, folder, **metrics)
         finally:
-            if folder.path in self.current.paths:
+            if folder.path in self.current.paths or folder.path in self._latest().paths:
                 self._published.append(folder)
             else:
                 folder.discard()
@@ -152,6 +146,16 @@ class Table:
         self._published = [folder for folder in self._published if folder.path not in unused]
         return released
 
+    def _latest(self) -> Version:
+        """The latest published version, found in doubling strides however many there are."""
+        number, stride = 0, 1
+        while stride:
+            if self._versions.has(_file_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return self.version(number)
+
     def _publish(self, paths: list[str], row_count: int, note: dict[str, Any]) -> None:
         version = Version(self.current.number + 1, paths, row_count, note)
         # The table's own paths are stored relative to it, so that it can be moved or copied.
@@ -159,7 +163,7 @@ class Table:
         stored = [f"./{path.removeprefix(own)}" if path.startswith(own) else path for path in paths]
         text = json.dumps(asdict(version) | {"paths": stored})
         self._versions.add_text(_file_name(version.number), text)
-        self._current = version
+        self.current = version
 
 
 def _plain(uri: str) -> str:

@@ -19,7 +19,6 @@ from tallyhouse.schemas import (
     required,
     schema_of,
 )
-from tallyhouse.sources.scratch import write_scratch
 from tallyhouse.streaming.job import Batch, StreamJob
 
 _DAY_AND_COUNTRY = schema_of(required("order_date", DATE), optional("country", TEXT))
@@ -52,24 +51,26 @@ class DailyCountrySales(StreamJob):
         return self._arrivals("fact_orders").drop(*unused)
 
     def store(self, batch: Batch) -> None:
-        customers = self._current_star().customers
-        lines = lookup(batch.rows, customers.select("customer_key", "country"), "customer_key")
-        counted = self.tables["counted_orders"].read_range("order_id", batch.rows)
+        summary, counted_orders = self.tables["summary"], self.tables["counted_orders"]
+        countries = self._current_star().customers.select("customer_key", "country")
+        lines = lookup(batch.rows, countries, "customer_key")
+        counted = counted_orders.read_range("order_id", batch.rows)
         orders = lines.select(*COUNTED_ORDERS.names).distinct()
-        new_orders = write_scratch(absent_from(orders, counted, orders.columns, nulls_match=True))
+        new_orders = absent_from(orders, counted, orders.columns, nulls_match=True)
 
         grain = _DAY_AND_COUNTRY.names
         totals = [name for name in DAILY_SALES.names if name not in grain]
-        parts = [
-            lines.groupBy(*grain).agg(*summed(*(name for name in totals if name in SUMS))),
-            new_orders.rows.groupBy(*grain).agg(F.count("*").alias("total_orders")),
-            self.tables["summary"].read(),
-        ]
-        summary = stack(parts).groupBy(*grain).agg(*(F.sum(name).alias(name) for name in totals))
-        # The summary comes first: a batch repeated after a stop must find its orders still new.
-        batch.replace(self.tables["summary"], summary)
-        batch.append(self.tables["counted_orders"], new_orders.rows)
-        new_orders.folder.discard()
+        with counted_orders.stage(new_orders) as new:
+            parts = [
+                lines.groupBy(*grain).agg(*summed(*(name for name in totals if name in SUMS))),
+                new.rows.groupBy(*grain).agg(F.count("*").alias("total_orders")),
+                summary.read(),
+            ]
+            added_up = [F.sum(name).alias(name) for name in totals]
+            # The summary comes first: a batch repeated after a stop must find its orders still new.
+            batch.replace(summary, stack(parts).groupBy(*grain).agg(*added_up))
+            if new.count:
+                counted_orders.append(new, batch_id=batch.id)
 
     def result(self) -> DataFrame:
         return self.tables["summary"].read()

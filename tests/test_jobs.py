@@ -194,6 +194,15 @@ def test_the_layers_can_run_as_jobs_of_their_own(spark, tmp_path):
     ]
 
 
+def test_a_large_fact_load_is_stored_by_order_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gold, "MIN_LINES_TO_CLUSTER", 5)
+    orders = [order(order_id) for order_id in (5, 3, 9, 1, 7)]
+    write_delivery(tmp_path, 1, customers=[ADA], products=[LAMP], orders=orders)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    jobs.run_end_to_end(warehouse, str(tmp_path))
+    assert [row.order_id for row in warehouse.read("fact_orders").collect()] == [1, 3, 5, 7, 9]
+
+
 def test_a_missing_source_folder_fails_the_job(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -48,6 +48,14 @@ def test_a_small_lookup_shuffles_nothing(spark, skewed):
     assert "hashpartitioning" not in plan
 
 
+def test_a_middling_lookup_hashes_instead_of_sorting(spark, settings, skewed):
+    members = spark.range(0, 60_000, 2).withColumnRenamed("id", "key")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100kb"}):
+        found = lookup(skewed, members, "key", "left_anti")
+        assert "ShuffledHashJoin" in final_plan(found)
+    assert rows_of(found) == rows_of(skewed.join(members, "key", "left_anti"))
+
+
 def test_null_keys_match_on_request(spark, as_if_large):
     rows = frame(spark, [(None,), (1,)], "key long")
     members = frame(spark, [(None, "none")], "key long, name string")
@@ -124,6 +132,18 @@ def test_an_upsert_writes_nulls_and_deletes_nothing(spark):
     assert rows_of(upsert(stored, delta, ["id"])) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_a_large_upsert_keeps_ranges_of_keys_together(spark, as_if_large):
+    stored = spark.range(0, 900, 2).withColumn("name", F.lit("old"))
+    delta = spark.range(0, 900, 3).withColumn("name", F.lit(None).cast("string"))
+    rows = rows_of(upsert(stored, delta, ["id"]), "id", "name", F.spark_partition_id())
+
+    expected = dict.fromkeys(range(0, 900, 2), "old") | dict.fromkeys(range(0, 900, 3))
+    assert [row[:2] for row in rows] == sorted(expected.items())
+    tasks = [row[2] for row in rows]
+    assert tasks == sorted(tasks)
+    assert len(set(tasks)) == 8
+
+
 def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
     schema = schema_of(optional("id", LONG), optional("value", LONG))
     table = Table(spark, f"{tmp_path}/a table", schema)

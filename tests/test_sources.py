@@ -71,6 +71,18 @@ def test_rows_that_are_not_published_are_removed(spark, table, tmp_path):
     assert [f"file:{path}" for path in (tmp_path / "table/data").iterdir()] == table.current.paths
 
 
+def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, table):
+    rival = Table(spark, table.path, IDS)
+    with rival.stage(spark.range(3, 4)) as staged:
+        rival.append(staged)
+    with pytest.raises(FileExistsError), table.stage(spark.range(9)) as staged:
+        table.replace(staged)
+
+    reopened = Table(spark, table.path, IDS)
+    assert ids_of(reopened.read()) == [0, 1, 2, 3]
+    assert reopened.unused_folders() == []
+
+
 def test_replaced_rows_stay_until_they_are_released(spark, table):
     [first] = table.current.paths
     with table.stage(spark.range(1)) as staged:
