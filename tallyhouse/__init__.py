@@ -5,4 +5,8 @@ audit trail of every load. ``tallyhouse.plans.jobs`` runs the loads and ``tallyh
 reads the result.
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

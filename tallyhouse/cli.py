@@ -86,8 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=list(find_queries()), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help=_DATA_DIR_HELP)
-    query.add_argument("--output", help="a new folder to save the whole result in, as Parquet")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
+
+    sql = command(_sql)
+    sql.add_argument("statement", help="Spark SQL over fact_orders, silver_orders, etl_job_run ...")
+    sql.add_argument("warehouse", help="the warehouse's root folder")
+
+    for asking in (query, sql):
+        asking.add_argument("--output", help="a new folder to save the whole result in, as Parquet")
+        asking.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
 
     command(_list)
     command(_unused).add_argument("warehouse", help="the warehouse's root folder")
@@ -137,11 +143,15 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Show or save the result of a query."""
-    result = find_queries()[arguments.name](build_session(arguments.master), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=False)
+    query = find_queries()[arguments.name]
+    _deliver(query(build_session(arguments.master), arguments.data_dir), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Show or save the result of your own SQL on a warehouse."""
+    warehouse = _warehouse(arguments)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -161,6 +171,13 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(arguments.master), arguments.warehouse)
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
 def _steps_after(warehouse: Warehouse, job_run_id: int) -> DataFrame:
     errors = warehouse.audit.read("etl_step_run_error_log").select("step_run_id", "err_message")
     return (

@@ -44,7 +44,7 @@ def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame
     """The ids, stored or delivered, that seem to belong to a person who has another id too.
 
     Each comes with the smallest id of its group, the group's size, the strongest rule by which it
-    matched, and its latest name and address for someone to review.
+    matched, and its latest name and address for someone to check.
     """
     sources = (read_table(spark, data_dir, name) for name in ("dim_customers", "raw_customers"))
     return find_duplicates(stack(sources))

@@ -8,7 +8,6 @@ take a delivery for loaded that never was. The next run resumes that delivery. W
 
 import logging
 import traceback
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
@@ -16,7 +15,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
 from tallyhouse.schemas import FAILED, NO_OPERATION, RUNNING, SUCCESSFUL
@@ -142,40 +140,6 @@ class StepRun:
         self._log(FAILED)
 
 
-class History:
-    """How far earlier jobs got with each numbered delivery, according to the audit trail."""
-
-    def __init__(self, audit: AuditTrail):
-        self._finished: set[tuple[str, int]] = set()
-        self._attempts: dict[tuple[str, int], list[Row]] = defaultdict(list)
-        if audit.has_rows("etl_job_run"):
-            self._read(audit)
-
-    def finished(self, scope: str, delivery_no: int | None) -> bool:
-        return (scope, delivery_no) in self._finished
-
-    def attempts(self, scope: str, delivery_no: int | None) -> list[Row]:
-        """``step_name, step_run_id, step_status, err_number`` of what stopped jobs had begun."""
-        return self._attempts[scope, delivery_no]
-
-    def _read(self, audit: AuditTrail) -> None:
-        """Collect a row per finished delivery, and the few steps of the unfinished ones."""
-        delivery = ["job_scope", "delivery_no"]
-        jobs = audit.read("etl_job_run").where(F.col("delivery_no").isNotNull())
-        finished = jobs.where(F.col("job_status") == SUCCESSFUL).select(*delivery).distinct()
-        self._finished = {tuple(row) for row in finished.collect()}
-
-        errors = audit.read("etl_step_run_error_log").select("step_run_id", "err_number")
-        steps = (
-            jobs.join(finished, delivery, "left_anti")
-            .join(audit.read("etl_step_run"), "job_run_id")
-            .join(errors, "step_run_id", "left")
-            .select(*delivery, "step_name", "step_run_id", "step_status", "err_number")
-        )
-        for step in steps.collect():
-            self._attempts[step.job_scope, step.delivery_no].append(step)
-
-
 class Job:
     """One audited job, used as a context manager: RUNNING on entry, closed on exit.
 

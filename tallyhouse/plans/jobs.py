@@ -11,7 +11,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans import bronze, gold, silver
-from tallyhouse.plans.audited import History, Job, Step, StepRun
+from tallyhouse.plans.audited import Job, Step, StepRun
+from tallyhouse.plans.history import History
 from tallyhouse.schemas import ENTITIES, GOLD
 from tallyhouse.sources.backlog import split_backlog
 from tallyhouse.sources.landing import Delivery, list_deliveries

@@ -4,6 +4,9 @@ The tables of a pack are written to a new folder, reconciled, and then published
 replacing the manifest that names them. Readers see the old pack or the new one, never a mixture.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from copy import copy
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import total
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.columns import stack
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.reports.kpis import LABELS, key_measures
 from tallyhouse.reports.magnitude import BREAKDOWNS
+from tallyhouse.reports.summary import CITY, SUB_CATEGORY
 from tallyhouse.schemas import LONG, TEXT, TOTAL, optional, required, schema_of
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.files import NewFolder
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import Table
 
 CONTROL_TOTALS = ("total_gross_sales", "total_profit")
@@ -46,20 +51,19 @@ class ReportPack:
         """Write all reports from one state of the star, and let them replace the earlier pack."""
         # Opening the tables here pins them for all the reports that are planned side by side.
         fact = star.tables()["fact_orders"]
-        builders = {"kpi_report": key_measures} | {name: b.of for name, b in BREAKDOWNS.items()}
+        builders = _builders(star)
         folder = NewFolder(self.spark, self.path, "pack")
 
         def write(name: str) -> DataFrame:
-            return _write_report(name, builders[name](star), f"{folder.path}/{name}")
+            return _write_report(name, builders[name](), f"{folder.path}/{name}")
 
-        try:
+        with ExitStack() as unless_reconciled:
+            unless_reconciled.callback(folder.discard)
             entries = side_by_side(self.spark, [partial(write, name) for name in builders])
             with self.manifest.stage(stack(entries)) as manifest:
                 _reconcile(manifest.rows, fact)
+                unless_reconciled.pop_all()
                 self.manifest.replace(manifest)
-        except OutOfBalance:
-            folder.discard()
-            raise
 
     def read(self, report_name: str) -> DataFrame:
         """A report of the published pack."""
@@ -76,6 +80,24 @@ def report_pack_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack.manifest.read().drop("path")
 
 
+def _builders(star: Star) -> dict[str, Callable[[], DataFrame]]:
+    """What makes each report of the pack.
+
+    Joining a dimension that cannot be broadcast shuffles the fact. In that case the breakdowns
+    above product level share one copy of the fact that has their attributes on every line.
+    """
+    labelled = copy(star)
+    places = star.customers.select("customer_key", *CITY)
+    kinds = star.products.select("product_key", *SUB_CATEGORY)
+    if not (fits_broadcast(places) and fits_broadcast(kinds)):
+        lines = lookup(star.fact, places, "customer_key")
+        labelled.fact = materialize(lookup(lines, kinds, "product_key", keys_like=star.fact))
+    return {"kpi_report": partial(key_measures, star)} | {
+        name: partial(breakdown.of, star if "product_name" in breakdown.by else labelled)
+        for name, breakdown in BREAKDOWNS.items()
+    }
+
+
 def _write_report(name: str, report: DataFrame, path: str) -> DataFrame:
     """Write a report, and return its manifest entry as read from the written table."""
     report.write.parquet(path)

@@ -75,9 +75,11 @@ def restore_files(
     A long file comes back as several parts, so that no task writes more than ``lines_per_part``
     lines. Every part opens with a header line: the archived one, or else an empty one.
     """
-    part = ["delivery_no", "entity", "file_name", "part"]
+    # Any text can be a file's name in the archive, but not on storage.
+    name = r"left(regexp_replace(file_name, r'[^\w.-]', '_'), 100), hex(xxhash64(file_name))"
+    part = ["delivery_no", "entity", "part"]
     placed = lines.where(F.col("entity").isin(*entities)).withColumn(
-        "part", F.floor((F.col("line_no") - 1) / lines_per_part)
+        "part", F.expr(f"concat_ws('-', {name}, floor((line_no - 1) / {lines_per_part}))")
     )
     headless = placed.groupBy(*part).agg(F.min("line_no").alias("first")).where("first != 1")
     (

@@ -46,6 +46,18 @@ class Warehouse:
         """All tables but those of the audit trail."""
         return [*self.bronze.values(), *self.silver.values(), *self.gold.values(), self.quarantine]
 
+    def register_views(self) -> None:
+        """Make the tables available to ``spark.sql`` as they are now.
+
+        The star and the audit trail go by their own names, the others like ``silver_orders``.
+        """
+        for name in (*schemas.GOLD, *schemas.AUDIT):
+            self.read(name).createOrReplaceTempView(name)
+        for layer, tables in {"bronze": self.bronze, "silver": self.silver}.items():
+            for entity, table in tables.items():
+                table.read().createOrReplaceTempView(f"{layer}_{entity}")
+        self.quarantine.read().createOrReplaceTempView("quarantine_orders")
+
     def clone_star(self, data_dir: str, tables: Iterable[str] = schemas.GOLD) -> None:
         """Start the gold layer as a copy of the ``<table>.parquet`` tables in ``data_dir``."""
         for name in tables:

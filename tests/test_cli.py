@@ -31,6 +31,10 @@ def test_load_and_query(spark, tmp_path, capsys):
     assert main(["query", "explore_geography", warehouse, "--output", f"{tmp_path}/places"]) == 0
     assert spark.read.parquet(f"{tmp_path}/places").collect() == [("Italy", "Rome", None)]
 
+    statement = "SELECT upper(s.city) FROM silver_customers AS s JOIN dim_customers USING (score)"
+    assert main(["sql", statement, warehouse]) == 0
+    assert "ROME" in capsys.readouterr().out
+
 
 def test_an_adopted_star_takes_the_sound_lines_and_corrections_of_bronze(spark, tmp_path, capsys):
     source, root = f"{tmp_path}/source", f"{tmp_path}/warehouse"

@@ -7,11 +7,28 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.reports import estimates, exploration, kpis, magnitude, pack, ranking, scorecards
+from tallyhouse.reports import (
+    estimates,
+    exploration,
+    kpis,
+    magnitude,
+    magnitude_sql,
+    pack,
+    ranking,
+    scorecards,
+)
 from tallyhouse.reports.products import product_profit_trend
 from tallyhouse.reports.top import top_products_sales_gap
 from tallyhouse.sources.datasets import Star
-from tests.support import customer, line, product, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    line,
+    product,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -202,3 +219,11 @@ def test_a_pack_is_replaced_whole_and_only_if_it_adds_up(spark, star_of, tmp_pat
     with pytest.raises(pack.OutOfBalance, match="kpi_report"):
         reports.publish(small)
     assert totals() == {70}
+    assert len(list(tmp_path.glob("reports/pack-*"))) == 2
+
+
+def test_a_pack_of_a_large_star_holds_the_same_reports(spark, awkward_dir, as_if_large, tmp_path):
+    reports = pack.ReportPack(spark, str(tmp_path))
+    reports.publish(Star(spark, awkward_dir))
+    for name in magnitude.BREAKDOWNS:
+        assert_matches_sql(reports.read(name), awkward_dir, getattr(magnitude_sql, name.upper()))

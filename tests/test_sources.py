@@ -214,7 +214,7 @@ def test_lines_are_judged_by_the_first_rule_that_they_break(spark):
 def test_restored_files_hold_every_data_line_once(spark, tmp_path):
     archive = [("big.csv", n, "orders", 2, f"line {n}") for n in range(25, 0, -1)]
     archive += [
-        ("headless.csv", 3, "orders", 2, "kept"),
+        ("headless/ordérs" * 30, 3, "orders", 2, "kept"),
         ("empty.csv", 1, "products", 2, "header"),
         ("other.txt", 1, "notes", 10, "hello"),
     ]
