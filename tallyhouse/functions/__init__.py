@@ -1,5 +1,5 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM.
 
-The larger ones are written as Spark SQL: a load builds them anew for every delivery, and the
-Column API would call the JVM several times for each operator in them.
+Most take and compose Spark SQL, which reaches the JVM in one call. The Column API takes a dozen
+calls per operator, and a load builds its expressions anew for every delivery.
 """

@@ -1,48 +1,57 @@
-"""Exact totals and quotients. A zero or null divisor gives null."""
-
-from decimal import Decimal
+"""Quotients of two columns or SQL expressions. A zero or null divisor gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import TOTAL
-
-
-def total(amount: Column | str) -> Column:
-    """The exact sum of an amount."""
-    return F.sum(amount).cast(TOTAL)
-
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
+def whole_quotient(dividend: str, divisor: str) -> Column:
     """The quotient truncated toward zero."""
-    return F.when(divisor != 0, F.call_function("div", dividend, divisor))
+    return F.expr(_truncated(dividend, divisor))
 
 
-def exact_quotient(dividend: Column, divisor: Column) -> Column:
-    """The quotient as a decimal, rounded half away from zero to two places.
+def exact_quotient(dividend: str, divisor: str) -> Column:
+    """The quotient as a decimal, rounded half away from zero to two places."""
+    return F.expr(_exact(dividend, divisor))
 
-    Dividing doubles misses exact halves and dividing decimals rounds twice. Cutting the quotient
-    off after the third place does neither, as that place alone decides the rounding.
-    """
-    thousandths = whole_quotient(dividend * 1000, divisor)
-    return (thousandths * F.lit(Decimal("0.001"))).cast(TOTAL)
 
+def rounded_ratio(dividend: str, divisor: str) -> Column:
+    """The exact quotient to two places, as a double.
 
-def rounded_ratio(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient to two places, as a double."""
-    return exact_quotient(dividend, divisor).cast("double")
+    Dividing decimals is slow, so doubles decide wherever they are safely away from a half.
+    """
+    hundredths = f"(100 * {_approximate(dividend, divisor)})"
+    is_safe = f"abs({hundredths} - rint({hundredths})) + abs({hundredths}) * 1e-14 < 0.5"
+    exact = f"double({_exact(dividend, divisor)})"
+    return F.expr(f"if({is_safe}, bigint(rint({hundredths})) / 100, {exact})")
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """The exact percentage to two places, as a double."""
-    return rounded_ratio(part * 100, whole)
+    return rounded_ratio(f"({part}) * 100", whole)
 
 
-def ratio(dividend: Column, divisor: Column) -> Column:
+def ratio(dividend: str, divisor: str) -> Column:
     """The unrounded quotient."""
-    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+    return F.expr(_approximate(dividend, divisor))
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> Column:
     """The unrounded percentage. Scaling before dividing keeps equal fractions of counts equal."""
-    return ratio(part * 100, whole)
+    return ratio(f"({part}) * 100", whole)
+
+
+def _approximate(dividend: str, divisor: str) -> str:
+    return f"try_divide(double({dividend}), double({divisor}))"
+
+
+def _truncated(dividend: str, divisor: str) -> str:
+    return f"if(({divisor}) != 0, ({dividend}) div ({divisor}), NULL)"
+
+
+def _exact(dividend: str, divisor: str) -> str:
+    """Dividing doubles misses exact halves and dividing decimals rounds twice.
+
+    Cutting the quotient off after the third place does neither, as that place alone decides.
+    """
+    thousandths = _truncated(f"({dividend}) * 1000", divisor)
+    return f"CAST({thousandths} * 0.001 AS DECIMAL(38, 2))"

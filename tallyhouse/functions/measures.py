@@ -34,7 +34,7 @@ class Sum:
 class Ratio:
     """How the total of some sums is divided by another sum or by a count."""
 
-    divide: Callable[[Column, Column], Column]
+    divide: Callable[[str, str], Column]
     dividends: tuple[str, ...]
     divisor: str
 
@@ -107,7 +107,7 @@ def measure(name: str) -> Column:
         return F.expr(f"{_value(name)} AS {name}")
     ratio = RATIOS[name]
     dividend = " + ".join(map(_value, ratio.dividends))
-    return ratio.divide(F.expr(dividend), F.expr(_value(ratio.divisor))).alias(name)
+    return ratio.divide(dividend, _value(ratio.divisor)).alias(name)
 
 
 def summed(*names: str) -> list[Column]:

@@ -1,4 +1,9 @@
-"""Exact distinct counts of integer ids, with a fraction of the usual shuffle."""
+"""Exact work on sets of integer ids, with a fraction of the usual shuffle.
+
+``distinct`` shuffles a row per id. Here an id is one bit in a word of 64 neighbouring ids, and a
+row per word is shuffled. Keys and order ids are handed out in sequence, so the words of a large
+group are well filled; scattered ids merely get a word each.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,18 +12,25 @@ from pyspark.sql import functions as F
 
 
 def count_distinct_ids(rows: DataFrame, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
-    """One row per ``by`` group; ``counts`` maps the name of each count to its id column.
-
-    ``count_distinct`` shuffles a row per group and id. Here an id is one bit in a word of 64
-    neighbouring ids, and a row per word is shuffled. Keys and order ids are handed out in sequence,
-    so the words of a large group are well filled; scattered ids merely get a word each.
-    """
-    ids = rows.select(*by, F.posexplode(F.array(*counts.values())).alias("_count", "_id"))
-    words = ids.groupBy(*by, "_count", F.expr("shiftright(_id, 6)")).agg(
-        F.expr("bit_or(shiftleft(1L, int(_id & 63))) AS _word")
-    )
+    """One row per ``by`` group. ``counts`` maps the name of each count to its ids, in SQL."""
+    ids = rows.selectExpr(*by, f"posexplode(array({', '.join(counts.values())})) AS (_count, _id)")
     totals = [
-        F.expr(f"ifnull(sum(bit_count(_word)) FILTER (WHERE _count = {index}), 0) AS {name}")
+        F.expr(f"ifnull(sum(bit_count(_bits)) FILTER (WHERE _count = {index}), 0) AS {name}")
         for index, name in enumerate(counts)
     ]
-    return words.groupBy(*by).agg(*totals)
+    return _words(ids, [*by, "_count"], "_id").groupBy(*by).agg(*totals)
+
+
+def mark_present(members: DataFrame, rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Tell as ``flag`` whether any of ``rows`` has the member's ``key``, which is unique."""
+    present = F.expr(f"ifnull(bit_get(_bits, int({key} & 63)) = 1, false)")
+    return (
+        members.withColumn("_word", F.shiftright(key, 6))
+        .join(_words(rows, [], key), "_word", "left")
+        .select(*members.columns, present.alias(flag))
+    )
+
+
+def _words(rows: DataFrame, by: Sequence[str], ids: str) -> DataFrame:
+    bits = F.expr(f"bit_or(shiftleft(1L, int({ids} & 63))) AS _bits")
+    return rows.groupBy(*by, F.shiftright(ids, 6).alias("_word")).agg(bits)

@@ -105,7 +105,7 @@ def audit_dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("rows_checked").alias("rows_checked"),
             F.sum("rows_failed").alias("rows_failed"),
         )
-        .withColumn("failed_pct", percent(F.col("rows_failed"), F.col("rows_checked")))
+        .withColumn("failed_pct", percent("rows_failed", "rows_checked"))
         .withColumn("previous_failed_pct", F.lag("failed_pct").over(earlier))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import percent, total
+from tallyhouse.functions.arithmetic import percent
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.reports.summary import summarize
@@ -53,14 +53,14 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         months.withColumn("cohort_month", cohort_month)
         .withColumn("months_since", F.months_between("month_start", "cohort_month").cast("int"))
         .groupBy("cohort_month", "months_since")
-        .agg(F.count("*").alias("active_customers"), total("total_net_sales").alias("net_sales"))
+        .agg(F.count("*").alias("active_customers"), F.sum("total_net_sales").alias("net_sales"))
         .withColumn("cohort_size", cohort_size)
         .select(
             "cohort_month",
             "months_since",
             "cohort_size",
             "active_customers",
-            percent(F.col("active_customers"), F.col("cohort_size")).alias("retention_pct"),
+            percent("active_customers", "cohort_size").alias("retention_pct"),
             F.col("net_sales").alias("total_net_sales"),
         )
     )
@@ -76,7 +76,8 @@ def customer_sales_concentration(spark: SparkSession, data_dir: str) -> DataFram
         totals={"rank_sales": F.lit(1), "cumulative_gross_sales": sales},
     )
     all_sales = star.fact.agg(*summed("total_gross_sales")).scalar()
-    return ranked.withColumn("cumulative_pct", percent(F.col("cumulative_gross_sales"), all_sales))
+    share = percent("cumulative_gross_sales", "all_sales").alias("cumulative_pct")
+    return ranked.withColumn("all_sales", all_sales).select(*ranked.columns, share)
 
 
 def latest_order_date(fact: DataFrame) -> Column:

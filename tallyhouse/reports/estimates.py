@@ -75,5 +75,5 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         "order_date_year",
         "pct_level",
         "total_orders",
-        exact_quotient(F.col("cents"), F.lit(100)).alias("order_value"),
+        exact_quotient("cents", "100").alias("order_value"),
     )

@@ -98,8 +98,7 @@ def _parts(star: Star, names: Collection[str]) -> Iterator[DataFrame]:
     if "total_products" in names:
         yield star.products.agg(F.count("*").alias("total_products"))
     if "percent_product_not_ordered" in names:
-        products, ordered = F.sum("members"), F.sum("members_ordered")
-        unsold = rounded_percent(products - ordered, products)
+        unsold = rounded_percent("sum(members - members_ordered)", "sum(members)")
         yield coverage(star, CATEGORY).agg(unsold.alias("percent_product_not_ordered"))
 
 

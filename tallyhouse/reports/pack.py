@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import total
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import fits_broadcast, lookup
@@ -111,7 +110,7 @@ def _write_report(name: str, report: DataFrame, path: str) -> DataFrame:
     return written.agg(
         F.lit(name).alias("report_name"),
         F.count("*").alias("row_count"),
-        *(total(amount(measure)).alias(measure) for measure in CONTROL_TOTALS),
+        *(F.sum(amount(measure)).alias(measure) for measure in CONTROL_TOTALS),
         F.lit(path).alias("path"),
     )
 

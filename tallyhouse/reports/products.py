@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import exact_quotient, rounded_percent, total
+from tallyhouse.functions.arithmetic import exact_quotient, rounded_percent
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.summary import PRODUCT, SUB_CATEGORY, summarize
@@ -36,8 +36,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(buyers, "product_key", "left")
         .fillna(0, counts + sums)
     )
-    gross = F.col("total_gross_sales")
-    sub_categories = materialize(products.groupBy(*SUB_CATEGORY).agg(total(gross).alias("of_all")))
+    of_all = F.sum("total_gross_sales").alias("of_all")
+    sub_categories = materialize(products.groupBy(*SUB_CATEGORY).agg(of_all))
     return lookup(products, sub_categories, SUB_CATEGORY).select(
         "product_key",
         "product_name",
@@ -45,8 +45,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_order_date",
         *counts,
         *sums,
-        rounded_percent(F.col("total_profit"), gross).alias("profit_margin_pct"),
-        rounded_percent(gross, F.col("of_all")).alias("subcategory_share_pct"),
+        rounded_percent("total_profit", "total_gross_sales").alias("profit_margin_pct"),
+        rounded_percent("total_gross_sales", "of_all").alias("subcategory_share_pct"),
     )
 
 
@@ -71,7 +71,7 @@ def product_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = F.transform(
         F.sequence(first, last), lambda y: F.coalesce(F.try_element_at("profit_in", y), F.lit(0))
     )
-    years = F.size(series).cast("long")
+    years = F.col("years")
     no_ties = F.size(F.array_distinct(series)) == years
     trend = (
         F.when(years == 1, "SINGLE_YEAR")
@@ -81,10 +81,11 @@ def product_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Least squares over n consecutive years, whose squared deviations add up to (n^3 - n) / 12.
     slope = exact_quotient(
-        12 * F.col("moment") - 6 * (first + last) * F.col("profit"), years * years * years - years
+        "12 * moment - 6 * (first_year + last_year) * profit", "years * years * years - years"
     )
     best_year = first + F.array_position(series, F.array_max(series)).cast("int") - 1
-    return products.withColumn("series", yearly).select(
+    with_series = products.withColumns({"series": yearly, "years": (last - first + 1).cast("long")})
+    return with_series.select(
         *PRODUCT,
         first,
         last,

@@ -1,17 +1,14 @@
-"""Sales over time and across hierarchies, what moves profit, and how long shipping takes."""
-
-from collections.abc import Sequence
+"""Sales over time, what moves profit, and how long shipping takes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import percent, ratio, total
-from tallyhouse.functions.measures import DAYS_TO_SHIP, PERIODS, summed
+from tallyhouse.functions.arithmetic import percent, ratio
+from tallyhouse.functions.measures import DAYS_TO_SHIP, PERIODS
 from tallyhouse.operators.columns import merge_on
-from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import percentiles
-from tallyhouse.reports.summary import CITY, SUB_CATEGORY, summarize
+from tallyhouse.reports.summary import SUB_CATEGORY, summarize
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize
 
@@ -37,51 +34,19 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = Window.partitionBy(*SUB_CATEGORY).orderBy("month_start")
     quarter = by_month.rowsBetween(-2, 0)
     year_to_date = Window.partitionBy(*SUB_CATEGORY, F.year("month_start")).orderBy("month_start")
-    year_before = F.lag(sales, 12).over(by_month)
+    windowed = {
+        "ytd_gross_sales": F.sum(sales).over(year_to_date),
+        "quarter_sales": F.sum(sales).over(quarter),
+        "quarter_months": F.count("*").over(quarter),
+        "year_before": F.lag(sales, 12).over(by_month),
+    }
     months = merge_on(grain, [calendar, sold]).fillna(0, _AMOUNTS)
-    return months.select(
-        "*",
-        F.sum(sales).over(year_to_date).alias("ytd_gross_sales"),
-        ratio(F.sum(sales).over(quarter), F.count("*").over(quarter)).alias("moving_avg_3m"),
-        percent(sales - year_before, year_before).alias("yoy_growth_pct"),
-    )
-
-
-def hierarchy_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and distinct counts at all nine pairs of a geography level and a product level.
-
-    Level 0 is everything, 1 a country or category, 2 a city or sub-category. The levels tell a
-    subtotal from a group whose value really is null.
-
-    A customer lives in one place, so customers and sums add up from cities to countries. Only
-    orders, whose lines may name different customers, have to be counted anew at each pair.
-    """
-    star = Star(spark, data_dir)
-    places = star.customers.select("customer_key", *CITY)
-    lines = lookup(star.fact, star.products.select("product_key", *SUB_CATEGORY), "product_key")
-    grain = ["geo_level", "product_level", *CITY, *SUB_CATEGORY]
-    amounts = [total(name).alias(name) for name in _AMOUNTS]
-
-    buyers = (
-        lines.groupBy("customer_key", *SUB_CATEGORY)
-        .agg(*summed(*_AMOUNTS))
-        .join(places, "customer_key", "left")
-        .transform(_at_each_level, "product_level", SUB_CATEGORY)
-        .groupBy("customer_key", "product_level", *CITY, *SUB_CATEGORY)
-        .agg(*amounts)
-        .groupBy("product_level", *CITY, *SUB_CATEGORY)
-        .agg(F.count("*").alias("buyers"), *amounts)
-        .transform(_at_each_level, "geo_level", CITY)
-        .groupBy(*grain)
-        .agg(F.sum("buyers").alias("total_customers_ordered"), *amounts)
-    )
-    orders = (
-        lookup(lines, places, "customer_key", keys_like=star.fact)
-        .transform(_at_each_level, "product_level", SUB_CATEGORY)
-        .transform(_at_each_level, "geo_level", CITY)
-        .transform(count_distinct_ids, grain, {"total_orders": "order_id"})
+    return months.withColumns(windowed).select(
+        *months.columns,
+        "ytd_gross_sales",
+        ratio("quarter_sales", "quarter_months").alias("moving_avg_3m"),
+        percent("total_gross_sales - year_before", "year_before").alias("yoy_growth_pct"),
     )
-    return merge_on(grain, [orders, buyers])
 
 
 def profit_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +104,6 @@ def shipping_days_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*by, *counts, *levels, "max_days")
 
 
-def _at_each_level(rows: DataFrame, level: str, hierarchy: Sequence[str]) -> DataFrame:
-    """A copy of each row per level of a hierarchy, with the columns beyond that level null."""
-    copies = rows.withColumn(level, F.explode(F.lit(list(range(len(hierarchy) + 1)))))
-    return copies.withColumns(
-        {name: F.when(F.col(level) > depth, F.col(name)) for depth, name in enumerate(hierarchy)}
-    )
-
-
 def _correlation(outcome: Column, factor: Column) -> Column:
     """Over the rows that have the factor.
 

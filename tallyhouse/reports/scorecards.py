@@ -70,7 +70,7 @@ def rank_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _active_shares(star: Star) -> DataFrame:
-    share = percent(F.col("members_ordered"), F.col("members"))
+    share = percent("members_ordered", "members")
     return coverage(star, COUNTRY).withColumn(ACTIVE_SHARE, share)
 
 
@@ -79,7 +79,7 @@ def _sold_shares(star: Star, level: Level) -> DataFrame:
         *level,
         F.col("members").alias("total_products"),
         F.col("members_ordered").alias("total_products_ordered"),
-        rounded_percent(F.col("members_ordered"), F.col("members")).alias(SOLD_SHARE),
+        rounded_percent("members_ordered", "members").alias(SOLD_SHARE),
     )
 
 

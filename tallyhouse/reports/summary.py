@@ -1,6 +1,7 @@
 """Aggregating the star to the grain of a report."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.functions.measures import (
     whole_sums,
 )
 from tallyhouse.operators.columns import merge_on
-from tallyhouse.operators.distinct import count_distinct_ids
+from tallyhouse.operators.distinct import count_distinct_ids, mark_present
 from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.schemas import DIM_CUSTOMERS
 from tallyhouse.sources.datasets import Star
@@ -27,6 +28,14 @@ SUB_CATEGORY = ("category", "sub_category")
 PRODUCT = ("category", "sub_category", "product_name")
 
 
+@dataclass(frozen=True)
+class _Wanted:
+    """The sums to take, and the distinct counts with the ids that each is about."""
+
+    sums: Sequence[str]
+    counts: Mapping[str, str]
+
+
 def summarize(
     star: Star, by: Sequence[str], measures: Sequence[str], unmatched: bool = True
 ) -> DataFrame:
@@ -35,28 +44,44 @@ def summarize(
     ``by`` may name fact columns, calendar periods and attributes of one dimension. A line without
     a dimension row has null attributes, or is left out if ``unmatched`` is false.
     """
+    needed = ingredients(measures)
+    wanted = _Wanted(
+        sums=[name for name in needed if name in SUMS],
+        counts={name: DISTINCT_COUNTS[name] for name in needed if name not in SUMS},
+    )
     lines = star.fact.withColumns({name: F.expr(PERIODS[name]) for name in by if name in PERIODS})
     own = [name for name in by if name in lines.columns]
-    needed = ingredients(measures)
     if attributes := [name for name in by if name not in own]:
         members, how = _members(star, attributes), "left" if unmatched else "inner"
-        labels_weigh = len(attributes) > 1 and _counts(needed) and not fits_broadcast(star.fact)
+        labels_weigh = len(attributes) > 1 and wanted.counts and not fits_broadcast(star.fact)
         aggregate = _by_group_keys if labels_weigh else _by_attributes
-        groups = aggregate(lines, own, members, how, needed)
+        groups = aggregate(lines, own, members, how, wanted)
     else:
-        groups = _by_own_columns(lines, own, needed)
+        groups = _by_columns(lines, own, wanted)
     return groups.select(*by, *map(measure, measures))
 
 
 def coverage(star: Star, by: Sequence[str]) -> DataFrame:
     """Per group of a dimension, sold to or not: its ``members`` and ``members_ordered``."""
     members = _members(star, by)
-    key = members.columns[0]
-    ordered = star.fact.select(key).distinct().withColumn("has_ordered", F.lit(True))
     return (
-        members.join(ordered, key, "left")
+        mark_present(members, star.fact, members.columns[0], "has_ordered")
         .groupBy(*by)
-        .agg(F.count("*").alias("members"), F.count("has_ordered").alias("members_ordered"))
+        .agg(F.count("*").alias("members"), F.count_if("has_ordered").alias("members_ordered"))
+    )
+
+
+def keyed_groups(dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The groups of a dimension, each with a ``group_key`` and whether its member ``is_alone``.
+
+    Texts would be most of every row that a distinct count hashes and shuffles, so a group's
+    smallest key stands in for them. A group of nothing but nulls is left out: with no key, it falls
+    together with the lines that have no member.
+    """
+    return (
+        dimension.dropna("all", subset=list(attributes))
+        .groupBy(*attributes)
+        .agg(F.min(dimension.columns[0]).alias("group_key"), F.expr("count(*) = 1 AS is_alone"))
     )
 
 
@@ -66,56 +91,56 @@ def _members(star: Star, attributes: Sequence[str]) -> DataFrame:
     return dimension.select(dimension.columns[0], *attributes)
 
 
-def _by_own_columns(lines: DataFrame, by: Sequence[str], needed: Sequence[str]) -> DataFrame:
+def _by_columns(lines: DataFrame, by: Sequence[str], wanted: _Wanted) -> DataFrame:
     """Distinct counts go their own way with ids alone, which beats dragging the sums along."""
     parts = []
-    if sums := _sums(needed):
-        parts.append(lines.groupBy(*by).agg(*whole_sums(sums)))
-    if counts := _counts(needed):
-        parts.append(count_distinct_ids(lines, by, counts))
+    if wanted.sums:
+        parts.append(lines.groupBy(*by).agg(*whole_sums(wanted.sums)))
+    if wanted.counts:
+        parts.append(count_distinct_ids(lines, by, wanted.counts))
     return merge_on(by, parts)
 
 
 def _by_attributes(
-    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, needed: Sequence[str]
+    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, wanted: _Wanted
 ) -> DataFrame:
     """Aggregate by the lines' ``own`` columns and by the attributes of their ``members``.
 
-    Sums are taken per member before the join, so a hot customer or product crosses it as one row,
-    and counting these rows counts the members. Only the other distinct counts need single lines.
+    If the join shuffles or brings long names, sums are taken per member before it. A hot customer
+    or product then crosses it as one row, and counting these rows counts the members.
     """
     key, *attributes = members.columns
-    by, sums, counts = [*attributes, *own], _sums(needed), _counts(needed)
+    by, sums, counts = [*attributes, *own], wanted.sums, wanted.counts
+    if fits_broadcast(members) and "product_name" not in attributes:
+        return _by_columns(lookup(lines, members, key, how), by, wanted)
+
     rolled_up = [F.expr(f"sum({name}) AS {name}") for name in sums]
-    rolled_up += [F.expr(f"count(*) AS {name}") for name in counts if counts[name] == key]
+    rolled_up += [F.expr(f"count(*) AS {name}") for name, ids in counts.items() if ids == key]
     parts = []
     if rolled_up:
         per_member = lines.groupBy(key, *own).agg(*whole_sums(sums or ["total_lines"]))
         parts.append(per_member.join(members, key, how).groupBy(*by).agg(*rolled_up))
-    if of_lines := {name: column for name, column in counts.items() if column != key}:
+    if of_lines := {name: ids for name, ids in counts.items() if ids != key}:
         parts.append(count_distinct_ids(lookup(lines, members, key, how), by, of_lines))
     return merge_on(by, parts)
 
 
 def _by_group_keys(
-    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, needed: Sequence[str]
+    lines: DataFrame, own: Sequence[str], members: DataFrame, how: str, wanted: _Wanted
 ) -> DataFrame:
-    """Like ``_by_attributes``, with the smallest key of each group standing in for its texts.
-
-    Those would be most of every row that the distinct counts hash and shuffle. A group of nothing
-    but nulls gets no key, so that the lines without a member join it.
-    """
+    """Like ``_by_attributes``, with group keys standing in for the attributes until the end."""
     key, *attributes = members.columns
-    labelled = members.dropna("all", subset=attributes)
-    labels = labelled.groupBy(*attributes).agg(F.min(key).alias("group_key"))
-    group_keys = lookup(members, labels, attributes, nulls_match=True).select(key, "group_key")
-    groups = _by_attributes(lines, own, materialize(group_keys), how, needed)
+    labels = keyed_groups(members, attributes)
+    keyed = materialize(lookup(members, labels, attributes, nulls_match=True).drop(*attributes))
+    if key == "product_key" and "total_orders" in wanted.counts:
+        # An order holds a product once, so a product alone in its group has an order per line.
+        lighter = _Wanted(
+            sums=ingredients([*wanted.sums, "total_lines"]),
+            counts={**wanted.counts, "total_orders": "if(is_alone, NULL, order_id)"},
+        )
+        groups = _by_attributes(lines, own, keyed, how, lighter).withColumn(
+            "total_orders", F.expr("if(is_alone, total_lines, total_orders)")
+        )
+    else:
+        groups = _by_attributes(lines, own, keyed, how, wanted)
     return groups.join(labels, "group_key", "left")
-
-
-def _sums(needed: Sequence[str]) -> list[str]:
-    return [name for name in needed if name in SUMS]
-
-
-def _counts(needed: Sequence[str]) -> dict[str, str]:
-    return {name: DISTINCT_COUNTS[name] for name in needed if name not in SUMS}

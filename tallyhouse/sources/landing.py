@@ -72,11 +72,12 @@ def restore_files(
 ) -> None:
     """Write an archive of delivered lines back out as a source folder, to load it again.
 
-    A long file comes back as several parts, so that no task writes more than ``lines_per_part``
-    lines. Every part opens with a header line: the archived one, or else an empty one.
+    Files come back under a hash of their name, and a long one as several parts, so that no task
+    writes more than ``lines_per_part`` lines. Every part opens with a header line: the archived
+    one, or else an empty one.
     """
     # Any text can be a file's name in the archive, but not on storage.
-    name = r"left(regexp_replace(file_name, r'[^\w.-]', '_'), 100), hex(xxhash64(file_name))"
+    name = "hex(xxhash64(file_name)), hex(crc32(file_name))"
     part = ["delivery_no", "entity", "part"]
     placed = lines.where(F.col("entity").isin(*entities)).withColumn(
         "part", F.expr(f"concat_ws('-', {name}, floor((line_no - 1) / {lines_per_part}))")

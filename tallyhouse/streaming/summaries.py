@@ -95,7 +95,7 @@ class StepFailureWindows(StreamJob):
                 F.sum("rows_loaded").alias("rows_loaded"),
             )
             .withColumn("window_start", F.col("window.start").cast("date"))
-            .withColumn("failed_pct", percent(F.col("failed_runs"), F.col("step_runs")))
+            .withColumn("failed_pct", percent("failed_runs", "step_runs"))
             .select(*WEEKLY_FAILURES.names)
         )
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 import tallyhouse
+from tallyhouse.reports import magnitude
 from tests.support import assert_matches_sql
 
 
@@ -38,6 +39,13 @@ def test_on_awkward_tables_planned_as_if_large(result_of, awkward_dir, as_if_lar
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result.plan)
 
 
+@pytest.mark.parametrize("query", [getattr(magnitude, name) for name in magnitude.BREAKDOWNS])
+def test_breakdowns_of_a_large_fact_with_small_dimensions(result_of, sample_dir, settings, query):
+    data_dir = sample_dir("0.01")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100kb"}):
+        assert_matches_sql(result_of(query, data_dir), data_dir, STATEMENTS[query])
+
+
 @each_query
 def test_on_empty_tables(result_of, empty_dir, query):
     assert_matches_sql(result_of(query, empty_dir), empty_dir, STATEMENTS[query])

@@ -5,9 +5,8 @@ from hashlib import sha256
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import exact_quotient, percent, whole_quotient
+from tallyhouse.functions.arithmetic import exact_quotient, percent, rounded_ratio, whole_quotient
 from tallyhouse.functions.parsing import parse_amount, parse_date, parse_integer
 from tallyhouse.functions.text import row_hash
 from tallyhouse.schemas import INT
@@ -57,20 +56,22 @@ def test_integers(converted):
 
 def test_quotients_round_exactly_half_away_from_zero(spark):
     rng = Random(0)
-    cents = [(201, 200), (-201, 200), (201, -200), (10**19 * 1005 - 1, 10**22), (0, 5)]
+    cents = [(201, 200), (-201, 200), (201, -200), (10**19 * 1005 - 1, 10**22), (0, 5), (-1, 999)]
+    cents += [(10**17 + 1, 200), (10**13 + 1, 3)]
     cents += [(rng.randint(-999, 999), rng.choice([-8, 3, 40, 200])) for _ in range(200)]
     amounts = [(Decimal(n).scaleb(-2), Decimal(d).scaleb(-2)) for n, d in cents]
     rows = frame(spark, amounts, "n decimal(38,2), d decimal(38,2)")
-    for n, d, found in rows.select("*", exact_quotient(F.col("n"), F.col("d"))).collect():
+    quotients = rows.select("*", exact_quotient("n", "d"), rounded_ratio("n", "d"))
+    for n, d, found, as_double in quotients.collect():
         exact = Fraction(n) / Fraction(d)
         assert abs(found) * 100 == int(abs(exact) * 100 + Fraction(1, 2))
         assert Fraction(found) * exact >= 0
+        assert repr(as_double) == repr(float(found))
 
 
 def test_whole_quotients_truncate_and_a_zero_divisor_gives_null(spark):
-    n, d = F.col("n"), F.col("d")
     rows = frame(spark, [(7, 2), (-7, 2), (7, 0)], "n long, d long")
-    found = rows.select(whole_quotient(n, d), exact_quotient(n, d), percent(n, d)).collect()
+    found = rows.select(*(f("n", "d") for f in (whole_quotient, exact_quotient, percent))).collect()
     assert found == [(3, 3.5, 350.0), (-3, -3.5, -350.0), (None, None, None)]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import compare_members, upsert
-from tallyhouse.operators.distinct import count_distinct_ids
+from tallyhouse.operators.distinct import count_distinct_ids, mark_present
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import merge_into
 from tallyhouse.operators.ordered import assign_keys, percentiles, running_totals
@@ -75,6 +75,14 @@ def test_distinct_ids_are_counted_exactly_wherever_they_lie(spark):
         assert rows_of(found) == rows_of(table.groupBy(*by).agg(*plain))
 
 
+def test_members_are_marked_by_their_own_bit(spark):
+    keys = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    members = frame(spark, [(key,) for key in {*keys, *range(-130, 130)}], "key long")
+    rows = frame(spark, [(key,) for key in [*keys, *keys, 999, None]], "key long")
+    marks = dict(rows_of(mark_present(members, rows, "key", "seen")))
+    assert marks == {key: key in keys for (key,) in rows_of(members)}
+
+
 def test_running_totals_carry_over_the_cuts_of_a_hot_group(spark, as_if_large):
     rng = Random(3)
     rows = [(rng.choice(["hot", "hot", "b", None]), key, rng.randint(-2, 2)) for key in range(400)]
