@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, write_scratch
 
 MAX_ORDINARY_LINES = 256

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, any_of
-from tallyhouse.operators.joins import fits_broadcast, hinted_by_size, join_null_safe, lookup
+from tallyhouse.operators.joins import hinted_by_size, join_null_safe, lookup
 from tallyhouse.schemas import ROW_HASH, TEXT
+from tallyhouse.sizing import fits_broadcast
 
 NEW = "NEW"
 CHANGED = "CHANGED"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizing import fits_broadcast, shuffle_partitions
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
@@ -64,17 +64,6 @@ def hinted_by_size(members: DataFrame) -> DataFrame:
     return members
 
 
-def fits_broadcast(rows: DataFrame, shares: int = 1) -> bool:
-    """Whether the rows, or each of their ``shares``, keep to the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold * shares
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer expects, from the sizes of the files read. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys whose nulls equal each other, as they do in a grouping. Keeps the left keys."""
     theirs = {key: f"_right_{key}" for key in keys}

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import upsert
-from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.operators.ordered import clustered
+from tallyhouse.sizing import estimated_bytes
 from tallyhouse.sources.tables import Table
 
 SMALL_PART_BYTES = 128 * 2**20

@@ -51,7 +51,7 @@ def running_totals(
     )
 
 
-def assign_keys(rows: DataFrame, key: str, after: int, order_by: str) -> DataFrame:
+def assign_keys(rows: DataFrame, key: str, after: Column | int, order_by: str) -> DataFrame:
     """Give the rows the consecutive keys ``after + 1``, ``after + 2`` ... in ``order_by`` order."""
     numbered = running_totals(rows, [order_by], {key: F.lit(1)})
     return numbered.withColumn(key, F.col(key) + after)

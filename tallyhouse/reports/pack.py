@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.kpis import LABELS, key_measures
 from tallyhouse.reports.magnitude import BREAKDOWNS
 from tallyhouse.reports.summary import CITY, SUB_CATEGORY
 from tallyhouse.schemas import LONG, TEXT, TOTAL, optional, required, schema_of
 from tallyhouse.session import side_by_side
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.files import NewFolder
 from tallyhouse.sources.scratch import materialize, scratch_folder

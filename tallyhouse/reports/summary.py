@@ -16,8 +16,9 @@ from tallyhouse.functions.measures import (
 )
 from tallyhouse.operators.columns import merge_on
 from tallyhouse.operators.distinct import count_distinct_ids, mark_present
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DIM_CUSTOMERS
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize
 

@@ -33,11 +33,6 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before small ones are merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small one does not leave executors idle.
 

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.files import Folder, NewFolder
 from tallyhouse.sources.scratch import Written
 
+MAX_VALUES_TO_BROADCAST = 250_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -73,7 +75,8 @@ class Table:
         """The rows that may agree with one of ``like`` in ``column``, each with its ``_file``.
 
         Of a large table, only the range that ``like`` spans is read. Order ids rise with time and
-        deliveries are about recent orders, so the scan skips most of a long history.
+        deliveries are about recent orders, so the scan skips most of a long history. If ``like`` is
+        short, as a micro-batch is, the rest is cut down to its very values before any shuffle.
         """
         if not self.current.paths:
             return self.read().selectExpr("*", "string(NULL) AS _file")
@@ -81,8 +84,11 @@ class Table:
         rows = stored.selectExpr("*", "_metadata.file_name AS _file")
         if fits_broadcast(stored):
             return rows
-        lowest, highest = like.agg(F.min(column), F.max(column)).first()
-        return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+        lowest, highest, count = like.agg(F.min(column), F.max(column), F.count("*")).first()
+        nearby = rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+        if count > MAX_VALUES_TO_BROADCAST:
+            return nearby
+        return nearby.join(F.broadcast(like.select(column)), column, "left_semi")
 
     @contextmanager
     def stage(self, rows: DataFrame, **metrics: Column) -> Iterator[Written]:

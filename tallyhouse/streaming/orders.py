@@ -58,7 +58,7 @@ class OrdersAwaitingCustomers(StreamJob):
         return stack([lines.dropna(), listings.dropna()])
 
     def store(self, batch: Batch) -> None:
-        released, held, listings = self.tables.values()
+        released, held, listings = operator.itemgetter("released", "held", "listings")(self.tables)
         listed = batch.rows.where(F.isnotnull("listed_delivery"))
         earliest = listed.groupBy("customer_id").agg(
             F.min("listed_delivery").alias("listed_delivery")

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.checks import run_checks
 from tallyhouse.operators.cleansing import cleanse_customers, cleanse_orders
 from tallyhouse.quality import rules
-from tallyhouse.schemas import BACKLOG, CUSTOMERS, ORDERS
+from tallyhouse.schemas import BACKLOG, CUSTOMERS, ORDER_VALUES, ORDERS
+from tests.load_model import clean_row
 from tests.support import frame, rows_of
 
 MISMATCH = "GROSS_SALES QUANTITY UNIT_PRICE"
@@ -72,6 +74,41 @@ def test_unreadable_or_oversized_rows_lose_all_dates_and_amounts(spark):
     assert lines.where(F.isnull("quantity")).isEmpty()
 
 
+def garbled_order(rng, order_id):
+    """A row made up for the test. Now and then a character of its texts is lost or replaced."""
+
+    def garbled(text):
+        if rng.random() < 0.9:
+            return text if rng.random() < 0.95 else None
+        spot = rng.randint(0, len(text))
+        return text[:spot] + rng.choice(["", *"0 /,.-+e\t"]) + text[spot + rng.randint(0, 1) :]
+
+    def day():
+        return garbled(f"{rng.randint(1, 31)}/{rng.randint(1, 12):02}/{rng.randint(1, 2400):04}")
+
+    def amount(digits):
+        whole = rng.randrange(10 ** rng.randint(0, digits))
+        return garbled(f"{rng.choice(['', '', '-'])}{whole},{rng.choice([0, 5, 125, 995, '004'])}")
+
+    quantity = rng.choice([None, 0, -3, 1, 7, 16, 2**31 - 1])
+    return (order_id, 1, 1, day(), day(), amount(7), quantity, amount(1), amount(7), amount(6))
+
+
+def test_garbled_rows_convert_as_they_do_one_by_one(spark):
+    rng = Random(4)
+    sent = [garbled_order(rng, order_id) for order_id in range(5000)]
+    cleansed = cleanse_orders(frame(spark, sent, ORDERS)).collect()
+    assert 1500 < sum(row.converted for row in cleansed) < 4000
+    for row in cleansed:
+        bronze = dict(zip(ORDERS.names, sent[row.order_id]))
+        if row.converted:
+            expected = clean_row("orders", bronze)
+            assert all(row[name] == expected[name] for name in ORDER_VALUES.names), bronze
+        else:
+            with pytest.raises(ValueError):
+                clean_row("orders", bronze)
+
+
 def test_lines_lacking_an_id_repeat_each_other(spark):
     ids = [(1, 1, None), (None, 1, 1), (None, 1, None), (None, 1, None), (1, 1, 1)]
     results = run_checks(cleanse_orders(frame(spark, ids, ORDERS)), rules.CHECKS["orders"])

@@ -108,10 +108,12 @@ def test_the_latest_of_many_versions_is_found(spark, table):
 
 
 def test_only_the_range_in_question_is_read_of_a_large_table(spark, table, as_if_large):
-    nearby = table.read_range("id", like=spark.range(1, 9)).select("id")
+    nearby = table.read_range("id", like=spark.range(1, 10**6)).select("id")
     assert ids_of(nearby) == [1, 2]
     assert "GreaterThanOrEqual(id,1)" in final_plan(nearby)
+    assert "Broadcast" not in final_plan(nearby)
     assert table.read_range("id", like=spark.range(0)).isEmpty()
+    assert ids_of(table.read_range("id", like=spark.range(0, 9, 2))) == [0, 2]
 
 
 def test_a_clone_never_touches_its_origin(spark, tmp_path):
