@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import named
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
 
@@ -52,7 +53,13 @@ def running_totals(
 
 
 def assign_keys(rows: DataFrame, key: str, after: Column | int, order_by: str) -> DataFrame:
-    """Give the rows the consecutive keys ``after + 1``, ``after + 2`` ... in ``order_by`` order."""
+    """Give the rows the consecutive keys ``after + 1``, ``after + 2`` ... in ``order_by`` order.
+
+    The few newcomers of a usual delivery are not worth cutting into ranges.
+    """
+    if fits_broadcast(rows):
+        place = F.row_number().over(Window.orderBy(order_by)).cast("long")
+        return rows.withColumn(key, place + after)
     numbered = running_totals(rows, [order_by], {key: F.lit(1)})
     return numbered.withColumn(key, F.col(key) + after)
 
