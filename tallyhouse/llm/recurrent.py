@@ -3,6 +3,7 @@
 Inputs are arrays of shape (steps, windows, features), with a mask of the steps that are real.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +33,10 @@ class Trace(NamedTuple):
     votes: np.ndarray
 
 
-def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Small random weights, but for one unit that starts out reporting the first feature."""
+def initial_weights(
+    features: int, hidden: int, random: np.random.Generator, telling: Sequence[int] = (0,)
+) -> Weights:
+    """Small random weights, but for one unit that starts out reporting the ``telling`` features."""
     weights = {"bias": np.full(1, -3.0)}
     for side in DIRECTIONS:
         weights[f"{side}_input"] = random.normal(0, 0.2, (3, features, hidden))
@@ -41,7 +44,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
         weights[f"{side}_bias"] = np.zeros((3, 1, hidden))
         # Two read-outs of a state: how much attention it gets, and what it says.
         weights[f"{side}_output"] = random.normal(0, 0.1, (hidden, 2))
-        weights[f"{side}_input"][CANDIDATE, 0, 0] = 1.0
+        weights[f"{side}_input"][CANDIDATE, telling, 0] = 1.0
         weights[f"{side}_output"][0] = 4.0
     return {name: values.astype(np.float32) for name, values in weights.items()}
 

@@ -2,7 +2,9 @@
 
 A word enters the recurrent network as two vectors: its own, and the sum of those of its character
 n-grams, which also covers spellings that training never saw. Labels are per document, so training
-alternates between finding each document's worst window and learning from those windows.
+alternates between finding each document's worst window and learning from those windows. A few
+hundred toxic examples cannot shape the vectors from nothing, so these start from an estimate of
+which words and n-grams are to blame for the labels.
 """
 
 from collections.abc import Sequence
@@ -33,7 +35,11 @@ IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 GRAM_BYTES = 4
 WINDOWS_PER_PASS = 256
 # A word or n-gram gets a vector if this many training documents have it.
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
+BLAME_PASSES = 5
+BLAME_DISCOUNT = 0.5
+# The share of texts that is taken to be labelled toxic for no word's sake.
+BLAMELESS_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -45,11 +51,11 @@ class Settings:
     vector_size: int = 8
     hidden_size: int = 12
     max_vocabulary: int = 100_000
-    rounds: int = 4
-    steps_per_round: int = 120
+    rounds: int = 3
+    steps_per_round: int = 70
     batch_size: int = 64
     network_rate: float = 0.005
-    vector_rate: float = 0.3
+    vector_rate: float = 0.05
     seed: int = 0
 
 
@@ -71,6 +77,16 @@ class Vectors(NamedTuple):
     table: np.ndarray
 
 
+class Occurrences(NamedTuple):
+    """How many of some ``texts`` hold each key, and each pair of a toxic text and a key in it."""
+
+    keys: np.ndarray
+    holders: np.ndarray
+    texts: int
+    toxic_text: np.ndarray
+    toxic_item: np.ndarray
+
+
 class Window(NamedTuple):
     """The table rows of a window's words and of their n-grams, with the step of each n-gram."""
 
@@ -89,11 +105,13 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         readings = [read(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
         labels = np.split(toxic, bounds_of([len(each.bounds) - 1 for each in readings])[1:-1])
-        word_counts, gram_counts = zip(*map(_document_counts, readings, labels))
-        self._words = _initial_vectors(word_counts, toxic, settings, random)
-        self._grams = _initial_vectors(gram_counts, toxic, settings, random)
-        self._grams.table[:] /= GRAM_BYTES
-        self._weights = initial_weights(2 * settings.vector_size, settings.hidden_size, random)
+        words, grams = map(_vocabulary, zip(*map(_occurrences, readings, labels)), [settings] * 2)
+        self._words, self._grams = (
+            _initial_vectors(vocabulary.keys, blame, settings.vector_size, random)
+            for vocabulary, blame in zip((words, grams), _blame(words, grams))
+        )
+        size = settings.vector_size
+        self._weights = initial_weights(2 * size, settings.hidden_size, random, telling=(0, size))
 
         optimizer = Adam(self._weights, settings.network_rate)
         for _ in range(settings.rounds):
@@ -187,15 +205,16 @@ def read(texts: pa.Array) -> Reading:
     return Reading(tokens, found.bounds, hashes[examples], grams[distinct], numbers, bounds_of(lengths))
 
 
-def _document_counts(reading: Reading, toxic: np.ndarray):
-    """For the words and for the n-grams: their keys, and how many clean and toxic texts have each."""
+def _occurrences(reading: Reading, toxic: np.ndarray) -> tuple[Occurrences, Occurrences]:
+    """Those of the words and those of the n-grams."""
 
     def distinct(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = np.sort(text << 32 | item)
         return np.divmod(pairs[run_starts(pairs)], 1 << 32)
 
-    def counted(keys: np.ndarray, text: np.ndarray, item: np.ndarray):
-        return keys, np.bincount(2 * item + toxic[text], minlength=2 * len(keys)).reshape(-1, 2)
+    def counted(keys: np.ndarray, text: np.ndarray, item: np.ndarray) -> Occurrences:
+        in_toxic = np.array([text, item], np.int32)[:, toxic[text] == 1]
+        return Occurrences(keys, np.bincount(item, minlength=len(keys)), len(toxic), *in_toxic)
 
     text, word = distinct(owners(reading.bounds), reading.tokens)
     lengths = np.diff(reading.gram_bounds)[word]
@@ -204,22 +223,44 @@ def _document_counts(reading: Reading, toxic: np.ndarray):
     return counted(reading.words, text, word), counted(reading.grams, *by_gram)
 
 
-def _initial_vectors(
-    counts: Sequence[tuple], toxic: np.ndarray, settings: Settings, random: np.random.Generator
-) -> Vectors:
-    """Near-zero vectors whose first number says how surely a key is commoner in toxic texts.
+def _vocabulary(parts: Sequence[Occurrences], settings: Settings) -> Occurrences:
+    """The occurrences in all parts of the commonest keys, sorted by key."""
+    keys, slots = np.unique(np.concatenate([part.keys for part in parts]), return_inverse=True)
+    holders = np.bincount(slots, np.concatenate([part.holders for part in parts]))
+    commonest = np.argsort(-holders, kind="stable")[: settings.max_vocabulary]
+    kept = np.sort(commonest[holders[commonest] >= MIN_DOCUMENTS])
+
+    firsts = bounds_of([part.texts for part in parts])
+    text = np.concatenate([part.toxic_text + int(first) for part, first in zip(parts, firsts)])
+    item = np.concatenate([find_sorted(keys[kept], part.keys)[part.toxic_item] for part in parts])
+    known = item < len(kept)
+    return Occurrences(keys[kept], holders[kept], firsts[-1], text[known], item[known])
 
-    That is its log count ratio less two standard errors, so chance alone gives nothing.
+
+def _blame(words: Occurrences, grams: Occurrences) -> list[np.ndarray]:
+    """For each word and each n-gram, how likely it is to make a text toxic by itself.
+
+    This is expectation maximization for a noisy OR. A key that only ever stands beside a better
+    explanation loses a little in every pass and ends at zero, so chance company gets no blame.
     """
-    keys, slot = np.unique(np.concatenate([keys for keys, _ in counts]), return_inverse=True)
-    clean, flagged = (np.bincount(slot, each) for each in np.vstack([n for _, n in counts]).T)
-    commonest = np.argsort(-(clean + flagged), kind="stable")[: settings.max_vocabulary]
-    kept = np.sort(commonest[(clean + flagged)[commonest] >= MIN_DOCUMENTS])
-
-    share = toxic.mean()
-    clean, flagged = clean[kept] + 2 * (1 - share), flagged[kept] + 2 * share
-    ratio = np.log(flagged / flagged.sum()) - np.log(clean / clean.sum())
-    table = np.zeros((len(kept) + 1, settings.vector_size), np.float32)
+    holders = np.append(words.holders, grams.holders)
+    text = np.append(words.toxic_text, grams.toxic_text)
+    item = np.append(words.toxic_item, grams.toxic_item + len(words.keys))
+    credit = np.ones(len(item))
+    for _ in range(BLAME_PASSES):
+        earned = np.bincount(item, credit, len(holders))
+        blame = np.maximum(earned - BLAME_DISCOUNT, 0) / (holders + 1)
+        text, item = text[blame[item] > 0], item[blame[item] > 0]
+        unexplained = np.exp(np.bincount(text, np.log1p(-blame)[item]))
+        credit = blame[item] / (1 - (1 - BLAMELESS_SHARE) * unexplained[text])
+    return np.split(blame, [len(words.keys)])
+
+
+def _initial_vectors(
+    keys: np.ndarray, blame: np.ndarray, size: int, random: np.random.Generator
+) -> Vectors:
+    """Near-zero vectors that start with the blame, on a scale on which it adds up."""
+    table = np.zeros((len(keys) + 1, size), np.float32)
     table[:-1] = random.normal(0, 0.01, table[:-1].shape)
-    table[:-1, 0] = np.maximum(ratio - 2 * np.sqrt(1 / flagged + 1 / (clean + 1)), 0) / 2
-    return Vectors(keys[kept], table)
+    table[:-1, 0] = -np.log1p(-blame)
+    return Vectors(keys, table)
