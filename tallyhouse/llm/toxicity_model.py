@@ -36,8 +36,10 @@ GRAM_BYTES = 4
 WINDOWS_PER_PASS = 256
 # A word or n-gram gets a vector if this many training documents have it.
 MIN_DOCUMENTS = 2
-BLAME_PASSES = 5
+BLAME_PASSES = 8
 BLAME_DISCOUNT = 0.5
+# A toxic text usually has several offending words, so one of them does not clear all the others.
+CAUSES_PER_TEXT = 3
 # The share of texts that is taken to be labelled toxic for no word's sake.
 BLAMELESS_SHARE = 0.002
 
@@ -251,8 +253,8 @@ def _blame(words: Occurrences, grams: Occurrences) -> list[np.ndarray]:
         earned = np.bincount(item, credit, len(holders))
         blame = np.maximum(earned - BLAME_DISCOUNT, 0) / (holders + 1)
         text, item = text[blame[item] > 0], item[blame[item] > 0]
-        unexplained = np.exp(np.bincount(text, np.log1p(-blame)[item]))
-        credit = blame[item] / (1 - (1 - BLAMELESS_SHARE) * unexplained[text])
+        unexplained = np.exp(np.bincount(text, np.log1p(-blame)[item]) / CAUSES_PER_TEXT)
+        credit = np.minimum(blame[item] / (1 - (1 - BLAMELESS_SHARE) * unexplained[text]), 1)
     return np.split(blame, [len(words.keys)])
 
 
