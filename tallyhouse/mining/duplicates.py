@@ -1,17 +1,16 @@
 """Finding one person under several customer ids.
 
-Every name and address that an id has ever had counts, so a later move does not hide a duplicate.
-Two ids match by the first rule that applies:
+Every name and address that an id has ever had counts. Two ids match if their names are the same,
+or if first or last name is one slip of the keyboard away, wherever they live. No record is left
+out for having a common or a short name.
 
-* SAME_NAME: the same name at the same postal code or in the same city.
-* MISSPELT_NAME: as before, but first or last name is one slip of the keyboard away.
-* RARE_NAME: the same name anywhere.
-
-A name counts only where a namesake is improbable, given how common its two parts are and how many
-customers live there. So the matches stay trustworthy as the customer base grows.
+What a common name lowers is the match's confidence. That weighs how often people register again
+against how many namesakes chance puts among those who share something else too: the postal code,
+the city, the score, the delivery in which one id gave way to the other, or merely the country.
 
 No two records are ever compared. Each emits keys that it shares exactly with the records that it
-matches, and links to the smallest id holding the same key. Chains of links form the groups.
+matches, and links to the smallest id holding the same key. Only confident links are chained into
+groups; the doubtful ones are returned as candidates for someone to check.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,26 +24,31 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.scratch import materialize, write_scratch
 
-RULES = ("SAME_NAME", "MISSPELT_NAME", "RARE_NAME")
-# Shorter names that differ by a letter are usually different names.
-MIN_MISSPELT_LENGTH = 4
-# How many namesakes chance may put at an address, and anywhere, for a name to count there. Fewer
-# people register again after a move than at their old address, so the second limit is tighter.
-MAX_NAMESAKES_NEARBY = 0.05
-MAX_NAMESAKES_ANYWHERE = 0.002
+# What two ids may share beside a name, and the assumed share of customers with such a second id.
+EVIDENCE = {
+    "POSTAL_CODE": 0.01,
+    "CITY": 0.01,
+    "SCORE": 0.001,
+    "HANDOVER": 0.001,
+    "COUNTRY": 0.003,
+    "NAME_ONLY": 0.003,
+}
+MIN_CONFIDENCE = 0.7
 # A short customer list makes every name look common, so this many unseen names are assumed.
 PRIOR_NAMES = 1000
 
-_ANYWHERE = "*"
 _NAME = ["given", "family"]
-_ADDRESSED = ["first_name", "last_name", "postal_code", "city"]
+_CIRCLE = ["evidence", "circle"]
+_SHOWN = ["first_name", "last_name", "postal_code", "city", "country"]
 
 
 def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, stored or delivered, that seem to belong to a person who has another id too.
+    """The ids, stored or delivered, that may belong to a person who has another id too.
 
-    Each comes with the smallest id of its group, the group's size, the strongest rule by which it
-    matched, and its latest name and address for someone to check.
+    A CONFIDENT id comes with the smallest id of its group and the group's size; a CANDIDATE is a
+    group of its own. Each has its best match, with the rule, evidence and confidence of that, all
+    ids that it links to, and its latest name and address. Two ids that match in any way either
+    list each other or both list a third.
     """
     sources = (read_table(spark, data_dir, name) for name in ("dim_customers", "raw_customers"))
     return find_duplicates(stack(sources))
@@ -52,98 +56,147 @@ def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame
 
 def find_duplicates(records: DataFrame) -> DataFrame:
     """Match customer rows, any number per id; ``delivery_no`` orders them, null being oldest."""
-    records = records.where(F.isnotnull("customer_id"))
-    telling = materialize(_telling_names(materialize(_versions(records))))
-    rule = F.when(F.col("place") == _ANYWHERE, "RARE_NAME").otherwise("SAME_NAME")
-    misspelt = _misspellings(telling.where(F.col("place") != _ANYWHERE))
-    links = materialize(stack(map(_links, [telling.withColumn("rule", rule), misspelt])))
-
-    groups = connected_components(links.select("customer_id", "anchor")).toDF(
-        "customer_id", "master_customer_id", "group_size"
+    records = cleanse_customers(records.where(F.isnotnull("customer_id")))
+    links = materialize(_links(materialize(_versions(records))))
+
+    confident = links.where(F.col("confidence") >= MIN_CONFIDENCE)
+    groups = connected_components(confident.select("customer_id", "matched_customer_id"))
+    best = F.max(F.struct("confidence", "match_rule", "evidence", "matched_customer_id"))
+    matches = materialize(
+        links.groupBy("customer_id").agg(
+            best.alias("best"),
+            F.sort_array(F.collect_set("matched_customer_id")).alias("linked_customer_ids"),
+        )
     )
-    strength = F.array_position(F.lit(list(RULES)), F.col("rule"))
-    strongest = links.groupBy("customer_id").agg(F.min_by("rule", strength).alias("match_rule"))
-    latest = greatest_per_key(
-        cleanse_customers(lookup(records, strongest, "customer_id", "inner")),
-        ["customer_id", "match_rule"],
-        ["delivery_no", *_ADDRESSED, "country"],
+    matched = lookup(records, matches.select("customer_id"), "customer_id", "left_semi")
+    return (
+        matches.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .join(greatest_per_key(matched, ["customer_id"], ["delivery_no", *_SHOWN]), "customer_id")
+        .select(
+            "customer_id",
+            F.coalesce("component", "customer_id").alias("master_customer_id"),
+            F.coalesce("component_size", F.lit(1)).alias("group_size"),
+            F.when(F.isnull("component"), "CANDIDATE").otherwise("CONFIDENT").alias("status"),
+            "best.*",
+            "linked_customer_ids",
+            *_SHOWN,
+        )
     )
-    return groups.join(latest, "customer_id").drop("delivery_no")
 
 
 def _versions(records: DataFrame) -> DataFrame:
-    """The names and places that each id has had, reduced to lower-case letters and digits."""
+    """Each id's names in lower-case letters and digits, with every ``circle`` that it was in.
+
+    A circle is all who share one piece of evidence, such as one city of one country.
+    """
 
     def bare(column: str) -> Column:
         return F.nullif(F.regexp_replace(F.lower(column), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
-    # Sources write -1 for an unknown postal code.
-    postal_code = F.when(F.col("postal_code") >= 0, F.concat(F.lit("#"), "postal_code"))
+    def known(column: str) -> Column:
+        """Sources write -1 for an unknown number."""
+        return F.when(F.col(column) >= 0, F.col(column))
+
+    country = F.coalesce(bare("country"), F.lit(""))
+    circles = [
+        ("POSTAL_CODE", F.concat(country, F.lit("/"), known("postal_code"))),
+        ("CITY", F.concat(country, F.lit("/"), bare("city"))),
+        ("SCORE", known("score")),
+        ("HANDOVER", F.col("first_listed")),
+        ("HANDOVER", F.col("last_listed") + 1),
+        ("COUNTRY", bare("country")),
+        ("NAME_ONLY", F.lit("")),
+    ]
+    each = (
+        F.struct(F.lit(evidence).alias("evidence"), value.cast("string").alias("circle"))
+        for evidence, value in circles
+    )
+    delivery = F.coalesce("delivery_no", F.lit(0)).cast("long")
+    listed = records.groupBy("customer_id").agg(
+        F.min(delivery).alias("first_listed"), F.max(delivery).alias("last_listed")
+    )
+    states = records.select("customer_id", *_SHOWN, "score").distinct()
+    names = bare("first_name").alias("given"), bare("last_name").alias("family")
     return (
-        records.select("customer_id", *_ADDRESSED)
-        .distinct()
-        .select(
-            "customer_id",
-            bare("first_name").alias("given"),
-            bare("last_name").alias("family"),
-            F.array(postal_code, bare("city"), F.lit(_ANYWHERE)).alias("places"),
-        )
+        lookup(states, listed, "customer_id", keys_like=records)
+        .select("customer_id", *names, F.inline(F.array(*each)))
         .dropna()
+        .distinct()
     )
 
 
-def _telling_names(versions: DataFrame) -> DataFrame:
-    """Each id's names with every ``place`` of its own where a namesake is improbable."""
-    names = write_scratch(versions.select(*_NAME).distinct())
-    placed = versions.select("customer_id", *_NAME, F.explode("places").alias("place")).dropna()
-    counted = lookup(placed, placed.groupBy("place").count(), "place")
-    namesakes = F.col("count")
+def _links(versions: DataFrame) -> DataFrame:
+    """``customer_id, matched_customer_id, match_rule, evidence, confidence`` of every match."""
+    people = write_scratch(versions.where("evidence = 'NAME_ONLY'"))
+    circles = versions.groupBy(*_CIRCLE).agg(F.count("*").alias("members"))
+    named = lookup(versions, materialize(circles), _CIRCLE)
+    shares = {}
     for part in _NAME:
-        frequency = names.rows.groupBy(part).agg(F.count("*").alias(f"with_{part}"))
-        counted = lookup(counted, frequency, part, keys_like=versions)
-        namesakes *= F.col(f"with_{part}") / (names.count + PRIOR_NAMES)
-    anywhere = F.col("place") == _ANYWHERE
-    limit = F.when(anywhere, MAX_NAMESAKES_ANYWHERE).otherwise(MAX_NAMESAKES_NEARBY)
-    return counted.where(namesakes < limit).select(*placed.columns)
-
-
-def _misspellings(named: DataFrame) -> DataFrame:
-    """The rows with one name part replaced by a pattern that it shares with another spelling."""
-    words = named.select(F.explode(F.array(*_NAME)).alias("word")).distinct()
-    patterns = materialize(_slip_patterns(words.where(F.length("word") >= MIN_MISSPELT_LENGTH)))
-    shared = materialize(_shared(patterns, ["pattern"], "word").select("word", "pattern"))
-    return stack(
-        lookup(named, shared.toDF(part, "pattern"), part, "inner")
-        .withColumn(part, F.col("pattern"))
-        .select(*named.columns, F.lit("MISSPELT_NAME").alias("rule"))
-        for part in _NAME
+        share = (F.count("*") / (people.count + PRIOR_NAMES)).alias(f"{part}_share")
+        shares[part] = materialize(people.rows.groupBy(part).agg(share))
+        named = lookup(named, shares[part], part, keys_like=versions)
+    named = materialize(named)
+
+    alike = named.withColumns({"spelling": F.col("customer_id"), "likeness": F.lit(1.0)})
+    misspelt = (_misspelt(named, people.rows, part, shares[part]) for part in _NAME)
+    return stack([_anchored(alike, "SAME_NAME"), _anchored(stack(misspelt), "MISSPELT_NAME")])
+
+
+def _misspelt(named: DataFrame, people: DataFrame, part: str, shares: DataFrame) -> DataFrame:
+    """The rows with one name part replaced by each pattern that leads to another's full name."""
+    share = f"{part}_share"
+    patterns = materialize(_slip_patterns(shares.toDF("spelling", share)))
+    ambiguous = patterns.groupBy("pattern").agg(F.sum(share).alias(share), F.count("*").alias("n"))
+    slips = lookup(patterns.drop(share), ambiguous.where("n > 1").drop("n"), "pattern", "inner")
+    names = people.select(*_NAME).withColumnRenamed(part, "spelling")
+    varied = materialize(
+        lookup(names, materialize(slips), "spelling", "inner").withColumnRenamed("pattern", part)
     )
+    confusable = materialize(_shared(varied, _NAME).distinct())
+    spelt = named.drop(share).withColumnRenamed(part, "spelling")
+    return materialize(lookup(spelt, confusable, names.columns, "inner"))
 
 
 def _slip_patterns(words: DataFrame) -> DataFrame:
-    """Patterns that two words share if a letter is wrong, missing, or swapped with the next."""
-    pair = "substr(word, spot, 1), substr(word, spot + 1, 1)"
-    endings = f"""array('?' || substr(word, spot + 1),
-                        '?' || substr(word, spot),
-                        '~' || least({pair}) || greatest({pair}) || substr(word, spot + 2))"""
+    """Patterns that two spellings share if a letter is wrong, missing, or swapped with the next.
+
+    The fewer letters a pattern keeps, the likelier its spellings are simply different names, which
+    its ``likeness`` says.
+    """
+    pair = "substr(spelling, spot, 1), substr(spelling, spot + 1, 1)"
+    endings = f"""array('?' || substr(spelling, spot + 1),
+                        '?' || substr(spelling, spot),
+                        '~' || least({pair}) || greatest({pair}) || substr(spelling, spot + 2))"""
     return (
-        words.selectExpr("word", "explode(sequence(1, length(word) + 1)) AS spot")
+        words.selectExpr("*", "explode(sequence(1, length(spelling) + 1)) AS spot")
         .selectExpr("*", f"explode({endings}) AS ending")
-        .selectExpr("word", "left(word, spot - 1) || ending AS pattern")
+        .selectExpr(*words.columns, "left(spelling, spot - 1) || ending AS pattern")
+        .distinct()
+        .withColumn("likeness", 1 - F.pow(0.5, F.length("pattern") - 1))
     )
 
 
-def _links(keyed: DataFrame) -> DataFrame:
-    """``customer_id, anchor, rule`` for ids that agree with another in all other columns."""
-    key = [name for name in keyed.columns if name != "customer_id"]
-    return _shared(keyed, key, "customer_id").select("customer_id", "anchor", "rule")
+def _anchored(keyed: DataFrame, rule: str) -> DataFrame:
+    """Link each id to the smallest with its name and circle, and that one to the largest."""
+    ends = F.min("customer_id").alias("smallest"), F.max("customer_id").alias("largest")
+    priors = F.map_from_arrays(F.lit(list(EVIDENCE)), F.lit(list(EVIDENCE.values())))
+    prior = priors[F.col("evidence")]
+    namesakes = (F.col("members") - 1) * F.col("given_share") * F.col("family_share")
+    return (
+        _shared(keyed, [*_NAME, *_CIRCLE], *ends)
+        .where("smallest < largest")
+        .select(
+            "customer_id",
+            F.expr("if(customer_id = smallest, largest, smallest) AS matched_customer_id"),
+            F.lit(rule).alias("match_rule"),
+            "evidence",
+            F.round(F.col("likeness") * prior / (prior + namesakes), 4).alias("confidence"),
+        )
+    )
 
 
-def _shared(rows: DataFrame, key: list[str], holder: str) -> DataFrame:
-    """The rows whose key has another ``holder`` too, with the smallest of them as ``anchor``."""
-    anchors = (
-        rows.groupBy(*key)
-        .agg(F.min(holder).alias("anchor"), F.max(holder).alias("other"))
-        .where(F.col("anchor") < F.col("other"))
-    )
-    return lookup(rows, anchors.drop("other"), key, "inner")
+def _shared(rows: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
+    """The rows whose key occurs with another ``spelling`` too, with aggregates over the key."""
+    varies = (F.min(F.xxhash64("spelling")) < F.max(F.xxhash64("spelling"))).alias("varies")
+    groups = rows.groupBy(*key).agg(varies, *aggregates).where("varies").drop("varies")
+    return lookup(rows, groups, key, "inner")
