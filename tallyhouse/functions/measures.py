@@ -4,13 +4,13 @@ Sums add up across any grouping, so they can be taken before a join and rolled u
 Distinct counts cannot. Ratios are worked out last, from the finished sums and counts.
 
 Amounts are added as whole cents, which is as exact as adding decimals and several times as fast.
-A total may reach 9e16.
+A total may reach 9e16; beyond that it is an error, with or without ANSI mode.
 """
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_percent, rounded_ratio, whole_quotient
@@ -98,7 +98,20 @@ def ingredients(measures: Iterable[str]) -> list[str]:
 
 def whole_sums(names: Iterable[str]) -> list[Column]:
     """These sums as whole numbers, ready for ``agg``. ``measure`` finishes them."""
-    return [F.expr(f"sum({SUMS[name].term}) AS {name}") for name in names]
+    return [F.expr(f"{checked_sum(SUMS[name].term)} AS {name}") for name in names]
+
+
+def rolled_up(names: Iterable[str]) -> list[Column]:
+    """The totals of these whole sums, ready for ``agg``."""
+    return [F.expr(f"{checked_sum(name)} AS {name}") for name in names]
+
+
+def checked_sum(term: str) -> str:
+    """The sum of whole numbers in SQL, which fails rather than wraps around."""
+    if SparkSession.active().conf.get("spark.sql.ansi.enabled").lower() == "true":
+        return f"sum({term})"
+    overflow = "raise_error('ARITHMETIC_OVERFLOW: a total does not fit 64 bits')"
+    return f"if(try_sum({term}) IS NULL AND count({term}) > 0, {overflow}, try_sum({term}))"
 
 
 def measure(name: str) -> Column:
@@ -112,7 +125,7 @@ def measure(name: str) -> Column:
 
 def summed(*names: str) -> list[Column]:
     """These sums as finished values, ready for ``agg``."""
-    return [F.expr(SUMS[name].value_of(f"sum({SUMS[name].term})")).alias(name) for name in names]
+    return [F.expr(SUMS[name].value_of(checked_sum(SUMS[name].term))).alias(name) for name in names]
 
 
 def _value(name: str) -> str:

@@ -5,7 +5,7 @@ row per word is shuffled. Keys and order ids are handed out in sequence, so the
 group are well filled; scattered ids merely get a word each.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,27 @@ from pyspark.sql import functions as F
 
 def count_distinct_ids(rows: DataFrame, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
     """One row per ``by`` group. ``counts`` maps the name of each count to its ids, in SQL."""
+    return count_words(id_words(rows, by, counts), by, counts)
+
+
+def id_words(rows: DataFrame, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
+    """The words of each ``by`` group's ids, to be merged into coarser groups or counted."""
     ids = rows.selectExpr(*by, f"posexplode(array({', '.join(counts.values())})) AS (_count, _id)")
+    return words_of(ids, [*by, "_count"], "_id")
+
+
+def merge_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``id_words`` of coarser groups."""
+    return words.groupBy(*by, "_count", "_word").agg(F.bit_or("_bits").alias("_bits"))
+
+
+def count_words(words: DataFrame, by: Sequence[str], counts: Iterable[str]) -> DataFrame:
+    """One row per group of ``id_words``, with the counts that they were made for."""
     totals = [
         F.expr(f"ifnull(sum(bit_count(_bits)) FILTER (WHERE _count = {index}), 0) AS {name}")
         for index, name in enumerate(counts)
     ]
-    return _words(ids, [*by, "_count"], "_id").groupBy(*by).agg(*totals)
+    return words.groupBy(*by).agg(*totals)
 
 
 def mark_present(members: DataFrame, rows: DataFrame, key: str, flag: str) -> DataFrame:
@@ -26,11 +41,12 @@ def mark_present(members: DataFrame, rows: DataFrame, key: str, flag: str) -> Da
     present = F.expr(f"ifnull(bit_get(_bits, int({key} & 63)) = 1, false)")
     return (
         members.withColumn("_word", F.shiftright(key, 6))
-        .join(_words(rows, [], key), "_word", "left")
+        .join(words_of(rows, [], key), "_word", "left")
         .select(*members.columns, present.alias(flag))
     )
 
 
-def _words(rows: DataFrame, by: Sequence[str], ids: str) -> DataFrame:
+def words_of(rows: DataFrame, by: Sequence[str], ids: str) -> DataFrame:
+    """Per ``by`` group, each ``_word`` of 64 neighbouring ids and the ``_bits`` that are set."""
     bits = F.expr(f"bit_or(shiftleft(1L, int({ids} & 63))) AS _bits")
     return rows.groupBy(*by, F.shiftright(ids, 6).alias("_word")).agg(bits)

@@ -1,12 +1,15 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
-from tallyhouse.sizing import fits_broadcast, shuffle_partitions
+from tallyhouse.sizing import fingerprint, fits_broadcast, shuffle_partitions
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
@@ -30,7 +33,8 @@ def lookup(
     many tasks, with a copy of their member in each.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". ``keys_like`` is a table with the same
-    keys as ``rows`` to look for hot ones in, where ``rows`` is costly to compute.
+    keys as ``rows`` to look for hot ones in, where ``rows`` is costly to compute. A table's hot
+    keys are looked for once, however many joins ask.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if nulls_match else type(rows).join
@@ -40,8 +44,7 @@ def lookup(
     spread = min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
     key_hash = F.xxhash64(*keys)
     probe = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    hot = probe.sample(PROBE_FRACTION, seed=0).freqItems(["key"], 1 / spread).first()[0]
-    is_hot = key_hash.isin(hot)
+    is_hot = key_hash.isin(_hot_keys(probe, spread))
 
     # The input partition is the salt: it separates even identical rows, and a task that is run
     # again after an executor is lost sends each row where it went before.
@@ -69,3 +72,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     theirs = {key: f"_right_{key}" for key in keys}
     same_key = F.expr(all_of(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+@dataclass
+class _Finding:
+    lock: Lock = field(default_factory=Lock)
+    hot_keys: list[int] | None = None
+
+
+@lru_cache(maxsize=256)
+def _finding(keys: tuple[int, int], spread: int) -> _Finding:
+    return _Finding()
+
+
+def _hot_keys(keys: DataFrame, spread: int) -> list[int]:
+    """The values that may make up more than one ``spread``-th of the column ``key``."""
+    finding = _finding(fingerprint(keys), spread)
+    with finding.lock:
+        if finding.hot_keys is None:
+            sample = keys.sample(PROBE_FRACTION, seed=0)
+            finding.hot_keys = sample.freqItems(["key"], 1 / spread).first()[0]
+    return finding.hot_keys

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import changes
-from tallyhouse.operators.checks import run_checks
+from tallyhouse.operators.checks import RowCheck, run_checks
 from tallyhouse.operators.cleansing import CLEANSERS, cleanse_orders
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
@@ -51,26 +51,24 @@ def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member counts as known if it is stored, or listed by the same or an earlier delivery.
     """
-    own_rules = [
-        run_checks(read_cleansed(spark, data_dir, entity), checks, PER_DELIVERY).withColumns(
-            {"entity": F.lit(entity), "rule_name": F.col("dq_check_name")}
+    orders = sent = read_table(spark, data_dir, "raw_orders")
+    for member in MEMBERS:
+        marked = _mark_early(spark, data_dir, member, orders, keys_like=sent)
+        orders = marked.select(*orders.columns, F.col("is_early").alias(f"{member}_early"))
+    foreign_keys = [RowCheck(f"{member.upper()}_FK", f"{member}_early") for member in MEMBERS]
+
+    def checked(entity: str, rows: DataFrame, *further: RowCheck) -> DataFrame:
+        return run_checks(rows, [*rules.CONSTRAINTS[entity], *further], PER_DELIVERY).select(
+            F.lit(entity).alias("entity"),
+            "delivery_no",
+            F.col("dq_check_name").alias("rule_name"),
+            "rows_checked",
+            "rows_failed",
         )
-        for entity, checks in rules.CONSTRAINTS.items()
-    ]
-    foreign_keys = [
-        _orders_by_member(spark, data_dir, member)
-        .groupBy(*PER_DELIVERY)
-        .agg(
-            F.lit("orders").alias("entity"),
-            F.lit(f"{member.upper()}_FK").alias("rule_name"),
-            F.count("*").alias("rows_checked"),
-            F.count_if("is_early").alias("rows_failed"),
-        )
-        for member in MEMBERS
-    ]
-    return stack([*own_rules, *foreign_keys]).select(
-        "entity", "delivery_no", "rule_name", "rows_checked", "rows_failed"
-    )
+
+    entities = (f"{member}s" for member in MEMBERS)
+    members = (checked(entity, read_cleansed(spark, data_dir, entity)) for entity in entities)
+    return stack([*members, checked("orders", cleanse_orders(orders), *foreign_keys)])
 
 
 def dimension_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +104,9 @@ def late_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any one of them holds up the whole fact load until it arrives.
     """
-    listed = F.min("first_listed_delivery")
+    orders, listed = read_table(spark, data_dir, "raw_orders"), F.min("first_listed_delivery")
     return stack(
-        _orders_by_member(spark, data_dir, member)
+        _mark_early(spark, data_dir, member, orders, keys_like=orders)
         .where("is_early")
         .groupBy(F.lit(member).alias("member_type"), F.col(f"{member}_id").alias("member_id"))
         .agg(
@@ -134,7 +132,9 @@ def _check_deliveries(
     return run_checks(rows, rules.CHECKS[entity], PER_DELIVERY, where)
 
 
-def _orders_by_member(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
+def _mark_early(
+    spark: SparkSession, data_dir: str, member: str, orders: DataFrame, keys_like: DataFrame
+) -> DataFrame:
     """The waiting order rows; ``is_early`` if their customer or product is unknown by then."""
     key = f"{member}_id"
     stored = read_table(spark, data_dir, f"dim_{member}s").select(key, F.lit(True).alias("stored"))
@@ -145,6 +145,6 @@ def _orders_by_member(spark: SparkSession, data_dir: str, member: str) -> DataFr
         .agg(F.max("stored").alias("stored"), F.min("delivery_no").alias("first_listed_delivery"))
     )
     in_time = F.col("stored") | (F.col("first_listed_delivery") <= F.col("delivery_no"))
-    return lookup(read_table(spark, data_dir, "raw_orders"), known, key).withColumn(
+    return lookup(orders, known, key, keys_like=keys_like).withColumn(
         "is_early", F.isnotnull(key) & ~in_time.eqNullSafe(True)
     )

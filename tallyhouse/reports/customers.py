@@ -1,13 +1,17 @@
 """Customer by customer: what each is worth, how long cohorts stay, and how few bring how much."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent
-from tallyhouse.functions.measures import summed
+from tallyhouse.functions.measures import DISTINCT_COUNTS, measure, rolled_up, summed, whole_sums
+from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.reports.summary import summarize
 from tallyhouse.sources.datasets import Star
+from tallyhouse.sources.scratch import write_scratch
 
 
 def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,27 +21,22 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     days on which the customer ordered.
     """
     star = Star(spark, data_dir)
-    totals = [
-        "total_orders",
-        "total_products_ordered",
-        "total_quantity",
-        "total_net_sales",
-        "total_profit",
-    ]
-    trade = summarize(star, ["customer_key"], [*totals, "avg_net_sales_per_order"])
+    counts = {name: DISTINCT_COUNTS[name] for name in ("total_orders", "total_products_ordered")}
+    sums = ["total_quantity", "total_net_sales", "total_profit"]
+    trade = write_scratch(_over_order_days(star.fact, sums), latest=F.max("last_order_date"))
+    latest = F.lit(trade.metrics["latest"]).cast("date")
     return (
-        star.customers.join(_order_days(star.fact), "customer_key", "left")
-        .join(trade, "customer_key", "left")
-        .fillna(0, totals)
+        star.customers.join(trade.rows, "customer_key", "left")
+        .join(count_distinct_ids(star.fact, ["customer_key"], counts), "customer_key", "left")
+        .fillna(0, [*counts, *sums])
         .select(
             "customer_key",
             "customer_id",
             "country",
             "first_order_date",
             "last_order_date",
-            *totals,
-            "avg_net_sales_per_order",
-            F.datediff(latest_order_date(star.fact), "last_order_date").alias("recency_days"),
+            *map(measure, [*counts, *sums, "avg_net_sales_per_order"]),
+            F.datediff(latest, "last_order_date").alias("recency_days"),
             "longest_gap_days",
         )
     )
@@ -80,20 +79,19 @@ def customer_sales_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return ranked.withColumn("all_sales", all_sales).select(*ranked.columns, share)
 
 
-def latest_order_date(fact: DataFrame) -> Column:
-    """The latest order date of all, as a value that any row can use."""
-    return fact.agg(F.max("order_date")).scalar()
-
+def _over_order_days(fact: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Each customer's whole sums, dates and longest gap.
 
-def _order_days(fact: DataFrame) -> DataFrame:
-    """A customer has at most one row per calendar day in the window, however many lines."""
+    A customer has at most one row per calendar day in the window, however many lines.
+    """
     previous = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
     return (
-        fact.select("customer_key", "order_date")
-        .distinct()
+        fact.groupBy("customer_key", "order_date")
+        .agg(*whole_sums(sums))
         .withColumn("gap_days", F.datediff("order_date", previous))
         .groupBy("customer_key")
         .agg(
+            *rolled_up(sums),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             F.max("gap_days").alias("longest_gap_days"),

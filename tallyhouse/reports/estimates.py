@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import exact_quotient
-from tallyhouse.functions.measures import cents
+from tallyhouse.functions.measures import cents, checked_sum
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize
@@ -62,7 +62,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         .fact.groupBy("order_id")
         .agg(
             F.year(F.min("order_date")).alias("order_date_year"),
-            F.sum(F.expr(cents("net_sales"))).alias("cents"),
+            F.expr(checked_sum(cents("net_sales"))).alias("cents"),
         )
     )
     fractions = [level / 100 for level in QUANTILE_LEVELS]

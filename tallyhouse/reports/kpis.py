@@ -1,6 +1,6 @@
 """The twenty key measures of the business, as one report or one at a time."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tallyhouse.functions.measures import (
 )
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.distinct import count_distinct_ids
-from tallyhouse.reports.summary import CATEGORY, coverage
 from tallyhouse.sources.datasets import Star
 
 # Each key measure and its label, in report order. The two discount extremes are fractions.
@@ -90,16 +89,32 @@ def _parts(star: Star, names: Collection[str]) -> Iterator[DataFrame]:
         )
         yield totals.select(*(measure(of).alias(name) for name, of in from_sums.items()), *extremes)
 
-    if counts := {name: column for name, column in DISTINCT_COUNTS.items() if name in names}:
+    counts = {name: column for name, column in DISTINCT_COUNTS.items() if name in names}
+    if "percent_product_not_ordered" in names:
+        yield _with_unsold_share(star, counts)
+    elif counts:
         yield count_distinct_ids(star.fact, [], counts)
 
     if "total_customers" in names:
         yield star.customers.agg(F.count("*").alias("total_customers"))
     if "total_products" in names:
         yield star.products.agg(F.count("*").alias("total_products"))
-    if "percent_product_not_ordered" in names:
-        unsold = rounded_percent("sum(members - members_ordered)", "sum(members)")
-        yield coverage(star, CATEGORY).agg(unsold.alias("percent_product_not_ordered"))
+
+
+def _with_unsold_share(star: Star, counts: Mapping[str, str]) -> DataFrame:
+    """These distinct counts and, from the same pass, the share of products never ordered.
+
+    Those are the products that are listed or ordered, less the ordered ones.
+    """
+    ordered = star.fact.withColumn("any_product", F.col("product_key"))
+    listed = star.products.selectExpr("product_key AS any_product")
+    products = {"total_products_ordered": "product_key", "listed_or_ordered": "any_product"}
+    unsold = rounded_percent("listed_or_ordered - total_products_ordered", "listed")
+    return (
+        count_distinct_ids(stack([ordered, listed]), [], {**counts, **products})
+        .withColumn("listed", star.products.agg(F.count("*")).scalar())
+        .select(*counts, unsold.alias("percent_product_not_ordered"))
+    )
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,11 @@ class Breakdown:
     leading: str
 
     def of(self, star: Star) -> DataFrame:
+        return self.in_order(summarize(star, self.by, self.measures))
+
+    def in_order(self, groups: DataFrame) -> DataFrame:
         parents = [F.desc(name) if name == YEAR else F.asc(name) for name in self.by[:-1]]
-        return summarize(star, self.by, self.measures).orderBy(*parents, F.desc(self.leading))
+        return groups.orderBy(*parents, F.desc(self.leading))
 
 
 BREAKDOWNS = {

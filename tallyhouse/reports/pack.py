@@ -6,7 +6,6 @@ replacing the manifest that names them. Readers see the old pack or the new one,
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from copy import copy
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,16 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import summed
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.kpis import LABELS, key_measures
-from tallyhouse.reports.magnitude import BREAKDOWNS
-from tallyhouse.reports.summary import CITY, SUB_CATEGORY
+from tallyhouse.reports.magnitude import BREAKDOWNS, Breakdown
+from tallyhouse.reports.rollups import Rollups
 from tallyhouse.schemas import LONG, TEXT, TOTAL, optional, required, schema_of
 from tallyhouse.session import side_by_side
-from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.files import NewFolder
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
 CONTROL_TOTALS = ("total_gross_sales", "total_profit")
@@ -81,21 +78,14 @@ def report_pack_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _builders(star: Star) -> dict[str, Callable[[], DataFrame]]:
-    """What makes each report of the pack.
-
-    Joining a dimension that cannot be broadcast shuffles the fact. In that case the breakdowns
-    above product level share one copy of the fact that has their attributes on every line.
-    """
-    labelled = copy(star)
-    places = star.customers.select("customer_key", *CITY)
-    kinds = star.products.select("product_key", *SUB_CATEGORY)
-    if not (fits_broadcast(places) and fits_broadcast(kinds)):
-        lines = lookup(star.fact, places, "customer_key")
-        labelled.fact = materialize(lookup(lines, kinds, "product_key", keys_like=star.fact))
-    return {"kpi_report": partial(key_measures, star)} | {
-        name: partial(breakdown.of, star if "product_name" in breakdown.by else labelled)
-        for name, breakdown in BREAKDOWNS.items()
-    }
+    """What makes each report of the pack. The breakdowns share their passes over the fact."""
+    rollups = Rollups(star)
+
+    def rolled_up(breakdown: Breakdown) -> DataFrame:
+        return breakdown.in_order(rollups.summarize(breakdown.by, breakdown.measures))
+
+    breakdowns = {name: partial(rolled_up, breakdown) for name, breakdown in BREAKDOWNS.items()}
+    return {"kpi_report": partial(key_measures, star)} | breakdowns
 
 
 def _write_report(name: str, report: DataFrame, path: str) -> DataFrame:

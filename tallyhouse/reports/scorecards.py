@@ -30,7 +30,7 @@ def rank_country_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six ranks of each country side by side. One without sales counts 0, so it beats a loss."""
     star = Star(spark, data_dir)
-    measures = [ORDERS, QUANTITY, SALES, PROFIT]
+    measures = [BUYERS, ORDERS, QUANTITY, SALES, PROFIT]
     trade = summarize(star, COUNTRY, measures, unmatched=False)
     ranks = {
         "rank_count_customers": "members",
@@ -40,8 +40,10 @@ def rank_country_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "rank_sales": SALES,
         "rank_profit": PROFIT,
     }
-    countries = merge_on(COUNTRY, [_active_shares(star), trade]).fillna(0, measures)
-    return _scorecard(countries, COUNTRY, ranks)
+    members = star.customers.groupBy(*COUNTRY).agg(F.count("*").alias("members"))
+    countries = merge_on(COUNTRY, [members, trade]).fillna(0, measures)
+    with_shares = countries.withColumn(ACTIVE_SHARE, percent(BUYERS, "members"))
+    return _scorecard(with_shares, COUNTRY, ranks)
 
 
 def rank_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

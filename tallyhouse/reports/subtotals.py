@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import measure, whole_sums
+from tallyhouse.functions.measures import measure, rolled_up, whole_sums
 from tallyhouse.operators.columns import merge_on, stack
 from tallyhouse.operators.distinct import count_distinct_ids
 from tallyhouse.operators.joins import lookup
@@ -29,7 +29,7 @@ def hierarchy_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     places = _Hierarchy("geo", star.customers, CITY)
     kinds = _Hierarchy("product", star.products, SUB_CATEGORY)
     grain = [*places.grain, *kinds.grain]
-    amounts = [F.sum(name).alias(name) for name in _AMOUNTS]
+    amounts = rolled_up(_AMOUNTS)
     lines = lookup(star.fact, kinds.members, "product_key")
 
     buyers = (

@@ -12,6 +12,7 @@ from tallyhouse.functions.measures import (
     SUMS,
     ingredients,
     measure,
+    rolled_up,
     whole_sums,
 )
 from tallyhouse.operators.columns import merge_on
@@ -115,12 +116,12 @@ def _by_attributes(
     if fits_broadcast(members) and "product_name" not in attributes:
         return _by_columns(lookup(lines, members, key, how), by, wanted)
 
-    rolled_up = [F.expr(f"sum({name}) AS {name}") for name in sums]
-    rolled_up += [F.expr(f"count(*) AS {name}") for name, ids in counts.items() if ids == key]
+    totals = rolled_up(sums)
+    totals += [F.expr(f"count(*) AS {name}") for name, ids in counts.items() if ids == key]
     parts = []
-    if rolled_up:
+    if totals:
         per_member = lines.groupBy(key, *own).agg(*whole_sums(sums or ["total_lines"]))
-        parts.append(per_member.join(members, key, how).groupBy(*by).agg(*rolled_up))
+        parts.append(per_member.join(members, key, how).groupBy(*by).agg(*totals))
     if of_lines := {name: ids for name, ids in counts.items() if ids != key}:
         parts.append(count_distinct_ids(lookup(lines, members, key, how), by, of_lines))
     return merge_on(by, parts)
@@ -131,7 +132,7 @@ def _by_group_keys(
 ) -> DataFrame:
     """Like ``_by_attributes``, with group keys standing in for the attributes until the end."""
     key, *attributes = members.columns
-    labels = keyed_groups(members, attributes)
+    labels = materialize(keyed_groups(members, attributes))
     keyed = materialize(lookup(members, labels, attributes, nulls_match=True).drop(*attributes))
     if key == "product_key" and "total_orders" in wanted.counts:
         # An order holds a product once, so a product alone in its group has an order per line.

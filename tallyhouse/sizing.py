@@ -14,12 +14,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """The same for plans that compute the same from the same files, and seldom for others."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.semanticHash(), int(plan.stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame, shares: int = 1) -> bool:
     """Whether the rows, or each of their ``shares``, keep to the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold * shares
 
 
+def most_splits(files: DataFrame) -> int:
+    """An upper bound on the splits that a scan of these files is cut into."""
+    settings = files.sparkSession._jsparkSession.sessionState().conf()
+    full_splits = estimated_bytes(files) // settings.filesMaxPartitionBytes()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return len(files._jdf.inputFiles()) + max(full_splits, cores)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before small ones are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

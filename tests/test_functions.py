@@ -5,12 +5,14 @@ from hashlib import sha256
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.functions.arithmetic import exact_quotient, percent, rounded_ratio, whole_quotient
+from tallyhouse.functions.measures import rolled_up
 from tallyhouse.functions.parsing import parse_amount, parse_date, parse_integer
 from tallyhouse.functions.text import row_hash
 from tallyhouse.schemas import INT
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -79,3 +81,13 @@ def test_row_hash_ignores_case_and_equates_null_with_empty(spark):
     rows = frame(spark, [(1, "Straße", None), (1, "STRASSE", "")], "id long, a string, b string")
     hashes = {row[0] for row in rows.select(row_hash(rows.columns)).collect()}
     assert hashes == {sha256(b"1|STRASSE|").hexdigest()}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_total_that_overflows_is_an_error_in_any_session(spark, settings, ansi):
+    rows = frame(spark, [(1, 2**62), (1, 2**62), (2, None), (3, 5)], "id long, cents long")
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        totals = rows.groupBy("id").agg(*rolled_up(["cents"]))
+        assert rows_of(totals.where("id > 1")) == [(2, None), (3, 5)]
+        with pytest.raises(PySparkException, match="ARITHMETIC_OVERFLOW"):
+            totals.collect()

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.cleansing import cleanse_orders
-from tallyhouse.reports import audit, customers, kpis, magnitude, ranking, top
+from tallyhouse.quality.deliveries import gold_constraint_precheck
+from tallyhouse.reports import audit, customers, kpis, magnitude, pack, ranking, scorecards, top
+from tallyhouse.reports.subtotals import hierarchy_subtotals
 from tallyhouse.sources.backlog import Sent, split_backlog
-from tallyhouse.sources.datasets import read_table
-from tests.support import final_plan
+from tallyhouse.sources.datasets import Star, read_table
+from tests.support import assert_same_rows, final_plan
 
 
 @pytest.fixture
@@ -40,6 +44,51 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, data_dir, settin
     assert "_salt" in plan
 
 
+@pytest.mark.parametrize(
+    ("report", "table", "most_scans"),
+    [
+        (customers.customer_performance, "fact_orders", 2),
+        (kpis.kpi_report, "fact_orders", 2),
+        (scorecards.rank_country_scorecard, "fact_orders", 2),
+        (magnitude.magnitude_product_year, "fact_orders", 2),
+        (hierarchy_subtotals, "fact_orders", 2),
+        (pack.report_pack_publish, "fact_orders", 8),
+        (gold_constraint_precheck, "raw_orders", 1),
+    ],
+)
+def test_a_large_table_is_scanned_seldom_and_probed_once_per_key(
+    spark, data_dir, as_if_large, settings, monkeypatch, report, table, most_scans
+):
+    written, probed = [], []
+    write, probe = DataFrameWriter.parquet, type(spark.range(0)).freqItems
+
+    def writing(writer, path):
+        written.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    def probing(rows, *arguments):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        probed.extend(map(tuple, columns_read(plan)) if f"{table}.parquet" in plan else [])
+        return probe(rows, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    monkeypatch.setattr(type(spark.range(0)), "freqItems", probing)
+    joins._finding.cache_clear()
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = [final_plan(report(spark, data_dir)), *written]
+    assert 0 < sum(plan.count(f"{table}.parquet") for plan in plans) <= most_scans
+    assert len(probed) == len(set(probed))
+
+
+def test_the_packs_rolled_up_breakdowns_equal_the_direct_ones(spark, awkward_dir, tmp_path):
+    star, published = Star(spark, awkward_dir), pack.ReportPack(spark, str(tmp_path))
+    published.publish(star)
+    for name, breakdown in magnitude.BREAKDOWNS.items():
+        direct = breakdown.of(star)
+        assert published.read(name).dtypes == direct.dtypes
+        assert_same_rows(published.read(name).collect(), direct.collect())
+
+
 def test_product_leaders_drop_the_losers_before_the_shuffle(spark, data_dir):
     plan = final_plan(ranking.rank_product_leaders(spark, data_dir))
     assert re.search("WindowGroupLimit .*, 1, Partial", plan)
