@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.distinct import count_distinct_ids
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize
@@ -44,19 +42,12 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A range is named after its smallest key. A product without links is a range of one.
     """
-    fact = Star(spark, data_dir).fact
-    linked = F.col("orders_together") * 100 >= F.greatest("orders_a", "orders_b") * LINK_PERCENT
-    links = product_pairs(fact).where(linked).select("product_key_a", "product_key_b")
-    ranges = connected_components(links).withColumnRenamed("node", "product_key")
-    return (
-        fact.select("product_key")
-        .distinct()
-        .join(ranges, "product_key", "left")
-        .select(
-            "product_key",
-            F.coalesce("component", "product_key").alias("group_key"),
-            F.coalesce("component_size", F.lit(1)).alias("group_size"),
-        )
+    baskets = Baskets(Star(spark, data_dir).fact)
+    ranges = baskets.linked_groups(MIN_ORDERS_TOGETHER, LINK_PERCENT)
+    return baskets.orders.join(ranges, F.col("product_key") == F.col("node"), "left").select(
+        "product_key",
+        F.coalesce("component", "product_key").alias("group_key"),
+        F.coalesce("component_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -75,12 +66,6 @@ def centrality(baskets: Baskets) -> DataFrame:
 
 def product_pairs(lines: DataFrame) -> DataFrame:
     """The frequent pairs, lower key first, with the orders of both together and of each."""
-    pairs = materialize(Baskets(lines).frequent_pairs(MIN_ORDERS_TOGETHER)).toDF(
-        "product_key_a", "product_key_b", "orders_together"
-    )
-    orders = lines.groupBy("product_key").count()
-    counted = pairs
-    for side in "ab":
-        key = f"product_key_{side}"
-        counted = lookup(counted, orders.toDF(key, f"orders_{side}"), key, keys_like=pairs)
-    return counted.select(*pairs.columns, "orders_a", "orders_b")
+    baskets = Baskets(lines)
+    pairs = baskets.with_orders(materialize(baskets.frequent_pairs(MIN_ORDERS_TOGETHER)))
+    return pairs.toDF("product_key_a", "product_key_b", "orders_together", "orders_a", "orders_b")

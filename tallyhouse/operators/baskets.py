@@ -1,26 +1,32 @@
-"""Which products are ordered together, exactly, without squaring the size of a huge order.
+"""Which products are ordered together, exactly, in orders of any size.
 
 An ordinary order has a bounded number of lines, so listing its pairs multiplies them by a bounded
-factor. A bulk order may hold much of the catalogue. Each question has its own way around listing
-the pairs of those; what cannot be avoided is cut into blocks and spread over the cluster.
+factor. A bulk order may hold much of the catalogue, and each question has its own way around
+listing those pairs. Two costs remain if many bulk orders overlap irregularly: frequent pairs are as
+many as they are, and counting partners takes a 64-bit word for every 64 neighbouring keys that a
+product meets in an order. Such work is cut into blocks and spread over the cluster.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.distinct import words_of
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, write_scratch
 
 MAX_ORDINARY_LINES = 256
-# Products that agree in this many of their largest bulk orders share one list of partners in them.
+# Products that agree in this many of their largest bulk orders share one set of partners in them.
 SHARED_ORDERS = 16
 
 PAIR = ["product_key", "partner"]
 LINE = ["order_id", "product_key"]
+_WORD = ["_word", "_bits"]
 
 
 class Baskets:
@@ -30,36 +36,85 @@ class Baskets:
         self.lines = lines.select(*LINE)
         self._block_size = max_ordinary_lines
         sizes = self.lines.groupBy("order_id").agg(F.count("*").alias("order_size"))
-        bulk_orders = write_scratch(sizes.where(F.col("order_size") > max_ordinary_lines))
+        large = sizes.where(F.col("order_size") > max_ordinary_lines)
+        bulk_orders = write_scratch(large)
         self._has_bulk = bulk_orders.count > 0
         self._ordinary = self.lines
         if self._has_bulk:
             self._ordinary = lookup(self.lines, bulk_orders.rows, "order_id", "left_anti")
-            self._bulk = materialize(lookup(self.lines, bulk_orders.rows, "order_id", "inner"))
+            largest_first = [F.desc("order_size"), "order_id"]
+            numbered = running_totals(bulk_orders.rows, largest_first, {"order_no": F.lit(1)})
+            bulk = lookup(self.lines, materialize(numbered), "order_id", "inner")
+            # A line's place is that of its order among its product's bulk orders, largest first.
+            self._bulk = materialize(
+                running_totals(bulk, ["order_no"], {"place": F.lit(1)}, ["product_key"])
+            )
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Each product with the number of its ``orders``."""
+        return materialize(self.lines.groupBy("product_key").agg(F.count("*").alias("orders")))
 
     def frequent_pairs(self, min_orders: int) -> DataFrame:
-        """``product_key < partner`` with their ``orders_together``, if at least ``min_orders``.
+        """``product_key < partner`` with their ``orders_together``, if at least ``min_orders``."""
+        pairs = self._ordinary_counts()
+        if self._has_bulk:
+            decisive = self._decisive_lines(F.lit(min_orders))
+            pairs = self._with_bulk_counts(pairs, self._with_partners(decisive, decisive))
+        return pairs.where(F.col("orders_together") >= min_orders)
 
-        Such a pair shares an order that is not among the ``min_orders - 1`` largest of either
-        product. So each product's largest bulk orders are set aside while pairs are found, and
-        only the pairs found are then looked up in them. This is prefix filtering, as in Chaudhuri
-        et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+    def linked_groups(self, min_orders: int, min_percent: int) -> DataFrame:
+        """The ``connected_components`` of the products that share enough orders.
+
+        Enough is ``min_orders``, and ``min_percent`` of the orders of each of the two. In a bulk
+        order each product is first tried against one typical product. That connects most of them,
+        and only those outside the order's largest group are then tried against all.
         """
-        pairs = self._ordinary_pairs()
-        if self._has_bulk:
-            largest, others = self._set_aside_largest(min_orders - 1)
-            in_bulk = self._with_partners(others, others)
-            pairs = stack([pairs, in_bulk.where(F.col("product_key") < F.col("partner"))])
-        counted = pairs.groupBy(*PAIR).agg(F.count("*").alias("orders_together"))
-        if self._has_bulk:
-            counted = self._add_orders_set_aside(materialize(counted), largest)
-        return counted.where(F.col("orders_together") >= min_orders)
+
+        def needed(orders: str) -> Column:
+            return F.greatest(F.lit(min_orders), F.expr(f"({orders} * {min_percent} + 99) div 100"))
+
+        def links(counted: DataFrame) -> DataFrame:
+            frequent = materialize(counted.where(F.col("orders_together") >= min_orders))
+            enough = F.greatest(needed("orders"), needed("partner_orders"))
+            return self.with_orders(frequent).where(F.col("orders_together") >= enough).select(PAIR)
+
+        if not self._has_bulk:
+            return connected_components(links(self._ordinary_counts()))
+
+        decisive = self._decisive_lines(needed("orders"))
+        # Of the products that ask the least of a partner, that with the most orders links easiest.
+        easiest = F.min(F.struct(needed("orders"), -F.col("orders"), "product_key"))["product_key"]
+        typical = decisive.groupBy("order_id").agg(easiest.alias("partner"))
+        ordinary = self._ordinary_counts()
+        first_tries = self._with_bulk_counts(ordinary, lookup(decisive, typical, "order_id"))
+        groups = materialize(connected_components(links(first_tries)).select("node", "component"))
+
+        grouped = lookup(decisive, groups.toDF("product_key", "group"), "product_key")
+        grouped = materialize(grouped.withColumn("group", F.coalesce("group", "product_key")))
+        sizes = grouped.groupBy("order_id", "group").count()
+        largest = sizes.groupBy("order_id").agg(F.max(F.struct("count", "group")).alias("largest"))
+        outside = lookup(grouped, largest, "order_id").where("group != largest.group")
+        further = self._with_partners(outside, grouped, "group", "orders").where(
+            (F.col("group") != F.col("partner_group"))
+            & (F.least("orders", "partner_orders") >= needed("greatest(orders, partner_orders)"))
+        )
+        # A pair that also shares an ordinary order was judged in full above.
+        second_tries = self._with_bulk_counts(ordinary.limit(0), further)
+        return connected_components(links(second_tries).union(groups))
+
+    def with_orders(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``orders`` of the product and the ``partner_orders``."""
+        own = lookup(pairs, self.orders, "product_key")
+        of_partners = self.orders.toDF("partner", "partner_orders")
+        both = lookup(own, of_partners, "partner", keys_like=pairs)
+        return both.select(*pairs.columns, "orders", "partner_orders")
 
     def partner_counts(self) -> DataFrame:
         """Per product that shares an order: its ``partners`` and their ``total_weight``.
 
-        The weight of a partner is the number of orders shared with it. Products whose largest bulk
-        orders are the same have the same partners in them, which are therefore listed only once.
+        The weight of a partner is the number of orders shared with it. Partners in bulk orders are
+        sets of bits that are joined by OR, once for all products with the same largest orders.
         """
         totals = self._edges.groupBy("product_key").agg(
             F.count("*").alias("partners"), F.sum("weight").alias("total_weight")
@@ -67,21 +122,29 @@ class Baskets:
         if not self._has_bulk:
             return totals
 
-        largest, others = self._set_aside_largest(SHARED_ORDERS)
-        order_sets = largest.select("orders").distinct().select("orders", F.inline("orders"))
-        shared = materialize(
-            self._with_partners(order_sets, self._bulk).select("orders", "partner").distinct()
-        )
-        shared_counts = shared.groupBy("orders").agg((F.count("*") - 1).alias("partners"))
-        elsewhere = materialize(
-            stack([self._edges, self._with_partners(others, self._bulk)]).select(*PAIR).distinct()
+        def united(words: DataFrame, owner: str) -> DataFrame:
+            return materialize(words.groupBy(owner, "_word").agg(F.bit_or("_bits").alias("_bits")))
+
+        is_shared = F.col("place") <= SHARED_ORDERS
+        largest = self._bulk.where(is_shared).groupBy("product_key")
+        largest = materialize(largest.agg(F.sort_array(F.collect_list("order_no")).alias("set")))
+        kinds = materialize(largest.groupBy("set").agg(F.min("product_key").alias("kind")))
+        kind_of = materialize(lookup(largest, kinds, "set").drop("set"))
+        of_kinds = self._bulk.where(is_shared).withColumnRenamed("product_key", "kind")
+
+        order_words = materialize(words_of(self._bulk, ["order_id"], "product_key"))
+        shared = united(
+            self._in_blocks(of_kinds.join(kinds, "kind", "left_semi"), order_words, _WORD), "kind"
         )
-        further = lookup(elsewhere, largest, "product_key").transform(
-            lookup, shared, ["orders", "partner"], "left_anti"
+        in_others = self._in_blocks(self._bulk.where(~is_shared), order_words, _WORD)
+        own = united(stack([words_of(self._edges, ["product_key"], "partner"), in_others]), PAIR[0])
+        further = lookup(own, kind_of, "product_key").transform(
+            lookup, shared.withColumnRenamed("_bits", "known"), ["kind", "_word"]
         )
+        shared_counts = shared.groupBy("kind").agg(F.expr("sum(bit_count(_bits)) - 1 AS partners"))
         parts = [
-            lookup(largest, shared_counts, "orders"),
-            further.withColumn("partners", F.lit(1)),
+            lookup(kind_of, shared_counts, "kind"),
+            further.withColumn("partners", F.expr("bit_count(_bits & ~ifnull(known, 0))")),
             totals.drop("partners"),
             self._bulk.withColumn("total_weight", F.col("order_size") - 1),
         ]
@@ -109,60 +172,77 @@ class Baskets:
     @cached_property
     def _edges(self) -> DataFrame:
         """Both directions of each pair in ordinary orders, with their number as ``weight``."""
-        pairs = self._ordinary_pairs().groupBy(*PAIR).agg(F.count("*").alias("weight"))
-        one_way = materialize(pairs)
+        one_way = materialize(self._ordinary_counts().toDF(*PAIR, "weight"))
         return one_way.union(one_way.select("partner", "product_key", "weight"))
 
-    def _ordinary_pairs(self) -> DataFrame:
-        """A row ``product_key < partner`` per ordinary order that holds both."""
-        later = F.slice("products", F.col("position") + 2, F.size("products"))
-        return (
-            self._ordinary.groupBy("order_id")
-            .agg(F.sort_array(F.collect_list("product_key")).alias("products"))
-            .select("products", F.posexplode("products").alias("position", "product_key"))
-            .select("product_key", F.explode(later).alias("partner"))
-        )
+    def _ordinary_counts(self) -> DataFrame:
+        """``product_key < partner`` with their ordinary ``orders_together``."""
+        pairs = pairs_within(self._ordinary, "order_id")
+        return pairs.groupBy(*PAIR).agg(F.count("*").alias("orders_together"))
+
+    def _decisive_lines(self, needed: Column) -> DataFrame:
+        """The bulk lines in which a product must meet any partner of ``needed`` orders in bulk.
 
-    def _set_aside_largest(self, count: int) -> tuple[DataFrame, DataFrame]:
-        """Each product with the array of its ``count`` largest bulk ``orders``; the other lines."""
-        by_size = Window.partitionBy("product_key").orderBy(F.desc("order_size"), "order_id")
-        top = self._bulk.withColumn("place", F.row_number().over(by_size))
-        orders = F.sort_array(F.collect_list(F.struct("order_id", "order_size"))).alias("orders")
-        largest = materialize(top.where(F.col("place") <= count).groupBy("product_key").agg(orders))
-        set_aside = largest.select("product_key", F.inline("orders"))
-        return largest, self._bulk.join(set_aside, LINE, "left_anti")
+        Such a pair shares an order that is not among the ``needed - 1`` largest of either product,
+        so those are left out, and with them all products of too few orders. This is prefix
+        filtering, as in Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
+        Cleaning" (2006).
+        """
+        counted = lookup(self._bulk, self.orders, "product_key")
+        return materialize(counted.where(F.col("place") >= needed).select(*LINE, "orders"))
 
-    def _with_partners(self, holders: DataFrame, lines: DataFrame) -> DataFrame:
-        """Repeat each row of ``holders`` for every ``partner`` that ``lines`` has in its order.
+    def _with_partners(self, holders: DataFrame, lines: DataFrame, *carry: str) -> DataFrame:
+        """Repeat each row of ``holders`` for every ``partner`` that ``lines`` has in its order."""
+        names = {"product_key": "partner"} | {name: f"partner_{name}" for name in carry}
+        return self._in_blocks(holders, lines.withColumnsRenamed(names), list(names.values()))
 
-        An order's products are hashed into blocks of about ordinary size, and the rows are spread
-        by block before they multiply, so no task gets a whole order.
+    def _in_blocks(self, holders: DataFrame, items: DataFrame, columns: list[str]) -> DataFrame:
+        """Repeat each row of ``holders`` for the ``columns`` of all ``items`` of its order.
+
+        An order's items are hashed into blocks of about ordinary size, and the rows are spread by
+        block before they multiply, so no task gets a whole order.
         """
-        blocks = F.ceil(F.col("order_size") / self._block_size)
-        products = lines.groupBy(
-            "order_id", F.pmod(F.xxhash64("product_key"), blocks).alias("block")
-        ).agg(F.collect_list("product_key").alias("products"))
+        block_count = F.ceil(F.count("*") / self._block_size).alias("blocks")
+        counts = materialize(items.groupBy("order_id").agg(block_count))
+        blocks = (
+            lookup(items, counts, "order_id")
+            .groupBy("order_id", F.pmod(F.xxhash64(columns[0]), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct(*columns)).alias("items"))
+        )
         return (
-            holders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .repartition(shuffle_partitions(lines.sparkSession), "order_id", "block")
-            .join(products, ["order_id", "block"])
-            .select(*holders.columns, F.explode("products").alias("partner"))
+            lookup(holders, counts, "order_id", "inner")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .repartition(shuffle_partitions(items.sparkSession), "order_id", "block")
+            .join(blocks, ["order_id", "block"])
+            .select(*holders.columns, F.inline("items"))
         )
 
-    def _add_orders_set_aside(self, counted: DataFrame, largest: DataFrame) -> DataFrame:
-        """Add to each pair the orders holding both products that either of them had set aside."""
-        of_partner = largest.toDF("partner", "partner_orders")
-        suspects = (
-            lookup(counted.select(*PAIR), largest, "product_key", "inner")
-            .transform(lookup, of_partner, "partner", "inner", keys_like=counted)
-            .select(*PAIR, F.inline(F.array_union("orders", "partner_orders")))
-        )
-        holds = self._bulk.select(*LINE)
-        holds_too = holds.toDF("order_id", "partner")
-        confirmed = (
-            lookup(suspects, holds, LINE, "left_semi")
-            .transform(lookup, holds_too, holds_too.columns, "left_semi", keys_like=suspects)
-            .withColumn("orders_together", F.lit(1))
+    def _with_bulk_counts(self, counted: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Add the bulk orders to the counts of pairs, and count those of the ``suspects`` too.
+
+        A product's bulk orders are bits, 64 to a word, and a pair's are the AND of those.
+        """
+        ordered = suspects.where("product_key != partner").select(
+            F.least(*PAIR).alias(PAIR[0]), F.greatest(*PAIR).alias(PAIR[1])
         )
         together = F.sum("orders_together").alias("orders_together")
-        return stack([counted, confirmed]).groupBy(*PAIR).agg(together)
+        pairs = materialize(stack([counted, ordered]).groupBy(*PAIR).agg(together))
+        words = materialize(words_of(self._bulk, ["product_key"], "order_no"))
+        theirs = words.toDF("partner", "_word", "partner_bits")
+        in_bulk = (
+            lookup(pairs.select(*PAIR), words, "product_key", "inner")
+            .transform(lookup, theirs, ["partner", "_word"], "inner")
+            .selectExpr(*PAIR, "bit_count(_bits & partner_bits) AS orders_together")
+        )
+        return stack([pairs, in_bulk]).groupBy(*PAIR).agg(together)
+
+
+def pairs_within(lines: DataFrame, *basket: str | Column) -> DataFrame:
+    """A row ``product_key < partner`` per basket that holds both. Baskets must be bounded."""
+    later = F.slice("products", F.col("position") + 2, F.size("products"))
+    return (
+        lines.groupBy(*basket)
+        .agg(F.sort_array(F.collect_list("product_key")).alias("products"))
+        .select("products", F.posexplode("products").alias("position", "product_key"))
+        .select("product_key", F.explode(later).alias("partner"))
+    )

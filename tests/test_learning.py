@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -95,6 +96,17 @@ def test_segments_are_tight_and_hold_their_nearest_customers(spark, sample_dir,
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_a_segment_comes_with_the_customers_recency_orders_and_sales(spark, tmp_path):
+    lines = [
+        line(1, 1, 1, on=date(2024, 1, 1), net_sales="0.10"),
+        line(1, 1, 2, on=date(2024, 1, 3), net_sales="0.20"),
+        line(2, 2, 1, on=date(2024, 1, 5), net_sales=-7),
+        line(3, 2, 1, on=date(2024, 3, 1), net_sales=2),
+    ]
+    found = learn_customer_segments(spark, write_tables(tmp_path, fact_orders=lines))
+    assert rows_of(found.drop("segment")) == [(1, 58, 1, Decimal("0.30")), (2, 0, 2, -5)]
+
+
 def test_the_forecast_beats_last_years_mean(spark, data_dir):
     means = fetch(
         data_dir,
@@ -157,10 +169,12 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
 
     buyers = Counter(key for own in bought.values() for key in own)
     chart = sorted(buyers, key=lambda key: (-buyers[key], key))
-    chart_hits = sum(
-        len(later[who].intersection([key for key in chart[: len(own) + 10] if key not in own][:10]))
+    best_sellers = {
+        who: [key for key in chart[: len(own) + 10] if key not in own][:10]
         for who, own in bought.items()
-    )
+    }
+    assert np.mean([key not in best_sellers[who] for who, _, key in offers]) >= 0.05
+    chart_hits = sum(len(later[who].intersection(keys)) for who, keys in best_sellers.items())
     assert sum(key in later[who] for who, _, key in offers) > 1.2 * chart_hits
 
 

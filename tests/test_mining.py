@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -83,6 +84,46 @@ def test_orders_of_the_whole_catalogue_are_never_squared(spark):
     ]
 
 
+def brute_force_groups(lines, min_orders, min_percent):
+    orders = Counter(key for _, key in lines)
+    groups = {key: {key} for key in orders}
+    for (one, other), count in count_pairs(lines).items():
+        most = max(orders[one], orders[other])
+        enough = count >= min_orders and 100 * count >= min_percent * most
+        if enough and groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return sorted((key, min(group), len(group)) for key, group in groups.items() if len(group) > 1)
+
+
+@pytest.mark.parametrize("min_percent", [25, 70])
+def test_groups_are_exact_across_bulk_orders(spark, min_percent):
+    lines = mixed_orders()
+    found = Baskets(frame(spark, lines, LINE), max_ordinary_lines=4).linked_groups(2, min_percent)
+    assert rows_of(found) == brute_force_groups(lines, 2, min_percent)
+
+
+def test_half_overlapping_bulk_orders_make_far_fewer_rows_than_their_pairs(spark, monkeypatch):
+    rng, made, in_blocks = Random(3), [], Baskets._in_blocks
+    lines = [(order_id, key) for order_id in range(16) for key in rng.sample(range(1_000), 500)]
+    self_join = 16 * 500**2
+
+    def counting(*arguments):
+        rows = in_blocks(*arguments)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Baskets, "_in_blocks", counting)
+    orders = Baskets(frame(spark, lines, LINE))
+    partners = Counter(key for pair in count_pairs(lines) for key in pair)
+    assert dict(rows_of(orders.partner_counts(), "product_key", "partners")) == partners
+    assert sum(made) < self_join / 30
+
+    made.clear()
+    assert rows_of(orders.linked_groups(3, 5)) == brute_force_groups(lines, 3, 5)
+    assert sum(made) < self_join / 30
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = Random(2).sample(range(1000, 2000), 120)
     edges = [*zip(chain, chain[1:]), *((90, leaf) for leaf in range(50, 90))]
@@ -105,6 +146,8 @@ def test_duplicates_are_found_despite_slips_and_moves(spark):
         (6, "Jonas", "Burger", 222, "Bonn", 1),
         (7, "Xanthe", "Quill", 333, "Lyon", 1),
         (8, "Xanthe", "Quill", 444, "Nice", 1),
+        (9, "Ella", "Voss", 777, "Ulm", 1),
+        (10, "Ela", "Voss", 777, "Ulm", 1),
         (20, "Jonas", "Borgor", 222, "Bonn", 1),
         (21, "Jonas", "Bergen", 555, "Kiel", 1),
         (22, "Ann", "Miller", -1, "", 1),
@@ -114,38 +157,86 @@ def test_duplicates_are_found_despite_slips_and_moves(spark):
         (26, None, "Ng", 666, "Pisa", 1),
         (None, "Al", "Ng", 666, "Pisa", 1),
     ]
-    people += [(1000 + n, "Ann", f"Other{n}", n + 1000, None, 1) for n in range(400)]
-    people += [(2000 + n, f"Other{n}", "Miller", n + 2000, None, 1) for n in range(400)]
+    people += [(1000 + n, "Ann", f"Other{n:03}" * 2, n + 1000, None, 1) for n in range(400)]
+    people += [(2000 + n, f"Other{n:03}" * 2, "Miller", n + 2000, None, 1) for n in range(400)]
     records = [(*person[:5], None, None, person[5]) for person in people]
 
     found = find_duplicates(frame(spark, records, BACKLOG["raw_customers"]))
     shown = ["customer_id", "master_customer_id", "group_size", "match_rule", "city"]
-    assert rows_of(found, *shown) == [
+    assert rows_of(found.where("status = 'CONFIDENT'"), *shown) == [
         (1, 1, 3, "SAME_NAME", "Turin"),
         (2, 1, 3, "SAME_NAME", None),
         (3, 1, 3, "MISSPELT_NAME", "turin"),
         (4, 4, 3, "MISSPELT_NAME", "Bonn"),
         (5, 4, 3, "MISSPELT_NAME", "Bonn"),
         (6, 4, 3, "MISSPELT_NAME", "Bonn"),
-        (7, 7, 2, "RARE_NAME", "Lyon"),
-        (8, 7, 2, "RARE_NAME", "Nice"),
+        (7, 7, 2, "SAME_NAME", "Lyon"),
+        (8, 7, 2, "SAME_NAME", "Nice"),
+        (9, 9, 2, "MISSPELT_NAME", "Ulm"),
+        (10, 9, 2, "MISSPELT_NAME", "Ulm"),
+    ]
+    candidates = found.where("status = 'CANDIDATE'")
+    assert rows_of(candidates, "customer_id", "group_size", "matched_customer_id") == [
+        (21, 1, 4),
+        (22, 1, 23),
+        (23, 1, 22),
+        (24, 1, 25),
+        (25, 1, 24),
     ]
 
 
-def test_a_common_name_matches_in_a_village_but_not_in_a_large_city(spark):
+def test_a_common_name_is_telling_in_a_village_but_not_in_a_city_or_across_countries(spark):
     # People made up for the test. Half the city is called Ann and the other half Miller.
-    people = [(n, "Ann", "Miller", None, "Bigtown" if n < 3 else "Hamlet") for n in range(1, 5)]
-    people += [(1000 + n, "Ann", f"Other{n:03}" * 2, None, "Bigtown") for n in range(100)]
-    people += [(2000 + n, f"Other{n:03}" * 2, "Miller", None, "Bigtown") for n in range(100)]
+    places = [("Bigtown", "Italy")] * 2 + [("Hamlet", "Italy")] * 2 + [("Hamlet", "France")]
+    people = [(n, "Ann", "Miller", None, *place) for n, place in enumerate(places, start=1)]
+    people += [(1000 + n, "Ann", f"Other{n:03}" * 2, None, *places[0]) for n in range(50)]
+    people += [(2000 + n, f"Other{n:03}" * 2, "Miller", None, *places[0]) for n in range(50)]
     found = find_duplicates(frame(spark, people, BACKLOG["raw_customers"]))
-    assert rows_of(found, "customer_id", "master_customer_id") == [(3, 3), (4, 3)]
+    assert rows_of(found, "customer_id", "master_customer_id", "status") == [
+        (1, 1, "CANDIDATE"),
+        (2, 2, "CANDIDATE"),
+        (3, 3, "CONFIDENT"),
+        (4, 3, "CONFIDENT"),
+        (5, 5, "CANDIDATE"),
+    ]
+
+
+@pytest.mark.parametrize("size", [3_000, 30_000])
+def test_planted_duplicates_are_all_linked_at_any_size(spark, size):
+    # People made up for the test. A second id is the first plus ``size``.
+    rng = Random(size)
+    names = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 8))) for _ in range(1_200)]
+
+    def address():
+        postal_code = rng.randrange(2_000)
+        return postal_code, f"Town {postal_code // 10}", "Italy", rng.randrange(1_000)
+
+    given, family = names[:200], names[200:]
+    people = [(n, rng.choice(given), rng.choice(family), *address()) for n in range(size)]
+    changes = ["moved", "misspelt", "moved and misspelt"]
+    planted = {n: rng.choice(changes) for n in range(size // 10)}
+    for n, change in planted.items():
+        _, first_name, last_name, *place = people[n]
+        last_name += "e" * ("misspelt" in change)
+        place = address() if "moved" in change else place
+        people.append((n + size, first_name, last_name, *place))
+
+    found = find_duplicates(frame(spark, people, BACKLOG["raw_customers"])).collect()
+    reach = {row.customer_id: {row.customer_id, *row.linked_customer_ids} for row in found}
+    assert all(reach[n] & reach[n + size] for n in planted)
+
+    merged = [row for row in found if row.master_customer_id != row.customer_id]
+    right = {row.master_customer_id for row in merged if row.customer_id - size == row[1]}
+    assert len(right) > 0.9 * len(merged)
+    assert np.mean([n in right for n, change in planted.items() if change == "misspelt"]) > 0.95
 
 
 def test_stored_customers_of_one_name_and_postal_code_share_a_group(spark, sample_dir):
     data_dir = sample_dir("0.01")
     stored = read_rows(data_dir, "dim_customers")
     found = customer_duplicate_matching(spark, data_dir)
-    masters = dict(rows_of(found, "customer_id", "master_customer_id"))
+    confident = found.where("status = 'CONFIDENT'")
+    masters = dict(rows_of(confident, "customer_id", "master_customer_id"))
 
     alike = defaultdict(list)
     for row in stored:
