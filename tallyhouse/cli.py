@@ -15,10 +15,11 @@ from tallyhouse.plans.errors import LoadRefused
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.plans.replay import RECONCILIATION, step_log
 from tallyhouse.reports.pack import ReportPack
-from tallyhouse.schemas import ENTITIES, FAILED
+from tallyhouse.schemas import ENTITIES, FAILED, GOLD
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import Star, read_table
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.job import BATCH_LIMITS
 
 # The exit status of a load in which a step refused its data. A fault exits with 1.
 EXIT_REFUSED = 3
@@ -38,20 +39,35 @@ WITHIN_WAREHOUSE = {
     "corrections": merge_corrections,
     "quarantine": load_with_quarantine,
 }
+TABLES_OF = {"silver": ENTITIES, "gold": tuple(GOLD)}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.run is _load and arguments.job in FROM_SOURCE and not arguments.source:
-        parser.error(f"loading {arguments.job} needs --source")
-    if arguments.run is _load and arguments.stop_on_error and arguments.job != "all":
-        parser.error("--stop-on-error goes with loading all")
+    if arguments.run is _load and (mistake := _load_mistake(arguments)):
+        parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     return arguments.run(arguments) or 0
 
 
+def _load_mistake(arguments: argparse.Namespace) -> str | None:
+    """What is wrong with a load's combination of options, if anything."""
+    job = arguments.job
+    if arguments.file and (job != "bronze" or arguments.source):
+        return "--file goes with loading bronze, in place of --source"
+    if job in FROM_SOURCE and not (arguments.source or arguments.file):
+        return f"loading {job} needs --source"
+    if arguments.stop_on_error and job != "all":
+        return "--stop-on-error goes with loading all"
+    if unknown := {entity for entity, _ in arguments.file} - set(ENTITIES):
+        return f"there is no entity {min(unknown)}"
+    if unknown := set(arguments.table) - set(TABLES_OF.get(job, ())):
+        return f"loading {job} cannot be limited to {min(unknown)}"
+    return None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -67,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("warehouse", help="the warehouse's root folder")
     load.add_argument("--source", help="where deliveries land, or where the raw_* tables lie")
     load.add_argument("--stop-on-error", action="store_true", help="go no further than a refusal")
+    several = {"action": "append", "default": []}
+    load.add_argument("--table", **several, help="load only this table of silver or gold")
+    load.add_argument(
+        "--file", nargs=2, metavar=("ENTITY", "PATH"), **several, help="load this into bronze"
+    )
 
     adopt = command(_adopt)
     adopt.add_argument("data_dir", help="a folder with the star's three <table>.parquet tables")
@@ -78,6 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("path", help="the folder for the job's tables and checkpoint")
     stream.add_argument("--star", help="where the dimensions are, if not in the inbox")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    batch = stream.add_mutually_exclusive_group()
+    batch.add_argument("--batch-bytes", help="about how many bytes to take per batch")
+    batch.add_argument("--batch-files", help="at most how many files to take per batch")
 
     publish = command(_publish)
     publish.add_argument("data_dir", help=_DATA_DIR_HELP)
@@ -103,17 +127,20 @@ def _parser() -> argparse.ArgumentParser:
 def _load(arguments: argparse.Namespace) -> int:
     """Run a load and show the steps that it logged."""
     warehouse = _warehouse(arguments)
-    last_job = warehouse.audit.last_id("etl_job_run")
     if arguments.stop_on_error:
         # The steps shown below tell of the refusal.
         with suppress(LoadRefused):
             jobs.run_end_to_end(warehouse, arguments.source, stop_on_error=True)
+    elif arguments.file:
+        jobs.run_bronze_files(warehouse, dict(arguments.file))
+    elif arguments.table:
+        WITHIN_WAREHOUSE[arguments.job](warehouse, arguments.table)
     elif arguments.job in FROM_SOURCE:
         FROM_SOURCE[arguments.job](warehouse, arguments.source)
     else:
         WITHIN_WAREHOUSE[arguments.job](warehouse)
 
-    steps = _steps_after(warehouse, last_job)
+    steps = _own_steps(warehouse)
     count, failed = steps.agg(F.count("*"), F.count_if(F.col("step_status") == FAILED)).first()
     steps.show(count, truncate=False)
     return EXIT_REFUSED if failed else 0
@@ -127,7 +154,10 @@ def _adopt(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Let a streaming job catch up with its inbox, or keep it running."""
     spark = build_session(arguments.master)
-    job = STREAM_JOBS[arguments.job](spark, arguments.inbox, arguments.path, arguments.star)
+    limits = dict(zip(BATCH_LIMITS, (arguments.batch_files, arguments.batch_bytes)))
+    options = {name: value for name, value in limits.items() if value}
+    kind = STREAM_JOBS[arguments.job]
+    job = kind(spark, arguments.inbox, arguments.path, arguments.star, **options)
     job.start(arguments.every).awaitTermination()
     for name, table in job.tables.items():
         print(f"{name}: {table.current.row_count} rows")
@@ -178,11 +208,11 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
-def _steps_after(warehouse: Warehouse, job_run_id: int) -> DataFrame:
+def _own_steps(warehouse: Warehouse) -> DataFrame:
     errors = warehouse.audit.read("etl_step_run_error_log").select("step_run_id", "err_message")
     return (
         step_log(warehouse)
-        .where(F.col("job_run_id") > job_run_id)
+        .where(F.col("job_run_id").isin(warehouse.audit.jobs_begun))
         .join(errors, "step_run_id", "left")
         .orderBy("step_run_id")
         .select("delivery_no", "step_name", *RECONCILIATION, "err_message")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.logic import all_of, any_of
+from tallyhouse.functions.logic import all_of, any_null, any_of
 from tallyhouse.operators.joins import hinted_by_size, join_null_safe, lookup
 from tallyhouse.schemas import ROW_HASH, TEXT
 from tallyhouse.sizing import fits_broadcast
@@ -65,9 +65,19 @@ def compare_members(
 def absent_from(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
-    """The rows whose ``keys`` no stored row has. For keys that may be hot, use ``lookup``."""
-    join = join_null_safe if nulls_match else type(rows).join
-    return join(rows, hinted_by_size(stored.select(*keys)), list(keys), "left_anti")
+    """The rows whose ``keys`` no stored row has. For keys that may be hot, use ``lookup``.
+
+    Unless nulls match, a row with a null in its key is absent wherever it goes. Such rows can be
+    many and alike, so they are spread by their content.
+    """
+    known = stored.select(*keys)
+    if nulls_match:
+        return join_null_safe(rows, hinted_by_size(known), keys, "left_anti")
+    if fits_broadcast(known):
+        return rows.join(F.broadcast(known), list(keys), "left_anti")
+    spread = rows.withColumn("_spread", F.expr(f"if({any_null(keys)}, hash(*), 0)"))
+    known = hinted_by_size(known.withColumn("_spread", F.expr(f"int({any_null(keys)})")))
+    return spread.join(known, [*keys, "_spread"], "left_anti").drop("_spread")
 
 
 def upsert(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,7 +85,7 @@ def upsert(stored: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFram
 
     Both sides hold each key once, without nulls. A small delta leaves the stored rows in their
     order. A large one is merged range by range: hashing would scatter each range of keys over all
-    files, and every later change would then have to rewrite them all.
+    files, and every later search for a range would then have to read them all.
     """
     replaced, new = delta.select(*keys), delta.select(*stored.columns)
     if fits_broadcast(replaced):

@@ -6,7 +6,7 @@ Rules are stated in Spark SQL, so a set of them is plain data.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import any_null, any_of
@@ -74,6 +74,23 @@ def run_checks(
     )
 
 
+def row_check_metrics(checks: Sequence[Check], where: str = "true") -> Column:
+    """An aggregate that counts the offenders of every row check, to take while rows are written."""
+    counts = (f"{c.rows_failed(where)} AS {c.name}" for c in checks if isinstance(c, RowCheck))
+    return F.expr(f"struct({', '.join(counts)})")
+
+
+def count_offenders(
+    rows: DataFrame, checks: Sequence[Check], metrics: Row, where: str = "true"
+) -> dict[str, int]:
+    """Complete the rows' ``row_check_metrics`` with the unique checks, from the keys alone."""
+    counts = metrics.asDict()
+    if unique := [check for check in checks if isinstance(check, UniqueCheck)]:
+        surplus = (f"{check.rows_failed(where)} AS {check.name}" for check in unique)
+        counts |= rows.selectExpr(*surplus).collect()[0].asDict()
+    return {check.name: counts[check.name] for check in checks}
+
+
 def failing_rows(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """The rows that fail a check, with their ``failed_checks`` and whether one is ``critical``.
 

@@ -1,4 +1,4 @@
-"""Changing a stored table, at a cost that follows the change and not the table."""
+"""Merging changes into a stored table by rewriting the partitions that they fall into."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import upsert
-from tallyhouse.operators.ordered import clustered
-from tallyhouse.sizing import estimated_bytes
+from tallyhouse.sources.scratch import partition_of
 from tallyhouse.sources.tables import Table
 
-SMALL_PART_BYTES = 128 * 2**20
+# A partition is a range of the first key, since ids rise with time and changes are about recent
+# ones. The ranges wrap around, so that even scattered ids make a bounded number of folders.
+IDS_PER_PARTITION = 1 << 28
+MAX_PARTITIONS = 1024
 
 
 @dataclass(frozen=True)
@@ -37,41 +39,37 @@ def merge_into(
 
     ``rows`` holds each key once, without nulls. ``replaces`` is given the other columns of the new
     and the stored row, as two structs in the column order of ``rows``. Only the stored range of the
-    first key is searched, taken from ``keys_like`` if that is cheaper to read, and only files that
-    hold a replaced row are rewritten.
+    first key is searched, taken from ``keys_like`` if that is cheaper to read.
+
+    Mere inserts are appended. Otherwise Spark rewrites the partitions that hold a change, and with
+    them sorts into partitions whatever has been appended since the last such merge.
     """
     values = F.struct(*(name for name in rows.columns if name not in keys))
     nearby = table.read_range(keys[0], rows if keys_like is None else keys_like)
-    is_new = F.isnull("_file")
+    is_new = F.isnull("_stored")
     changes = (
-        rows.join(nearby.select(*keys, values.alias("_stored"), "_file"), list(keys), "left")
+        rows.join(nearby.select(*keys, values.alias("_stored")), list(keys), "left")
         .where(is_new | replaces(values, F.col("_stored")))
         .withColumn("merge_action", F.when(is_new, "INSERTED").otherwise("UPDATED"))
-        .select(*table.schema.names, "merge_action", "_file")
+        .select(*table.schema.names, "merge_action")
     )
+    partition = F.expr(f"pmod({keys[0]} div {IDS_PER_PARTITION}, {MAX_PARTITIONS})")
+    inserts = F.count_if(F.col("merge_action") == "INSERTED")
 
     def kept(paths: list[str]) -> DataFrame:
         return table.read(paths).withColumn("merge_action", F.lit("KEPT"))
 
-    with table.stage(changes, inserted=F.count_if(is_new), files=F.collect_set("_file")) as delta:
-        touched, untouched = table.split_by_files(set(delta.metrics["files"]))
-        inserted, merged = delta.metrics["inserted"], kept(untouched)
-        if touched:
-            with table.stage(upsert(kept(touched), delta.rows, keys)) as rewritten:
-                table.replace_all_but(untouched, rewritten, inserted, **note)
-            merged = merged.unionByName(rewritten.rows)
-        elif inserted:
+    with table.stage(changes, inserted=inserts, partitions=F.collect_set(partition)) as delta:
+        inserted, stored = delta.metrics["inserted"], table.current.paths
+        if not delta.count:
+            return Merged(kept(stored), inserted=0, updated=0)
+        if inserted == delta.count:
             table.append(delta, **note)
-            merged = merged.unionByName(delta.rows.drop("_file"))
-        return Merged(merged, inserted, updated=delta.count - inserted)
-
+            return Merged(kept(stored).unionByName(delta.rows), inserted, updated=0)
 
-def compact(table: Table) -> None:
-    """Rewrite the small parts that frequent writes leave as one. The rows and the note stay."""
-    stored = table.current
-    sizes = {path: estimated_bytes(table.read([path])) for path in stored.paths}
-    small = [path for path, size in sizes.items() if size < SMALL_PART_BYTES]
-    if len(small) > 1:
-        with table.stage(clustered(table.read(small), *table.schema.names)) as staged:
-            large = [path for path in stored.paths if path not in small]
-            table.replace_all_but(large, staged, growth=0, **stored.note)
+        changed = {None, *map(str, delta.metrics["partitions"])}
+        touched = [path for path in stored if partition_of(path) in changed]
+        untouched = [path for path in stored if partition_of(path) not in changed]
+        with table.stage(upsert(kept(touched), delta.rows, keys), partition) as rewritten:
+            table.replace_all_but(untouched, rewritten, inserted, **note)
+        return Merged(kept(untouched).unionByName(rewritten.rows), inserted, delta.count - inserted)

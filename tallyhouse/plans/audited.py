@@ -8,7 +8,7 @@ take a delivery for loaded that never was. The next run resumes that delivery. W
 
 import logging
 import traceback
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Row
 
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
-from tallyhouse.schemas import FAILED, NO_OPERATION, RUNNING, SUCCESSFUL
+from tallyhouse.schemas import FAILED, NO_OPERATION, PASSED, RUNNING, SUCCESSFUL
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.audit_trail import AuditTrail, now
 from tallyhouse.sources.scratch import Written
@@ -70,7 +70,8 @@ class StepRun:
         self.counts = Counts()
         self.start_time = now()
         self._audit = audit
-        self._ids = {"job_run_id": job_run_id, "step_run_id": audit.next_id("etl_step_run")}
+        step_run_id = audit.next_id("etl_step_run", job_run_id)
+        self._ids = {"job_run_id": job_run_id, "step_run_id": step_run_id}
 
     def publish(
         self, staged: Written, *, replace_all: bool, inserted: int, updated: int = 0, **note: Any
@@ -81,11 +82,15 @@ class StepRun:
         publish(staged, step_run_id=self._ids["step_run_id"], counts=asdict(counts), **note)
         self.counts = counts
 
-    def record_checks(self, results: Iterable[Row]) -> None:
-        """Store the results of quality checks under this job and step."""
+    def record_checks(self, rows_checked: int, offenders: Mapping[str, int]) -> None:
+        """Store under this job and step how many rows failed each quality check."""
         where = {"dq_layer_name": self.step.layer, "dq_table_name": self.step.table}
-        shared = self._ids | where | {"dq_timestamp": now()}
-        self._audit.log("etl_data_quality_check", *(shared | row.asDict() for row in results))
+        shared = self._ids | where | {"dq_timestamp": now(), "rows_checked": rows_checked}
+        results = (
+            {"dq_check_name": name, "rows_failed": rows, "dq_status": FAILED if rows else PASSED}
+            for name, rows in offenders.items()
+        )
+        self._audit.log("etl_data_quality_check", *(shared | result for result in results))
 
     def run(self, stopped_attempts: Sequence[int] = (), stop_on_error: bool = False) -> Any:
         """Log the step, load, log how it ended, and pass on what the load returned.
@@ -160,7 +165,7 @@ class Job:
         self._stop_on_error = stop_on_error
         self._name = f"run_{scope.lower()}"
         self._row = {"job_name": self._name, "job_scope": scope, "delivery_no": delivery_no}
-        self._id = audit.next_id("etl_job_run")
+        self._id = audit.next_job_id()
         self._start_time = now()
 
     def __enter__(self) -> "Job":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
 from tallyhouse.schemas import ENTITIES
-from tallyhouse.sources.delimited import parse_lines, read_lines
+from tallyhouse.sources.delimited import line_number, parse_lines, read_data_lines
 from tallyhouse.sources.landing import Delivery
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,17 +29,18 @@ def full_refresh(delivery: Delivery, run: StepRun) -> None:
     Lines are parsed, judged and staged in one pass, without a shuffle.
     """
     target, paths = run.target, delivery.paths[run.step.table]
-    lines = read_lines(target.spark, paths) if paths else None
+    lines = read_data_lines(target.spark, paths) if paths else None
     if lines is None or not lines.inputFiles():
         raise LoadRefused(ErrorNumber.FILE_MISSING, f"The delivery has no {run.step.table} file.")
 
-    flaw = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
+    flaw = F.expr("if(reason IS NULL, NULL, struct(file_name, split, position, reason))")
     rows = parse_lines(lines, target.schema).select(*target.schema.names, flaw.alias("flaw"))
     with target.stage(rows, malformed=F.count("flaw"), first=F.min("flaw")) as staged:
         if first := staged.metrics["first"]:
+            number = line_number(target.spark, paths, first.file_name, first.split, first.position)
             raise LoadRefused(
                 ErrorNumber.LINE_MALFORMED,
                 f"{staged.metrics['malformed']} of {staged.count} lines are malformed, "
-                f"first line {first.line_no} of {first.file_name}: {first.reason}.",
+                f"first line {number} of {first.file_name}: {first.reason}.",
             )
         run.publish(staged, replace_all=True, inserted=staged.count, delivery_no=delivery.number)

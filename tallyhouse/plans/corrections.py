@@ -14,7 +14,7 @@ from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.merging import merge_into
 from tallyhouse.plans.audited import Counts, StepRun
-from tallyhouse.plans.gold import with_member_keys
+from tallyhouse.plans.gold import silver_version, with_member_keys
 from tallyhouse.plans.jobs import run_fact_load
 from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, required_columns
 from tallyhouse.sources.datasets import read_table
@@ -51,6 +51,7 @@ def latest_versions(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 def _merge(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
     versions = latest_versions(warehouse, orders)
-    merged = merge_into(run.target, versions, FACT_GRAIN, operator.ne, keys_like=orders)
+    note = {"silver_version": silver_version(run.target)}
+    merged = merge_into(run.target, versions, FACT_GRAIN, operator.ne, keys_like=orders, **note)
     run.counts = Counts(None, merged.updated + merged.inserted, merged.updated, merged.inserted)
     return merged.rows

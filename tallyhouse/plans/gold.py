@@ -4,7 +4,7 @@ Parquet enforces no constraints, so every load checks its staged delta before pu
 Rows that were refused come up again in the next run.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import changes
-from tallyhouse.operators.checks import Check, run_checks
+from tallyhouse.operators.checks import count_offenders, row_check_metrics
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import assign_keys, clustered
@@ -96,25 +96,28 @@ def load_dimension(dimension: Dimension, source: Table, run: StepRun) -> None:
     target, stored, key = run.target, run.target.read(), dimension.surrogate_key
     silver = source.current
     run.counts.rows_in_source = silver.row_count
-    if _silver_version(target) == silver.number:
+    if silver_version(target) == silver.number:
         run.counts.rows_to_load = 0
         return
 
     differing = changes.compare_members(
         source.read(), stored, dimension.business_key, dimension.attributes, key
     ).where(F.col("change") != changes.UNCHANGED)
-    is_new, is_applied = F.col("change") == changes.NEW, F.col("change").isin(*dimension.applied)
-    is_update = is_applied & ~is_new
+    is_applied = f"change IN {dimension.applied}"
+    is_new = F.col("change") == changes.NEW
+    is_update = F.expr(is_applied) & ~is_new
+    constraints = rules.CONSTRAINTS[dimension.entity]
     with target.stage(
         conform(differing, target.schema, "change"),
         inserted=F.count_if(is_new),
         updated=F.count_if(is_update),
+        checks=row_check_metrics(constraints, is_applied),
     ) as delta:
         run.counts.rows_to_load = delta.count
         inserted, updated = delta.metrics["inserted"], delta.metrics["updated"]
         if not inserted and not updated:
             return
-        _enforce(delta.rows.where(is_applied), rules.CONSTRAINTS[dimension.entity])
+        _enforce(count_offenders(delta.rows, constraints, delta.metrics["checks"], is_applied))
 
         members = conform(delta.rows.where(is_update), target.schema)
         if inserted:
@@ -138,18 +141,20 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
     silver = source.current
     run.counts.rows_in_source = silver.row_count
 
-    loaded = set(source.version(_silver_version(target)).paths)
+    loaded = set(source.version(silver_version(target)).paths)
     if loaded == set(silver.paths):
         run.counts.rows_to_load = 0
         return
     pending = source.read([path for path in silver.paths if path not in loaded])
     stored = target.read_range("order_id", pending)
     unseen = changes.absent_from(with_member_keys(pending, warehouse), stored, FACT_GRAIN)
-    with target.stage(conform(unseen, target.schema, "customer_id", "product_id")) as delta:
+    lines = conform(unseen, target.schema, "customer_id", "product_id")
+    constraints = [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS]
+    with target.stage(lines, checks=row_check_metrics(constraints)) as delta:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _enforce(delta.rows, [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS])
+        _enforce(count_offenders(delta.rows, constraints, delta.metrics["checks"]))
         append = partial(run.publish, replace_all=False, silver_version=silver.number)
         if delta.count < MIN_LINES_TO_CLUSTER:
             append(delta, inserted=delta.count)
@@ -164,15 +169,13 @@ def with_member_keys(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lookup(keyed, CUSTOMERS.keys_in(warehouse), "customer_id", keys_like=lines)
 
 
-def _silver_version(target: Table) -> int:
+def silver_version(target: Table) -> int:
     """The version of its silver table that a gold table is known to hold completely."""
     return target.current.note.get("silver_version", 0)
 
 
-def _enforce(delta: DataFrame, constraints: list[Check]) -> None:
-    results = run_checks(delta, constraints).collect()
-    broken = {result.dq_check_name: result.rows_failed for result in results if result.rows_failed}
-    if broken:
+def _enforce(offenders: Mapping[str, int]) -> None:
+    if broken := {name: rows for name, rows in offenders.items() if rows}:
         number = ErrorNumber.KEY_REPEATED if "UNIQUE" in broken else ErrorNumber.VALUE_REQUIRED
         counts = ", ".join(f"{name} by {rows}" for name, rows in broken.items())
         raise LoadRefused(number, f"Constraints would be broken: {counts} of the rows.")

@@ -1,6 +1,6 @@
 """What a restart has to know: which deliveries are loaded, and where a job was stopped."""
 
-from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -10,34 +10,34 @@ from tallyhouse.sources.audit_trail import AuditTrail
 
 
 class History:
-    """How far earlier jobs got with each numbered delivery, according to the audit trail."""
+    """How far earlier jobs got with the deliveries of these numbers, according to the audit trail.
 
-    def __init__(self, audit: AuditTrail):
-        self._finished: set[tuple[str, int]] = set()
-        self._attempts: dict[tuple[str, int], list[Row]] = defaultdict(list)
-        if audit.has_rows("etl_job_run"):
-            self._read(audit)
+    Only the jobs are read. Steps are looked up for a delivery that a job was stopped in.
+    """
+
+    def __init__(self, audit: AuditTrail, numbers: Iterable[int | None]):
+        self._audit = audit
+        self._finished: dict[tuple[str, int], bool] = {}
+        numbers = [number for number in numbers if number is not None]
+        if numbers and audit.has_rows("etl_job_run"):
+            in_question = F.col("delivery_no").between(min(numbers), max(numbers))
+            jobs = audit.read("etl_job_run").where(in_question).groupBy("job_scope", "delivery_no")
+            outcomes = jobs.agg(F.bool_or(F.col("job_status") == SUCCESSFUL)).collect()
+            self._finished = {(scope, number): finished for scope, number, finished in outcomes}
 
     def finished(self, scope: str, delivery_no: int | None) -> bool:
-        return (scope, delivery_no) in self._finished
+        return self._finished.get((scope, delivery_no), False)
 
     def attempts(self, scope: str, delivery_no: int | None) -> list[Row]:
         """``step_name, step_run_id, step_status, err_number`` of what stopped jobs had begun."""
-        return self._attempts[scope, delivery_no]
-
-    def _read(self, audit: AuditTrail) -> None:
-        """Collect a row per finished delivery, and the few steps of the unfinished ones."""
-        delivery = ["job_scope", "delivery_no"]
-        jobs = audit.read("etl_job_run").where(F.col("delivery_no").isNotNull())
-        finished = jobs.where(F.col("job_status") == SUCCESSFUL).select(*delivery).distinct()
-        self._finished = {tuple(row) for row in finished.collect()}
-
-        errors = audit.read("etl_step_run_error_log").select("step_run_id", "err_number")
-        steps = (
-            jobs.join(finished, delivery, "left_anti")
-            .join(audit.read("etl_step_run"), "job_run_id")
-            .join(errors, "step_run_id", "left")
-            .select(*delivery, "step_name", "step_run_id", "step_status", "err_number")
+        if (scope, delivery_no) not in self._finished:
+            return []
+        read = self._audit.read
+        return (
+            read("etl_job_run")
+            .where((F.col("job_scope") == scope) & (F.col("delivery_no") == delivery_no))
+            .join(read("etl_step_run"), "job_run_id")
+            .join(read("etl_step_run_error_log").drop("step_status"), "step_run_id", "left")
+            .select("step_name", "step_run_id", "step_status", "err_number")
+            .collect()
         )
-        for step in steps.collect():
-            self._attempts[step.job_scope, step.delivery_no].append(step)

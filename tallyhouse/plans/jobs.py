@@ -15,6 +15,7 @@ from tallyhouse.plans.audited import Job, Step, StepRun
 from tallyhouse.plans.history import History
 from tallyhouse.schemas import ENTITIES, GOLD
 from tallyhouse.sources.backlog import split_backlog
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import Delivery, list_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def run_end_to_end(warehouse: Warehouse, source_dir: str, stop_on_error: bool =
     for job, delivery in _pending(warehouse, "END_TO_END", source_dir, stop_on_error):
         with job:
             job.run(bronze.steps(warehouse, delivery))
-            job.run(silver.steps(warehouse))
+            job.run(silver.steps(warehouse, silver.in_bronze(warehouse)))
             _load_star(job, warehouse)
 
 
@@ -41,16 +42,30 @@ def run_bronze(warehouse: Warehouse, source_dir: str, entities: Sequence[str] =
             job.run(bronze.steps(warehouse, delivery, entities))
 
 
-def run_silver(warehouse: Warehouse) -> None:
-    """Load what bronze holds into silver."""
+def run_bronze_files(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
+    """Load into bronze, for each entity given, the file or the folder of files at its path.
+
+    The files may lie anywhere and have any name. Other entities stay as they are.
+    """
+    found = {entity: Folder(warehouse.spark, path) for entity, path in paths.items()}
+    deliveries = {
+        entity: Delivery(None, place.path, {entity: [place.path] if place.exists() else []})
+        for entity, place in found.items()
+    }
+    with Job(warehouse.audit, "BRONZE") as job:
+        job.run(bronze.steps(warehouse, sent, [entity])[0] for entity, sent in deliveries.items())
+
+
+def run_silver(warehouse: Warehouse, entities: Collection[str] = ENTITIES) -> None:
+    """Load what bronze holds of these entities into silver."""
     with Job(warehouse.audit, "SILVER") as job:
-        job.run(silver.steps(warehouse))
+        job.run(silver.steps(warehouse, silver.in_bronze(warehouse, entities)))
 
 
-def run_gold(warehouse: Warehouse) -> None:
-    """Bring the star up to date with silver."""
+def run_gold(warehouse: Warehouse, tables: Collection[str] = GOLD) -> None:
+    """Bring these tables of the star up to date with silver."""
     with Job(warehouse.audit, "GOLD") as job:
-        _load_star(job, warehouse)
+        _load_star(job, warehouse, tables)
 
 
 def run_backlog(
@@ -61,8 +76,9 @@ def run_backlog(
     Each delivery gets a silver job, then a gold job for the ``gold_tables``, if there are any.
     """
     audit = warehouse.audit
-    history = History(audit)
-    for number, delivery in split_backlog(backlog):
+    deliveries = dict(split_backlog(backlog))
+    history = History(audit, deliveries)
+    for number, delivery in deliveries.items():
         if not history.finished("SILVER", number):
             with Job(audit, "SILVER", number, history.attempts("SILVER", number)) as job:
                 job.run(silver.steps(warehouse, delivery))
@@ -94,7 +110,7 @@ def _pending(
     except Exception:
         with Job(audit, scope):
             raise
-    history = History(audit)
+    history = History(audit, (delivery.number for delivery in deliveries))
     for delivery in deliveries:
         number = delivery.number
         if not history.finished(scope, number):

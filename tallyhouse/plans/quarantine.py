@@ -14,12 +14,13 @@ from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import hinted_by_size, lookup
 from tallyhouse.plans.audited import StepRun
-from tallyhouse.plans.gold import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.gold import CUSTOMERS, PRODUCTS, silver_version
 from tallyhouse.plans.jobs import run_fact_load
 from tallyhouse.quality.rules import REQUIRED_OF_ORDERS
 from tallyhouse.schemas import FACT_GRAIN, FACT_ORDERS, FACT_VALUES, ORDER_IDS, ORDERS
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.scratch import write_scratch
+from tallyhouse.sources.scratch import Written, partition_of, write_scratch
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -38,21 +39,21 @@ def load_with_quarantine(warehouse: Warehouse, orders: DataFrame | None = None)
     of a loaded row.
 
     The quarantine keeps rows as they were sent. Loading a delivery again, say after its missing
-    customers have arrived, replaces its rows there.
+    customers have arrived, replaces its rows there and no others. A delivery without a number,
+    which counts as 0, is known by its content.
     """
     load = partial(_load, warehouse, warehouse.read("raw_orders") if orders is None else orders)
     return run_fact_load(warehouse, "salvage", load)
 
 
 def _load(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
-    written = write_scratch(_judge(warehouse, orders), deliveries=F.collect_set("delivery_no"))
+    written = write_scratch(
+        _judge(warehouse, orders),
+        deliveries=F.collect_set("delivery_no"),
+        unnumbered=F.sum(F.when(F.col("delivery_no") == 0, F.col("checksum"))),
+    )
     judged, run.counts.rows_in_source = written.rows, written.count
-
-    quarantine = warehouse.quarantine
-    flawed = judged.where(F.col("reason").isNotNull()).select("sent.*", "delivery_no", "reason")
-    others = quarantine.read().where(~F.col("delivery_no").isin(written.metrics["deliveries"]))
-    with quarantine.stage(others.unionByName(flawed)) as staged:
-        quarantine.replace(staged)
+    _set_aside(written, warehouse.quarantine)
 
     # Of several rows for a line, that of the earliest delivery and then the lowest customer loads.
     firsts = (
@@ -63,21 +64,43 @@ def _load(warehouse: Warehouse, orders: DataFrame, run: StepRun) -> DataFrame:
     )
     with run.target.stage(conform(firsts, FACT_ORDERS, "row_id")) as loaded:
         run.counts.rows_to_load = loaded.count
-        run.publish(loaded, replace_all=False, inserted=loaded.count)
+        marks = loaded.rows.select("row_id", F.lit(True).alias("is_loaded"))
+        if loaded.count:
+            note = {"silver_version": silver_version(run.target)}
+            run.publish(loaded, replace_all=False, inserted=loaded.count, **note)
+        else:
+            # The staged folder is about to go, and the zero limit keeps it from being read.
+            marks = marks.limit(0)
 
     outcome = F.coalesce(
         "reason",
         F.when(F.col("is_stored"), "ALREADY_LOADED").when(F.col("is_loaded"), "LOADED"),
         F.lit("REPEAT"),
     )
-    marks = loaded.rows.select("row_id", F.lit(True).alias("is_loaded"))
     return judged.join(hinted_by_size(marks), "row_id", "left").select(
         "delivery_no", *ORDER_IDS, outcome.alias("outcome")
     )
 
 
+def _set_aside(judged: Written, quarantine: Table) -> None:
+    """Give each judged delivery a new partition of the quarantine, with its flawed rows."""
+    unnumbered = f"unnumbered_{judged.metrics['unnumbered']}"
+    names = {str(number) if number else unnumbered for number in judged.metrics["deliveries"]}
+    stored = quarantine.current.paths
+    outdated = [path for path in stored if partition_of(path) in names]
+    flawed = judged.rows.where("reason IS NOT NULL").select("sent.*", "delivery_no", "reason")
+    partition = F.expr(f"if(delivery_no = 0, '{unnumbered}', string(delivery_no))")
+    with quarantine.stage(flawed, partition) as staged:
+        if outdated:
+            others = [path for path in stored if path not in outdated]
+            growth = staged.count - quarantine.read(outdated).count()
+            quarantine.replace_all_but(others, staged, growth)
+        elif staged.count:
+            quarantine.append(staged)
+
+
 def _judge(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    """Each row cleaned and keyed, with a ``row_id``, any ``reason`` and ``is_stored``."""
+    """Each row cleaned and keyed, with ``row_id, checksum, reason, is_stored``."""
     fact = warehouse.gold["fact_orders"].read_range("order_id", orders)
     stored = fact.select(*FACT_GRAIN, F.lit(True).alias("is_stored"))
     keyed = (
@@ -94,7 +117,7 @@ def _judge(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     )
     return (
         cleanse_orders(keyed.withColumn("sent", F.struct(*ORDERS.names)))
-        .withColumn("reason", reason)
+        .withColumns({"reason": reason, "checksum": F.xxhash64("sent").cast("decimal(20)")})
         .withColumn("sent", F.when(F.col("reason").isNotNull(), F.col("sent")))
         .withColumn("row_id", F.monotonically_increasing_id())
     )

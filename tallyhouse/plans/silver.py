@@ -5,16 +5,16 @@ see the delta alone, so a key sent twice passes if one copy is stored already; t
 ``tallyhouse.quality.deliveries`` check whole deliveries.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.text import row_hash
 from tallyhouse.operators.changes import hash_delta, upsert
-from tallyhouse.operators.checks import run_checks
+from tallyhouse.operators.checks import count_offenders, row_check_metrics
 from tallyhouse.operators.cleansing import CLEANSERS, cleanse_orders
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import lookup
@@ -23,16 +23,21 @@ from tallyhouse.plans.errors import BLOCKED, ErrorNumber, LoadRefused
 from tallyhouse.quality.rules import CHECKS
 from tallyhouse.schemas import CREATE_DATE, LINE_VERSION, ROW_HASH
 from tallyhouse.sources.backlog import Sent
+from tallyhouse.sources.scratch import Written
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def steps(warehouse: Warehouse, delivery: Mapping[str, Sent] | None = None) -> list[Step]:
-    """The silver loads of the bronze tables as they stand, or of bronze rows given per entity."""
-    if delivery is None:
-        delivery = {
-            entity: Sent(table.read(), table.current.row_count)
-            for entity, table in warehouse.bronze.items()
-        }
+def in_bronze(warehouse: Warehouse, entities: Iterable[str] = schemas.ENTITIES) -> dict[str, Sent]:
+    """The bronze tables of these entities as they stand."""
+    tables = {entity: warehouse.bronze[entity] for entity in entities}
+    return {
+        entity: Sent(table.read(), table.current.row_count, table.current.number)
+        for entity, table in tables.items()
+    }
+
+
+def steps(warehouse: Warehouse, delivery: Mapping[str, Sent]) -> list[Step]:
+    """The silver loads of bronze rows, given per entity."""
     return [
         Step(
             "silver",
@@ -55,11 +60,12 @@ def upsert_members(sent: Sent, run: StepRun) -> None:
     changes = hash_delta(hashed, stored, key, CREATE_DATE).withColumn(
         CREATE_DATE, F.coalesce(CREATE_DATE, _load_time(run))
     )
-    with target.stage(conform(changes, target.schema, "is_new"), new=F.count_if("is_new")) as delta:
+    metrics = {"new": F.count_if("is_new"), "checks": row_check_metrics(CHECKS[entity])}
+    with target.stage(conform(changes, target.schema, "is_new"), **metrics) as delta:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _gate(run, delta.rows)
+        _gate(run, delta)
 
         inserted = delta.metrics["new"]
         updated = delta.count - inserted
@@ -73,10 +79,14 @@ def upsert_members(sent: Sent, run: StepRun) -> None:
 def append_order_lines(sent: Sent, run: StepRun) -> None:
     """Append the line versions not seen before. One unreadable line refuses the whole delivery.
 
-    Unreadable lines are staged too, seen or not, so that every line is converted only once.
+    Unreadable lines are staged too, seen or not, so that every line is converted only once. A
+    bronze version that has been appended cannot hold anything new, and is not read again.
     """
     target = run.target
     run.counts.rows_in_source = sent.count
+    if sent.version and target.current.note.get("bronze_version") == sent.version:
+        run.counts.rows_to_load = 0
+        return
 
     # The four numbers say as much as their hash in half the bytes.
     stored = target.read_range("order_id", sent.rows).selectExpr(*LINE_VERSION, "true AS seen")
@@ -87,7 +97,8 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         .withColumns({ROW_HASH: row_hash(LINE_VERSION), CREATE_DATE: _load_time(run)})
         .transform(conform, target.schema, "converted")
     )
-    with target.stage(lines, readable=F.count_if("converted")) as delta:
+    metrics = {"readable": F.count_if("converted"), "checks": row_check_metrics(CHECKS["orders"])}
+    with target.stage(lines, **metrics) as delta:
         if unreadable := delta.count - delta.metrics["readable"]:
             raise LoadRefused(
                 ErrorNumber.VALUE_UNREADABLE,
@@ -96,16 +107,17 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         run.counts.rows_to_load = delta.count
         if not delta.count:
             return
-        _gate(run, delta.rows)
-        run.publish(delta, replace_all=False, inserted=delta.count)
+        _gate(run, delta)
+        run.publish(delta, replace_all=False, inserted=delta.count, bronze_version=sent.version)
 
 
-def _gate(run: StepRun, delta: DataFrame) -> None:
+def _gate(run: StepRun, delta: Written) -> None:
     """Record the checks of a delta, then refuse it if a critical one failed."""
     entity = run.step.table
-    results = run_checks(delta, CHECKS[entity]).collect()
-    run.record_checks(results)
-    if failed := [check.dq_check_name for check in results if check.critical and check.rows_failed]:
+    offenders = count_offenders(delta.rows, CHECKS[entity], delta.metrics["checks"])
+    run.record_checks(delta.count, offenders)
+    critical = [check.name for check in CHECKS[entity] if check.critical]
+    if failed := [name for name in critical if offenders[name]]:
         raise LoadRefused(BLOCKED[entity], f"Critical checks failed: {', '.join(failed)}.")
 
 

@@ -2,12 +2,16 @@
 
 A job adds a few rows at a time, and must be able to log a failure when no executor is left. So
 rows are appended as small JSON Lines files, which Spark reads back as tables.
+
+Jobs may overlap, also across processes. Each claims the next job id by creating a file of that
+name, and numbers its other rows within a block of ids that follows from it.
 """
 
 import json
-import threading
 import uuid
+from collections import Counter
 from datetime import UTC, datetime
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,8 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import AUDIT
 from tallyhouse.sources.files import Folder
 
-FIRST_ID = 1001
+FIRST_JOB_ID = 1001
+IDS_PER_JOB = 1000
 
 
 def now() -> datetime:
@@ -31,8 +36,10 @@ class AuditTrail:
         self.spark = spark
         self.path = path
         self._folders = {table: Folder(spark, f"{path}/{table}") for table in AUDIT}
-        self._last_ids: dict[str, int] = {}
-        self._lock = threading.Lock()
+        self._job_ids = Folder(spark, f"{path}/job_ids")
+        self._ids_used: Counter[tuple[str, int]] = Counter()
+        self._lock = Lock()
+        self.jobs_begun: list[int] = []
 
     def read(self, table: str) -> DataFrame:
         """One row per id. Jobs and steps are logged when they open and close; the latter wins."""
@@ -48,23 +55,33 @@ class AuditTrail:
     def has_rows(self, table: str) -> bool:
         return self._folders[table].exists()
 
-    def last_id(self, table: str) -> int:
-        """The greatest id given out so far. The stored rows are consulted only the first time."""
-        if table not in self._last_ids and self.has_rows(table):
-            self._last_ids[table] = self.read(table).agg(F.max(AUDIT[table].names[0])).first()[0]
-        return self._last_ids.get(table) or FIRST_ID - 1
+    def next_job_id(self) -> int:
+        """An id that no other job has or will get. It is added to ``jobs_begun``."""
+        job_id = self._job_ids.last_number(str, max(self.jobs_begun, default=FIRST_JOB_ID - 1)) + 1
+        logged = 0
+        if job_id == FIRST_JOB_ID and self.has_rows("etl_job_run"):
+            # A trail that came without its claims gets them now.
+            logged = self.read("etl_job_run").agg(F.max("job_run_id")).first()[0] or 0
+        while not self._job_ids.claim(str(job_id)) or job_id <= logged:
+            job_id += 1
+        self.jobs_begun.append(job_id)
+        return job_id
 
-    def next_id(self, table: str) -> int:
-        """An id that no row of ``table`` has yet."""
+    def next_id(self, table: str, job_run_id: int) -> int:
+        """An id for a row of this job that no row of ``table`` has yet."""
         with self._lock:
-            self._last_ids[table] = self.last_id(table) + 1
-            return self._last_ids[table]
+            self._ids_used[table, job_run_id] += 1
+            used = self._ids_used[table, job_run_id]
+        if used >= IDS_PER_JOB:
+            raise OverflowError(f"Job {job_run_id} has used up its ids for {table}")
+        return job_run_id * IDS_PER_JOB + used
 
     def log(self, table: str, *rows: dict[str, Any]) -> None:
-        """Append ``rows`` all at once. Those that come without an id get the next one."""
+        """Append ``rows`` all at once. Those that come without an id get the next of their job."""
         id_column = AUDIT[table].names[0]
         numbered = [
-            row if id_column in row else {id_column: self.next_id(table), **row} for row in rows
+            row if id_column in row else {id_column: self.next_id(table, row["job_run_id"]), **row}
+            for row in rows
         ]
         text = "".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in numbered)
         self._folders[table].add_text(f"{numbered[0][id_column]}-{uuid.uuid4().hex}.json", text)

@@ -15,10 +15,11 @@ MAX_ROWS_PER_SPLIT = 5_000_000
 
 @dataclass(frozen=True)
 class Sent:
-    """The bronze rows of one entity in one delivery, and how many they are."""
+    """The bronze rows of one entity in one delivery, their number, and any version they are of."""
 
     rows: DataFrame
     count: int
+    version: int | None = None
 
     def spread(self) -> DataFrame:
         """The rows, on as many cores as they can keep busy.

@@ -4,6 +4,9 @@ Spark's CSV reader skips blank lines, accepts integers such as '+7' and cannot s
 stands. The loads must refuse such lines and point at them, so files are read as text.
 """
 
+from copy import copy
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,17 +15,50 @@ from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.schemas import INT, LONG, TEXT, max_length, text_columns
+from tallyhouse.sizing import most_splits
 
 SEPARATOR = ";"
+MAX_SPLITS_TO_BROADCAST = 50_000
+# The low bits of ``monotonically_increasing_id``, which count the rows of a task.
+ROW_IN_TASK = (1 << 33) - 1
+
+
+def read_data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_name, split, position, line_text`` of every line but the headers, in a single scan.
+
+    ``split`` is the byte at which the line's split starts, and ``position`` counts from 0 within
+    that split. So a header is the line at which both are 0.
+    """
+    lines = _one_split_per_task(spark).read.text(paths, recursiveFileLookup=True)
+    return lines.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        f"monotonically_increasing_id() & {ROW_IN_TASK} AS position",
+        "value AS line_text",
+    ).where("split > 0 OR position > 0")
+
+
+def line_number(
+    spark: SparkSession, paths: list[str], file_name: str, split: int, position: int
+) -> int:
+    """The number in its file of a line that ``read_data_lines`` found under the same paths."""
+    if not split:
+        return position + 1
+    lines = _one_split_per_task(spark).read.text(paths, recursiveFileLookup=True)
+    file = F.col("_metadata")
+    earlier = lines.where((file["file_path"] == file_name) & (file["file_block_start"] < split))
+    return earlier.count() + position + 1
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``file_name, line_no, line_text`` of every line of the text files at or under ``paths``.
 
-    Large files are read in parallel splits and no line is shuffled. A first scan counts the lines
-    of each split; the second adds the lines before a split to each position within it.
+    Large files are read in parallel splits. A first scan counts the lines of each split; the second
+    adds the lines before a split to each position within it. Up to several terabytes, no line is
+    shuffled for that. Where the numbers are not needed, use ``read_data_lines``.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+    files = spark.read.text(paths, recursiveFileLookup=True)
+    lines = files.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
@@ -33,14 +69,15 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines"
     offsets = splits.selectExpr("file_name", "split", f"{lines_before} - first_position AS shift")
-    # One short row per split: no larger than the list of splits that Spark holds to plan the scan.
-    return lines.join(F.broadcast(offsets), ["file_name", "split"], "left").selectExpr(
+    if most_splits(files) <= MAX_SPLITS_TO_BROADCAST:
+        offsets = F.broadcast(offsets)
+    return lines.join(offsets, ["file_name", "split"], "left").selectExpr(
         "file_name", "position + shift + 1 AS line_no", "line_text"
     )
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Drop the headers; add the typed columns of ``schema`` and a ``reason`` to each other line.
+    """Add the typed columns of ``schema`` and a ``reason``. Lines numbered 1 are headers, and go.
 
     Quotes and spaces are data and an empty field is null. ``reason`` is null for a well-formed
     line, else the first that applies of FIELD_COUNT, BAD_INTEGER and TOO_LONG.
@@ -56,9 +93,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = f"""CASE WHEN size(fields) != {len(schema)} THEN 'FIELD_COUNT'
                       WHEN {bad_integer} THEN 'BAD_INTEGER'
                       WHEN {too_long} THEN 'TOO_LONG' END"""
+    data_lines = lines.where("line_no != 1") if "line_no" in lines.columns else lines
     return (
-        lines.where("line_no != 1")
-        .transform(with_columns_once, {"fields": F.split("line_text", SEPARATOR)})
+        data_lines.transform(with_columns_once, {"fields": F.split("line_text", SEPARATOR)})
         .transform(with_columns_once, values)
         .withColumn("reason", F.expr(reason))
         .drop("fields")
@@ -79,3 +116,19 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     judged = parse_lines(lines.where(~F.col("line_text").rlike(rf"^{plain}\z")), schema)
     return judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
+
+
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session like this one that never packs several files into a task."""
+    return _unpacked_twin(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
+@lru_cache(maxsize=4)
+def _unpacked_twin(spark: SparkSession, split_bytes: str) -> SparkSession:
+    twin = copy(spark)
+    twin._jsparkSession = spark._jsparkSession.cloneSession()
+    settings = twin._jsparkSession.conf()
+    # If opening a file costs as much as a task may take, nothing fits into the task after it.
+    settings.set("spark.sql.files.openCostInBytes", split_bytes)
+    settings.unset("spark.sql.files.maxPartitionNum")
+    return twin

@@ -4,7 +4,9 @@ They go through the session's Hadoop file systems, so they reach whatever Spark
 """
 
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,34 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._entry(""))
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of the files that are numbered on from ``known`` without a gap.
+
+        It is found in doubling strides, without listing the folder.
+        """
+        number, stride = known, 1
+        while stride:
+            if self.has(name_of(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
+    def claim(self, name: str) -> bool:
+        """Create an empty file. Of all who try, at whatever time, one gets true."""
+        entry = self._entry(name)
+        if self.path.startswith("file:"):
+            # Hadoop's local file system looks first and creates afterwards.
+            self.create()
+            return getattr(self.spark._jvm, "java.io.File")(entry.toUri()).createNewFile()
+        try:
+            self._fs.create(entry, False).close()
+        except Py4JJavaError:
+            if not self.has(name):
+                raise
+            return False
+        return True
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

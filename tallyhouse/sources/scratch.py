@@ -3,7 +3,9 @@
 A written table cuts the lineage, outlives any executor, and gives the optimizer a true size.
 """
 
+import re
 import tempfile
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +13,44 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+PARTITION = "partition"
 
 
 class Written:
     """Rows written once as Parquet, so that counting, checking and loading all see the same rows.
 
     ``count`` and the aggregates named in ``metrics`` are taken during the write. That is the last
-    stage of its job, where Spark counts each task once however often it is retried.
+    stage of its job, where Spark counts each task once however often it is retried. ``paths`` are
+    the folders that hold the rows: one, or one for each value of ``partition``.
     """
 
-    def __init__(self, rows: DataFrame, folder: NewFolder, **metrics: Column):
+    def __init__(
+        self, rows: DataFrame, folder: NewFolder, partition: Column | None = None, **metrics: Column
+    ):
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in metrics.items()]
         observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
-        observed.write.mode("append").parquet(folder.path)
+        if partition is None:
+            observed.write.mode("append").parquet(folder.path)
+            self.paths = [folder.path]
+        else:
+            writer = observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
+            writer.mode("append").parquet(folder.path)
+            self.paths = list(filter(partition_of, (f"{folder.path}/{n}" for n in folder.names())))
         self.folder = folder
         self.metrics = observation.get
         self.count: int = self.metrics.pop("count")
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._reader.parquet(*self.paths or [self.folder.path])
+
+
+def partition_of(path: str) -> str | None:
+    """The value, as text, whose partition this folder is; None for any other folder."""
+    named = re.search(rf"/{PARTITION}=([^/]*)\Z", path)
+    return named and named[1]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:

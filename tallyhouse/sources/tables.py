@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all: write, audit, publish.
 
 Rows are staged in a new folder, checked there, and published by adding a small numbered file that
-lists the paths making up the table. Nothing is overwritten, so a failed load leaves the old rows
+lists the folders making up the table. Nothing is overwritten, so a failed load leaves the old rows
 and a running report keeps the state it started with. Of two writers at a time, the slower fails.
 """
 
@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,10 @@ class Version:
     row_count: int = 0
     note: dict[str, Any] = field(default_factory=dict)
 
+    def uses(self, folder: str) -> bool:
+        """Whether the folder, or a partition in it, holds rows of this version."""
+        return any(f"{path}/".startswith(f"{folder}/") for path in self.paths)
+
 
 class Table:
     """A table with a declared schema, stored under ``path``. It starts out empty.
@@ -49,7 +52,6 @@ class Table:
         self.path = Folder(spark, path).path
         self.schema = schema
         self._versions = Folder(spark, f"{path}/versions")
-        self._published: list[NewFolder] = []
 
     @cached_property
     def current(self) -> Version:
@@ -72,17 +74,14 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_range(self, column: str, like: DataFrame) -> DataFrame:
-        """The rows that may agree with one of ``like`` in ``column``, each with its ``_file``.
+        """The rows that may agree with one of ``like`` in ``column``.
 
         Of a large table, only the range that ``like`` spans is read. Order ids rise with time and
         deliveries are about recent orders, so the scan skips most of a long history. If ``like`` is
         short, as a micro-batch is, the rest is cut down to its very values before any shuffle.
         """
-        if not self.current.paths:
-            return self.read().selectExpr("*", "string(NULL) AS _file")
-        stored = self.read()
-        rows = stored.selectExpr("*", "_metadata.file_name AS _file")
-        if fits_broadcast(stored):
+        rows = self.read()
+        if not self.current.paths or fits_broadcast(rows):
             return rows
         lowest, highest, count = like.agg(F.min(column), F.max(column), F.count("*")).first()
         nearby = rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
@@ -91,44 +90,32 @@ class Table:
         return nearby.join(F.broadcast(like.select(column)), column, "left_semi")
 
     @contextmanager
-    def stage(self, rows: DataFrame, **metrics: Column) -> Iterator[Written]:
+    def stage(
+        self, rows: DataFrame, partition: Column | None = None, **metrics: Column
+    ) -> Iterator[Written]:
         """Write ``rows`` beside the table. They are dropped again unless the block publishes them.
 
         The rows may carry working columns; readers of the table see the declared ones only.
         """
         folder = NewFolder(self.spark, f"{self.path}/data", "rows")
         try:
-            yield Written(rows, folder, **metrics)
+            yield Written(rows, folder, partition, **metrics)
         finally:
-            if folder.path in self.current.paths or folder.path in self._latest().paths:
-                self._published.append(folder)
-            else:
+            if not (self.current.uses(folder.path) or self._latest().uses(folder.path)):
                 folder.discard()
 
     def replace(self, staged: Written, **note: Any) -> None:
         """Publish the staged rows in place of all stored ones."""
-        self._publish([staged.folder.path], staged.count, note)
+        self._publish(staged.paths, staged.count, note)
 
     def append(self, staged: Written, **note: Any) -> None:
         """Publish the staged rows after the stored ones, which are not rewritten."""
         stored = self.current
-        self._publish([*stored.paths, staged.folder.path], stored.row_count + staged.count, note)
-
-    def split_by_files(self, file_names: set[str]) -> tuple[list[str], list[str]]:
-        """The paths of the data files of these names, and paths that cover all other rows."""
-        if not file_names:
-            return [], self.current.paths
-        named, others = [], []
-        for path in self.current.paths:
-            files = [_plain(file) for file in self.read([path]).inputFiles()]
-            hits = {file for file in files if file.rpartition("/")[2] in file_names}
-            named += sorted(hits)
-            others += [file for file in files if file not in hits] if hits else [path]
-        return named, others
+        self._publish([*stored.paths, *staged.paths], stored.row_count + staged.count, note)
 
     def replace_all_but(self, kept: list[str], staged: Written, growth: int, **note: Any) -> None:
-        """Publish the staged rows in place of the ``growth`` fewer outside the ``kept`` paths."""
-        self._publish([*kept, staged.folder.path], self.current.row_count + growth, note)
+        """Publish the staged rows in place of the ``growth`` fewer outside the ``kept`` folders."""
+        self._publish([*kept, *staged.paths], self.current.row_count + growth, note)
 
     def clone_from(self, path: str) -> None:
         """Start as a copy of the Parquet table at ``path``, sharing its files.
@@ -142,25 +129,11 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The data folders that the current version has no rows in, including any being staged."""
         data = Folder(self.spark, f"{self.path}/data")
-        used = {part for path in self.current.paths for part in path.split("/")[-2:]}
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
-
-    def release_replaced(self) -> list[NewFolder]:
-        """Hand over the folders that this object published and the table no longer uses."""
-        unused = set(self.unused_folders())
-        released = [folder for folder in self._published if folder.path in unused]
-        self._published = [folder for folder in self._published if folder.path not in unused]
-        return released
+        folders = (f"{data.path}/{name}" for name in data.names())
+        return [folder for folder in folders if not self.current.uses(folder)]
 
     def _latest(self) -> Version:
-        """The latest published version, found in doubling strides however many there are."""
-        number, stride = 0, 1
-        while stride:
-            if self._versions.has(_file_name(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return self.version(number)
+        return self.version(self._versions.last_number(_file_name))
 
     def _publish(self, paths: list[str], row_count: int, note: dict[str, Any]) -> None:
         version = Version(self.current.number + 1, paths, row_count, note)
@@ -172,10 +145,5 @@ class Table:
         self.current = version
 
 
-def _plain(uri: str) -> str:
-    """A file's URI as a path of the form that folders have."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

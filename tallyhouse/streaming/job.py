@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.merging import compact, merge_into
+from tallyhouse.operators.merging import merge_into
 from tallyhouse.sources.datasets import Star
-from tallyhouse.sources.files import NewFolder
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
-BATCHES_BETWEEN_TIDYING = 25
+# The options of Spark's file source that size a batch, and what holds if neither is given.
+BATCH_LIMITS = ("maxFilesPerTrigger", "maxBytesPerTrigger")
+DEFAULT_LIMIT = {"maxFilesPerTrigger": "10000"}
 
 
 class Batch:
@@ -49,16 +50,17 @@ class Batch:
         replaces: Callable[[Column, Column], Column],
         keys_like: DataFrame,
     ) -> None:
-        if not self._is_in(table):
+        if not self.is_in(table):
             merge_into(table, rows, keys, replaces, keys_like=keys_like, batch_id=self.id)
 
     def _write(self, table: Table, rows: DataFrame, publish: Callable, even_if_empty: bool) -> None:
-        if not self._is_in(table):
+        if not self.is_in(table):
             with table.stage(conform(rows, table.schema)) as staged:
                 if staged.count or even_if_empty:
                     publish(staged, batch_id=self.id)
 
-    def _is_in(self, table: Table) -> bool:
+    def is_in(self, table: Table) -> bool:
+        """Whether this batch has written the table already."""
         return table.current.note.get("batch_id") == self.id
 
 
@@ -67,7 +69,7 @@ class StreamJob(ABC):
 
     Its ``tables`` and its checkpoint lie under ``path``, from where it resumes. Dimensions are read
     from the data folder ``star_dir``, by default the inbox. ``options`` go to Spark's file source,
-    such as ``maxFilesPerTrigger``.
+    such as ``maxBytesPerTrigger``.
     """
 
     SCHEMAS: ClassVar[Mapping[str, StructType]]
@@ -89,8 +91,7 @@ class StreamJob(ABC):
             for name, schema in self.SCHEMAS.items()
         }
         self._star_dir = star_dir or inbox
-        self._options = options
-        self._expiring: list[NewFolder] = []
+        self._options = options if options.keys() & BATCH_LIMITS else DEFAULT_LIMIT | options
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -135,14 +136,3 @@ class StreamJob(ABC):
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         self.store(Batch(rows, batch_id))
-        if (batch_id + 1) % BATCHES_BETWEEN_TIDYING == 0:
-            self._tidy()
-
-    def _tidy(self) -> None:
-        """Compact the tables. What this run wrote and replaced goes one turn later, for readers."""
-        for folder in self._expiring:
-            folder.discard()
-        self._expiring = []
-        for table in self.tables.values():
-            compact(table)
-            self._expiring += table.release_replaced()

@@ -10,8 +10,10 @@ from tallyhouse.functions.logic import any_null
 from tallyhouse.functions.text import row_hash
 from tallyhouse.operators.changes import absent_from
 from tallyhouse.operators.columns import merge_on, stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import hinted_by_size, lookup
+from tallyhouse.operators.merging import merge_into
 from tallyhouse.schemas import LINE_VERSION, ORDER_IDS, ORDERS, ROW_HASH, required, schema_of
+from tallyhouse.sources.scratch import Written, write_scratch
 from tallyhouse.streaming.job import Batch, StreamJob
 
 VERSIONS = schema_of(*(schemas.SILVER["orders"][name] for name in (*LINE_VERSION, ROW_HASH)))
@@ -46,6 +48,8 @@ class OrdersAwaitingCustomers(StreamJob):
 
     A customer is known by being in ``dim_customers`` or by arriving on the customer stream. Both
     streams may run out of order: an earlier delivery corrects the stored number.
+
+    A batch looks its customers up once, and rewrites the held lines only if some can go.
     """
 
     SCHEMAS = {"released": LINES, "held": LINES, "listings": LISTINGS}
@@ -59,20 +63,43 @@ class OrdersAwaitingCustomers(StreamJob):
 
     def store(self, batch: Batch) -> None:
         released, held, listings = operator.itemgetter("released", "held", "listings")(self.tables)
+        if batch.is_in(held):
+            return
         listed = batch.rows.where(F.isnotnull("listed_delivery"))
         earliest = listed.groupBy("customer_id").agg(
             F.min("listed_delivery").alias("listed_delivery")
         )
         batch.merge(listings, earliest, ["customer_id"], operator.lt, keys_like=listed)
 
-        waiting = stack([batch.rows.where(F.isnotnull("first_delivery")), held.read()])
-        lines = waiting.groupBy(*ORDER_IDS).agg(F.min("first_delivery").alias("first_delivery"))
-        known = self._known_customers().select("customer_id")
-        ready = lookup(lines, known, "customer_id", "left_semi", keys_like=waiting)
-        unknown = lookup(lines, known, "customer_id", "left_anti", keys_like=waiting)
+        arrived = batch.rows.where(F.isnotnull("first_delivery")).select(*LINES.names)
+        unknown = self._unknown_customers(stack([arrived, held.read()]))
+        waiting = stack([arrived.withColumn("is_new", F.lit(True)), held.read()])
+        # Held lines whose customer is still unknown drop out here, before anything is shuffled.
+        moving = lookup(waiting, unknown.rows, "customer_id").where("is_new OR is_unknown IS NULL")
+        ready = F.isnull("is_unknown")
+        lines = write_scratch(
+            moving.groupBy(*ORDER_IDS, "is_unknown").agg(
+                F.min("first_delivery").alias("first_delivery"),
+                F.bool_or(F.isnull("is_new")).alias("was_held"),
+            ),
+            ready=F.count_if(ready),
+            freed=F.count_if("was_held"),
+        )
+        to_release = lines.rows.where(ready).select(LINES.names)
+        to_hold = lines.rows.where(~ready).select(LINES.names)
+
         # Releasing comes first: a stop between the two writes then leaves no line in neither table.
-        batch.merge(released, ready, ORDER_IDS, operator.lt, keys_like=waiting)
-        batch.replace(held, unknown)
+        # It is never skipped, since a repeated batch may find more customers in the dimension.
+        if lines.metrics["ready"]:
+            merge_into(released, to_release, ORDER_IDS, operator.lt, batch_id=batch.id)
+        if lines.metrics["freed"]:
+            still_held = lookup(held.read(), unknown.rows, "customer_id", "left_semi")
+            earliest = F.min("first_delivery").alias("first_delivery")
+            batch.replace(held, stack([still_held, to_hold]).groupBy(*ORDER_IDS).agg(earliest))
+        elif lines.count > lines.metrics["ready"]:
+            batch.merge(held, to_hold, ORDER_IDS, operator.lt, keys_like=to_hold)
+        unknown.folder.discard()
+        lines.folder.discard()
 
     def result(self) -> DataFrame:
         """Every line as READY, WAITED for a later delivery, or still HELD."""
@@ -87,6 +114,16 @@ class OrdersAwaitingCustomers(StreamJob):
         )
         return stack([dated, held.withColumn("status", F.lit("HELD"))])
 
+    def _unknown_customers(self, lines: DataFrame) -> Written:
+        """The customers of the lines that are neither stored nor listed, with ``is_unknown``."""
+        wanted = write_scratch(lines.select("customer_id").distinct())
+        known = stack([self._current_star().customers, self.tables["listings"].read()])
+        found = known.join(hinted_by_size(wanted.rows), "customer_id", "left_semi")
+        missing = wanted.rows.join(found, "customer_id", "left_anti")
+        unknown = write_scratch(missing.withColumn("is_unknown", F.lit(True)))
+        wanted.folder.discard()
+        return unknown
+
     def _known_customers(self) -> DataFrame:
         dimension = self._current_star().customers
         stored = dimension.select("customer_id", F.lit(True).alias("is_stored"))

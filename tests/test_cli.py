@@ -2,6 +2,7 @@ import pytest
 
 from tallyhouse.catalog import find_queries
 from tallyhouse.cli import EXIT_REFUSED, main
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import customer, line, product, rows_of, write_delivery, write_tables
 
@@ -13,9 +14,36 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in listed)
 
 
-def test_loading_files_needs_a_source(tmp_path):
+@pytest.mark.parametrize(
+    "options",
+    ["all", "silver --table fact_orders", "gold --file orders a", "bronze --file invoices a"],
+)
+def test_options_that_do_not_go_together_are_refused(tmp_path, options):
     with pytest.raises(SystemExit):
-        main(["load", "all", str(tmp_path)])
+        main(["load", *options.split(), str(tmp_path)])
+
+
+def test_single_tables_load_from_files_that_lie_anywhere(spark, tmp_path):
+    root, people, goods = f"{tmp_path}/warehouse", tmp_path / "crm.txt", tmp_path / "erp"
+    # Rows made up for the test.
+    people.write_text("header\n1;Ada;Stone;;Rome;Italy;5\n")
+    write_delivery(goods, "export", products=["10;Lamp;Furniture;Lights"])
+
+    files = ["--file", "customers", str(people), "--file", "products", str(goods)]
+    assert main(["load", "bronze", root, *files]) == 0
+    assert main(["load", "bronze", root, "--file", "orders", f"{tmp_path}/none"]) == EXIT_REFUSED
+    assert main(["load", "silver", root, "--table", "customers"]) == 0
+    assert main(["load", "gold", root, "--table", "dim_customers"]) == 0
+
+    warehouse = Warehouse(spark, root)
+    written = [table.path.split("/")[-2:] for table in warehouse.tables() if table.current.number]
+    assert list(map("_".join, written)) == [
+        "bronze_customers",
+        "bronze_products",
+        "silver_customers",
+        "gold_dim_customers",
+    ]
+    assert warehouse.read("etl_step_run").count() == 5
 
 
 def test_load_and_query(spark, tmp_path, capsys):
@@ -55,10 +83,21 @@ def test_an_adopted_star_takes_the_sound_lines_and_corrections_of_bronze(spark,
     assert rows_of(warehouse.quarantine.read(), "order_id", "delivery_no") == [(3, 6)]
     capsys.readouterr()
     assert main(["unused", root]) == 0
-    assert capsys.readouterr().out.splitlines() == warehouse.quarantine.version(1).paths
+    replaced_fact, replaced_quarantine = capsys.readouterr().out.splitlines()
+    assert replaced_fact == warehouse.gold["fact_orders"].version(2).paths[-1]
+    assert warehouse.quarantine.version(1).paths == [f"{replaced_quarantine}/partition=6"]
 
 
 def test_a_stream_catches_up(spark, tmp_path, capsys):
     inbox = write_tables(tmp_path, raw_customers=[{"customer_id": 1, "delivery_no": 1}] * 2)
     assert main(["stream", "latest-customers", inbox, f"{tmp_path}/job"]) == 0
     assert capsys.readouterr().out.splitlines() == ["customers: 1 rows", "quarantine: 0 rows"]
+
+
+def test_the_size_of_a_streams_batches_can_be_set(spark, tmp_path):
+    rows = spark.range(0, 3, 1, 3).selectExpr("id AS customer_id", "1 AS delivery_no")
+    rows.write.parquet(f"{tmp_path}/raw_customers.parquet")
+    command = ["stream", "latest-customers", str(tmp_path), f"{tmp_path}/job"]
+    assert main([*command, "--batch-bytes", "1"]) == 0
+    customers = Table(spark, f"{tmp_path}/job/customers", rows.schema).current
+    assert (customers.row_count, customers.note) == (3, {"batch_id": 2})

@@ -2,11 +2,12 @@
 
 import pytest
 
+from tallyhouse.plans import jobs
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.schemas import BACKLOG
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import customer, frame, line, product, rows_of, write_tables
+from tests.support import customer, frame, line, product, rows_of, write_delivery, write_tables
 
 
 @pytest.fixture
@@ -79,10 +80,41 @@ def test_sound_lines_load_once_and_flawed_rows_are_kept_as_sent(spark, warehouse
         (1, 3, "REPEAT"),
         (2, 3, "REPEAT"),
     ]
+    version = warehouse.gold["fact_orders"].current
     again = load_with_quarantine(warehouse, orders).where("order_id < 5")
+    assert warehouse.gold["fact_orders"].current == version
     assert rows_of(again, "outcome") == [("ALREADY_LOADED",)] * 4
 
     fact = warehouse.gold["fact_orders"].read()
     assert rows_of(fact, "order_id", "customer_key") == [(1, 1), (2, 1), (3, 2)]
     assert rows_of(warehouse.quarantine.read()) == [(*row, why) for row, why in flawed.items()]
     assert logged_steps(warehouse) == [("SUCCESSFUL", 0, 1), ("NO_OPERATION", 0, 0)]
+
+
+def order_line(order_id, product_id, profit=1):
+    return f"{order_id};1;{product_id};1/1/2024;;10;1;0;{profit};10"
+
+
+def test_each_unnumbered_delivery_keeps_its_own_quarantine(warehouse, tmp_path):
+    for day, order_id in [("mon", 5), ("tue", 6), ("mon", 5)]:
+        write_delivery(tmp_path, day, orders=[order_line(order_id, product_id=9)])
+        jobs.run_bronze(warehouse, f"{tmp_path}/{day}", ["orders"])
+        load_with_quarantine(warehouse)
+
+    quarantine = warehouse.quarantine
+    assert rows_of(quarantine.read(), "order_id") == [(5,), (6,)]
+    assert quarantine.current.row_count == 2
+    assert quarantine.version(2).paths[-1] in quarantine.current.paths
+
+
+def test_the_fact_still_knows_how_much_of_silver_it_holds(spark, tmp_path):
+    # A customer made up for the test.
+    members = {"customers": ["1;Ada;Stone;;;;"], "products": ["1;Lamp;Furniture;Lights"]}
+    write_delivery(tmp_path, 1, orders=[order_line(1, 1)], **members)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    jobs.run_end_to_end(warehouse, str(tmp_path))
+
+    load_with_quarantine(warehouse, frame(spark, [sent(2)], BACKLOG["raw_orders"]))
+    merge_corrections(warehouse, frame(spark, [sent(1, profit="7")], BACKLOG["raw_orders"]))
+    fact = warehouse.gold["fact_orders"]
+    assert [fact.version(number).note["silver_version"] for number in (1, 2, 3)] == [1, 1, 1]

@@ -1,6 +1,7 @@
 """Small series of deliveries, from files to the star. Their people and flaws are made up."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.quality.integrity import warehouse_integrity_check
 from tallyhouse.reports.audit import audit_errors, audit_job_runs
 from tallyhouse.reports.magnitude import magnitude_country
 from tallyhouse.schemas import CREATE_DATE
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import rows_of, write_delivery
 
@@ -274,3 +276,19 @@ def test_stopping_on_an_error_waits_for_the_file_to_be_mended(spark, tmp_path, r
     warehouse = Warehouse(spark, root)
     jobs.run_end_to_end(warehouse, rival_rows, stop_on_error=True)
     assert_loaded_once(warehouse)
+
+
+def test_overlapping_jobs_all_appear_in_the_audit_trail(spark, tmp_path):
+    one, other = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path)
+    for warehouse in (one, other, one):
+        jobs.run_gold(warehouse)
+    side_by_side(spark, [partial(jobs.run_gold, warehouse) for warehouse in (one, other) * 3])
+
+    assert rows_of(one.read("etl_job_run"), "job_run_id") == [(n,) for n in range(1001, 1010)]
+    assert rows_of(audit_job_runs(spark, one.root), "total_steps") == [(3,)] * 9
+
+
+def test_ids_go_on_from_a_trail_that_has_no_claims(spark, tmp_path):
+    audit = Warehouse(spark, tmp_path).audit
+    audit.log("etl_job_run", {"job_run_id": 1004})
+    assert [audit.next_job_id(), Warehouse(spark, tmp_path).audit.next_job_id()] == [1005, 1006]

@@ -6,13 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import compare_members, upsert
+from tallyhouse.operators.changes import absent_from, compare_members, upsert
 from tallyhouse.operators.distinct import count_distinct_ids, mark_present
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merging import merge_into
 from tallyhouse.operators.ordered import assign_keys, percentiles, running_totals
 from tallyhouse.operators.ranking import dense_ranks
 from tallyhouse.schemas import LONG, optional, schema_of
+from tallyhouse.sources.scratch import partition_of
 from tallyhouse.sources.tables import Table
 from tests.support import final_plan, frame, rows_of
 
@@ -32,6 +33,15 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, skewed, how):
     assert Counter(salted.collect()) == Counter(plain.collect())
 
 
+def test_rows_with_a_null_key_are_absent_and_spread(spark, as_if_large):
+    rows = spark.range(4_000).selectExpr("1L AS order_id", "if(id < 2, id, NULL) AS key", "id")
+    stored = frame(spark, [(1, 0), (1, None)], "order_id long, key long")
+    absent = absent_from(rows, stored, ["order_id", "key"]).select("id", F.spark_partition_id())
+    ids, tasks = zip(*rows_of(absent))
+    assert ids == tuple(range(1, 4_000))
+    assert max(Counter(tasks).values()) < 1_000
+
+
 def test_a_large_lookup_spreads_its_hot_keys(spark, as_if_large, skewed):
     members = spark.range(60_000).withColumnRenamed("id", "key")
 
@@ -152,12 +162,16 @@ def test_a_large_upsert_keeps_ranges_of_keys_together(spark, as_if_large):
     assert len(set(tasks)) == 8
 
 
-def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
+def test_a_merge_rewrites_only_the_partitions_that_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.merging.IDS_PER_PARTITION", 10)
     schema = schema_of(optional("id", LONG), optional("value", LONG))
     table = Table(spark, f"{tmp_path}/a table", schema)
-    with table.stage(spark.range(0, 40, 1, 4).withColumn("value", F.col("id"))) as staged:
+    stored = spark.range(0, 40, 1, 20).selectExpr("id", "nullif(id, 0) AS value")
+    with table.stage(stored) as staged:
         table.append(staged)
-    files_before = set(table.read().inputFiles())
+    merge_into(table, frame(spark, [(0, 0)], schema), ["id"], operator.ne)
+    folders_before = set(table.current.paths)
+    assert len(folders_before) == 4
 
     rows = frame(spark, [(3, None), (15, 15), (99, 1)], schema)
     merged = merge_into(table, rows, ["id"], operator.ne).rows
@@ -166,7 +180,8 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
     assert rows_of(changed) == [(3, None, "UPDATED"), (99, 1, "INSERTED")]
     assert rows_of(table.read()) == rows_of(merged, "id", "value")
     assert table.current.row_count == merged.count() == 41
-    assert len(files_before & set(table.read().inputFiles())) == 3
+    assert len(folders_before & set(table.current.paths)) == 3
+    assert sorted(map(partition_of, table.current.paths)) == ["0", "1", "2", "3", "9"]
 
     version = table.current
     again = merge_into(table, rows, ["id"], operator.ne).rows

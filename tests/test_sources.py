@@ -1,5 +1,6 @@
 import gzip
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import FILE_LINES, LONG, PRODUCTS, optional, schema_of
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.delimited import malformed_lines, parse_lines, read_lines
+from tallyhouse.sources.delimited import (
+    line_number,
+    malformed_lines,
+    parse_lines,
+    read_data_lines,
+    read_lines,
+)
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import list_deliveries, restore_files
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -83,15 +90,14 @@ def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, table):
     assert reopened.unused_folders() == []
 
 
-def test_replaced_rows_stay_until_they_are_released(spark, table):
+def test_replaced_rows_stay_and_are_listed_as_unused(spark, table):
     [first] = table.current.paths
     with table.stage(spark.range(1)) as staged:
         table.replace(staged)
 
     reopened = Table(spark, table.path, IDS)
     assert reopened.unused_folders() == [first]
-    assert reopened.release_replaced() == []
-    assert [folder.path for folder in table.release_replaced()] == [first]
+    assert ids_of(reopened.read([first])) == [0, 1, 2]
 
 
 def test_a_copy_of_a_table_reads_its_own_files(spark, table, tmp_path):
@@ -139,6 +145,12 @@ def test_a_small_file_is_never_replaced(spark, tmp_path):
     assert folder.read_text("note") == "zwölf"
 
 
+def test_one_of_many_rivals_gets_a_claim(spark, tmp_path):
+    folder = Folder(spark, tmp_path / "a folder")
+    with ThreadPoolExecutor(8) as pool:
+        assert sum(pool.map(folder.claim, ["7"] * 16)) == 1
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files
@@ -186,7 +198,16 @@ def test_lines_are_numbered_however_files_are_split_and_packed(
         "spark.sql.files.openCostInBytes": "1",
     }
     with settings(sizes):
-        found = rows_of(read_lines(spark, [str(tmp_path)]))
+        paths = [str(tmp_path)]
+        found = rows_of(read_lines(spark, paths))
+        data_lines = rows_of(read_data_lines(spark, paths))
+        some = data_lines[::25]
+        numbered = [(row[0], line_number(spark, paths, *row[:3]), row[3]) for row in some]
+        plan = final_plan(parse_lines(read_data_lines(spark, paths), PRODUCTS))
+    assert (plan.count("FileScan text"), plan.count("Exchange")) == (1, 0)
+    without_headers = [row for row in found if row[1] > 1]
+    assert [row[::3] for row in data_lines] == [row[::2] for row in without_headers]
+    assert numbered == without_headers[::25]
     assert [(Path(name).name.replace("%20", " "), n, text) for name, n, text in found] == [
         (name, n, text) for name in sorted(files) for n, text in enumerate(files[name], start=1)
     ]

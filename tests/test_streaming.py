@@ -139,15 +139,22 @@ def test_landed_files_are_ingested_once_with_their_places(spark, tmp_path):
     ]
 
 
-def test_a_long_run_compacts_its_tables_and_removes_what_it_replaced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.job.BATCHES_BETWEEN_TIDYING", 2)
-    for number in range(4):
-        lines = [(order_id, 1, 1, *[None] * 7, number) for order_id in (0, number)]
-        land(tmp_path, "raw_orders", lines)
-
-    job = OrderLineVersions(spark, str(tmp_path), f"{tmp_path}/job", maxFilesPerTrigger="1")
-    assert rows_of(job.catch_up(), "order_id") == [(0,), (1,), (2,), (3,)]
-    versions = job.tables["versions"]
-    assert len(versions.current.paths) == 1
-    assert versions.current.note == {"batch_id": 3}
-    assert versions.unused_folders() == sorted(versions.version(versions.current.number - 1).paths)
+def test_an_old_held_line_is_neither_searched_for_nor_rewritten(spark, tmp_path, monkeypatch):
+    inbox, searched = f"{tmp_path}/inbox", []
+    job = OrdersAwaitingCustomers(spark, inbox, star_dir=write_tables(tmp_path / "star"))
+    land(inbox, "raw_orders", [(1, 9, 1, *[None] * 7, 1), (2, 1, 1, *[None] * 7, 1)])
+    land(inbox, "raw_customers", [{"customer_id": 1, "delivery_no": 1}])
+    job.catch_up()
+    held, read_range = job.tables["held"].current, Table.read_range
+
+    def recording(table, column, like):
+        if column == "order_id":
+            searched.extend(rows_of(like, column))
+        return read_range(table, column, like)
+
+    monkeypatch.setattr(Table, "read_range", recording)
+    land(inbox, "raw_orders", [(500, 1, 1, *[None] * 7, 2)])
+    statuses = rows_of(job.catch_up(), "order_id", "status")
+    assert statuses == [(1, "HELD"), (2, "READY"), (500, "READY")]
+    assert searched == [(500,)]
+    assert job.tables["held"].current == held
