@@ -56,10 +56,8 @@ def banded_edit_distance(left: Column, right: Column, limit: int) -> Column:
 
         def fewest_edits(state: Column) -> Column:
             diagonal = F.size(theirs) - F.size(ours)
-            reached = (
-                F.when(F.bit_get(after_insertions(state), edits * lane + limit + diagonal) == 1, edits)
-                for edits in lanes
-            )
+            ends = (F.bit_get(after_insertions(state), n * lane + limit + diagonal) for n in lanes)
+            reached = (F.when(bit == 1, edits) for edits, bit in enumerate(ends))
             return F.when(F.abs(diagonal) <= limit, F.coalesce(*reached))
 
         start = F.lit(1 << limit).cast("long")

@@ -48,7 +48,9 @@ MAX_LIST = 16
 CROWDED_COST = 1 << 32
 # A generous guess at the text per shingle. It only sizes the shuffles.
 BYTES_PER_SHINGLE = 6
-HITS = "node long, home boolean, spare int, segment int, splittable boolean, level byte, partner long"
+HITS = (
+    "node long, home boolean, spare int, segment int, splittable boolean, level byte, partner long"
+)
 
 
 def near_duplicate_components(
@@ -88,7 +90,9 @@ def _similarity(threshold: float, width: int) -> Similarity:
     return Similarity(Fraction(threshold).limit_denominator(10_000), width)
 
 
-def _components(corpus: Corpus, similarity: Similarity, max_list: int) -> tuple[DataFrame, DataFrame]:
+def _components(
+    corpus: Corpus, similarity: Similarity, max_list: int
+) -> tuple[DataFrame, DataFrame]:
     """``node, size`` of the sets that are not empty, and the components of those with a link."""
     screened = stage(_screen(corpus, similarity), suspects=F.count_if("suspect"))
     wanted = screened.rows.where("suspect").select("node")
@@ -196,12 +200,14 @@ def _rarest_shingles(crowded: DataFrame, texts: DataFrame, similarity: Similarit
             yield pa.record_batch(columns)
 
     def postings(rows: DataFrame) -> DataFrame:
-        sets = rows.mapInArrow(listed, "node long, size long, sketch array<long>, tokens array<long>")
+        schema = "node long, size long, sketch array<long>, tokens array<long>"
+        sets = rows.mapInArrow(listed, schema)
         return sets.select("node", "size", "sketch", F.explode("tokens").alias("token"))
 
     holders = stage(postings(crowded).groupBy("token").count())
     likely, _ = bloom.of_keys(holders.rows, "token", holders.count).split(postings(texts), "token")
-    held = stage(likely.groupBy("node", "size", "sketch").agg(F.collect_list("token").alias("tokens")))
+    per_set = likely.groupBy("node", "size", "sketch")
+    held = stage(per_set.agg(F.collect_list("token").alias("tokens")))
     tokens = held.rows.select("node", F.explode("tokens").alias("token"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "token")
     ranked = lookup(tokens, holders.rows, "token", "inner").select(
@@ -240,7 +246,7 @@ def _family_links(prefixes: DataFrame, texts: DataFrame, similarity: Similarity)
         label = F.coalesce("component", "node")
         return rows.join(joined, "node", "left").withColumn("component", label)
 
-    members = labelled(index).select("token", F.col("component").alias("apart"), member.alias("member"))
+    members = labelled(index).select("token", "component", member).toDF("token", "apart", "member")
     groups = members.groupBy("token", "apart").agg(F.min("member.size").alias("smallest"))
     unsettled = lookup(labelled(prefixes), groups, "token", "inner", keys_like=prefixes).where(
         (F.col("apart") != F.col("component"))

@@ -42,7 +42,7 @@ def cut_into_pieces(
     path that Spark reaches; by default from the folder that ``TOKENIZER_DIR`` names.
     """
     if tokenizer_file is None:
-        tokenizer_file = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
+        tokenizer_file = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
     folder, name = posixpath.split(tokenizer_file)
     definition = Folder(docs.sparkSession, folder or ".").read_text(name)
 
@@ -101,7 +101,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset of each length, placed in turn. A tie goes to the tightest fit."""
+    """The sequence and offset of each length, placed in turn. A tie goes to the tightest fit."""
     open_with = np.zeros(capacity + 1, np.int64)
     waiting = defaultdict(list)
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
@@ -128,7 +128,9 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequences, offsets
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     document, piece = owners(bounds_of(counts)), places(counts)
     ends = totals[document] - (counts[document] - 1 - piece) * capacity

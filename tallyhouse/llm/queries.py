@@ -93,14 +93,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the quality rules, and the counts behind that."""
     assessed = quality.assess_quality(read_documents(spark, data_dir))
-    base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
+    base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
+    base_failed = F.arrays_overlap("failed_rules", base_rules)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     further = assessed.drop(*leading, "kept").columns
     return assessed.select(*leading, base_failed.alias("base_failed"), "kept", *further)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.75 on five-word shingles."""
+    """Each document's group of near copies, by a Jaccard similarity of 0.75 on 5-word shingles."""
     return jaccard.near_duplicate_components(read_documents(spark, data_dir))
 
 

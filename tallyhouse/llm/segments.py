@@ -110,7 +110,7 @@ def screening_entries(sets: Sets, similarity: Similarity) -> Iterator[np.ndarray
 
 
 def count_shared(entries: np.ndarray) -> pa.Table:
-    """``node, size, home, excess``, where the excesses add up to shared segments less spare ones."""
+    """``node, size, home, excess``; the excesses add up to shared segments less spare ones."""
     told = entries[entries["crowded"] | entries["first"]]
     excess = told["crowded"].astype(np.int64) - told["spare"] * told["first"]
     rows = pa.table({name: told[name].copy() for name in ("node", "size", "home")} | {"n": excess})
@@ -192,12 +192,14 @@ def _partitions(sets: Sets, similarity: Similarity) -> Iterator[Partition]:
         starts = run_starts((tokens >> 32) * segments[owner] >> 32, owner)
         total = np.add.reduceat(tokens, starts) + (top.view(np.uint64) * GOLDEN)[owner[starts]]
         filling = run_lengths(starts, len(tokens))
-        yield Partition(home, sets.nodes[present], sizes, top, tokens, owner[starts], filling, total)
+        nodes = sets.nodes[present]
+        yield Partition(home, nodes, sizes, top, tokens, owner[starts], filling, total)
 
 
 def _entries(layout: np.dtype, part: Partition, spare: np.ndarray) -> np.ndarray:
     blank = np.zeros(len(part.nodes), np.uint64)
-    per_set = records(layout, key=blank, node=part.nodes, size=part.sizes, spare=spare, home=part.home)
+    of_sets = {"node": part.nodes, "size": part.sizes, "spare": spare, "home": part.home}
+    per_set = records(layout, key=blank, **of_sets)
     entries = per_set.take(part.owner)
     entries["key"] = mix(part.total)
     return entries

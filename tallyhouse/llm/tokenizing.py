@@ -92,4 +92,5 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     slots = np.searchsorted(cuts, bounds)
     offsets = np.insert(cuts, slots, bounds).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers), slots + np.arange(len(slots))
+    fragments = pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+    return fragments, slots + np.arange(len(slots))

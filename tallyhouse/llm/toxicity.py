@@ -34,7 +34,8 @@ def train_toxicity_model(
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("lot"), whole_text().alias("text"))
     sizes = texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
-    labelled = sizes.join(marks, "doc_id").groupBy("lot", "bytes").agg(F.max("toxic").alias("toxic"))
+    alike = sizes.join(marks, "doc_id").groupBy("lot", "bytes")
+    labelled = alike.agg(F.max("toxic").alias("toxic"))
     offered = stage(labelled.where(F.col("bytes") <= max_bytes)).rows
 
     label_of = {}

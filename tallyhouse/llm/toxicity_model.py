@@ -171,7 +171,8 @@ class ToxicityModel:
         for worst in np.lexsort((-logits, text))[run_starts(text)]:
             words = reading.tokens[firsts[worst] : firsts[worst] + sizes[worst]]
             grams = gram_rows[ranges(reading.gram_bounds[words], gram_counts[words])]
-            yield text[worst], Window(word_rows[words], grams, owners(bounds_of(gram_counts[words])))
+            gram_steps = owners(bounds_of(gram_counts[words]))
+            yield text[worst], Window(word_rows[words], grams, gram_steps)
 
     def _learn(self, batch: Sequence[Window], targets: np.ndarray, optimizer: Adam) -> None:
         """One step down the log loss: Adam for the network, plain descent for the vectors used."""
@@ -204,7 +205,8 @@ def read(texts: pa.Array) -> Reading:
     blanked = found.data * IN_WORD[found.data]
     grams = read_blocks(blanked, ranges(starts - 1, lengths), np.minimum(available, GRAM_BYTES))
     numbers, distinct = factorize(grams)
-    return Reading(tokens, found.bounds, hashes[examples], grams[distinct], numbers, bounds_of(lengths))
+    of_grams = grams[distinct], numbers, bounds_of(lengths)
+    return Reading(tokens, found.bounds, hashes[examples], *of_grams)
 
 
 def _occurrences(reading: Reading, toxic: np.ndarray) -> tuple[Occurrences, Occurrences]:

@@ -29,7 +29,8 @@ def write_corpus(folder, docs, labels=()):
 
 
 def invented_words(generator: random.Random, count, lang="aa"):
-    return ["".join(generator.choices(SYLLABLES[lang], k=generator.randint(2, 4))) for _ in range(count)]
+    lengths = (generator.randint(2, 4) for _ in range(count))
+    return ["".join(generator.choices(SYLLABLES[lang], k=length)) for length in lengths]
 
 
 def prose(generator: random.Random, count, lang="aa"):

@@ -40,7 +40,8 @@ def test_groups_and_keepers_whatever_the_size_of_the_filter(spark, filter_words)
         (8, 8, 3, False),
         (8, 8, 3, True),
     ]
-    assert marked.where("doc_id = 4").first().text_sha256 == hashlib.sha256("Ärger".encode()).hexdigest()
+    digest = hashlib.sha256("Ärger".encode()).hexdigest()
+    assert marked.where("doc_id = 4").first().text_sha256 == digest
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):

@@ -47,7 +47,8 @@ def test_the_banded_distance_is_the_levenshtein_distance(spark):
     generator, pairs = random.Random(1), [("", ""), ("", "ab"), ("a\nb", "a\rb")]
     for _ in range(1_500):
         text = generator.choices("abé😀", k=generator.randint(0, 14))
-        pairs.append(("".join(text), "".join(edited(generator, text, generator.randint(0, 6), "ab😁"))))
+        other = edited(generator, text, generator.randint(0, 6), "ab😁")
+        pairs.append(("".join(text), "".join(other)))
     limits = range(MAX_LIMIT + 1)
     distances = [banded_edit_distance(F.col("a"), F.col("b"), limit) for limit in limits]
     for a, b, *found in frame(spark, pairs, "a string, b string").select("*", *distances).collect():
@@ -61,11 +62,12 @@ def test_matches_brute_force(spark, as_if_large, max_edits, min_length):
     templates = [generator.choices("abcdé😀 ", k=generator.randint(4, 32)) for _ in range(25)]
 
     def line():
-        return "".join(edited(generator, generator.choice(templates), generator.randint(0, 4), "abx"))
+        template = generator.choice(templates)
+        return "".join(edited(generator, template, generator.randint(0, 4), "abx"))
 
     texts = {doc_id: "\n".join([line(), line(), "", line(), " "]) for doc_id in range(-5, 110)}
     result = by_id(remove_repeated_lines(documents(spark, texts), max_edits, min_length))
-    found = {key: (row.text, row.n_exact_removed, row.n_near_removed) for key, row in result.items()}
+    found = {n: (row.text, row.n_exact_removed, row.n_near_removed) for n, row in result.items()}
     assert found == brute_force(texts, max_edits, min_length)
     assert sum(near for _, _, near in found.values()) > 20
 

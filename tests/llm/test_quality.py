@@ -54,7 +54,8 @@ def test_each_rule_names_its_kind_of_junk(spark):
         "bullet_lines": "\n".join(f"-{pair}" for pair in fluent),
         "cut_off_lines": "\n".join(f"the {word}..." for word in words),
     }
-    found = by_id(assess_quality(documents(spark, dict(enumerate([*junk.values(), " ".join(fluent)])))))
+    texts = dict(enumerate([*junk.values(), " ".join(fluent)]))
+    found = by_id(assess_quality(documents(spark, texts)))
     assert [found[n].failed_rules for n in sorted(found)] == [[name] for name in junk] + [[]]
     assert [row.doc_id for row in found.values() if row.kept] == [len(junk)]
 
