@@ -172,7 +172,8 @@ class ToxicityModel:
             words = reading.tokens[firsts[worst] : firsts[worst] + sizes[worst]]
             grams = gram_rows[ranges(reading.gram_bounds[words], gram_counts[words])]
             gram_steps = owners(bounds_of(gram_counts[words]))
-            yield text[worst], Window(word_rows[words], grams, gram_steps)
+            known = grams < len(self._grams.keys)
+            yield text[worst], Window(word_rows[words], grams[known], gram_steps[known])
 
     def _learn(self, batch: Sequence[Window], targets: np.ndarray, optimizer: Adam) -> None:
         """One step down the log loss: Adam for the network, plain descent for the vectors used."""
@@ -196,7 +197,7 @@ class ToxicityModel:
 
 
 def read(texts: pa.Array) -> Reading:
-    """Lower-case and split the texts. A word's n-grams include a blank on either side of it."""
+    """Lower-case and split the texts. A word's distinct n-grams take in a blank on either side."""
     found = find_words(pc.utf8_lower(texts), IN_WORD)
     hashes = hash_words(found)
     tokens, examples = factorize(hashes)
@@ -205,25 +206,28 @@ def read(texts: pa.Array) -> Reading:
     blanked = found.data * IN_WORD[found.data]
     grams = read_blocks(blanked, ranges(starts - 1, lengths), np.minimum(available, GRAM_BYTES))
     numbers, distinct = factorize(grams)
-    of_grams = grams[distinct], numbers, bounds_of(lengths)
+    word, numbers = _distinct_pairs(owners(bounds_of(lengths)), numbers)
+    of_grams = grams[distinct], numbers, np.append(run_starts(word), len(word))
     return Reading(tokens, found.bounds, hashes[examples], *of_grams)
 
 
+def _distinct_pairs(holder: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(holder << 32 | item)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _occurrences(reading: Reading, toxic: np.ndarray) -> tuple[Occurrences, Occurrences]:
     """Those of the words and those of the n-grams."""
 
-    def distinct(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(text << 32 | item)
-        return np.divmod(pairs[run_starts(pairs)], 1 << 32)
-
     def counted(keys: np.ndarray, text: np.ndarray, item: np.ndarray) -> Occurrences:
         in_toxic = np.array([text, item], np.int32)[:, toxic[text] == 1]
         return Occurrences(keys, np.bincount(item, minlength=len(keys)), len(toxic), *in_toxic)
 
-    text, word = distinct(owners(reading.bounds), reading.tokens)
+    text, word = _distinct_pairs(owners(reading.bounds), reading.tokens)
     lengths = np.diff(reading.gram_bounds)[word]
     grams = reading.gram_numbers[ranges(reading.gram_bounds[word], lengths)]
-    by_gram = distinct(np.repeat(text, lengths), grams)
+    by_gram = _distinct_pairs(np.repeat(text, lengths), grams)
     return counted(reading.words, text, word), counted(reading.grams, *by_gram)
 
 
