@@ -2,8 +2,9 @@
 
 Pieces are placed by the rule of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing"
 (2006): count the open sequences by the gap left in them, and put each piece where the sum of the
-squared counts becomes smallest. That keeps a few sequences of every gap at hand, so that most
-pieces find one to fill exactly.
+squared counts becomes smallest. That keeps sequences of many different gaps at hand, so that most
+pieces find one to fill exactly. All pieces are known beforehand, so they go longest first and a new
+sequence is begun only if none has room; otherwise a sequence for every gap would stay half empty.
 
 Pieces are dealt by hash into shards of bounded size, and each shard is packed on its own. A shard
 has the mix of sizes of the whole corpus, so sharding costs next to nothing.
@@ -108,12 +109,12 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     opened, impossible = 0, np.iinfo(np.int64).max
     for piece, length in enumerate(lengths.tolist()):
         # By the gap that would be left: what the sum of squares gains there and loses at the old
-        # gap. Neither full sequences (the first) nor unused ones (the last) are counted.
+        # gap. Full sequences are not counted, and an unused one is the last resort.
         before = open_with[length:]
         change = 2 * (open_with[: len(before)] - before + 1)
         change[0] -= 1
-        change[-1] -= 1
-        change[:-1][before[:-1] == 0] = impossible
+        change[before == 0] = impossible
+        change[-1] = impossible - 1
         left = int(change.argmin())
         gap = left + length
         if gap == capacity:

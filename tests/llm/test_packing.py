@@ -53,7 +53,9 @@ def test_every_placement_minimises_the_sum_of_squares():
         options = [[*fills[:n], fill + length, *fills[n + 1 :]] for n, fill in enumerate(fills)]
         assert offset == fills[sequence]
         fills = options[sequence]
-        assert potential(fills) == min(potential(each) for each in options if max(each) <= 20)
+        with_room = [each for each in options[:-1] if max(each) <= 20] or options[-1:]
+        assert fills in with_room
+        assert potential(fills) == min(map(potential, with_room))
         fills = fills + [0] * bool(fills[-1])
     assert max(fills) <= 20
 
@@ -94,4 +96,4 @@ def test_the_query_wastes_little_on_the_samples(spark, sample_dir):
     lengths = sequence_lengths(pieces)
     assert sum(lengths) == sum(map(len, ids.values()))
     assert max(lengths) <= 1024
-    assert len(lengths) <= 1.02 * math.ceil(sum(lengths) / 1024)
+    assert len(lengths) <= 1.005 * math.ceil(sum(lengths) / 1024)
