@@ -80,11 +80,10 @@ class Vectors(NamedTuple):
 
 
 class Occurrences(NamedTuple):
-    """How many of some ``texts`` hold each key, and each pair of a toxic text and a key in it."""
+    """How many of some texts hold each key, and each pair of a toxic text and a key in it."""
 
     keys: np.ndarray
     holders: np.ndarray
-    texts: int
     toxic_text: np.ndarray
     toxic_item: np.ndarray
 
@@ -107,12 +106,11 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         readings = [read(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
         labels = np.split(toxic, bounds_of([len(each.bounds) - 1 for each in readings])[1:-1])
-        words, grams = map(_vocabulary, zip(*map(_occurrences, readings, labels)), [settings] * 2)
+        size = settings.vector_size
         self._words, self._grams = (
-            _initial_vectors(vocabulary.keys, blame, settings.vector_size, random)
-            for vocabulary, blame in zip((words, grams), _blame(words, grams))
+            _initial_vectors(keys, blame, size, random)
+            for keys, blame in _blame(list(map(_occurrences, readings, labels)), settings)
         )
-        size = settings.vector_size
         self._weights = initial_weights(2 * size, settings.hidden_size, random, telling=(0, size))
 
         optimizer = Adam(self._weights, settings.network_rate)
@@ -222,7 +220,7 @@ def _occurrences(reading: Reading, toxic: np.ndarray) -> tuple[Occurrences, Occu
 
     def counted(keys: np.ndarray, text: np.ndarray, item: np.ndarray) -> Occurrences:
         in_toxic = np.array([text, item], np.int32)[:, toxic[text] == 1]
-        return Occurrences(keys, np.bincount(item, minlength=len(keys)), len(toxic), *in_toxic)
+        return Occurrences(keys, np.bincount(item, minlength=len(keys)), *in_toxic)
 
     text, word = _distinct_pairs(owners(reading.bounds), reading.tokens)
     lengths = np.diff(reading.gram_bounds)[word]
@@ -231,37 +229,39 @@ def _occurrences(reading: Reading, toxic: np.ndarray) -> tuple[Occurrences, Occu
     return counted(reading.words, text, word), counted(reading.grams, *by_gram)
 
 
-def _vocabulary(parts: Sequence[Occurrences], settings: Settings) -> Occurrences:
-    """The occurrences in all parts of the commonest keys, sorted by key."""
+def _vocabulary(parts: Sequence[Occurrences], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest keys of all parts, sorted, and how many texts hold each."""
     keys, slots = np.unique(np.concatenate([part.keys for part in parts]), return_inverse=True)
     holders = np.bincount(slots, np.concatenate([part.holders for part in parts]))
-    commonest = np.argsort(-holders, kind="stable")[: settings.max_vocabulary]
+    commonest = np.argsort(-holders, kind="stable")[:most]
     kept = np.sort(commonest[holders[commonest] >= MIN_DOCUMENTS])
-
-    firsts = bounds_of([part.texts for part in parts])
-    text = np.concatenate([part.toxic_text + int(first) for part, first in zip(parts, firsts)])
-    item = np.concatenate([find_sorted(keys[kept], part.keys)[part.toxic_item] for part in parts])
-    known = item < len(kept)
-    return Occurrences(keys[kept], holders[kept], firsts[-1], text[known], item[known])
+    return keys[kept], holders[kept]
 
 
-def _blame(words: Occurrences, grams: Occurrences) -> list[np.ndarray]:
-    """For each word and each n-gram, how likely it is to make a text toxic by itself.
+def _blame(parts: Sequence[tuple[Occurrences, Occurrences]], settings: Settings):
+    """The words and the n-grams to know, each with how likely it makes a text toxic by itself.
 
     This is expectation maximization for a noisy OR. A key that only ever stands beside a better
     explanation loses a little in every pass and ends at zero, so chance company gets no blame.
     """
-    holders = np.append(words.holders, grams.holders)
-    text = np.append(words.toxic_text, grams.toxic_text)
-    item = np.append(words.toxic_item, grams.toxic_item + len(words.keys))
-    credit = np.ones(len(item))
+    (words, of_words), (grams, of_grams) = (
+        _vocabulary(kind, settings.max_vocabulary) for kind in zip(*parts)
+    )
+    holders = np.append(of_words, of_grams)
+
+    def known(found: Occurrences, keys: np.ndarray, first: int) -> np.ndarray:
+        item = find_sorted(keys, found.keys)[found.toxic_item]
+        return np.array([found.toxic_text, first + item], np.int32)[:, item < len(keys)]
+
+    pairs = [np.hstack([known(w, words, 0), known(g, grams, len(words))]) for w, g in parts]
+    earned = sum(np.bincount(item, minlength=len(holders)) for _, item in pairs)
     for _ in range(BLAME_PASSES):
-        earned = np.bincount(item, credit, len(holders))
         blame = np.maximum(earned - BLAME_DISCOUNT, 0) / (holders + 1)
-        text, item = text[blame[item] > 0], item[blame[item] > 0]
-        unexplained = np.exp(np.bincount(text, np.log1p(-blame)[item]) / CAUSES_PER_TEXT)
-        credit = np.minimum(blame[item] / (1 - (1 - BLAMELESS_SHARE) * unexplained[text]), 1)
-    return np.split(blame, [len(words.keys)])
+        doubt, earned = np.log1p(-blame) / CAUSES_PER_TEXT, np.zeros(len(holders))
+        for text, item in pairs:
+            explained = 1 - (1 - BLAMELESS_SHARE) * np.exp(np.bincount(text, doubt[item]))
+            earned += np.bincount(item, np.minimum(blame[item] / explained[text], 1), len(holders))
+    return zip((words, grams), np.split(blame, [len(words)]))
 
 
 def _initial_vectors(
