@@ -37,6 +37,9 @@ def meet(
     ``examine`` sees every entry exactly once, in arrays sorted by key. A key with up to ``crowd``
     entries has them side by side. The entries of a more frequent key are all marked ``crowded``
     and may be spread over any buckets, so that a hot key fills none.
+
+    Which entries are spread depends on the order of the rows. So each task sorts them by the first
+    column, which must be unique: run again after an executor is lost, it sends the same as before.
     """
     tasks = shuffle_partitions(rows.sparkSession)
     buckets = max(4 * tasks, expected_entries // ENTRIES_PER_BUCKET)
@@ -53,7 +56,8 @@ def meet(
         entries["crowded"] |= np.repeat(sizes > crowd, sizes)
         return examine(entries)
 
-    packed = rows.mapInArrow(scatter, "bucket long, entries binary")
+    in_order = rows.sortWithinPartitions(rows.columns[0])
+    packed = in_order.mapInArrow(scatter, "bucket long, entries binary")
     return packed.groupBy("bucket").applyInArrow(gather, schema)
 
 
@@ -71,7 +75,10 @@ def _flushes(parts: Iterable[np.ndarray], layout: np.dtype) -> Iterator[np.ndarr
 def _into_buckets(entries: np.ndarray, buckets: int, crowd: int) -> pa.RecordBatch:
     """One row per bucket. Of a key, just enough entries go to its bucket to show it crowded."""
     keys = np.ascontiguousarray(entries["key"])
-    by_key = np.argsort(keys)
+    # With its position in the low bits, a plain sort is stable, and much faster than a stable one.
+    bits = len(keys).bit_length()
+    placed = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    by_key = (placed & ((1 << bits) - 1)).view(np.int64)
     rank = np.empty(len(keys), np.int64)
     rank[by_key] = places(run_lengths(run_starts(keys[by_key]), len(keys)))
     entries["crowded"] = rank > crowd
