@@ -37,6 +37,18 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, last - first)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by ``key`` as they came, in batches that split no value of it."""
+    held = []
+    for batch in batches:
+        if last := run_starts(batch[key].to_numpy())[-1]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts that are not null, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -15,7 +15,7 @@ An exact repeat agrees under every hash function. A near one agrees under each w
 of its similarity, so one that barely reaches the threshold can be missed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
@@ -32,25 +32,30 @@ from tallyhouse.llm.arrays import (
     mix,
     owners,
     records,
+    run_lengths,
     run_starts,
     slices,
+    whole_groups,
 )
 from tallyhouse.llm.collisions import meet
 from tallyhouse.llm.corpus import Corpus, fetch
 from tallyhouse.llm.expressions import whole_text
 from tallyhouse.llm.staging import stage
 from tallyhouse.llm.windows import WINDOWS, compact_windows, coverage, similar_passages
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 
 # A generous guess at the text per shingle. It only sizes the shuffles.
 BYTES_PER_SHINGLE = 6
-DOCUMENTS_PER_SWEEP = 256
+# A min-hash with more windows than this is not gathered in one task.
+CROWD = 64
+SHARED = "key long, node long, centre long, back long, count long, source long, source_centre long"
 MATCHES = "node long, source long, shift long, first long, end long, similarity double"
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a repeat: ``min_words`` words whose ``width``-word shingles are this similar."""
+    """A repeat is ``min_words`` words whose ``width``-word shingles reach the ``threshold``."""
 
     min_words: int = 50
     width: int = 5
@@ -104,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
 
 def _matches(corpus: Corpus, repeats: Repeats) -> DataFrame:
-    """The columns of ``MATCHES``: shingles ``first`` to ``end`` lie ``shift`` later in ``source``."""
+    """``MATCHES``: the shingles ``first`` to ``end`` stand ``shift`` later in the ``source``."""
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches):
@@ -121,33 +126,43 @@ def _matches(corpus: Corpus, repeats: Repeats) -> DataFrame:
     prints = _fingerprints(fetch(corpus.texts, involved.rows, "node", involved.count), repeats)
 
     verified = stage(_verified(suspects.rows.where("source != node"), prints, repeats)).rows
-    pieced = _pieced_together(suspects.rows, verified, prints, repeats, suspects.metrics["shingles"])
+    shingles = suspects.metrics["shingles"]
+    pieced = _pieced_together(suspects.rows, verified, prints, repeats, shingles)
     return verified.unionByName(stage(pieced).rows)
 
 
-def _links_to_earliest(rows: DataFrame, windows, expected_entries: int) -> DataFrame:
+def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int) -> DataFrame:
     """``node, first, count, source, shift`` for each window whose key an earlier one has."""
-
-    def repeated(entries: np.ndarray) -> pa.Table:
-        shared = entries[entries["crowded"]]
-        return pa.table({name: shared[name].astype(np.int64) for name in WINDOWS.names[:-1]})
-
-    schema = "key long, node long, centre long, back long, count long"
-    shared = stage(
-        meet(rows, windows, WINDOWS, repeated, schema, expected_entries=expected_entries, crowd=1)
-    ).rows
+    met = meet(
+        rows, windows, WINDOWS, _with_earliest, SHARED, expected_entries=expected, crowd=CROWD
+    )
+    shared = stage(met).rows
     place = F.struct("node", "centre")
-    earliest = shared.groupBy("key").agg(F.min(place).alias("earliest"))
-    later = lookup(shared, earliest, "key", "inner").where(place != F.col("earliest"))
-    return later.select(
-        "node",
-        (F.col("centre") - F.col("back")).alias("first"),
-        "count",
-        F.col("earliest.node").alias("source"),
-        (F.col("earliest.centre") - F.col("centre")).alias("shift"),
+    is_later = F.expr("source != node OR source_centre != centre")
+    # The windows of a crowded key were spread over buckets, each of which found its own earliest.
+    crowded = shared.where("key IS NOT NULL")
+    earliest = stage(crowded.where(~is_later).groupBy("key").agg(F.min(place).alias("earliest")))
+    corrected = lookup(crowded, earliest.rows, "key").withColumns(
+        {"source": F.col("earliest.node"), "source_centre": F.col("earliest.centre")}
+    )
+    return stack([shared.where("key IS NULL"), corrected]).where(is_later).selectExpr(
+        "node", "centre - back AS first", "count", "source", "source_centre - centre AS shift"
     )
 
 
+def _with_earliest(bucket: np.ndarray) -> pa.Table:
+    """The windows that share their key, each with the earliest here. Crowded ones keep the key."""
+    sizes = run_lengths(run_starts(bucket["key"]), len(bucket))
+    shared = bucket[bucket["crowded"] | np.repeat(sizes > 1, sizes)]
+    shared = shared.take(np.lexsort((shared["centre"], shared["node"], shared["key"])))
+    starts = run_starts(shared["key"])
+    earliest = shared.take(np.repeat(starts, run_lengths(starts, len(shared))))
+    columns = {name: shared[name] for name in ("node", "centre", "back", "count")}
+    columns |= {"source": earliest["node"], "source_centre": earliest["centre"]}
+    keys = pa.array(shared["key"].astype(np.int64), mask=~shared["crowded"])
+    return pa.table({"key": keys} | {name: each.astype(np.int64) for name, each in columns.items()})
+
+
 def _suspects(links: DataFrame, repeats: Repeats) -> DataFrame:
     """``node, first, end, source, shift``: the shingles worth comparing with those of a source.
 
@@ -157,21 +172,17 @@ def _suspects(links: DataFrame, repeats: Repeats) -> DataFrame:
     enough = ceil(repeats.threshold * repeats.hashes)
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, DOCUMENTS_PER_SWEEP):
-                yield _join_intervals(batch.slice(first, DOCUMENTS_PER_SWEEP), enough, repeats.span)
+        for batch in whole_groups(batches, "node"):
+            yield _join_intervals(batch, enough, repeats.span)
 
-    link = F.struct("first", "count", "source", "shift")
-    per_document = links.groupBy("node").agg(F.collect_list(link).alias("links"))
-    return per_document.where(F.size("links") >= enough).mapInArrow(
-        sweep, "node long, first long, end long, source long, shift long"
-    )
+    by_document = links.repartition("node").sortWithinPartitions("node")
+    return by_document.mapInArrow(sweep, "node long, first long, end long, source long, shift long")
 
 
-def _join_intervals(documents: pa.RecordBatch, enough: int, span: int) -> pa.RecordBatch:
+def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordBatch:
     """Keep the links over a stretch that has enough, and merge neighbours on the same diagonal."""
-    bounds = bounds_of(documents["links"].value_lengths().to_numpy())
-    first, count, source, shift = (each.to_numpy() for each in documents["links"].flatten().flatten())
+    node, first, count, source, shift = (column.to_numpy() for column in links.columns)
+    bounds = np.append(run_starts(node), len(node))
     document = owners(bounds)
     # The documents lie end to end on one axis.
     origins = bounds_of(np.maximum.reduceat(first + count, bounds[:-1]))
@@ -186,7 +197,7 @@ def _join_intervals(documents: pa.RecordBatch, enough: int, span: int) -> pa.Rec
     # A near repeat may go on beyond its last agreeing min-hash, hence the margins.
     return pa.record_batch(
         {
-            "node": documents["node"].take(document[kept[runs]]),
+            "node": node[kept[runs]],
             "first": np.maximum(first[runs] - span, 0),
             "end": np.maximum.reduceat(end, runs) + span,
             "source": source[kept[runs]],
@@ -218,7 +229,8 @@ def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataF
                 length = min(map(len, pair)) // 4
                 if length >= repeats.span:
                     runs = (np.frombuffer(each, np.uint32, length) for each in pair)
-                    found += [(row, *each) for each in similar_passages(*runs, repeats.span, threshold)]
+                    passages = similar_passages(*runs, repeats.span, threshold)
+                    found += [(row, *passage) for passage in passages]
             if found:
                 rows, starts, ends, similarities = map(np.array, zip(*found))
                 first = batch["first"].to_numpy()[rows]
@@ -234,7 +246,8 @@ def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataF
     within_both = suspects.withColumn("first", F.greatest(first, -shift))
     ours = within_both.join(prints, "node").withColumn("ours", excerpt(first)).drop("prints")
     both = lookup(ours, prints.toDF("source", "prints"), "source", keys_like=suspects)
-    return both.withColumn("theirs", excerpt(first + shift)).drop("prints").mapInArrow(verify, MATCHES)
+    excerpts = both.withColumn("theirs", excerpt(first + shift)).drop("prints")
+    return excerpts.mapInArrow(verify, MATCHES)
 
 
 def _pieced_together(
@@ -257,7 +270,8 @@ def _pieced_together(
                 yield records(WINDOWS, key=keys, node=node, centre=starts, count=1)
 
     def marks(rows: DataFrame, proven: bool) -> DataFrame:
-        return rows.select("node", F.struct("first", "end", F.lit(proven).alias("proven")).alias("mark"))
+        mark = F.struct("first", "end", F.lit(proven).alias("proven"))
+        return rows.select("node", mark.alias("mark"))
 
     both = marks(suspects, False).union(marks(verified, True))
     marked = both.groupBy("node").agg(F.collect_set("mark").alias("marks")).join(prints, "node")
@@ -268,7 +282,7 @@ def _pieced_together(
     firsts = F.filter(starts, lambda start, n: ~F.get(starts, n - 1).eqNullSafe(start - 1))
     lasts = F.filter(starts, lambda start, n: ~F.get(starts, n + 1).eqNullSafe(start + 1))
     runs = F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + span).alias("end"))
+        firsts, lasts, lambda low, high: F.struct(low.alias("first"), (high + span).alias("end"))
     )
     diagonals = links.where("source != node").groupBy("node", "source", "shift")
     return diagonals.agg(F.sort_array(F.collect_list("first")).alias("starts")).select(

@@ -8,11 +8,20 @@ from fractions import Fraction
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, odd_numbers, owners, ranges, records, run_starts
+from tallyhouse.llm.arrays import (
+    bounds_of,
+    odd_numbers,
+    owners,
+    places,
+    ranges,
+    records,
+    run_lengths,
+    run_starts,
+)
 from tallyhouse.llm.collisions import entry_layout
 
 # The stretches from ``centre - back`` on, ``count`` in all, have their min-hash at ``centre``.
-WINDOWS = entry_layout(node="i8", centre="i4", back="u2", count="u2")
+WINDOWS = entry_layout(node="i8", centre="i4", back="u2", count="i4")
 
 
 def compact_windows(
@@ -24,6 +33,9 @@ def compact_windows(
     holds it and stays within its subtree. Only nodes whose subtree spans a stretch matter, about
     two per ``span`` shingles. They are the lowest common ancestors of the stretches' two ends, so
     range minima find them without building the many levels below.
+
+    In a text that repeats itself closely, a long chain of nodes has one value. All of a chain but
+    its first node make a single window.
     """
     counts = np.maximum(np.diff(bounds) - span + 1, 0)
     stretches = ranges(bounds[:-1], counts)
@@ -38,6 +50,8 @@ def compact_windows(
         minima = _range_minima(values >> 32 << 32 | positions, span)
         centres = minima.astype(np.uint32)[stretches]
         firsts = run_starts(centres)
+        chains = run_starts(values[centres[firsts]], text[firsts])
+        firsts = firsts[places(run_lengths(chains, len(firsts))) < 2]
         centre, owner = centres[firsts], text[firsts]
         found.append(
             records(

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -18,7 +19,8 @@ def cartesian_windows(values, low, high, span):
     centre = low + int(np.argmin(values[low:high]))
     first, last = max(low, centre - span + 1), min(centre, high - span)
     left = cartesian_windows(values, low, centre, span)
-    return [*left, (centre, first, last - first + 1), *cartesian_windows(values, centre + 1, high, span)]
+    right = cartesian_windows(values, centre + 1, high, span)
+    return [*left, (centre, first, last - first + 1), *right]
 
 
 def removed_words(row):
@@ -43,9 +45,12 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(distinct):
     bounds = np.array([0, 120, 125, 125, 132, 300])
     windows = compact_windows(np.arange(5), shingles, bounds, span=7, hashes=1)
     for node, values in enumerate(np.split(shingles * odd_numbers(1), bounds[1:-1])):
+        expected, nodes = [], cartesian_windows(values, 0, len(values), 7)
+        for _, (head, *chain) in itertools.groupby(nodes, lambda window: values[window[0]]):
+            merged = [(*chain[0][:2], sum(count for _, _, count in chain))] if chain else []
+            expected += [head, *merged]
         own = windows[windows["node"] == node]
-        found = sorted(zip(own["centre"], own["centre"] - own["back"], own["count"]))
-        assert found == cartesian_windows(values, 0, len(values), 7)
+        assert sorted(zip(own["centre"], own["centre"] - own["back"], own["count"])) == expected
 
 
 def test_exact_and_near_passages_go_and_shorter_ones_stay(spark, as_if_large):
@@ -67,7 +72,8 @@ def test_exact_and_near_passages_go_and_shorter_ones_stay(spark, as_if_large):
         assert row.text == (" ".join(frames[n]) if row.passages else texts[n])
     assert [tuple(each) for each in found[1].passages] == [(31, 81, 0, 50, 1.0)]
     assert all(each.similarity >= 0.75 for each in found[2].passages)
-    assert [n for n, row in found.items() if row.times_copied] == [0]
+    assert all(0 in found[n].source_doc_ids for n in (1, 2, 5))
+    assert [n for n in (0, 3, 4, 5, 9) if found[n].times_copied] == [0]
 
 
 def test_passages_pieced_together_from_older_fragments_are_found(spark):
@@ -77,7 +83,7 @@ def test_passages_pieced_together_from_older_fragments_are_found(spark):
         fragments = [passage[at : at + 20] for at in range(0, 50, 10)]
         for each in [*fragments, passage, passage]:
             texts.append(" ".join([prose(generator, 60), *each, prose(generator, 60)]))
-    texts = dict(enumerate(texts))
+    texts = dict(enumerate([*texts, "spam " * 60, "and " + "spam " * 300]))
     found = by_id(remove_repeated_passages(documents(spark, texts)))
     assert {n: removed_words(row) for n, row in found.items()} == exact_repeats(texts)
 
