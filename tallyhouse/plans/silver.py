@@ -89,7 +89,8 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         return
 
     # The four numbers say as much as their hash in half the bytes.
-    stored = target.read_range("order_id", sent.rows).selectExpr(*LINE_VERSION, "true AS seen")
+    nearby = target.read_range("order_id", sent.rows, sent.span)
+    stored = nearby.selectExpr(*LINE_VERSION, "true AS seen")
     lines = (
         cleanse_orders(sent.spread())
         .transform(lookup, stored, LINE_VERSION, nulls_match=True, keys_like=sent.rows)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
+from tallyhouse.schemas import BRONZE
+from tallyhouse.sources.tables import Span
 
 # Fewer rows than the first are not worth a task. A split of Parquet holds up to about the second.
 MIN_ROWS_PER_TASK = 30_000
@@ -15,11 +17,15 @@ MAX_ROWS_PER_SPLIT = 5_000_000
 
 @dataclass(frozen=True)
 class Sent:
-    """The bronze rows of one entity in one delivery, their number, and any version they are of."""
+    """The bronze rows of one entity in one delivery, and how many they are.
+
+    Where known, ``version`` is that of their bronze table and ``span`` that of their id.
+    """
 
     rows: DataFrame
     count: int
     version: int | None = None
+    span: Span | None = None
 
     def spread(self) -> DataFrame:
         """The rows, on as many cores as they can keep busy.
@@ -37,12 +43,16 @@ class Sent:
 
 def split_backlog(backlog: Mapping[str, DataFrame]) -> Iterator[tuple[int, dict[str, Sent]]]:
     """The number and the rows of each delivery that any entity has rows of, oldest first."""
-    tagged = stack(rows.withColumn("entity", F.lit(entity)) for entity, rows in backlog.items())
-    tally = tagged.groupBy("entity", "delivery_no").count().collect()
-    counts = {(entity, number): count for entity, number, count in tally}
-    for number in sorted({number for _, number in counts}):
-        delivery = {
-            entity: Sent(rows.where(f"delivery_no = {number}"), counts.get((entity, number), 0))
-            for entity, rows in backlog.items()
-        }
-        yield number, delivery
+    tagged = stack(
+        rows.selectExpr(f"'{entity}' AS entity", "delivery_no", f"{BRONZE[entity].names[0]} AS id")
+        for entity, rows in backlog.items()
+    )
+    tally = tagged.groupBy("entity", "delivery_no").agg(*Span.of("id")).collect()
+    spans = {(entity, number): Span(*span) for entity, number, *span in tally}
+
+    def sent(entity: str, number: int) -> Sent:
+        span = spans.get((entity, number), Span())
+        return Sent(backlog[entity].where(f"delivery_no = {number}"), span.rows, span=span)
+
+    for number in sorted({number for _, number in spans}):
+        yield number, {entity: sent(entity, number) for entity in backlog}

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,18 @@ from tallyhouse.sources.scratch import Written
 MAX_VALUES_TO_BROADCAST = 250_000
 
 
+class Span(NamedTuple):
+    """The range of a column in some rows, and how many those are."""
+
+    lowest: int | None = None
+    highest: int | None = None
+    rows: int = 0
+
+    @staticmethod
+    def of(column: str) -> list[Column]:
+        return [F.min(column), F.max(column), F.count("*")]
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table.
@@ -73,17 +85,18 @@ class Table:
             return self.spark.createDataFrame([], self.schema.toNullable()).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_range(self, column: str, like: DataFrame) -> DataFrame:
+    def read_range(self, column: str, like: DataFrame, span: Span | None = None) -> DataFrame:
         """The rows that may agree with one of ``like`` in ``column``.
 
         Of a large table, only the range that ``like`` spans is read. Order ids rise with time and
         deliveries are about recent orders, so the scan skips most of a long history. If ``like`` is
         short, as a micro-batch is, the rest is cut down to its very values before any shuffle.
+        Giving the ``span`` saves a scan of ``like``.
         """
         rows = self.read()
         if not self.current.paths or fits_broadcast(rows):
             return rows
-        lowest, highest, count = like.agg(F.min(column), F.max(column), F.count("*")).first()
+        lowest, highest, count = span or like.agg(*Span.of(column)).first()
         nearby = rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
         if count > MAX_VALUES_TO_BROADCAST:
             return nearby
