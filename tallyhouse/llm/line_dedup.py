@@ -52,7 +52,7 @@ def near_repeats(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame
     ``lines`` has distinct texts as ``line``, each with a ``line_id`` and the ``place`` that orders
     it.
     """
-    hits = stage(_segment_hits(lines.where(F.length("line") >= min_length), max_edits, min_length))
+    hits = stage(_segment_hits(lines, max_edits, min_length))
     summaries = bind(code_points(F.col("line")), lambda codes: _summaries(codes, max_edits))
     suspects = stage(
         fetch(lines, hits.rows, "line_id", hits.count).select(
@@ -90,17 +90,20 @@ def _distinct_lines(corpus: Corpus) -> DataFrame:
 def _segment_hits(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``line_id, keys``: the index keys under which a line finds another or is found by one."""
     segments = range(max_edits + 1)
-    length = F.col("length")
+    # Cutting UTF-8 walks the whole line for every piece; at four bytes a character it is a copy.
+    wide = F.explode_outer(F.array(F.encode("line", "UTF-32"))).alias("wide")
+    length = F.shiftright(F.octet_length("wide"), 2)
 
     def key(shorter_by: int, segment: int, shift: int) -> Column:
-        indexed = length - shorter_by
+        indexed = length.cast("long") - shorter_by
         first, last = (F.floor(indexed * n / len(segments)) for n in (segment, segment + 1))
-        piece = F.substring("line", (first + shift + 1).cast("int"), (last - first).cast("int"))
+        start, size = 4 * (first + shift) + 1, 4 * (last - first)
+        piece = F.substring("wide", start.cast("int"), size.cast("int"))
         return F.when(indexed >= min_length, F.xxhash64(indexed, F.lit(segment), piece))
 
     def keyed(keys: list[Column]) -> DataFrame:
-        measured = lines.select("line_id", "line", F.length("line").alias("length"))
-        return measured.select("line_id", F.explode_outer(F.array(*keys)).alias("key")).dropna()
+        each = F.explode_outer(F.array(*keys)).alias("key")
+        return lines.select("line_id", wide).select("line_id", each).dropna()
 
     # Some matching segment has at most as many edits before it as it has segments before it, and
     # likewise after it. That bounds its shift from both ends.
