@@ -8,7 +8,7 @@ line probes the index with its substrings at those positions.
 Lines made from one template share segments without being close. Three steps keep such buckets from
 being squared, and none can lose a match: buckets are split by a second pigeonhole, over the
 alphabet; a line that matches the first of a bucket looks no further; and what is left must agree
-in a 64-bit sketch before the edit distance is computed.
+in a short sketch before the edit distance is computed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -67,8 +67,7 @@ def near_repeats(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame
     others = entries.select("bucket", F.struct("place", "sketch").alias("other"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        # An edit removes at most two pairs of neighbouring characters and adds at most two.
-        alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch"))) <= 4 * max_edits
+        alike = _may_be_close(F.col("sketch"), F.col("other.sketch"), max_edits)
         likely = pairs.where((F.col("other.place") < F.col("place")) & alike)
         candidates = stage(likely.select("place", F.col("other.place").alias("earlier")).distinct())
         return stage(_within_edits(candidates.rows, suspects, max_edits)).rows
@@ -128,22 +127,34 @@ def _summaries(codes: Column, max_edits: int) -> Column:
     """A line's ``projections`` on disjoint parts of the alphabet, and its ``sketch``.
 
     An edit touches at most two parts, so close lines agree in at least one projection. The sketch
-    has a bit per hash of two neighbouring characters: whether their count is odd.
+    has the length, and a bit per hash of a character and of a pair: whether its count is odd.
     """
     parts = 2 * max_edits + 1
+    zero, one = (F.lit(number).cast("long") for number in (0, 1))
 
     def projection(part: int) -> Column:
         return F.xxhash64(F.filter(codes, lambda code: code % parts == part))
 
-    def bit(code: Column, at: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(code, F.get(codes, at + 1)))
+    def flipped(bits: Column, bit: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, bit))
 
+    pairs = F.transform(codes, lambda code, at: F.hash(code, F.get(codes, at + 1)))
+    sketch = F.struct(
+        F.size(codes).alias("length"),
+        F.aggregate(codes, zero, flipped).alias("singles"),
+        F.aggregate(pairs, zero, flipped).alias("pairs"),
+    )
     projections = F.array(*map(projection, range(parts)))
-    zero = F.lit(0).cast("long")
-    sketch = F.aggregate(F.transform(codes, bit), zero, lambda bits, each: bits.bitwiseXOR(each))
     return F.array(F.struct(projections.alias("projections"), sketch.alias("sketch")))
 
 
+def _may_be_close(ours: Column, theirs: Column, max_edits: int) -> Column:
+    """A replacement changes two characters and four pairs; an insertion or deletion one fewer."""
+    uneven = F.abs(ours["length"] - theirs["length"])
+    singles, pairs = (F.bit_count(ours[n].bitwiseXOR(theirs[n])) for n in ("singles", "pairs"))
+    return (singles + uneven <= 2 * max_edits) & (pairs + uneven <= 4 * max_edits)
+
+
 def _within_edits(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     texts = lines.select("place", "line")
     ours = candidates.join(texts, "place")
