@@ -15,6 +15,9 @@ from tallyhouse.sizing import fingerprint, fits_broadcast, shuffle_partitions
 MAX_SPREAD = 1000
 # Hot keys are looked for in this fraction of the rows. It steers the plan, never the result.
 PROBE_FRACTION = 0.01
+MIN_SIGHTINGS = 3
+# Salts fall on tasks by hash, so it takes several for each task to fill them evenly.
+SALTS_PER_SHARE = 4
 
 
 def lookup(
@@ -44,13 +47,16 @@ def lookup(
     spread = min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
     key_hash = F.xxhash64(*keys)
     probe = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    is_hot = key_hash.isin(_hot_keys(probe, spread))
+    hot = _hot_keys(probe, spread)
+    if not hot:
+        return join(rows, hinted_by_size(members), keys, how)
 
+    salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salt_count = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
+    salts = F.sequence(F.lit(0), salt_count - 1)
     # The input partition is the salt: it separates even identical rows, and a task that is run
     # again after an executor is lost sends each row where it went before.
-    salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
-    salted_rows = rows.withColumn("_salt", salt)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
     salted_members = hinted_by_size(members.withColumn("_salt", F.explode(salts)))
     return join(salted_rows, salted_members, [*keys, "_salt"], how).drop("_salt")
 
@@ -77,7 +83,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 @dataclass
 class _Finding:
     lock: Lock = field(default_factory=Lock)
-    hot_keys: list[int] | None = None
+    hot_keys: dict[int, int] | None = None
 
 
 @lru_cache(maxsize=256)
@@ -85,11 +91,21 @@ def _finding(keys: tuple[int, int], spread: int) -> _Finding:
     return _Finding()
 
 
-def _hot_keys(keys: DataFrame, spread: int) -> list[int]:
-    """The values that may make up more than one ``spread``-th of the column ``key``."""
+def _hot_keys(keys: DataFrame, spread: int) -> dict[int, int]:
+    """The values with over one ``spread``-th of the column ``key``, and how many salts each needs.
+
+    The salts follow a key's share, so all hot keys together add few copies of their members.
+    """
     finding = _finding(fingerprint(keys), spread)
     with finding.lock:
         if finding.hot_keys is None:
-            sample = keys.sample(PROBE_FRACTION, seed=0)
-            finding.hot_keys = sample.freqItems(["key"], 1 / spread).first()[0]
+            tally = keys.sample(PROBE_FRACTION, seed=0).rollup("key").count()
+            frequent = tally.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"), "key")
+            counts = dict(frequent.take(spread + 1))
+            total = counts.pop(None, 0)
+            finding.hot_keys = {
+                key: min(SALTS_PER_SHARE * spread * count // total, spread)
+                for key, count in counts.items()
+                if count * spread >= total
+            }
     return finding.hot_keys

@@ -1,22 +1,24 @@
 """Every query that has a plain SQL statement returns that statement's rows."""
 
 import importlib
-import pkgutil
 import re
+from pathlib import Path
 
 import pytest
 
 import tallyhouse
+from tallyhouse.catalog import PACKAGES
 from tallyhouse.reports import magnitude
 from tests.support import assert_matches_sql
 
 
 def stated_queries():
     """Pair each constant of a ``*_sql`` module with the function of its name next door."""
-    for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if found.name.endswith("_sql"):
-            statements = vars(importlib.import_module(found.name))
-            queries = vars(importlib.import_module(found.name.removesuffix("_sql")))
+    for package in PACKAGES:
+        for path in sorted(Path(tallyhouse.__path__[0], package).glob("*_sql.py")):
+            module = f"tallyhouse.{package}.{path.stem}"
+            statements = vars(importlib.import_module(module))
+            queries = vars(importlib.import_module(module.removesuffix("_sql")))
             for name, statement in statements.items():
                 if name.isupper() and callable(queries.get(name.lower())):
                     yield queries[name.lower()], statement

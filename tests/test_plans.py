@@ -60,7 +60,7 @@ def test_a_large_table_is_scanned_seldom_and_probed_once_per_key(
     spark, data_dir, as_if_large, settings, monkeypatch, report, table, most_scans
 ):
     written, probed = [], []
-    write, probe = DataFrameWriter.parquet, type(spark.range(0)).freqItems
+    write, probe = DataFrameWriter.parquet, type(spark.range(0)).rollup
 
     def writing(writer, path):
         written.append(writer._df._jdf.queryExecution().sparkPlan().toString())
@@ -72,7 +72,7 @@ def test_a_large_table_is_scanned_seldom_and_probed_once_per_key(
         return probe(rows, *arguments)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
-    monkeypatch.setattr(type(spark.range(0)), "freqItems", probing)
+    monkeypatch.setattr(type(spark.range(0)), "rollup", probing)
     joins._finding.cache_clear()
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plans = [final_plan(report(spark, data_dir)), *written]
