@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import any_null, any_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FAILED, PASSED
+from tallyhouse.sizing import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,9 @@ def count_offenders(
     counts = metrics.asDict()
     if unique := [check for check in checks if isinstance(check, UniqueCheck)]:
         surplus = (f"{check.rows_failed(where)} AS {check.name}" for check in unique)
-        counts |= rows.selectExpr(*surplus).collect()[0].asDict()
+        # A small table's keys are not worth two shuffles.
+        keyed = rows.coalesce(1) if fits_broadcast(rows) else rows
+        counts |= keyed.selectExpr(*surplus).collect()[0].asDict()
     return {check.name: counts[check.name] for check in checks}
 
 

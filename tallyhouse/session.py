@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job repeats a few hundred generated classes per delivery; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream would compile them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Parquet pages carry checksums. On a local disk, a checksum file beside each only costs time.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

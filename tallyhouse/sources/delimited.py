@@ -4,7 +4,6 @@ Spark's CSV reader skips blank lines, accepts integers such as '+7' and cannot s
 stands. The loads must refuse such lines and point at them, so files are read as text.
 """
 
-from copy import copy
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,15 +119,17 @@ def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _one_split_per_task(spark: SparkSession) -> SparkSession:
     """A session like this one that never packs several files into a task."""
-    return _unpacked_twin(spark, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return _unpacked_twin(spark, split_bytes)
 
 
 @lru_cache(maxsize=4)
 def _unpacked_twin(spark: SparkSession, split_bytes: str) -> SparkSession:
-    twin = copy(spark)
-    twin._jsparkSession = spark._jsparkSession.cloneSession()
-    settings = twin._jsparkSession.conf()
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
     # If opening a file costs as much as a task may take, nothing fits into the task after it.
-    settings.set("spark.sql.files.openCostInBytes", split_bytes)
-    settings.unset("spark.sql.files.maxPartitionNum")
+    twin.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    twin.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    twin.conf.unset("spark.sql.files.maxPartitionNum")
     return twin

@@ -14,6 +14,7 @@ from tallyhouse.sources.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 PARTITION = "partition"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Written:
@@ -30,12 +31,12 @@ class Written:
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in metrics.items()]
         observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
-        if partition is None:
-            observed.write.mode("append").parquet(folder.path)
-            self.paths = [folder.path]
-        else:
+        writer = observed.write
+        if partition is not None:
             writer = observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
-            writer.mode("append").parquet(folder.path)
+        writer.mode("append").option(MARK_SUCCESS, False).parquet(folder.path)
+        self.paths = [folder.path]
+        if partition is not None:
             self.paths = list(filter(partition_of, (f"{folder.path}/{n}" for n in folder.names())))
         self.folder = folder
         self.metrics = observation.get
