@@ -87,6 +87,7 @@ def assess_quality(
         return F.array(counts.withField("failed_rules", failed))
 
     verdict = bind(text_counts(whole_text(), stop_words), judged)
+    # Spark pastes a plain projection into every later filter, but leaves an inlined one alone.
     assessed = docs.select("doc_id", F.inline_outer(verdict))
     return assessed.withColumn("kept", F.size("failed_rules") == 0)
 
