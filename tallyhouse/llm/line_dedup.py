@@ -91,31 +91,32 @@ def _segment_hits(lines: DataFrame, max_edits: int, min_length: int) -> DataFram
     segments = range(max_edits + 1)
     # Cutting UTF-8 walks the whole line for every piece; at four bytes a character it is a copy.
     wide = F.explode_outer(F.array(F.encode("line", "UTF-32"))).alias("wide")
-    length = F.shiftright(F.octet_length("wide"), 2)
-
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        indexed = length.cast("long") - shorter_by
-        first, last = (F.floor(indexed * n / len(segments)) for n in (segment, segment + 1))
-        start, size = 4 * (first + shift) + 1, 4 * (last - first)
-        piece = F.substring("wide", start.cast("int"), size.cast("int"))
-        return F.when(indexed >= min_length, F.xxhash64(indexed, F.lit(segment), piece))
-
-    def keyed(keys: list[Column]) -> DataFrame:
-        each = F.explode_outer(F.array(*keys)).alias("key")
-        return lines.select("line_id", wide).select("line_id", each).dropna()
+    indexed = F.expr("octet_length(wide) div 4 - shorter_by")
+    first, last = (F.floor(indexed * (F.col("segment") + n) / len(segments)) for n in (0, 1))
+    start, size = 4 * (first + F.col("shift")) + 1, 4 * (last - first)
+    key = F.xxhash64(indexed, "segment", F.substring("wide", start.cast("int"), size.cast("int")))
+
+    def keyed(cuts: list[tuple[int, int, int]]) -> DataFrame:
+        each = F.inline_outer(F.array(*(F.struct(*map(F.lit, cut)) for cut in cuts)))
+        return (
+            lines.select("line_id", wide)
+            .select("line_id", "wide", each.alias("shorter_by", "segment", "shift"))
+            .where(indexed >= min_length)
+            .select("line_id", key.alias("key"))
+        )
 
     # Some matching segment has at most as many edits before it as it has segments before it, and
     # likewise after it. That bounds its shift from both ends.
     probes = keyed(
         [
-            key(shorter_by, segment, shift)
+            (shorter_by, segment, shift)
             for shorter_by in range(max_edits + 1)
             for segment in segments
             for shift in range(-segment, segment + 1)
             if abs(shift - shorter_by) <= max_edits - segment
         ]
     )
-    index = keyed([key(0, segment, 0) for segment in segments])
+    index = keyed([(0, segment, 0) for segment in segments])
     holders = index.groupBy("key").agg(F.when(F.count("*") == 1, F.min("line_id")).alias("sole"))
     hits = lookup(probes, holders, "key", "inner", keys_like=index)
     found = hits.where(~F.col("sole").eqNullSafe(F.col("line_id")))
