@@ -12,12 +12,13 @@ from tallyhouse.catalog import STREAM_JOBS, find_queries, purpose
 from tallyhouse.plans import jobs
 from tallyhouse.plans.corrections import merge_corrections
 from tallyhouse.plans.errors import LoadRefused
+from tallyhouse.plans.mart import refresh_monthly_sales
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.plans.replay import RECONCILIATION, step_log
 from tallyhouse.reports.pack import ReportPack
 from tallyhouse.schemas import ENTITIES, FAILED, GOLD
 from tallyhouse.session import build_session
-from tallyhouse.sources.datasets import Star, read_table
+from tallyhouse.sources.datasets import Star, read_backlog
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import BATCH_LIMITS
 
@@ -28,8 +29,7 @@ _DATA_DIR_HELP = "a warehouse, a source folder, or a folder of <table>.parquet t
 
 
 def _run_backlog(warehouse: Warehouse, data_dir: str) -> None:
-    backlog = {name: read_table(warehouse.spark, data_dir, f"raw_{name}") for name in ENTITIES}
-    jobs.run_backlog(warehouse, backlog)
+    jobs.run_backlog(warehouse, read_backlog(warehouse.spark, data_dir))
 
 
 FROM_SOURCE = {"all": jobs.run_end_to_end, "bronze": jobs.run_bronze, "backlog": _run_backlog}
@@ -120,7 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         asking.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
 
     command(_list)
-    command(_unused).add_argument("warehouse", help="the warehouse's root folder")
+    for upkeep in (_refresh, _unused):
+        command(upkeep).add_argument("warehouse", help="the warehouse's root folder")
     return parser
 
 
@@ -151,6 +152,11 @@ def _adopt(arguments: argparse.Namespace) -> None:
     _warehouse(arguments).clone_star(arguments.data_dir)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    """Bring the warehouse's monthly sales summary up to date with its star."""
+    refresh_monthly_sales(_warehouse(arguments))
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Let a streaming job catch up with its inbox, or keep it running."""
     spark = build_session(arguments.master)

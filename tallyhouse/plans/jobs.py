@@ -68,12 +68,28 @@ def run_gold(warehouse: Warehouse, tables: Collection[str] = GOLD) -> None:
         _load_star(job, warehouse, tables)
 
 
+def run_table(warehouse: Warehouse, layer: str, table: str, path: str | None = None) -> None:
+    """Load one table as a job of its own, from what its sources hold. Bronze needs a ``path``."""
+    if layer == "bronze" and table in ENTITIES and path:
+        run_bronze_files(warehouse, {table: path})
+    elif layer == "silver" and table in ENTITIES:
+        run_silver(warehouse, [table])
+    elif layer == "gold" and table in GOLD:
+        run_gold(warehouse, [table])
+    else:
+        raise ValueError(f"{layer}.{table} is no table, or one of bronze without a path")
+
+
 def run_backlog(
-    warehouse: Warehouse, backlog: Mapping[str, DataFrame], gold_tables: Collection[str] = GOLD
+    warehouse: Warehouse,
+    backlog: Mapping[str, DataFrame],
+    gold_tables: Collection[str] = GOLD,
+    after_delivery: Callable[[int], None] | None = None,
 ) -> None:
     """Work off waiting deliveries, given per entity as bronze rows with a ``delivery_no``.
 
     Each delivery gets a silver job, then a gold job for the ``gold_tables``, if there are any.
+    After that, ``after_delivery`` is called with its number.
     """
     audit = warehouse.audit
     deliveries = dict(split_backlog(backlog))
@@ -85,6 +101,8 @@ def run_backlog(
         if gold_tables and not history.finished("GOLD", number):
             with Job(audit, "GOLD", number, history.attempts("GOLD", number)) as job:
                 _load_star(job, warehouse, gold_tables)
+        if after_delivery:
+            after_delivery(number)
 
 
 def run_fact_load(warehouse: Warehouse, verb: str, load: Callable[[StepRun], T]) -> T:

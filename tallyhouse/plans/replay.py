@@ -15,8 +15,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import gold, jobs
 from tallyhouse.plans.errors import BLOCKED
 from tallyhouse.schemas import CREATE_DATE, ENTITIES, GOLD, ORDER_VALUES
-from tallyhouse.sources.datasets import read_table
-from tallyhouse.sources.landing import restore_files
+from tallyhouse.sources.datasets import read_backlog, read_table
+from tallyhouse.sources.landing import list_deliveries, restore_files
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,6 +29,19 @@ RECONCILIATION = (
     "rows_loaded",
     "rows_diff",
 )
+# Orders go first, so that the fact is tried before its members have come, and again afterwards.
+ENTITY_BY_ENTITY = (
+    ("bronze", "orders"),
+    ("silver", "orders"),
+    ("gold", "fact_orders"),
+    ("bronze", "customers"),
+    ("silver", "customers"),
+    ("gold", "dim_customers"),
+    ("bronze", "products"),
+    ("silver", "products"),
+    ("gold", "dim_products"),
+    ("gold", "fact_orders"),
+)
 
 
 def bronze_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +131,24 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def single_table_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten jobs of one table each per delivery, with the rows that table and warehouse then held."""
+    warehouse, runs = Warehouse.temporary(spark), []
+    with restored_source(spark, data_dir) as source_dir:
+        for delivery in list_deliveries(spark, source_dir):
+            for job_no, (layer, table) in enumerate(ENTITY_BY_ENTITY, start=1):
+                path = f"{delivery.folder}/entity={table}" if layer == "bronze" else None
+                jobs.run_table(warehouse, layer, table, path)
+                stored = sum(each.current.row_count for each in warehouse.tables())
+                runs.append((warehouse.audit.jobs_begun[-1], delivery.number, job_no, stored))
+
+    schema = "job_run_id long, delivery_no int, job_no int, rows_in_warehouse long"
+    steps = warehouse.read("etl_step_run").join(spark.createDataFrame(runs, schema), "job_run_id")
+    counts = ["rows_to_load", "rows_updated", "rows_inserted", "rows_in_table", "rows_in_warehouse"]
+    named = ["delivery_no", "job_no", "ingest_layer", "ingest_table"]
+    return steps.select(*named, "step_status", *counts)
+
+
 def step_log(warehouse: Warehouse) -> DataFrame:
     """The logged steps, each with the delivery of its job."""
     deliveries = warehouse.audit.read("etl_job_run").select("job_run_id", "delivery_no")
@@ -161,8 +192,7 @@ def _load_backlog(
 ) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     warehouse.clone_star(data_dir, gold_tables)
-    backlog = {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in entities}
-    jobs.run_backlog(warehouse, backlog, gold_tables)
+    jobs.run_backlog(warehouse, read_backlog(spark, data_dir, entities), gold_tables)
     return warehouse
 
 

@@ -145,6 +145,14 @@ FACT_GRAIN = ("order_id", "product_key")
 FACT_VALUES = tuple(name for name in FACT_ORDERS.names if name not in FACT_GRAIN)
 GOLD = {"dim_customers": DIM_CUSTOMERS, "dim_products": DIM_PRODUCTS, "fact_orders": FACT_ORDERS}
 
+MONTHLY_SALES = schema_of(
+    required("order_month", DATE),
+    optional("country", TEXT),
+    optional("category", TEXT),
+    *(required(name, LONG) for name in ("total_lines", "total_quantity")),
+    *(required(name, TOTAL) for name in ("total_gross_sales", "total_net_sales", "total_profit")),
+)
+
 # The audit trail. The first column of each table is its id.
 
 AUDIT = {

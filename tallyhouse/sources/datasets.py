@@ -7,6 +7,7 @@ A data folder is one of three things, and a query accepts any that has the table
 * a source folder, whose delivered files are the ``file_lines`` table.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
+def read_backlog(
+    spark: SparkSession, data_dir: str, entities: Iterable[str] = schemas.ENTITIES
+) -> dict[str, DataFrame]:
+    """The waiting bronze rows of each entity."""
+    return {entity: read_table(spark, data_dir, f"raw_{entity}") for entity in entities}
+
+
 @dataclass
 class Star:
     """The gold tables of a data folder. Each stays as it was when first used."""

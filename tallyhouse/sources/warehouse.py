@@ -22,6 +22,7 @@ class Warehouse:
         self.silver = self._layer("silver", schemas.SILVER)
         self.gold = self._layer("gold", schemas.GOLD)
         self.quarantine = Table(spark, f"{self.root}/quarantine/orders", schemas.QUARANTINED_ORDERS)
+        self.monthly_sales = Table(spark, f"{self.root}/marts/monthly_sales", schemas.MONTHLY_SALES)
         self.audit = AuditTrail(spark, f"{self.root}/audit")
 
     @classmethod
@@ -44,7 +45,8 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All tables but those of the audit trail."""
-        return [*self.bronze.values(), *self.silver.values(), *self.gold.values(), self.quarantine]
+        layers = [*self.bronze.values(), *self.silver.values(), *self.gold.values()]
+        return [*layers, self.quarantine, self.monthly_sales]
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` as they are now.
@@ -57,6 +59,7 @@ class Warehouse:
             for entity, table in tables.items():
                 table.read().createOrReplaceTempView(f"{layer}_{entity}")
         self.quarantine.read().createOrReplaceTempView("quarantine_orders")
+        self.monthly_sales.read().createOrReplaceTempView("monthly_sales")
 
     def clone_star(self, data_dir: str, tables: Iterable[str] = schemas.GOLD) -> None:
         """Start the gold layer as a copy of the ``<table>.parquet`` tables in ``data_dir``."""

@@ -1,7 +1,10 @@
 """The loads worked out row by row in plain Python, as a brute-force check on the Spark jobs."""
 
 import hashlib
+import operator
 import re
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -24,6 +27,8 @@ class ModelWarehouse:
         }
         self.fact = {(row["order_id"], row["product_key"]): row for row in fact_orders}
         self.steps = []
+        self.backlog = {}
+        self.monthly_sales = []
         self._delivery_no = None
 
     def load_files(self, file_lines):
@@ -34,12 +39,23 @@ class ModelWarehouse:
             self._gold()
         return self
 
+    def load_files_table_by_table(self, file_lines):
+        for self._delivery_no in sorted({row["delivery_no"] for row in file_lines}):
+            for entity in ("orders", "customers", "products"):
+                self._bronze(entity, [r for r in self._sent(file_lines) if r["entity"] == entity])
+                self._silver(entity, self.bronze[entity])
+                self._gold([entity])
+            self._gold(["orders"])
+        return self
+
     def load_backlog(self, backlog):
+        self.backlog = backlog
         numbers = {row["delivery_no"] for rows in backlog.values() for row in rows}
         for self._delivery_no in sorted(numbers):
             for entity, rows in backlog.items():
                 self._silver(entity, self._sent(rows))
             self._gold()
+            self.monthly_sales += self._summary()
         return self
 
     def star_lines(self):
@@ -51,6 +67,38 @@ class ModelWarehouse:
             if row["customer_key"] in customers and row["product_key"] in products
         ]
 
+    def traced_lines(self):
+        content = ["customer_id", *schemas.ORDER_VALUES.names]
+        line_of = operator.itemgetter("order_id", "product_id")
+        in_silver = Counter(map(line_of, self.silver["orders"].values()))
+        in_fact = {line_of(row): row for row in self._labelled_fact() if "product_id" in row}
+        sendings = {line_of(row): [] for row in self.backlog["orders"] if None not in line_of(row)}
+        for row in self.backlog["orders"]:
+            if not _has_null([row], schemas.ORDER_IDS):
+                with suppress(ValueError):
+                    sendings[line_of(row)].append(row | clean_row("orders", row))
+
+        def lateness(row):
+            return [(row[name] is not None, row[name]) for name in ["delivery_no", *content]]
+
+        for line, rows in sendings.items():
+            sent, stored = max(rows, key=lateness, default={}), in_fact.get(line, {})
+            sent = sent and sent | {name: _round(sent[name], 2) for name in AMOUNTS}
+            outcomes = {
+                "UNREADABLE": not sent,
+                "NOT_LOADED": not stored and not in_silver[line],
+                "STUCK_IN_SILVER": not stored,
+                "DIFFERS": any(sent.get(name) != stored.get(name) for name in content),
+                "MATCHED": True,
+            }
+            yield (
+                dict(zip(["order_id", "product_id"], line))
+                | {"last_delivery": sent.get("delivery_no"), "silver_rows": in_silver[line]}
+                | {"status": next(filter(outcomes.get, outcomes))}
+                | {f"source_{name}": sent.get(name) for name in AMOUNTS}
+                | {f"fact_{name}": stored.get(name) for name in AMOUNTS}
+            )
+
     def _sent(self, rows):
         return [row for row in rows if row["delivery_no"] == self._delivery_no]
 
@@ -84,10 +132,33 @@ class ModelWarehouse:
         stored.update({row[key]: row for row in delta})
         return self._log(*counts, updated=updated, inserted=len(delta) - updated)
 
-    def _gold(self):
-        self._dimension("customers", required=["first_name", "last_name"])
-        self._dimension("products", required=schemas.PRODUCTS.names)
-        self._fact()
+    def _gold(self, entities=schemas.ENTITIES):
+        if "customers" in entities:
+            self._dimension("customers", required=["first_name", "last_name"])
+        if "products" in entities:
+            self._dimension("products", required=schemas.PRODUCTS.names)
+        if "orders" in entities:
+            self._fact()
+
+    def _labelled_fact(self):
+        """The fact rows with the columns of those of their members that exist."""
+        customers = {row["customer_key"]: row for row in self.dimensions["customers"].values()}
+        products = {row["product_key"]: row for row in self.dimensions["products"].values()}
+        for row in self.fact.values():
+            customer = customers.get(row["customer_key"], {})
+            yield row | customer | products.get(row["product_key"], {})
+
+    def _summary(self):
+        groups = defaultdict(list)
+        for row in self._labelled_fact():
+            month = row["order_date"].replace(day=1)
+            groups[self._delivery_no, month, row.get("country"), row.get("category")].append(row)
+        return [
+            dict(zip(["delivery_no", "order_month", "country", "category"], group))
+            | {f"total_{name}": sum(row[name] for row in rows) for name in ["quantity", *AMOUNTS]}
+            | {"total_lines": len(rows)}
+            for group, rows in groups.items()
+        ]
 
     def _dimension(self, entity, required):
         members, source = self.dimensions[entity], self.silver[entity]
@@ -128,8 +199,14 @@ class ModelWarehouse:
     def _log(self, layer, table, source, delta, updated=0, inserted=0, refused=False, **more):
         loaded = updated + inserted
         status = "FAILED" if refused else "NO_OPERATION" if delta == 0 else "SUCCESSFUL"
+        gold = {f"dim_{entity}": rows for entity, rows in self.dimensions.items()}
+        layers = {"bronze": self.bronze, "silver": self.silver}
+        layers["gold"] = gold | {"fact_orders": self.fact}
         step = {
             "delivery_no": self._delivery_no,
+            "job_no": len(self._sent(self.steps)) + 1,
+            "rows_in_table": len(layers[layer][table]),
+            "rows_in_warehouse": sum(sum(map(len, each.values())) for each in layers.values()),
             "ingest_layer": layer,
             "ingest_table": table,
             "load_type": "FULL" if layer == "bronze" else "INCREMENTAL",

@@ -4,8 +4,10 @@ import pytest
 
 from tallyhouse.plans import jobs
 from tallyhouse.plans.corrections import merge_corrections
+from tallyhouse.plans.mart import refresh_monthly_sales
 from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.schemas import BACKLOG
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import customer, frame, line, product, rows_of, write_delivery, write_tables
 
@@ -118,3 +120,20 @@ def test_the_fact_still_knows_how_much_of_silver_it_holds(spark, tmp_path):
     merge_corrections(warehouse, frame(spark, [sent(1, profit="7")], BACKLOG["raw_orders"]))
     fact = warehouse.gold["fact_orders"]
     assert [fact.version(number).note["silver_version"] for number in (1, 2, 3)] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("replaced_folders_remain", [True, False])
+def test_the_monthly_summary_follows_a_move_and_a_correction(
+    spark, warehouse, monkeypatch, replaced_folders_remain
+):
+    refresh_monthly_sales(warehouse)
+    moved = [(1, "First1", "Last1", None, None, "France", None, 1)]
+    jobs.run_backlog(warehouse, {"customers": frame(spark, moved, BACKLOG["raw_customers"])})
+    merge_corrections(warehouse, frame(spark, [sent(1, profit="7")], BACKLOG["raw_orders"]))
+
+    monkeypatch.setattr(Folder, "exists", lambda _: replaced_folders_remain)
+    refresh_monthly_sales(warehouse)
+    summary = warehouse.monthly_sales
+    assert rows_of(summary.read(), "country", "total_lines", "total_profit") == [("France", 2, 8)]
+    refresh_monthly_sales(warehouse)
+    assert summary.current.number == 2

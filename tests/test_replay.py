@@ -4,7 +4,8 @@ from functools import cache
 
 import pytest
 
-from tallyhouse.plans import recovery, replay
+from tallyhouse.plans import mart, recovery, replay
+from tallyhouse.quality import lineage
 from tallyhouse.schemas import ENTITIES, GOLD
 from tests.load_model import ModelWarehouse
 from tests.support import assert_same_rows, read_rows
@@ -21,6 +22,11 @@ def after_files(data_dir):
     return ModelWarehouse().load_files(read_rows(data_dir, "file_lines"))
 
 
+@cache
+def after_single_tables(data_dir):
+    return ModelWarehouse().load_files_table_by_table(read_rows(data_dir, "file_lines"))
+
+
 def steps_of(layer):
     return lambda model: [step for step in model.steps if step["ingest_layer"] == layer]
 
@@ -36,7 +42,17 @@ EXPECTED = {
     replay.gold_layer_job: (after_backlog, steps_of("gold")),
     replay.end_to_end_job: (after_files, lambda m: m.steps),
     recovery.end_to_end_restart: (after_files, ModelWarehouse.star_lines),
+    replay.single_table_jobs: (after_single_tables, lambda m: m.steps),
+    mart.sales_mart_refresh: (after_backlog, lambda m: m.monthly_sales),
+    lineage.source_to_star_reconciliation: (after_backlog, ModelWarehouse.traced_lines),
 }
+ON_AWKWARD_TABLES = [
+    replay.gold_layer_job,
+    replay.end_to_end_job,
+    replay.single_table_jobs,
+    mart.sales_mart_refresh,
+    lineage.source_to_star_reconciliation,
+]
 
 
 def assert_matches_model(result_of, data_dir, query):
@@ -51,7 +67,7 @@ def test_on_sample_tables(result_of, sample_dir, query):
     assert_matches_model(result_of, sample_dir("0.001"), query)
 
 
-@pytest.mark.parametrize("query", [replay.gold_layer_job, replay.end_to_end_job])
+@pytest.mark.parametrize("query", ON_AWKWARD_TABLES)
 def test_on_awkward_tables_planned_as_if_large(result_of, awkward_dir, as_if_large, query):
     assert_matches_model(result_of, awkward_dir, query)
 
