@@ -30,11 +30,13 @@ class Words(NamedTuple):
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of ``text``. No text is cut."""
+    _release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
         cuts = [*run_starts(bounds_of(lengths)[:-1] // size), batch.num_rows]
         for first, last in zip(cuts, cuts[1:]):
             yield batch.slice(first, last - first)
+    _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -176,3 +178,9 @@ def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     for name, values in fields.items():
         packed[name] = values
     return packed
+
+
+def _release_memory() -> None:
+    """Give freed memory back. A worker is reused, and would keep the peaks of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -14,6 +14,7 @@ import os
 import posixpath
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from tallyhouse.sources.files import Folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES_PER_SHARD = 50_000
-# The text that shares one table of distinct words: more saves time and takes memory.
-BATCH_BYTES = 32 << 20
+# The slices of text that share one table of distinct words: more save time and take memory.
+SLICES_PER_TABLE = 40
 
 
 def cut_into_pieces(
@@ -51,8 +52,9 @@ def cut_into_pieces(
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition)
-        for batch in slices(batches, BATCH_BYTES):
-            for part, ids, bounds in encoder.encode(batch):
+        pending = slices(batches)
+        while parts := list(islice(pending, SLICES_PER_TABLE)):
+            for part, ids, bounds in encoder.encode(parts):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(part["doc_id"], ended, np.diff(bounds) + 1, capacity)
 

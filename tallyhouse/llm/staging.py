@@ -4,19 +4,26 @@ from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.scratch import Written, write_scratch
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTINGS = {
+    # Shuffle files would stay until the next garbage collection, and a job's steps together shuffle
+    # several times its input.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both an executor and its Python worker hold a few copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:
     """Write the rows to the shared checkpoint folder, and free the shuffle files that made them.
 
-    Later steps read the table, which outlives any executor. The shuffle files would stay until
-    the next garbage collection, and a job's steps together shuffle several times its input.
+    Later steps read the table, which outlives any executor.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLE_FILES)
-    settings.set(FREE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in SETTINGS}
     try:
+        for name, value in SETTINGS.items():
+            settings.set(name, value)
         return write_scratch(rows, **metrics)
     finally:
-        settings.set(FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)

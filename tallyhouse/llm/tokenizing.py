@@ -1,19 +1,20 @@
 """Token ids of whole texts from a ``tokenizers`` file, for use inside tasks.
 
-Most of a text is words that the batch has many times. A byte-level tokenizer never joins a token
+Most of a text is words that its batches have many times. A byte-level tokenizer never joins a token
 across the end of a word, so texts are cut there and each distinct fragment is encoded once. The
 ids are those of encoding the texts whole, which is what any other kind of tokenizer gets.
 """
 
 import itertools
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import bounds_of, flat_bytes, ranges, slices
+from tallyhouse.llm.arrays import bounds_of, flat_bytes, ranges
 
 FRAGMENTS_PER_CALL = 256
 # The last byte but one of every white-space character outside ASCII.
@@ -42,9 +43,8 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, batch: pa.RecordBatch):
-        """For each slice of the batch: its rows, their ids end to end, and the texts' bounds."""
-        parts = list(slices([batch]))
+    def encode(self, parts: Sequence[pa.RecordBatch]):
+        """For each batch: itself, the ids of its ``text`` end to end, and the texts' bounds."""
         if not self._by_fragment:
             for part in parts:
                 whole = self._ids(part["text"].to_pylist(), is_pretokenized=False)

@@ -39,7 +39,7 @@ def test_encoding_by_fragments_gives_the_ids_of_whole_texts(name):
     parts = [*"ab ,.\n\t'é😀1\xa0\x85　 \x1c\x00", "  ", "'s", "'ll", " the", "<|endoftext|>"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 25))) for _ in range(4_000)]
     found = []
-    for _, ids, bounds in Encoder(tokenizer.to_str()).encode(pa.record_batch({"text": texts})):
+    for _, ids, bounds in Encoder(tokenizer.to_str()).encode([pa.record_batch({"text": texts})]):
         found += [each.tolist() for each in np.split(ids, bounds[1:-1])]
     assert found == [ids_of(tokenizer, text) for text in texts]
 
