@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SPACING = r"[\x20\x09-\x0D]*"
 
 
 def whole_text(column: str = "text") -> Column:

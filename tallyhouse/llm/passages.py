@@ -22,12 +22,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     bounds_of,
-    find_words,
     hash_shingles,
     mix,
     owners,
@@ -39,7 +38,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.collisions import meet
 from tallyhouse.llm.corpus import Corpus, fetch
-from tallyhouse.llm.expressions import whole_text
+from tallyhouse.llm.expressions import SPACING, WORD, bind, whole_text
 from tallyhouse.llm.staging import stage
 from tallyhouse.llm.windows import WINDOWS, compact_windows, coverage, similar_passages
 from tallyhouse.operators.columns import stack
@@ -98,10 +97,9 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
         .join(copied, "node", "left")
         .withColumn("passages", F.coalesce("passages", F.array()))
     )
-    cut = F.arrow_udf(_cut_out, "text string, n_removed_words long")
-    return marked.withColumn("cut", cut("text", "passages.start", "passages.end")).select(
+    return marked.select(
         "doc_id",
-        "cut.*",
+        F.inline_outer(F.array(_cut_out(F.col("text"), F.col("passages")))),
         "passages",
         F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
         F.coalesce("times_copied", F.lit(0)).alias("times_copied"),
@@ -290,16 +288,22 @@ def _pieced_together(
     )
 
 
-def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each text without the given ranges of words and the white space after them."""
-    kept, removed = texts.cast(pa.binary()).to_pylist(), np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(starts.value_lengths().to_numpy()).tolist():
-        words = find_words(texts.slice(row, 1))
-        firsts, lasts = starts[row].values.to_numpy(), ends[row].values.to_numpy()
-        gone = coverage(firsts, lasts, len(words.starts)) > 0
-        # The words' bytes have a blank added at either end.
-        sizes = np.diff(words.starts, prepend=1, append=len(words.data) - 1)
-        kept[row] = words.data[1:-1][np.repeat(np.append(True, ~gone), sizes)].tobytes()
-        removed[row] = gone.sum()
-    columns = pa.array(kept, pa.binary()).cast(pa.string()), pa.array(removed)
-    return pa.StructArray.from_arrays(columns, ["text", "n_removed_words"])
+def _cut_out(text: Column, passages: Column) -> Column:
+    """``text, n_removed_words``: the text without the passages and the white space after them."""
+
+    def result(kept: Column, removed: Column) -> Column:
+        return F.struct(kept.alias("text"), removed.cast("long").alias("n_removed_words"))
+
+    def rejoined(words: Column) -> Column:
+        def of(staying: Column) -> Column:
+            rest = F.array_join(F.transform(staying, lambda at: words[at]), "")
+            indent = F.regexp_extract(text, f"^{SPACING}", 0)
+            return result(F.concat(indent, rest), F.size(words) - F.size(staying))
+
+        gone = F.flatten(F.transform(passages, lambda p: F.sequence(p["start"], p["end"] - 1)))
+        return bind(F.array_except(F.sequence(F.lit(0), F.size(words) - 1), gone), of)
+
+    spaced_words = F.regexp_extract_all(text, F.lit(WORD + SPACING), 0)
+    return F.when(F.size(passages) > 0, bind(spaced_words, rejoined)).otherwise(
+        result(text, F.lit(0))
+    )
