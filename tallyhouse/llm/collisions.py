@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.arrays import flat_bytes, places, run_lengths, run_starts
 from tallyhouse.sizing import shuffle_partitions
 
-ENTRIES_PER_BUCKET = 400_000
-ENTRIES_PER_FLUSH = 1_000_000
+# A task holds several copies of a bucket or a flush, in Python and outside the JVM's heap.
+ENTRIES_PER_BUCKET = 200_000
+ENTRIES_PER_FLUSH = 200_000
 
 
 def entry_layout(**fields: str) -> np.dtype:
