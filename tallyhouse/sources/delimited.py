@@ -127,7 +127,8 @@ def _one_split_per_task(spark: SparkSession) -> SparkSession:
 def _unpacked_twin(spark: SparkSession, split_bytes: str) -> SparkSession:
     twin = spark.newSession()
     for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
+        if twin.conf.isModifiable(name) or not name.startswith("spark."):
+            twin.conf.set(name, value)
     # If opening a file costs as much as a task may take, nothing fits into the task after it.
     twin.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     twin.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
