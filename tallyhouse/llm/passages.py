@@ -187,7 +187,7 @@ def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordB
     low = origins[document] + first
     votes = bounds_of(coverage(low, low + count, origins[-1]) >= enough)
     kept = np.flatnonzero(votes[low + count] > votes[low])
-    kept = kept[np.lexsort((first[kept], shift[kept], source[kept], document[kept]))]
+    kept = kept[np.lexsort([column[kept] for column in (count, first, shift, source, document)])]
 
     first, end = first[kept], (first + count + span - 1)[kept]
     gaps_so_far = np.cumsum(first > np.roll(end, 1))
