@@ -251,7 +251,7 @@ def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataF
 def _pieced_together(
     suspects: DataFrame, verified: DataFrame, prints: DataFrame, repeats: Repeats, shingles: int
 ) -> DataFrame:
-    """Exact repeats among the suspect stretches that no verified passage covers."""
+    """Exact repeats of any suspect stretch by one that no verified passage covers."""
     span = repeats.span
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -262,10 +262,11 @@ def _pieced_together(
                 end = np.minimum(end, len(values))
                 unproven = bounds_of(coverage(first[proven], end[proven], len(values)) == 0)
                 suspect = coverage(first[~proven], end[~proven] - span + 1, len(values) - span + 1)
-                starts = np.flatnonzero((suspect > 0) & (unproven[span:] > unproven[:-span]))
+                starts = np.flatnonzero(suspect > 0)
+                is_open = unproven[starts + span] > unproven[starts]
                 sums = np.cumsum(mix(np.insert(values, 0, 0)))
                 keys = mix(sums[starts + span] - sums[starts])
-                yield records(WINDOWS, key=keys, node=node, centre=starts, count=1)
+                yield records(WINDOWS, key=keys, node=node, centre=starts, count=is_open)
 
     def marks(rows: DataFrame, proven: bool) -> DataFrame:
         mark = F.struct("first", "end", F.lit(proven).alias("proven"))
@@ -282,7 +283,7 @@ def _pieced_together(
     runs = F.zip_with(
         firsts, lasts, lambda low, high: F.struct(low.alias("first"), (high + span).alias("end"))
     )
-    diagonals = links.where("source != node").groupBy("node", "source", "shift")
+    diagonals = links.where("source != node AND count > 0").groupBy("node", "source", "shift")
     return diagonals.agg(F.sort_array(F.collect_list("first")).alias("starts")).select(
         "node", "source", "shift", F.inline(runs), F.lit(1.0).alias("similarity")
     )

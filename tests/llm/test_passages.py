@@ -88,6 +88,17 @@ def test_passages_pieced_together_from_older_fragments_are_found(spark):
     assert {n: removed_words(row) for n, row in found.items()} == exact_repeats(texts)
 
 
+def test_a_passage_that_is_cut_itself_still_serves_as_a_source(spark):
+    generator, texts = random.Random(4), {}
+    for _ in range(10):
+        passage = invented_words(generator, 110)
+        for each in (passage[:60], passage[50:], passage, passage[25:85]):
+            texts[len(texts)] = " ".join([prose(generator, 60), *each, prose(generator, 60)])
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {n: removed_words(row) for n, row in found.items()} == exact_repeats(texts)
+    assert all(found[n].source_doc_ids == [n - 1] for n in range(3, 40, 4))
+
+
 def test_nulls_and_repeated_rows(spark):
     long = prose(random.Random(3), 70)
     rows = [(None, long), (1, None), (2, long), (2, long), (3, "short"), (3, "short")]
