@@ -8,8 +8,9 @@ subsequences of a text that share a min-hash.
    million documents makes a million links and no more.
 2. An interval join finds the stretches that lie in linked windows under enough hash functions.
 3. Those are verified, shingle by shingle, against every document that one of their links names.
-4. A passage pieced together from older fragments links only to those, and fails. So what is left
-   is matched once more among itself, by all its shingles at once.
+4. A passage whose links name only older fragments of it fails. So the shingles of all suspect texts
+   are indexed, and what could still be a repeat is verified against the earlier holders of its
+   rarest shingles, until it is proven or none is left.
 
 An exact repeat agrees under every hash function. A near one agrees under each with the probability
 of its similarity, so one that barely reaches the threshold can be missed.
@@ -28,21 +29,28 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import (
     bounds_of,
     hash_shingles,
-    mix,
     owners,
+    places,
     records,
     run_lengths,
     run_starts,
     slices,
     whole_groups,
 )
-from tallyhouse.llm.collisions import meet
+from tallyhouse.llm.collisions import entry_layout, meet
 from tallyhouse.llm.corpus import Corpus, fetch
 from tallyhouse.llm.expressions import SPACING, WORD, bind, whole_text
 from tallyhouse.llm.staging import stage
-from tallyhouse.llm.windows import WINDOWS, compact_windows, coverage, similar_passages
+from tallyhouse.llm.windows import (
+    WINDOWS,
+    compact_windows,
+    coverage,
+    similar_passages,
+    telling_shingles,
+)
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import running_totals
 
 # A generous guess at the text per shingle. It only sizes the shuffles.
 BYTES_PER_SHINGLE = 6
@@ -50,6 +58,13 @@ BYTES_PER_SHINGLE = 6
 CROWD = 64
 SHARED = "key long, node long, centre long, back long, count long, source long, source_centre long"
 MATCHES = "node long, source long, shift long, first long, end long, similarity double"
+SHINGLES = entry_layout(node="i8", at="i4")
+# All shingles are indexed, in this many parts one after the other, to need less disk at a time.
+INDEX_PARTS = 2
+# A search tries this many holders of a shingle first, and that many times more with each wave.
+FIRST_REACH, REACH_GROWTH = 4, 32
+# So few pairs cost less to compare at once than in waves.
+FEW_PAIRS = 500_000
 
 
 @dataclass(frozen=True)
@@ -70,6 +85,16 @@ class Repeats:
         """The shingles of the shortest repeat."""
         return self.min_words - self.width + 1
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold, free of floating-point error."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
+    @property
+    def overlap(self) -> int:
+        """The fewest shingles that two similar stretches share."""
+        return ceil(2 * self.span * self.ratio / (1 + self.ratio))
+
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """``doc_id, text, n_removed_words, passages, source_doc_ids, times_copied`` for every row.
@@ -115,18 +140,12 @@ def _matches(corpus: Corpus, repeats: Repeats) -> DataFrame:
             yield compact_windows(part["node"].to_numpy(), *shingles, repeats.span, repeats.hashes)
 
     expected = corpus.text_bytes // BYTES_PER_SHINGLE * 2 * repeats.hashes // (repeats.span + 1)
-    suspects = stage(
-        _suspects(_links_to_earliest(corpus.texts, windows, expected), repeats),
-        shingles=F.sum(F.col("end") - F.col("first")),
-    )
-    ends = suspects.rows.select(F.explode(F.array("node", "source")).alias("node"))
-    involved = stage(ends.distinct())
-    prints = _fingerprints(fetch(corpus.texts, involved.rows, "node", involved.count), repeats)
-
-    verified = stage(_verified(suspects.rows.where("source != node"), prints, repeats)).rows
-    shingles = suspects.metrics["shingles"]
-    pieced = _pieced_together(suspects.rows, verified, prints, repeats, shingles)
-    return verified.unionByName(stage(pieced).rows)
+    links = _links_to_earliest(corpus.texts, windows, expected)
+    suspects = _suspects(links, ceil(repeats.threshold * repeats.hashes), repeats.span)
+    verified = stage(_verified(corpus, suspects, repeats)).rows
+    nodes = stage(suspects.select("node").distinct())
+    texts = fetch(corpus.texts, nodes.rows, "node", nodes.count)
+    return _completed(corpus, verified, _holders(texts, corpus.text_bytes, repeats), repeats)
 
 
 def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int) -> DataFrame:
@@ -161,20 +180,20 @@ def _with_earliest(bucket: np.ndarray) -> pa.Table:
     return pa.table({"key": keys} | {name: each.astype(np.int64) for name, each in columns.items()})
 
 
-def _suspects(links: DataFrame, repeats: Repeats) -> DataFrame:
+def _suspects(links: DataFrame, enough: int, span: int) -> DataFrame:
     """``node, first, end, source, shift``: the shingles worth comparing with those of a source.
 
     The windows of one hash function do not overlap, so the number of linked windows over a stretch
     is the number of hash functions under which its min-hash was seen before.
     """
-    enough = ceil(repeats.threshold * repeats.hashes)
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
-            yield _join_intervals(batch, enough, repeats.span)
+            yield _join_intervals(batch, enough, span)
 
     by_document = links.repartition("node").sortWithinPartitions("node")
-    return by_document.mapInArrow(sweep, "node long, first long, end long, source long, shift long")
+    schema = "node long, first long, end long, source long, shift long"
+    return stage(by_document.mapInArrow(sweep, schema)).rows
 
 
 def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordBatch:
@@ -217,8 +236,11 @@ def _fingerprints(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return stage(texts.mapInArrow(fingerprint, "node long, prints binary")).rows
 
 
-def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataFrame:
-    threshold = Fraction(repeats.threshold).limit_denominator(10_000)
+def _verified(corpus: Corpus, suspects: DataFrame, repeats: Repeats) -> DataFrame:
+    suspects = suspects.where("source != node")
+    involved = stage(suspects.select(F.explode(F.array("node", "source")).alias("node")).distinct())
+    prints = _fingerprints(fetch(corpus.texts, involved.rows, "node", involved.count), repeats)
+    threshold = repeats.ratio
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,45 +270,132 @@ def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataF
     return excerpts.mapInArrow(verify, MATCHES)
 
 
-def _pieced_together(
-    suspects: DataFrame, verified: DataFrame, prints: DataFrame, repeats: Repeats, shingles: int
-) -> DataFrame:
-    """Exact repeats of any suspect stretch by one that no verified passage covers."""
-    span = repeats.span
+def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
+    """``key, node, at, earlier``: where shared shingles stand, and in how many earlier texts."""
+
+    def indexed(part_no: int) -> DataFrame:
+        def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for part in slices(batches):
+                keys, bounds = hash_shingles(part["text"], repeats.width)
+                text, is_long = owners(bounds), np.diff(bounds) >= repeats.span
+                own = np.flatnonzero((keys % INDEX_PARTS == part_no) & is_long[text])
+                nodes = part["node"].to_numpy()[text[own]]
+                yield records(SHINGLES, key=keys[own], node=nodes, at=own - bounds[text[own]])
+
+        expected = text_bytes // BYTES_PER_SHINGLE // INDEX_PARTS
+        schema = "key long, node long, at int, earlier long"
+        return stage(
+            meet(texts, entries, SHINGLES, _ranked, schema, expected_entries=expected, crowd=CROWD)
+        ).rows
+
+    shared = stack([indexed(part_no) for part_no in range(INDEX_PARTS)])
+    crowded = shared.where("earlier IS NULL").groupBy("key", "node")
+    crowded = stage(crowded.agg(F.collect_list("at").alias("positions")))
+    if not crowded.count:
+        return shared
+    ranked = running_totals(crowded.rows, ["node"], {"place": F.lit(1)}, ["key"]).selectExpr(
+        "key", "node", "explode(positions) AS at", "place - 1 AS earlier"
+    )
+    return stack([shared.where("earlier IS NOT NULL"), stage(ranked).rows])
+
 
-    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for node, marks, own in zip(batch["node"].to_numpy(), batch["marks"], batch["prints"]):
-                first, end, proven = (np.asarray(each) for each in marks.values.flatten())
-                values = np.frombuffer(own.as_buffer(), np.uint32).astype(np.uint64)
-                end = np.minimum(end, len(values))
-                unproven = bounds_of(coverage(first[proven], end[proven], len(values)) == 0)
-                suspect = coverage(first[~proven], end[~proven] - span + 1, len(values) - span + 1)
-                starts = np.flatnonzero(suspect > 0)
-                is_open = unproven[starts + span] > unproven[starts]
-                sums = np.cumsum(mix(np.insert(values, 0, 0)))
-                keys = mix(sums[starts + span] - sums[starts])
-                yield records(WINDOWS, key=keys, node=node, centre=starts, count=is_open)
-
-    def marks(rows: DataFrame, proven: bool) -> DataFrame:
-        mark = F.struct("first", "end", F.lit(proven).alias("proven"))
-        return rows.select("node", mark.alias("mark"))
-
-    both = marks(suspects, False).union(marks(verified, True))
-    marked = both.groupBy("node").agg(F.collect_set("mark").alias("marks")).join(prints, "node")
-    links = _links_to_earliest(marked, stretches, shingles or 0)
-
-    # Stretches that follow each other on one diagonal make one passage.
-    starts = F.col("starts")
-    firsts = F.filter(starts, lambda start, n: ~F.get(starts, n - 1).eqNullSafe(start - 1))
-    lasts = F.filter(starts, lambda start, n: ~F.get(starts, n + 1).eqNullSafe(start + 1))
-    runs = F.zip_with(
-        firsts, lasts, lambda low, high: F.struct(low.alias("first"), (high + span).alias("end"))
+def _ranked(bucket: np.ndarray) -> pa.Table:
+    """The shingles that several texts hold. ``earlier`` is null where not all of those are here."""
+    sizes = run_lengths(run_starts(bucket["key"]), len(bucket))
+    shared = bucket[bucket["crowded"] | np.repeat(sizes > 1, sizes)]
+    shared = shared.take(np.lexsort((shared["node"], shared["key"])))
+    texts = run_starts(shared["key"], shared["node"])
+    per_key = run_lengths(run_starts(shared["key"][texts]), len(texts))
+    per_text = run_lengths(texts, len(shared))
+    crowded = shared["crowded"].copy()
+    columns = {
+        "key": shared["key"].astype(np.int64),
+        "node": shared["node"].copy(),
+        "at": shared["at"].copy(),
+        "earlier": pa.array(np.repeat(places(per_key), per_text), mask=crowded),
+    }
+    return pa.table(columns).filter(crowded | np.repeat(np.repeat(per_key > 1, per_key), per_text))
+
+
+def _completed(corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``known`` matches, and further ones for all repeats that they leave uncovered.
+
+    The earliest holders of a shingle are tried first, in growing waves. The many copies of one
+    passage are proven by its first, and leave the search before they would meet each other.
+    """
+    sources = holders.toDF("key", "source", "source_at", "place")
+    seen = unsettled = holders.where("earlier > 0")
+    reach = FIRST_REACH
+    while True:
+        probes = stage(
+            _probes(unsettled, known, repeats), pairs=F.sum("earlier"), longest=F.max("earlier")
+        )
+        if not probes.count:
+            return known
+        if probes.metrics["pairs"] <= FEW_PAIRS:
+            reach = probes.metrics["longest"]
+        pairs = lookup(sources.where(F.col("place") < reach), probes.rows, "key", "inner")
+        first = F.greatest(F.col("at") - repeats.span + 1, F.lit(0))
+        links = pairs.where("source < node").select(
+            "node",
+            first.alias("first"),
+            (F.col("at") - first + 1).alias("count"),
+            "source",
+            (F.col("source_at") - F.col("at")).alias("shift"),
+        )
+        found = _verified(corpus, _suspects(links, 1, repeats.span), repeats)
+        known = known.unionByName(stage(_beyond(known, found)).rows)
+        if reach >= probes.metrics["longest"]:
+            return known
+        waiting = stage(probes.rows.where(F.col("earlier") > reach).select("node").distinct())
+        unsettled = lookup(seen, waiting.rows, "node", "left_semi")
+        reach *= REACH_GROWTH
+
+
+def _probes(seen: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``seen`` shingles that lead to every source of a repeat beyond the ``known`` ones."""
+    span, overlap = repeats.span, repeats.overlap
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            node, at, _, earlier, end = (column.to_numpy() for column in batch.columns)
+            bounds = np.append(run_starts(node), len(node))
+            chosen = np.zeros(len(node), bool)
+            for text in np.flatnonzero(np.diff(bounds) >= overlap):
+                rows = np.arange(bounds[text], bounds[text + 1])
+                shingles, matches = rows[earlier[rows] > 0], rows[earlier[rows] == 0]
+                holders = np.zeros(max(at[rows].max() + span, end[rows].max()), np.int64)
+                holders[at[shingles]] = earlier[shingles]
+                proven = coverage(at[matches], end[matches], len(holders)) > 0
+                chosen[shingles] = telling_shingles(holders, proven, span, overlap)[at[shingles]]
+            yield batch.filter(chosen).drop_columns("end")
+
+    both = seen.selectExpr("node", "bigint(at) AS at", "key", "earlier", "0L AS end").union(
+        known.selectExpr("node", "first", "0L AS key", "0L AS earlier", "end")
     )
-    diagonals = links.where("source != node AND count > 0").groupBy("node", "source", "shift")
-    return diagonals.agg(F.sort_array(F.collect_list("first")).alias("starts")).select(
-        "node", "source", "shift", F.inline(runs), F.lit(1.0).alias("similarity")
+    by_document = both.repartition("node").sortWithinPartitions("node")
+    return by_document.mapInArrow(choose, "node long, at long, key long, earlier long")
+
+
+def _beyond(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``found`` matches that cover more than the ``known`` and those with earlier sources."""
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "node"):
+            node, first, end = (batch[name].to_numpy() for name in ("node", "first", "end"))
+            bounds = np.append(run_starts(node), len(node))
+            origins = bounds_of(np.maximum.reduceat(end, bounds[:-1]))
+            origin, covered, adds = origins[owners(bounds)], np.zeros(origins[-1], bool), []
+            for low, high, is_new in zip(origin + first, origin + end, batch["is_new"].to_pylist()):
+                adds.append(is_new and not covered[low:high].all())
+                covered[low:high] = True
+            yield batch.filter(adds).drop_columns("is_new")
+
+    both = known.withColumn("is_new", F.lit(False)).union(found.withColumn("is_new", F.lit(True)))
+    in_order = both.repartition("node").sortWithinPartitions(
+        "node", "is_new", "source", "first", F.desc("end"), F.desc("similarity"), "shift"
     )
+    return in_order.mapInArrow(sift, MATCHES)
 
 
 def _cut_out(text: Column, passages: Column) -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 
 from tallyhouse.llm.arrays import (
     bounds_of,
+    mix,
     odd_numbers,
     owners,
     places,
@@ -111,6 +112,44 @@ def similar_passages(
             yield start, end, (high - low) / (2 * (end - start) - (high - low))
 
 
+def telling_shingles(
+    holders: np.ndarray, proven: np.ndarray, span: int, overlap: int
+) -> np.ndarray:
+    """Mark shingles of a text so that the source of any passage not yet ``proven`` holds one.
+
+    ``holders`` counts the earlier texts with each shingle. A passage can only lie where stretches
+    have ``overlap`` shingles with a holder. For each unproven gap there, a source must hold one of
+    each of these sets, so the set with the fewest holders is enough:
+
+    - the ``span - overlap + 1`` rarest shingles of each stretch over the gap;
+    - those outside the most common run that is too short to be a passage;
+    - those from the gap on, and those up to its end, as a passage has shared shingles at both ends.
+    """
+    telling = np.zeros(len(holders), bool)
+    seen = bounds_of(holders > 0)
+    possible = np.flatnonzero(seen[span:] - seen[:-span] >= overlap)
+    if not len(possible):
+        return telling
+    # Ties are broken at random but alike in all stretches, so that neighbours pick the same.
+    ties = mix(np.arange(len(holders), dtype=np.uint64)) >> 48
+    rarity = np.lib.stride_tricks.sliding_window_view(holders << 16 | ties.view(np.int64), span)
+    for low, high in true_runs(coverage(possible, possible + span, len(holders)) > 0):
+        held = low + np.flatnonzero(holders[low:high])
+        start, end = held[0], held[-1] + 1
+        if end - start < span:
+            continue
+        sums = bounds_of(holders[start:end])
+        common = start + np.argmax(sums[span - 1 :] - sums[: len(sums) - span + 1])
+        outside = held[(held < common) | (held >= common + span - 1)]
+        for first, last in start + true_runs(~proven[start:end]):
+            over = possible[slice(*np.searchsorted(possible, [first - span + 1, last]))]
+            rarest = np.argpartition(rarity[over], span - overlap)[:, : span - overlap + 1]
+            rarest = np.unique(over[:, None] + rarest)
+            choices = rarest, outside, held[held >= first], held[held < last]
+            telling[min(choices, key=lambda choice: holders[choice].sum())] = True
+    return telling
+
+
 def _range_minima(values: np.ndarray, span: int) -> np.ndarray:
     """The minimum of each run of ``span`` values, by doubling the runs' length."""
     length = 1

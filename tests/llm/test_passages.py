@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import passages, queries
 from tallyhouse.llm.arrays import mix, odd_numbers
 from tallyhouse.llm.passages import remove_repeated_passages
 from tallyhouse.llm.windows import compact_windows
@@ -99,6 +99,26 @@ def test_a_passage_that_is_cut_itself_still_serves_as_a_source(spark):
     assert all(found[n].source_doc_ids == [n - 1] for n in range(3, 40, 4))
 
 
+@pytest.mark.parametrize("fragment_copies", [1, 70], ids=["short lists", "crowded lists"])
+def test_near_repeats_meet_their_source_behind_older_fragments(spark, monkeypatch, fragment_copies):
+    monkeypatch.setattr(passages, "FEW_PAIRS", 0, raising=False)
+    generator, texts, sources = random.Random(5), {}, []
+    for _ in range(5):
+        passage = invented_words(generator, 60)
+        fragments = [passage[at : at + 20] for at in range(0, 50, 10)] * fragment_copies
+        copies = [[*passage[:30], word, *passage[31:]] for word in ("new", "newer")]
+        sources.append(len(texts) + len(fragments))
+        for each in [*fragments, passage, *copies]:
+            n = len(texts)
+            texts[n] = " ".join([prose(generator, 60), f"<{n}", *each, f"{n}>"])
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    cut = {n: removed_words(row) for n, row in found.items() if row.passages}
+    assert cut == {n + later: set(range(61, 121)) for n in sources for later in (1, 2)}
+    for n in sources:
+        assert found[n + 1].source_doc_ids == [n]
+        assert set(found[n + 2].source_doc_ids) <= {n, n + 1}
+
+
 def test_nulls_and_repeated_rows(spark):
     long = prose(random.Random(3), 70)
     rows = [(None, long), (1, None), (2, long), (2, long), (3, "short"), (3, "short")]
