@@ -8,17 +8,17 @@ subsequences of a text that share a min-hash.
    million documents makes a million links and no more.
 2. An interval join finds the stretches that lie in linked windows under enough hash functions.
 3. Those are verified, shingle by shingle, against every document that one of their links names.
-4. A passage whose links name only older fragments of it fails. So the shingles of all suspect texts
-   are indexed, and what could still be a repeat is verified against the earlier holders of its
-   rarest shingles, until it is proven or none is left.
+4. That settles most repeats, but not one that agrees under too few hash functions or whose links
+   name only older fragments of it. So every shingle is indexed, and what could still be a repeat is
+   verified against the earlier holders of its rarest shingles, until it is proven or none is left.
 
-An exact repeat agrees under every hash function. A near one agrees under each with the probability
-of its similarity, so one that barely reaches the threshold can be missed.
+The min-hashes thus only save work: whether a repeat is found does not depend on them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     bounds_of,
+    flat_bytes,
     hash_shingles,
     owners,
     places,
@@ -45,12 +46,17 @@ from tallyhouse.llm.windows import (
     WINDOWS,
     compact_windows,
     coverage,
+    covering_passages,
+    held_by,
+    least_overlap,
+    open_gaps,
+    possible_passages,
     similar_passages,
-    telling_shingles,
 )
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.sizing import shuffle_partitions
 
 # A generous guess at the text per shingle. It only sizes the shuffles.
 BYTES_PER_SHINGLE = 6
@@ -58,13 +64,15 @@ BYTES_PER_SHINGLE = 6
 CROWD = 64
 SHARED = "key long, node long, centre long, back long, count long, source long, source_centre long"
 MATCHES = "node long, source long, shift long, first long, end long, similarity double"
+PROBES = "node long, key long, earlier long, first long, end long, ours binary"
 SHINGLES = entry_layout(node="i8", at="i4")
 # All shingles are indexed, in this many parts one after the other, to need less disk at a time.
 INDEX_PARTS = 2
 # A search tries this many holders of a shingle first, and that many times more with each wave.
 FIRST_REACH, REACH_GROWTH = 4, 32
 # So few pairs cost less to compare at once than in waves.
-FEW_PAIRS = 500_000
+FEW_PAIRS = 60_000
+PAIRS_PER_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -92,8 +100,12 @@ class Repeats:
 
     @property
     def overlap(self) -> int:
-        """The fewest shingles that two similar stretches share."""
-        return ceil(2 * self.span * self.ratio / (1 + self.ratio))
+        return least_overlap(self.span, self.ratio)
+
+    @property
+    def margin(self) -> int:
+        """The shingles to compare on each side of one, to tell whether it lies in a repeat."""
+        return self.span + max(self.span, 2 * (self.span - self.overlap))
 
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -140,12 +152,9 @@ def _matches(corpus: Corpus, repeats: Repeats) -> DataFrame:
             yield compact_windows(part["node"].to_numpy(), *shingles, repeats.span, repeats.hashes)
 
     expected = corpus.text_bytes // BYTES_PER_SHINGLE * 2 * repeats.hashes // (repeats.span + 1)
-    links = _links_to_earliest(corpus.texts, windows, expected)
-    suspects = _suspects(links, ceil(repeats.threshold * repeats.hashes), repeats.span)
+    suspects = _suspects(_links_to_earliest(corpus.texts, windows, expected), repeats)
     verified = stage(_verified(corpus, suspects, repeats)).rows
-    nodes = stage(suspects.select("node").distinct())
-    texts = fetch(corpus.texts, nodes.rows, "node", nodes.count)
-    return _completed(corpus, verified, _holders(texts, corpus.text_bytes, repeats), repeats)
+    return _completed(corpus, verified, _holders(corpus.texts, corpus.text_bytes, repeats), repeats)
 
 
 def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int) -> DataFrame:
@@ -180,16 +189,17 @@ def _with_earliest(bucket: np.ndarray) -> pa.Table:
     return pa.table({"key": keys} | {name: each.astype(np.int64) for name, each in columns.items()})
 
 
-def _suspects(links: DataFrame, enough: int, span: int) -> DataFrame:
+def _suspects(links: DataFrame, repeats: Repeats) -> DataFrame:
     """``node, first, end, source, shift``: the shingles worth comparing with those of a source.
 
     The windows of one hash function do not overlap, so the number of linked windows over a stretch
     is the number of hash functions under which its min-hash was seen before.
     """
+    enough = ceil(repeats.threshold * repeats.hashes)
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
-            yield _join_intervals(batch, enough, span)
+            yield _join_intervals(batch, enough, repeats.span)
 
     by_document = links.repartition("node").sortWithinPartitions("node")
     schema = "node long, first long, end long, source long, shift long"
@@ -223,8 +233,10 @@ def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordB
     )
 
 
-def _fingerprints(texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _fingerprints(corpus: Corpus, nodes: DataFrame, repeats: Repeats) -> DataFrame:
     """``node, prints``: four bytes for each shingle of a text, in order."""
+    involved = stage(nodes.toDF("node").distinct())
+    texts = fetch(corpus.texts, involved.rows, "node", involved.count)
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -238,8 +250,7 @@ def _fingerprints(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 def _verified(corpus: Corpus, suspects: DataFrame, repeats: Repeats) -> DataFrame:
     suspects = suspects.where("source != node")
-    involved = stage(suspects.select(F.explode(F.array("node", "source")).alias("node")).distinct())
-    prints = _fingerprints(fetch(corpus.texts, involved.rows, "node", involved.count), repeats)
+    prints = _fingerprints(corpus, suspects.select(F.explode(F.array("node", "source"))), repeats)
     threshold = repeats.ratio
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +282,10 @@ def _verified(corpus: Corpus, suspects: DataFrame, repeats: Repeats) -> DataFram
 
 
 def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
-    """``key, node, at, earlier``: where shared shingles stand, and in how many earlier texts."""
+    """``key, node, at, earlier``: where shared shingles stand, and in how many earlier texts.
+
+    The first of a text's equal shingles also has the position of the ``last``.
+    """
 
     def indexed(part_no: int) -> DataFrame:
         def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -283,18 +297,20 @@ def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
                 yield records(SHINGLES, key=keys[own], node=nodes, at=own - bounds[text[own]])
 
         expected = text_bytes // BYTES_PER_SHINGLE // INDEX_PARTS
-        schema = "key long, node long, at int, earlier long"
+        schema = "key long, node long, at int, earlier long, last int"
         return stage(
             meet(texts, entries, SHINGLES, _ranked, schema, expected_entries=expected, crowd=CROWD)
         ).rows
 
     shared = stack([indexed(part_no) for part_no in range(INDEX_PARTS)])
     crowded = shared.where("earlier IS NULL").groupBy("key", "node")
-    crowded = stage(crowded.agg(F.collect_list("at").alias("positions")))
+    crowded = stage(crowded.agg(F.sort_array(F.collect_list("at")).alias("positions")))
     if not crowded.count:
         return shared
-    ranked = running_totals(crowded.rows, ["node"], {"place": F.lit(1)}, ["key"]).selectExpr(
-        "key", "node", "explode(positions) AS at", "place - 1 AS earlier"
+    ranked = (
+        running_totals(crowded.rows, ["node"], {"place": F.lit(1)}, ["key"])
+        .selectExpr("*", "element_at(positions, -1) AS last", "posexplode(positions) AS (n, at)")
+        .selectExpr("key", "node", "at", "place - 1 AS earlier", "if(n = 0, last, NULL) AS last")
     )
     return stack([shared.where("earlier IS NOT NULL"), stage(ranked).rows])
 
@@ -303,16 +319,18 @@ def _ranked(bucket: np.ndarray) -> pa.Table:
     """The shingles that several texts hold. ``earlier`` is null where not all of those are here."""
     sizes = run_lengths(run_starts(bucket["key"]), len(bucket))
     shared = bucket[bucket["crowded"] | np.repeat(sizes > 1, sizes)]
-    shared = shared.take(np.lexsort((shared["node"], shared["key"])))
+    shared = shared.take(np.lexsort((shared["at"], shared["node"], shared["key"])))
     texts = run_starts(shared["key"], shared["node"])
     per_key = run_lengths(run_starts(shared["key"][texts]), len(texts))
     per_text = run_lengths(texts, len(shared))
     crowded = shared["crowded"].copy()
+    lasts = np.repeat(shared["at"][texts + per_text - 1], per_text)
     columns = {
         "key": shared["key"].astype(np.int64),
         "node": shared["node"].copy(),
         "at": shared["at"].copy(),
         "earlier": pa.array(np.repeat(places(per_key), per_text), mask=crowded),
+        "last": pa.array(lasts, mask=places(per_text) > 0),
     }
     return pa.table(columns).filter(crowded | np.repeat(np.repeat(per_key > 1, per_key), per_text))
 
@@ -323,7 +341,7 @@ def _completed(corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Re
     The earliest holders of a shingle are tried first, in growing waves. The many copies of one
     passage are proven by its first, and leave the search before they would meet each other.
     """
-    sources = holders.toDF("key", "source", "source_at", "place")
+    sources = holders.where("last IS NOT NULL").toDF("key", "source", "low", "place", "high")
     seen = unsettled = holders.where("earlier > 0")
     reach = FIRST_REACH
     while True:
@@ -334,16 +352,9 @@ def _completed(corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Re
             return known
         if probes.metrics["pairs"] <= FEW_PAIRS:
             reach = probes.metrics["longest"]
-        pairs = lookup(sources.where(F.col("place") < reach), probes.rows, "key", "inner")
-        first = F.greatest(F.col("at") - repeats.span + 1, F.lit(0))
-        links = pairs.where("source < node").select(
-            "node",
-            first.alias("first"),
-            (F.col("at") - first + 1).alias("count"),
-            "source",
-            (F.col("source_at") - F.col("at")).alias("shift"),
-        )
-        found = _verified(corpus, _suspects(links, 1, repeats.span), repeats)
+        keys = probes.rows.select("key").distinct()
+        tried = lookup(sources.where(F.col("place") < reach), keys, "key", "left_semi")
+        found = _compared(corpus, probes.rows, stage(tried).rows, repeats)
         known = known.unionByName(stage(_beyond(known, found)).rows)
         if reach >= probes.metrics["longest"]:
             return known
@@ -353,28 +364,85 @@ def _completed(corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Re
 
 
 def _probes(seen: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
-    """The ``seen`` shingles that lead to every source of a repeat beyond the ``known`` ones."""
-    span, overlap = repeats.span, repeats.overlap
+    """``PROBES``: keys that lead to every source of the gap ``first`` to ``end`` in the ``known``.
+
+    ``ours`` has the prints of a stretch from ``first`` and its margins, with 0 for new shingles.
+    """
+    span, overlap, margin = repeats.span, repeats.overlap, repeats.margin
+    names = [field.split()[0] for field in PROBES.split(",")]
+
+    def of_text(node, at, key, earlier, end) -> Iterator[tuple]:
+        is_match = earlier == 0
+        keys, holders = np.zeros((2, max(at.max(), end.max()) + span + margin), np.int64)
+        keys[at[~is_match]], holders[at[~is_match]] = key[~is_match], earlier[~is_match]
+        proven = coverage(at[is_match], end[is_match], len(keys)) > 0
+        prints = np.append(np.zeros(margin, np.uint32), keys.astype(np.uint32))
+        for first, stop, telling in open_gaps(keys, holders, proven, span, overlap):
+            ours = prints[first : first + span + 2 * margin].tobytes()
+            yield from ((node[0], keys[n], holders[n], first, int(stop), ours) for n in telling)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
-            node, at, _, earlier, end = (column.to_numpy() for column in batch.columns)
-            bounds = np.append(run_starts(node), len(node))
-            chosen = np.zeros(len(node), bool)
+            columns = [column.to_numpy() for column in batch.columns]
+            bounds, found = np.append(run_starts(columns[0]), batch.num_rows), []
             for text in np.flatnonzero(np.diff(bounds) >= overlap):
-                rows = np.arange(bounds[text], bounds[text + 1])
-                shingles, matches = rows[earlier[rows] > 0], rows[earlier[rows] == 0]
-                holders = np.zeros(max(at[rows].max() + span, end[rows].max()), np.int64)
-                holders[at[shingles]] = earlier[shingles]
-                proven = coverage(at[matches], end[matches], len(holders)) > 0
-                chosen[shingles] = telling_shingles(holders, proven, span, overlap)[at[shingles]]
-            yield batch.filter(chosen).drop_columns("end")
+                found += of_text(*(column[bounds[text] : bounds[text + 1]] for column in columns))
+            if found:
+                yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
 
     both = seen.selectExpr("node", "bigint(at) AS at", "key", "earlier", "0L AS end").union(
         known.selectExpr("node", "first", "0L AS key", "0L AS earlier", "end")
     )
-    by_document = both.repartition("node").sortWithinPartitions("node")
-    return by_document.mapInArrow(choose, "node long, at long, key long, earlier long")
+    return both.repartition("node").sortWithinPartitions("node").mapInArrow(choose, PROBES)
+
+
+def _compared(corpus: Corpus, probes: DataFrame, sources: DataFrame, repeats: Repeats) -> DataFrame:
+    """``MATCHES`` over the gaps of the ``probes``, from the earlier ``sources`` with their keys."""
+    span, overlap, margin, threshold = repeats.span, repeats.overlap, repeats.margin, repeats.ratio
+
+    def matches(batch: pa.RecordBatch, uncovered: Callable) -> Iterator[tuple]:
+        node, key, first, end = (batch[name].to_numpy() for name in ("node", "key", "first", "end"))
+        ours = flat_bytes(batch["ours"])[0].view(np.uint32).reshape(batch.num_rows, -1)
+        theirs, bounds = flat_bytes(batch["theirs"])
+        theirs, bounds = theirs.view(np.uint32), bounds // 4
+        # Most sources lack too many of our shingles, however they are aligned.
+        possible = possible_passages(held_by(ours, theirs, bounds), span, overlap)
+        offsets = np.arange(ours.shape[1]) - margin
+        wanted = possible.reshape(ours.shape) & (offsets >= 0) & (offsets < (end - first)[:, None])
+        for row in np.flatnonzero(wanted.any(axis=1)):
+            left = uncovered(node[row], first[row])
+            if not left[wanted[row]].any():
+                continue
+            pair = ours[row], theirs[bounds[row] : bounds[row + 1]], key[row] & 0xFFFFFFFF
+            for passage in covering_passages(*pair, wanted[row] & left, span, threshold):
+                left[slice(*passage[1:3])] = False
+                yield row, *passage
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The sources of a gap come in a row, and later ones only get what the earlier have left.
+        uncovered = lru_cache(1)(lambda node, first: np.ones(span + 2 * margin, bool))
+        for batch in batches:
+            for start in range(0, batch.num_rows, PAIRS_PER_SLICE):
+                part = batch.slice(start, PAIRS_PER_SLICE)
+                if found := list(matches(part, uncovered)):
+                    rows, shifts, starts, ends, similarities = map(np.array, zip(*found))
+                    origin = part["first"].to_numpy()[rows] - margin
+                    columns = {name: part[name].take(rows) for name in ("node", "source")}
+                    columns["shift"] = part["low"].to_numpy()[rows] + shifts - origin
+                    columns |= {"first": origin + starts, "end": origin + ends}
+                    yield pa.record_batch(columns | {"similarity": similarities})
+
+    prints = _fingerprints(corpus, sources.select("source"), repeats).toDF("source", "prints")
+    low = F.greatest(F.col("low") - margin, F.lit(0))
+    theirs = F.substring("prints", 4 * low + 1, 4 * (F.col("high") + margin + 1 - low))
+    excerpts = sources.join(prints, "source").select(
+        "key", "source", low.alias("low"), theirs.alias("theirs")
+    )
+    pairs = lookup(excerpts, probes, "key", "inner", keys_like=sources).where("source < node")
+    by_gap = pairs.repartition(shuffle_partitions(probes.sparkSession), "node", "first")
+    return by_gap.sortWithinPartitions("node", "first", "source", "key").mapInArrow(
+        compare, MATCHES
+    )
 
 
 def _beyond(known: DataFrame, found: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ Positions count a text's shingles. A stretch is a run of ``span`` shingles, name
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 
 from tallyhouse.llm.arrays import (
     bounds_of,
-    mix,
+    find_sorted,
     odd_numbers,
     owners,
     places,
@@ -23,6 +24,8 @@ from tallyhouse.llm.collisions import entry_layout
 
 # The stretches from ``centre - back`` on, ``count`` in all, have their min-hash at ``centre``.
 WINDOWS = entry_layout(node="i8", centre="i4", back="u2", count="i4")
+# So few alignments cost less to compare one by one than to screen first.
+FEW_SHIFTS = 8
 
 
 def compact_windows(
@@ -112,42 +115,114 @@ def similar_passages(
             yield start, end, (high - low) / (2 * (end - start) - (high - low))
 
 
-def telling_shingles(
-    holders: np.ndarray, proven: np.ndarray, span: int, overlap: int
-) -> np.ndarray:
-    """Mark shingles of a text so that the source of any passage not yet ``proven`` holds one.
+def least_overlap(span: int, threshold: Fraction) -> int:
+    """The fewest shingles that two similar stretches share."""
+    return ceil(2 * span * threshold / (1 + threshold))
+
+
+def possible_passages(held: np.ndarray, span: int, overlap: int) -> np.ndarray:
+    """Mark where passages can lie if a source has no other shingles than the ``held`` ones."""
+    before, positions = bounds_of(held), np.flatnonzero(held)
+    starts, ends = true_runs(before[span:] - before[:-span] >= overlap).T
+    apart = np.flatnonzero(starts[1:] >= ends[:-1] + span)
+    starts = positions[before[np.append(starts[:1], starts[apart + 1])]]
+    ends = positions[before[np.append(ends[apart], ends[-1:]) + span - 1] - 1] + 1
+    edges = np.column_stack([starts, ends])[ends - starts >= span].ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 > 0, np.diff(edges, prepend=0, append=len(held)))
+
+
+def open_gaps(
+    keys: np.ndarray, holders: np.ndarray, proven: np.ndarray, span: int, overlap: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of each piece that may be in a passage, with shingles that lead to its sources.
+
+    ``holders`` counts the earlier texts with each shingle. A source must hold a shingle of each of
+    these sets, so the set with the fewest holders is enough:
 
-    ``holders`` counts the earlier texts with each shingle. A passage can only lie where stretches
-    have ``overlap`` shingles with a holder. For each unproven gap there, a source must hold one of
-    each of these sets, so the set with the fewest holders is enough:
+    - the ``span - overlap + 1`` rarest of each stretch over the piece;
+    - those nearby but outside the most common run that is too short to be a passage;
+    - those in or just after the piece, and those in or just before it.
+    """
+
+    def distinct(choice: np.ndarray) -> np.ndarray:
+        choice = choice[holders[choice] > 0]
+        return choice[np.unique(keys[choice], return_index=True)[1]]
 
-    - the ``span - overlap + 1`` rarest shingles of each stretch over the gap;
-    - those outside the most common run that is too short to be a passage;
-    - those from the gap on, and those up to its end, as a passage has shared shingles at both ends.
+    gaps = true_runs(possible_passages(holders > 0, span, overlap) & ~proven)
+    if not len(gaps):
+        return
+    held, slack = np.flatnonzero(holders), span - overlap
+    rarity = np.lib.stride_tricks.sliding_window_view(holders << 16 | keys & 0xFFFF, span)
+    weights = np.lib.stride_tricks.sliding_window_view(holders, span - 1)
+    for start, stop in gaps:
+        for first in range(start, stop, span):
+            end, low = min(first + span, stop), max(first - span + 1, 0)
+            rarest = np.argpartition(rarity[low:end], slack)[:, : slack + 1]
+            rarest = (low + np.arange(len(rarest))[:, None] + rarest).ravel()
+            # A passage has at most ``2 * slack`` unshared shingles in a row, and none at its ends.
+            near = held[(held >= first - span - 2 * slack) & (held < end + span + 2 * slack)]
+            common = low + np.argmax(weights[low:end].sum(axis=1))
+            outside = near[(near < common) | (near >= common + span - 1)]
+            after = near[(near >= first) & (near < end + 2 * slack)]
+            before = near[(near >= first - 2 * slack) & (near < end)]
+            choices = map(distinct, (rarest, outside, after, before))
+            yield first, end, min(choices, key=lambda choice: holders[choice].sum())
+
+
+def held_by(ours: np.ndarray, theirs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each 32-bit shingle in a row of ``ours`` is in the text of ``theirs`` beside it."""
+    ours = (np.arange(len(ours))[:, None] << 32 | ours).ravel()
+    theirs = owners(bounds) << 32 | theirs
+    theirs, starts = np.sort(theirs[run_starts(theirs)]), run_starts(ours)
+    found = find_sorted(theirs, ours[starts]) < len(theirs)
+    return np.repeat(found, run_lengths(starts, len(ours)))
+
+
+def covering_passages(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    anchor: int,
+    wanted: np.ndarray,
+    span: int,
+    threshold: Fraction,
+) -> Iterator[tuple[int, int, int, float]]:
+    """Shift, start, end and similarity of passages over the ``wanted`` shingles of ours.
+
+    The texts are aligned in every way that pairs the shingle ``anchor``, until all are covered.
     """
-    telling = np.zeros(len(holders), bool)
-    seen = bounds_of(holders > 0)
-    possible = np.flatnonzero(seen[span:] - seen[:-span] >= overlap)
-    if not len(possible):
-        return telling
-    # Ties are broken at random but alike in all stretches, so that neighbours pick the same.
-    ties = mix(np.arange(len(holders), dtype=np.uint64)) >> 48
-    rarity = np.lib.stride_tricks.sliding_window_view(holders << 16 | ties.view(np.int64), span)
-    for low, high in true_runs(coverage(possible, possible + span, len(holders)) > 0):
-        held = low + np.flatnonzero(holders[low:high])
-        start, end = held[0], held[-1] + 1
-        if end - start < span:
+    wanted = wanted.copy()
+    shifts = np.unique(np.flatnonzero(theirs == anchor)[:, None] - np.flatnonzero(ours == anchor))
+    in_reach = np.ones((len(shifts), len(ours)), bool)
+    if len(shifts) > FEW_SHIFTS:
+        shared = np.pad(_shared_by_shift(ours, theirs, shifts, span), ((0, 0), (0, span)))
+        possible = possible_passages(shared.ravel(), span, least_overlap(span, threshold))
+        in_reach = possible.reshape(shared.shape)[:, :-span]
+    useful = (in_reach & wanted).any(axis=1)
+    for shift, reached in zip(shifts[useful].tolist(), in_reach[useful]):
+        low, high = max(-shift, 0), min(len(ours), len(theirs) - shift)
+        if high - low < span or not wanted[reached].any():
             continue
-        sums = bounds_of(holders[start:end])
-        common = start + np.argmax(sums[span - 1 :] - sums[: len(sums) - span + 1])
-        outside = held[(held < common) | (held >= common + span - 1)]
-        for first, last in start + true_runs(~proven[start:end]):
-            over = possible[slice(*np.searchsorted(possible, [first - span + 1, last]))]
-            rarest = np.argpartition(rarity[over], span - overlap)[:, : span - overlap + 1]
-            rarest = np.unique(over[:, None] + rarest)
-            choices = rarest, outside, held[held >= first], held[held < last]
-            telling[min(choices, key=lambda choice: holders[choice].sum())] = True
-    return telling
+        aligned = ours[low:high], theirs[low + shift : high + shift]
+        for start, end, similarity in similar_passages(*aligned, span, threshold):
+            if wanted[low + start : low + end].any():
+                wanted[low + start : low + end] = False
+                yield shift, low + start, low + end, similarity
+
+
+def _shared_by_shift(
+    ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, span: int
+) -> np.ndarray:
+    """For all shifts at once, which of our shingles ``similar_passages`` takes as shared."""
+    padded = np.pad(theirs.astype(np.int64), len(ours), constant_values=-1)
+    beside = np.lib.stride_tricks.sliding_window_view(padded, len(ours))[shifts + len(ours)]
+    shared = beside == ours
+    rest, rows = ~shared & (beside >= 0), np.arange(len(shifts))
+    for value in np.intersect1d(ours, theirs):
+        in_ours, in_theirs = rest & (ours == value), rest & (beside == value)
+        here, there = in_ours.argmax(axis=1), in_theirs.argmax(axis=1)
+        in_both = in_ours[rows, here] & in_theirs[rows, there]
+        shared[rows, here] |= in_both & (abs(here - there) < span)
+    return shared
 
 
 def _range_minima(values: np.ndarray, span: int) -> np.ndarray:

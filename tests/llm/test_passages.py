@@ -119,6 +119,19 @@ def test_near_repeats_meet_their_source_behind_older_fragments(spark, monkeypatc
         assert set(found[n + 2].source_doc_ids) <= {n, n + 1}
 
 
+def test_every_short_passage_just_above_the_threshold_is_found(spark):
+    generator, texts, expected = random.Random(6), {}, {}
+    for n in range(0, 1_240, 2):
+        passage = invented_words(generator, 50 + n // 4 % 31)
+        # One changed word leaves a stretch a similarity of 41/51, and two side by side 40/52.
+        middle, new = len(passage) // 2, ["new"] * (1 + n // 2 % 2)
+        texts[n] = " ".join(passage)
+        texts[n + 1] = " ".join([*passage[:middle], *new, *passage[middle + len(new) :]])
+        expected |= {n: 0, n + 1: len(passage)}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert sum(found[n].n_removed_words != words for n, words in expected.items()) == 0
+
+
 def test_nulls_and_repeated_rows(spark):
     long = prose(random.Random(3), 70)
     rows = [(None, long), (1, None), (2, long), (2, long), (3, "short"), (3, "short")]
