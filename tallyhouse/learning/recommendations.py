@@ -4,8 +4,7 @@ A product's score is its recent share of all lines, plus how often the orders of
 products hold it too. Scores are not worked out for the whole catalogue: a product that no rule
 points to can only win by popularity, so it is among the ten most popular that the customer lacks.
 
-The work is linear in the purchases: a long order teaches as several short baskets, and a product
-has a fixed number of rules.
+Pairs are counted exactly, in orders of any size, and every rule that reaches the limits is used.
 """
 
 from datetime import date
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.holdout import HALF_YEAR, last_order_day
-from tallyhouse.operators.baskets import pairs_within
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
@@ -29,8 +28,6 @@ MIN_CONFIDENCE = 0.03
 PRIOR_ORDERS = 20
 PRIOR_LINES = 5
 MIN_BASKETS_TOGETHER = 3
-RULES_PER_PRODUCT = 20
-LINES_PER_BASKET = 12
 # A customer who has bought much of the catalogue has their candidates listed in runs of this size.
 RANKS_PER_RUN = 10_000
 
@@ -86,24 +83,16 @@ def recommend(fact: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _rules(lines: DataFrame) -> DataFrame:
-    """``product_key, suggested, confidence`` of each product's most confident rules."""
-    parts = F.ceil(F.count("*") / LINES_PER_BASKET).alias("baskets")
-    long_orders = materialize(lines.groupBy("order_id").agg(parts).where("baskets > 1"))
-    basket = F.pmod(F.xxhash64("order_id", "product_key"), "baskets")
-    together = (
-        pairs_within(lookup(lines, long_orders, "order_id"), "order_id", basket)
-        .groupBy("product_key", "partner")
-        .count()
-    )
-    pairs = materialize(together.where(F.col("count") >= MIN_BASKETS_TOGETHER))
-    both_ways = pairs.union(pairs.select("partner", "product_key", "count"))
-    best_first = Window.partitionBy("product_key").orderBy(F.desc("count"), "partner")
-    ranked = both_ways.withColumn("place", F.row_number().over(best_first))
-    orders = lines.groupBy("product_key").agg(F.count("*").alias("orders"))
-    confidence = F.col("count") / (F.col("orders") + PRIOR_ORDERS)
+    """``product_key, suggested, confidence`` of every rule that is frequent and confident."""
+    baskets = Baskets(lines)
+    orders = F.col("orders") + PRIOR_ORDERS
+    # The floor keeps floating-point error from ruling out a pair right at the limit.
+    needed = F.floor(MIN_CONFIDENCE * orders)
+    pairs = materialize(baskets.frequent_pairs(MIN_BASKETS_TOGETHER, needed))
+    both_ways = pairs.union(pairs.select("partner", "product_key", "orders_together"))
+    confidence = F.col("orders_together") / orders
     return (
-        ranked.where(F.col("place") <= RULES_PER_PRODUCT)
-        .join(orders, "product_key")
+        lookup(both_ways, baskets.orders, "product_key")
         .select("product_key", F.col("partner").alias("suggested"), confidence.alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )

@@ -55,12 +55,19 @@ class Baskets:
         """Each product with the number of its ``orders``."""
         return materialize(self.lines.groupBy("product_key").agg(F.count("*").alias("orders")))
 
-    def frequent_pairs(self, min_orders: int) -> DataFrame:
-        """``product_key < partner`` with their ``orders_together``, if at least ``min_orders``."""
+    def frequent_pairs(self, min_orders: int, needed: Column | None = None) -> DataFrame:
+        """``product_key < partner`` with their ``orders_together``, if at least ``min_orders``.
+
+        ``needed`` tells from a product's ``orders`` how many it must share with a partner. A pair
+        that has too few for both of its products may then be left out.
+        """
         pairs = self._ordinary_counts()
         if self._has_bulk:
             decisive = self._decisive_lines(F.lit(min_orders))
-            pairs = self._with_bulk_counts(pairs, self._with_partners(decisive, decisive))
+            holders = decisive
+            if needed is not None:
+                holders = self._decisive_lines(F.greatest(F.lit(min_orders), needed))
+            pairs = self._with_bulk_counts(pairs, self._with_partners(holders, decisive))
         return pairs.where(F.col("orders_together") >= min_orders)
 
     def linked_groups(self, min_orders: int, min_percent: int) -> DataFrame:

@@ -189,6 +189,17 @@ def test_recommendations_run_out_with_the_catalogue_and_ignore_later_lines(
     assert offers == rows_of(recommend(fact.where(F.col("order_date") <= cutoff), cutoff))
 
 
+@pytest.mark.parametrize("size", [40, 300], ids=["long orders", "bulk orders"])
+def test_recommendations_follow_every_pair_of_large_orders(spark, size):
+    day = date(2024, 1, 1)
+    orders = [(1, range(size))] * 3 + [(2, range(25))]
+    orders += [(3, [best_seller]) for best_seller in range(1_000, 1_010)] * 4
+    lines = [(n, who, key, day) for n, (who, keys) in enumerate(orders) for key in keys]
+    schema = "order_id long, customer_key long, product_key long, order_date date"
+    offers = recommend(frame(spark, lines, schema), day).where("customer_key = 2")
+    assert rows_of(offers, "slot", "product_key") == list(enumerate(range(25, 35), start=1))
+
+
 def test_names_tell_the_category(spark, data_dir):
     found = learn_product_category(spark, data_dir).collect()
     assert len(found) == len(read_rows(data_dir, "dim_products"))
