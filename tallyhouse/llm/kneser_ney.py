@@ -5,6 +5,7 @@ Modeling" (1998). An n-gram is a row of code points; the last is predicted from
 """
 
 import sys
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,19 @@ class Table(NamedTuple):
         return self.values[find_sorted(self.hashes, hashes)]
 
 
+class Excerpt(NamedTuple):
+    """Some n-grams of one order with their ``counts``, and what all n-grams of it add up to.
+
+    That is the total count of each one's context, and how many were seen ``once`` and ``twice``.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
 class CharacterModel:
     """Per order, the discounted share of each n-gram and the weight that each context passes on."""
 
@@ -43,12 +57,19 @@ class CharacterModel:
         """Estimate from distinct n-grams and how often each was seen."""
         self.orders: list[tuple[Table, Table]] = []
         while grams.shape[1]:
-            self.orders.insert(0, _discounted(grams, counts))
+            self.orders.insert(0, _discounted(_whole(grams, counts)))
             # Below the top order, an n-gram counts the different characters that precede it.
             grams = grams[:, 1:]
             _, firsts, counts = np.unique(_hashed(grams), return_index=True, return_counts=True)
             grams = grams[firsts]
 
+    @classmethod
+    def pruned(cls, excerpts: Iterable[Excerpt]) -> "CharacterModel":
+        """The part of a whole model that has these n-grams, given from the lowest order up."""
+        model = cls.__new__(cls)
+        model.orders = [_discounted(excerpt) for excerpt in excerpts]
+        return model
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         probability = np.full(len(grams), UNIFORM)
         for order, (shares, leftovers) in enumerate(self.orders, start=1):
@@ -102,15 +123,24 @@ def _hashed(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _discounted(grams: np.ndarray, counts: np.ndarray) -> tuple[Table, Table]:
-    once, twice = np.sum(counts == 1), np.sum(counts == 2)
+def _whole(grams: np.ndarray, counts: np.ndarray) -> Excerpt:
+    _, context = np.unique(_hashed(grams[:, :-1]), return_inverse=True)
+    totals = np.bincount(context, counts)[context]
+    return Excerpt(grams, counts, totals, np.sum(counts == 1), np.sum(counts == 2))
+
+
+def _discounted(excerpt: Excerpt) -> tuple[Table, Table]:
+    """A context passes on its discounts, and the whole count of the n-grams that are left out."""
+    grams, counts, totals, once, twice = excerpt
     discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-    contexts, context = np.unique(_hashed(grams[:, :-1]), return_inverse=True)
-    totals = np.bincount(context, counts)
+    contexts, firsts, context = np.unique(
+        _hashed(grams[:, :-1]), return_index=True, return_inverse=True
+    )
+    passed_on = totals[firsts] - np.bincount(context, counts) + discount * np.bincount(context)
     hashes = _hashed(grams)
     by_hash = np.argsort(hashes)
-    shares = (counts - discount) / totals[context]
+    shares = (counts - discount) / totals
     return (
         Table(hashes[by_hash], np.append(shares[by_hash], 0.0)),
-        Table(contexts, np.append(discount * np.bincount(context) / totals, 1.0)),
+        Table(contexts, np.append(passed_on / totals[firsts], 1.0)),
     )

@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices
 from tallyhouse.llm.expressions import whole_text
-from tallyhouse.llm.kneser_ney import UNIFORM, CharacterModel, character_grams, letter_table
+from tallyhouse.llm.kneser_ney import (
+    UNIFORM,
+    CharacterModel,
+    Excerpt,
+    character_grams,
+    letter_table,
+)
 from tallyhouse.llm.staging import stage
+from tallyhouse.operators.columns import stack
 
 UNDETERMINED = "und"
 # One labelled text in this many is kept from the trial model, to calibrate on.
@@ -79,8 +86,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-    ``max_grams`` bounds the models, which every task receives: each language keeps its most
-    frequent n-grams, up to an equal share. Without labelled letters there are no models.
+    The models are estimated from all n-grams. ``max_grams`` bounds their finished tables, which
+    every task receives: each language keeps its most frequent n-grams, up to an equal share, and
+    backs off for the others. Without labelled letters there are no models.
     """
     labelled = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"),
@@ -98,10 +106,10 @@ def train_language_models(
         F.sum("n_sum").alias("all"),
         F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n_sum"))).alias("trial"),
     )
-    frequent = _most_frequent(stage(counts).rows, max_grams).toArrow()
-    trial = LanguageModels(order, _estimate(frequent, "trial", order))
+    kept, rare = _statistics(stage(counts).rows, order, max_grams)
+    trial = LanguageModels(order, _estimate(kept, rare, "trial", order))
     limits = _calibrate(labelled.where("calibrates"), trial)
-    return LanguageModels(order, _estimate(frequent, "all", order), limits)
+    return LanguageModels(order, _estimate(kept, rare, "all", order), limits)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -164,14 +172,45 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     return counts.where(magnitude > F.coalesce(F.try_element_at(floors, "lang"), F.lit(-1)))
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
-    seen = counts.filter(pc.field(column) > 0)
-    models = {}
-    for lang in seen["lang"].unique().to_pylist():
-        own = seen.filter(pc.field("lang") == lang)
-        grams = np.array(own["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-        models[lang] = CharacterModel(grams, own[column].to_numpy())
-    return models
+def _statistics(counts: DataFrame, order: int, max_grams: int) -> tuple[pa.Table, dict]:
+    """The n-grams of every order to keep, with counts and context totals taken over all n-grams.
+
+    Also, by language and order, how many n-grams were seen once and twice.
+    """
+    columns, orders = ("all", "trial"), [counts]
+    # Below the top order, an n-gram counts the different characters that precede it.
+    preceding = [F.count_if(F.col(name) > 0).alias(name) for name in columns]
+    for _ in range(order - 1):
+        shorter = orders[-1].groupBy("lang", F.substring("gram", 2, order).alias("gram"))
+        orders.append(shorter.agg(*preceding))
+    grams = stage(stack(orders)).rows.withColumns(
+        {"length": F.length("gram"), "context": F.left("gram", F.length("gram") - 1)}
+    )
+    totals = grams.groupBy("lang", "context").agg(
+        *(F.sum(name).alias(f"{name}_total") for name in columns)
+    )
+    rare = grams.groupBy("lang", "length").agg(
+        *(F.array(*(F.count_if(F.col(name) == n) for n in (1, 2))).alias(name) for name in columns)
+    )
+    tails = F.array(*(F.substring("gram", start + 1, order) for start in range(order)))
+    wanted = _most_frequent(counts, max_grams).select("lang", F.explode(tails).alias("gram"))
+    kept = grams.join(wanted.distinct(), ["lang", "gram"]).join(totals, ["lang", "context"])
+    return kept.drop("context").toArrow(), {row[:2]: row for row in rare.collect()}
+
+
+def _estimate(kept: pa.Table, rare: dict, column: str, order: int) -> dict[str, CharacterModel]:
+    seen = kept.filter(pc.field(column) > 0)
+
+    def excerpts(lang: str) -> Iterator[Excerpt]:
+        of_language = seen.filter(pc.field("lang") == lang)
+        for length in range(1, order + 1):
+            own = of_language.filter(pc.field("length") == length)
+            grams = np.array(own["gram"].to_pylist(), f"U{length}").view(np.uint32)
+            counts, totals = own[column].to_numpy(), own[f"{column}_total"].to_numpy()
+            yield Excerpt(grams.reshape(-1, length), counts, totals, *rare[lang, length][column])
+
+    languages = seen["lang"].unique().to_pylist()
+    return {lang: CharacterModel.pruned(excerpts(lang)) for lang in languages}
 
 
 def _calibrate(unseen: DataFrame, trial: LanguageModels) -> dict[str, Limit]:

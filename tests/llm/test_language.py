@@ -82,6 +82,21 @@ def test_the_models_keep_to_their_bound(training):
     assert [len(model.orders[-1][0].hashes) <= 200 for model in small.models.values()] == [True] * 2
 
 
+def test_pruning_keeps_the_whole_models_shares_and_loses_no_probability(training):
+    small = train_language_models(training, max_grams=400)
+    assert set(small.models) == {"aa", "bb"}
+    for lang, model in small.models.items():
+        texts = pa.array([row.text for row in training.collect() if row.lang == lang])
+        grams = character_grams(texts, small.order, letter_table())
+        whole = CharacterModel(grams.distinct, np.bincount(grams.numbers))
+        for (shares, _), (all_shares, _) in zip(model.orders, whole.orders, strict=True):
+            assert shares.values[:-1] == pytest.approx(all_shares.get(shares.hashes))
+        for gram in grams.distinct[grams.numbers[:20]]:
+            continued = np.tile(gram, (int(1 / UNIFORM), 1))
+            continued[:, -1] = np.arange(len(continued))
+            assert model.probabilities(continued).sum() == pytest.approx(1)
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     docs = documents(spark, [(1, "kalo"), (2, "", "aa")])
     found = identify_languages(docs, train_language_models(docs))
