@@ -17,12 +17,14 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.distinct import words_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.sizing import shuffle_partitions
+from tallyhouse.sizing import shuffle_partitions, tasks_for
 from tallyhouse.sources.scratch import materialize, write_scratch
 
 MAX_ORDINARY_LINES = 256
 # Products that agree in this many of their largest bulk orders share one set of partners in them.
 SHARED_ORDERS = 16
+# Batches of orders fall on tasks by hash, so it takes several for each task to fill them evenly.
+BATCHES_PER_TASK = 16
 
 PAIR = ["product_key", "partner"]
 LINE = ["order_id", "product_key"]
@@ -36,11 +38,14 @@ class Baskets:
         self.lines = lines.select(*LINE)
         self._block_size = max_ordinary_lines
         sizes = self.lines.groupBy("order_id").agg(F.count("*").alias("order_size"))
-        large = sizes.where(F.col("order_size") > max_ordinary_lines)
-        bulk_orders = write_scratch(large)
-        self._has_bulk = bulk_orders.count > 0
+        is_bulk = F.col("order_size") > max_ordinary_lines
+        pairs = F.when(~is_bulk, F.expr("order_size * (order_size - 1) div 2"))
+        sized = write_scratch(sizes, bulk=F.count_if(is_bulk), pairs=F.sum(pairs))
+        self._ordinary_pairs: int = sized.metrics["pairs"] or 0
+        self._has_bulk = sized.metrics["bulk"] > 0
         self._ordinary = self.lines
         if self._has_bulk:
+            bulk_orders = write_scratch(sized.rows.where(is_bulk))
             self._ordinary = lookup(self.lines, bulk_orders.rows, "order_id", "left_anti")
             largest_first = [F.desc("order_size"), "order_id"]
             numbered = running_totals(bulk_orders.rows, largest_first, {"order_no": F.lit(1)})
@@ -183,9 +188,16 @@ class Baskets:
         return one_way.union(one_way.select("partner", "product_key", "weight"))
 
     def _ordinary_counts(self) -> DataFrame:
-        """``product_key < partner`` with their ordinary ``orders_together``."""
-        pairs = pairs_within(self._ordinary, "order_id")
-        return pairs.groupBy(*PAIR).agg(F.count("*").alias("orders_together"))
+        """``product_key < partner`` with their ordinary ``orders_together``.
+
+        Most pairs occur once, so the tasks grow in number with the pairs. Each batch of orders is
+        counted where it is listed, which thins out a common pair before it is shuffled.
+        """
+        tasks = tasks_for(self.lines.sparkSession, self._ordinary_pairs)
+        batch = F.pmod(F.xxhash64("order_id"), F.lit(BATCHES_PER_TASK * tasks))
+        batches = self._ordinary.withColumn("batch", batch).repartition(tasks, "batch")
+        pairs = pairs_within(batches, "batch", "order_id").groupBy("batch", *PAIR)
+        return _summed(pairs.agg(F.count("*").alias("orders_together")), tasks)
 
     def _decisive_lines(self, needed: Column) -> DataFrame:
         """The bulk lines in which a product must meet any partner of ``needed`` orders in bulk.
@@ -232,8 +244,8 @@ class Baskets:
         ordered = suspects.where("product_key != partner").select(
             F.least(*PAIR).alias(PAIR[0]), F.greatest(*PAIR).alias(PAIR[1])
         )
-        together = F.sum("orders_together").alias("orders_together")
-        pairs = materialize(stack([counted, ordered]).groupBy(*PAIR).agg(together))
+        tasks = tasks_for(counted.sparkSession, self._ordinary_pairs + ordered.count())
+        pairs = materialize(_summed(stack([counted, ordered]), tasks))
         words = materialize(words_of(self._bulk, ["product_key"], "order_no"))
         theirs = words.toDF("partner", "_word", "partner_bits")
         in_bulk = (
@@ -241,15 +253,21 @@ class Baskets:
             .transform(lookup, theirs, ["partner", "_word"], "inner")
             .selectExpr(*PAIR, "bit_count(_bits & partner_bits) AS orders_together")
         )
-        return stack([pairs, in_bulk]).groupBy(*PAIR).agg(together)
+        return _summed(stack([pairs, in_bulk]), tasks)
 
 
-def pairs_within(lines: DataFrame, *basket: str | Column) -> DataFrame:
+def pairs_within(lines: DataFrame, *basket: str) -> DataFrame:
     """A row ``product_key < partner`` per basket that holds both. Baskets must be bounded."""
     later = F.slice("products", F.col("position") + 2, F.size("products"))
     return (
         lines.groupBy(*basket)
         .agg(F.sort_array(F.collect_list("product_key")).alias("products"))
-        .select("products", F.posexplode("products").alias("position", "product_key"))
-        .select("product_key", F.explode(later).alias("partner"))
+        .select(*basket, "products", F.posexplode("products").alias("position", "product_key"))
+        .select(*basket, "product_key", F.explode(later).alias("partner"))
     )
+
+
+def _summed(counts: DataFrame, tasks: int) -> DataFrame:
+    """Each pair once, with the sum of its ``orders_together``."""
+    together = F.sum("orders_together").alias("orders_together")
+    return counts.repartition(tasks, *PAIR).groupBy(*PAIR).agg(together)

@@ -5,6 +5,9 @@ PySpark does not expose the optimizer's estimates, so this module asks the JVM.
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A task groups or sorts this many narrow rows in some tens of megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the optimizer expects: that of the files read, scaled to the columns kept.
@@ -37,3 +40,12 @@ def most_splits(files: DataFrame) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before small ones are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep all cores busy and leave each a bounded share of so many ``rows``.
+
+    Spark goes by the bytes before a shuffle, and never exceeds the session's partitions. That is
+    too few for rows that multiply afterwards, or that hardly merge when they are grouped.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))

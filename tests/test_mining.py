@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import sizing
 from tallyhouse.mining.affinity import centrality, product_affinity_rank
 from tallyhouse.mining.duplicates import customer_duplicate_matching, find_duplicates
 from tallyhouse.operators import baskets
@@ -57,6 +58,16 @@ def test_frequent_pairs_are_exact_across_bulk_orders(spark, as_if_large, min_ord
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("max_ordinary_lines", [10, 256], ids=["bulk", "ordinary"])
+def test_a_task_counts_a_bounded_share_of_the_pairs(spark, monkeypatch, max_ordinary_lines):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200, raising=False)
+    lines = [(key // 20, key) for key in range(600)]
+    pairs = Baskets(frame(spark, lines, LINE), max_ordinary_lines).frequent_pairs(1)
+    found = rows_of(pairs, "product_key", "partner", F.spark_partition_id())
+    assert [row[:2] for row in found] == sorted(count_pairs(lines))
+    assert max(Counter(row[2] for row in found).values()) < 300
+
+
 def test_centrality_is_exact_across_bulk_orders(spark, monkeypatch):
     monkeypatch.setattr(baskets, "SHARED_ORDERS", 2)
     lines = mixed_orders()
