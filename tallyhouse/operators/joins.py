@@ -1,6 +1,6 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from threading import Lock
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
+from tallyhouse.operators.distinct import words_of
 from tallyhouse.sizing import fingerprint, fits_broadcast, shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
@@ -61,6 +63,29 @@ def lookup(
     return join(salted_rows, salted_members, [*keys, "_salt"], how).drop("_salt")
 
 
+def match_shared_ids(
+    rows: DataFrame,
+    stored: DataFrame,
+    column: str,
+    match: Callable[[DataFrame, DataFrame], DataFrame],
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``match(rows, stored)``, which judges each row by the stored ones with its id in ``column``.
+
+    If ``stored`` is too large to broadcast, the ids that both sides hold are found first, as bits.
+    Only rows with those ids are shuffled; the others are matched against nothing, where they are.
+    ``keys_like`` is a table with the same ids as ``rows``, where ``rows`` is costly to compute.
+    """
+    if fits_broadcast(stored):
+        return match(rows, stored)
+    shared = _shared_ids(rows if keys_like is None else keys_like, stored, column)
+    if not fits_broadcast(shared):
+        return match(rows, stored)
+    met = match(*(_by_ids(side, shared, column, "left_semi") for side in (rows, stored)))
+    return met.unionByName(match(_by_ids(rows, shared, column, "left_anti"), stored.limit(0)))
+
+
 def hinted_by_size(members: DataFrame) -> DataFrame:
     """A join side with few rows per key, hinted to spare the other side what its size allows.
 
@@ -80,6 +105,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def _shared_ids(one: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The ``words_of`` the ids that both tables hold. Null counts as 0, so nulls can still meet."""
+    ids = (side.selectExpr(f"ifnull({column}, 0) AS id") for side in (one, other))
+    ours, theirs = (words_of(side, [], "id") for side in ids)
+    both = F.expr("if(count(*) = 2, bit_and(_bits), 0) AS _bits")
+    return materialize(ours.union(theirs).groupBy("_word").agg(both).where("_bits != 0"))
+
+
+def _by_ids(rows: DataFrame, words: DataFrame, column: str, how: str) -> DataFrame:
+    value = f"ifnull({column}, 0)"
+    is_set = f"shiftright({value}, 6) = _word AND bit_get(_bits, int({value} & 63)) = 1"
+    return rows.join(F.broadcast(words), F.expr(is_set), how)
+
+
 @dataclass
 class _Finding:
     lock: Lock = field(default_factory=Lock)

@@ -15,7 +15,7 @@ from tallyhouse import schemas
 from tallyhouse.operators import changes
 from tallyhouse.operators.checks import count_offenders, row_check_metrics
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, match_shared_ids
 from tallyhouse.operators.ordered import assign_keys, clustered
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
@@ -146,8 +146,13 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
         run.counts.rows_to_load = 0
         return
     pending = source.read([path for path in silver.paths if path not in loaded])
-    stored = target.read_range("order_id", pending)
-    unseen = changes.absent_from(with_member_keys(pending, warehouse), stored, FACT_GRAIN)
+    unseen = match_shared_ids(
+        with_member_keys(pending, warehouse),
+        target.read_range("order_id", pending).select(*FACT_GRAIN),
+        "order_id",
+        partial(changes.absent_from, keys=FACT_GRAIN),
+        keys_like=pending,
+    )
     lines = conform(unseen, target.schema, "customer_id", "product_id")
     constraints = [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS]
     with target.stage(lines, checks=row_check_metrics(constraints)) as delta:

@@ -107,7 +107,7 @@ def gold_dim_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after all deliveries, with the business ids beside the surrogate keys."""
-    lines = star_lines(_load_backlog(spark, data_dir, ENTITIES, list(GOLD)))
+    lines = star_lines(_load_backlog(spark, data_dir, ENTITIES, list(GOLD)), ids_only=True)
     return lines.select(
         "order_id", "customer_key", "product_key", "customer_id", "product_id", *ORDER_VALUES.names
     )
@@ -155,11 +155,15 @@ def step_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.audit.read("etl_step_run").join(deliveries, "job_run_id")
 
 
-def star_lines(warehouse: Warehouse) -> DataFrame:
-    """The fact rows with all columns of their customer and their product."""
+def star_lines(warehouse: Warehouse, *, ids_only: bool = False) -> DataFrame:
+    """The fact rows with all columns of their customer and their product, or their ``ids_only``.
+
+    The joins are chosen by the size of those columns, so asking for less can spare two shuffles.
+    """
     lines = fact = warehouse.gold["fact_orders"].read()
     for dimension in gold.DIMENSIONS:
-        members = warehouse.gold[dimension.table].read()
+        table = warehouse.gold[dimension.table]
+        members = dimension.keys_in(warehouse) if ids_only else table.read()
         lines = lookup(lines, members, dimension.surrogate_key, "inner", keys_like=fact)
     return lines
 
