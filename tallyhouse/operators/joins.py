@@ -86,6 +86,17 @@ def match_shared_ids(
     return met.unionByName(match(_by_ids(rows, shared, column, "left_anti"), stored.limit(0)))
 
 
+def narrowed_to_ids(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """All stored rows whose id in ``column`` is among ``rows``, found without shuffling them.
+
+    Other stored rows stay too if they are few, or if those ids are too many to broadcast as bits.
+    """
+    if fits_broadcast(stored):
+        return stored
+    shared = _shared_ids(rows, stored, column)
+    return _by_ids(stored, shared, column, "left_semi") if fits_broadcast(shared) else stored
+
+
 def hinted_by_size(members: DataFrame) -> DataFrame:
     """A join side with few rows per key, hinted to spare the other side what its size allows.
 

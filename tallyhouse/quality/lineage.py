@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed_to_ids
 from tallyhouse.plans.gold import DIMENSIONS
 from tallyhouse.plans.jobs import run_backlog
 from tallyhouse.schemas import FACT_ORDERS, GOLD_AMOUNT, ORDER_VALUES
@@ -39,7 +39,9 @@ def trace_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     delivered = cleanse_orders(orders.dropna(subset=_LINE)).select(*_LINE, "delivery_no", sending)
 
     silver = warehouse.silver["orders"].read_range("order_id", orders, span)
-    lines = fact = warehouse.gold["fact_orders"].read_range("order_id", orders, span)
+    fact = warehouse.gold["fact_orders"].read_range("order_id", orders, span)
+    # One late correction stretches the range over much history that no delivery names.
+    lines = narrowed_to_ids(fact, orders, "order_id")
     for dimension in DIMENSIONS:
         lines = lookup(lines, dimension.keys_in(warehouse), dimension.surrogate_key, keys_like=fact)
     stored = lines.select(*_LINE, F.struct(*_CONTENT).alias("stored"))

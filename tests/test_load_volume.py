@@ -5,6 +5,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.operators import changes, joins
 from tallyhouse.plans.jobs import run_backlog
+from tallyhouse.quality import lineage
 from tallyhouse.sources.datasets import read_backlog
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import customer, line, product, rows_of, write_tables
@@ -77,3 +78,14 @@ def test_null_negative_and_repeated_ids_are_matched_as_ever(spark, many_lines):
     rows, stored = ids(None, 0, -1, -65, 63, 63, 2**62), ids(None, -1, -1, 127, 2**62)
     found = joins.match_shared_ids(rows, stored, "order_id", absent)
     assert rows_of(found) == [(-65,), (0,), (63,), (63,)]
+
+
+def test_tracing_leaves_out_the_orders_that_no_delivery_names(
+    spark, tmp_path, monkeypatch, many_lines
+):
+    data_dir = star_and_backlog(tmp_path, (2, 1, 1), (999, 1, 1))
+    warehouse = loaded(spark, data_dir)
+    grouped = record_calls(monkeypatch, lineage, "stack", lambda parts: parts[-1].count())
+    traced = lineage.trace_lines(warehouse, read_backlog(spark, data_dir)["orders"])
+    assert rows_of(traced, "order_id", "status") == [(2, "DIFFERS"), (999, "MATCHED")]
+    assert grouped == [2]
