@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import changes
-from tallyhouse.operators.checks import RowCheck, run_checks
+from tallyhouse.operators.checks import Check, RowCheck, run_checks
 from tallyhouse.operators.cleansing import CLEANSERS, cleanse_orders
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.quality import rules
 from tallyhouse.sources.datasets import read_table
 from tallyhouse.sources.delimited import malformed_lines
+from tallyhouse.sources.scratch import materialize
 
 PER_DELIVERY = ["delivery_no"]
 MEMBERS = ("customer", "product")
@@ -49,16 +50,27 @@ def file_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and delivery, the rows that would break the star's not-null, unique or key rules.
 
-    A member counts as known if it is stored, or listed by the same or an earlier delivery.
+    A member counts as known if it is stored, or listed by the same or an earlier delivery. That is
+    decided once per member and delivery, and only the offenders are joined back to the order rows,
+    of which by then only the ids and verdicts are left.
     """
-    orders = sent = read_table(spark, data_dir, "raw_orders")
+    by_row = [check for check in rules.CONSTRAINTS["orders"] if isinstance(check, RowCheck)]
+    verdicts = (f"{check.offends} AS {check.name}" for check in by_row)
+    cleansed = read_cleansed(spark, data_dir, "orders")
+    orders = sent = materialize(cleansed.selectExpr(*PER_DELIVERY, *schemas.ORDER_IDS, *verdicts))
+    of_orders = [
+        RowCheck(check.name, check.name, check.critical) if check in by_row else check
+        for check in rules.CONSTRAINTS["orders"]
+    ]
     for member in MEMBERS:
-        marked = _mark_early(spark, data_dir, member, orders, keys_like=sent)
-        orders = marked.select(*orders.columns, F.col("is_early").alias(f"{member}_early"))
-    foreign_keys = [RowCheck(f"{member.upper()}_FK", f"{member}_early") for member in MEMBERS]
-
-    def checked(entity: str, rows: DataFrame, *further: RowCheck) -> DataFrame:
-        return run_checks(rows, [*rules.CONSTRAINTS[entity], *further], PER_DELIVERY).select(
+        key, flag = [f"{member}_id", *PER_DELIVERY], f"{member}_early"
+        named = _mark_early(spark, data_dir, member, sent.select(key).distinct(), keys_like=sent)
+        early = materialize(named.where("is_early").select(*key, F.col("is_early").alias(flag)))
+        orders = lookup(orders, early, key, keys_like=sent)
+        of_orders.append(RowCheck(f"{member.upper()}_FK", flag))
+
+    def checked(entity: str, rows: DataFrame, checks: list[Check]) -> DataFrame:
+        return run_checks(rows, checks, PER_DELIVERY).select(
             F.lit(entity).alias("entity"),
             "delivery_no",
             F.col("dq_check_name").alias("rule_name"),
@@ -67,8 +79,11 @@ def gold_constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     entities = (f"{member}s" for member in MEMBERS)
-    members = (checked(entity, read_cleansed(spark, data_dir, entity)) for entity in entities)
-    return stack([*members, checked("orders", cleanse_orders(orders), *foreign_keys)])
+    members = (
+        checked(entity, read_cleansed(spark, data_dir, entity), rules.CONSTRAINTS[entity])
+        for entity in entities
+    )
+    return stack([*members, checked("orders", orders, of_orders)])
 
 
 def dimension_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.operators import changes, joins
 from tallyhouse.plans.jobs import run_backlog
-from tallyhouse.quality import lineage
+from tallyhouse.quality import deliveries, lineage
 from tallyhouse.sources.datasets import read_backlog
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import customer, line, product, rows_of, write_tables
@@ -89,3 +89,12 @@ def test_tracing_leaves_out_the_orders_that_no_delivery_names(
     traced = lineage.trace_lines(warehouse, read_backlog(spark, data_dir)["orders"])
     assert rows_of(traced, "order_id", "status") == [(2, "DIFFERS"), (999, "MATCHED")]
     assert grouped == [2]
+
+
+def test_the_precheck_looks_a_member_up_once_per_delivery(spark, tmp_path, monkeypatch):
+    data_dir = star_and_backlog(tmp_path, *((n, 1 if n % 5 else 7, 1) for n in range(50)))
+    asked = record_calls(monkeypatch, deliveries, "_mark_early", lambda *given: given[3].count())
+    result = deliveries.gold_constraint_precheck(spark, data_dir)
+    failed = rows_of(result.where("rows_failed > 0"), "rule_name", "rows_checked", "rows_failed")
+    assert failed == [("PRODUCT_FK", 50, 10)]
+    assert asked == [1, 2]
