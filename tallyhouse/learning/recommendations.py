@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning.holdout import HALF_YEAR, last_order_day
 from tallyhouse.operators.baskets import Baskets
-from tallyhouse.operators.columns import stack
+from tallyhouse.operators.columns import merge_on, stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
+from tallyhouse.sizing import tasks_for
 from tallyhouse.sources.datasets import Star
 from tallyhouse.sources.scratch import materialize, write_scratch
 
@@ -30,6 +31,8 @@ PRIOR_LINES = 5
 MIN_BASKETS_TOGETHER = 3
 # A customer who has bought much of the catalogue has their candidates listed in runs of this size.
 RANKS_PER_RUN = 10_000
+# Their candidates are scored in shares, one for every so many products that they have bought.
+PRODUCTS_PER_SHARE = 1_000
 
 
 def learn_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,39 +52,65 @@ def recommend(fact: DataFrame, cutoff: date) -> DataFrame:
         fresh_lines=F.sum("fresh_orders"),
     )
     purchases = written.rows
-    customers = purchases.groupBy("customer_key").agg(
-        F.count("*").alias("products"), F.sum("orders").alias("lines")
+    counted = write_scratch(
+        purchases.groupBy("customer_key").agg(
+            F.count("*").alias("products"), F.sum("orders").alias("lines")
+        )
     )
+    customers = counted.rows
     popularity = F.try_divide(F.sum("fresh_orders"), F.lit(written.metrics["fresh_lines"] or 0.0))
     products = purchases.groupBy("product_key").agg(popularity.alias("popularity"))
     chart = materialize(
         running_totals(products, [F.desc("popularity"), "product_key"], {"rank": F.lit(1)})
     )
 
-    by_rule = lookup(purchases, materialize(_rules(lines)), "product_key", "inner").select(
-        "customer_key",
+    # All that a score needs is joined on before the rows multiply, so they are shuffled only once.
+    of_suggested = chart.select(F.col("product_key").alias("suggested"), "popularity")
+    rules = materialize(lookup(materialize(_rules(lines)), of_suggested, "suggested"))
+    owned = lookup(purchases, customers, "customer_key")
+    by_rule = lookup(owned, rules, "product_key", "inner", keys_like=purchases).select(
+        *customers.columns,
         F.col("suggested").alias("product_key"),
+        "popularity",
         (F.col("orders") * F.col("confidence")).alias("pull"),
     )
-    bought = purchases.select("customer_key", "product_key", F.lit(True).alias("bought"))
-    candidates = materialize(
+    bought = owned.select(*customers.columns, "product_key", F.lit(True).alias("bought"))
+
+    spark, offers = fact.sparkSession, SLOTS * counted.count
+    tasks = tasks_for(spark, _count_suggestions(purchases, rules) + 2 * written.count + offers)
+    share = F.pmod(F.xxhash64("product_key"), F.ceil(F.col("products") / PRODUCTS_PER_SHARE))
+    taste = F.coalesce(F.sum("pull"), F.lit(0.0)) / (F.max("lines") + PRIOR_LINES)
+    candidates = (
         stack([by_rule, _chart_toppers(customers, chart), bought])
-        .groupBy("customer_key", "product_key")
-        .agg(F.sum("pull").alias("pull"), F.max("bought").alias("bought"))
+        .withColumn("share", share)
+        .repartition(tasks, "customer_key", "share")
+        .groupBy("customer_key", "share", "product_key")
+        .agg((F.max("popularity") + taste).alias("score"), F.max("bought").alias("bought"))
         .where(F.isnull("bought"))
     )
-
-    taste = F.coalesce("pull", F.lit(0.0)) / (F.col("lines") + PRIOR_LINES)
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_key")
     return (
-        lookup(candidates, chart, "product_key")
-        .transform(lookup, customers, "customer_key", keys_like=candidates)
-        .withColumn("score", F.col("popularity") + taste)
-        .select("customer_key", F.row_number().over(best_first).alias("slot"), "product_key")
-        .where(F.col("slot") <= SLOTS)
+        _best(candidates, "customer_key", "share")
+        .repartition(tasks_for(spark, offers), "customer_key")
+        .transform(_best, "customer_key")
+        .select("customer_key", "slot", "product_key")
     )
 
 
+def _best(candidates: DataFrame, *within: str) -> DataFrame:
+    """The candidates of each ``within`` group whose ``score`` earns them a ``slot``."""
+    best_first = Window.partitionBy(*within).orderBy(F.desc("score"), "product_key")
+    ranked = candidates.withColumn("slot", F.row_number().over(best_first))
+    return ranked.where(F.col("slot") <= SLOTS)
+
+
+def _count_suggestions(purchases: DataFrame, rules: DataFrame) -> int:
+    """How many rows the purchases make with the rules of their products, without making them."""
+    buyers = purchases.groupBy("product_key").agg(F.count("*").alias("buyers"))
+    targets = rules.groupBy("product_key").agg(F.count("*").alias("targets"))
+    both = merge_on(["product_key"], [buyers, targets])
+    return both.agg(F.expr("ifnull(sum(buyers * targets), 0)")).first()[0]
+
+
 def _rules(lines: DataFrame) -> DataFrame:
     """``product_key, suggested, confidence`` of every rule that is frequent and confident."""
     baskets = Baskets(lines)
@@ -105,5 +134,5 @@ def _chart_toppers(customers: DataFrame, chart: DataFrame) -> DataFrame:
         "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_RUN)))
     ).repartition("customer_key", "first_rank")
     ranks = F.sequence(first, F.least(first + RANKS_PER_RUN - 1, depth))
-    wanted = runs.select("customer_key", F.explode(ranks).alias("rank"))
-    return lookup(wanted, chart, "rank", "inner").select("customer_key", "product_key")
+    wanted = runs.select(*customers.columns, F.explode(ranks).alias("rank"))
+    return lookup(wanted, chart, "rank", "inner").drop("rank")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import sizing
 from tallyhouse.learning import recommendations
 from tallyhouse.learning.categories import learn_product_category, suggest_categories
 from tallyhouse.learning.forecast import learn_sales_forecast
@@ -178,6 +179,18 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     assert sum(key in later[who] for who, _, key in offers) > 1.2 * chart_hits
 
 
+def test_recommendations_are_the_same_from_many_small_tasks(spark, tmp_path, monkeypatch):
+    lines = [line(order, order, (order + step) % 40) for order in range(200) for step in (0, 1, 3)]
+    fact, day = Star(spark, write_tables(tmp_path, fact_orders=lines)).fact, date(2024, 1, 1)
+    expected = rows_of(recommend(fact, day))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_SHARE", 1, raising=False)
+    offers = rows_of(recommend(fact, day), "*", F.spark_partition_id())
+    assert [row[:3] for row in offers] == expected
+    assert len(offers) == 2_000
+    assert max(Counter(row[3] for row in offers).values()) <= 200
+
+
 def test_recommendations_run_out_with_the_catalogue_and_ignore_later_lines(
     spark, awkward_dir, as_if_large, monkeypatch
 ):
