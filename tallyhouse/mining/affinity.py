@@ -61,7 +61,11 @@ def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centrality(baskets: Baskets) -> DataFrame:
     """``partners``, ``total_weight`` and ``score`` of every product that shares an order."""
-    return pagerank(baskets.partner_counts(), "product_key", baskets.partner_sums, SCORE_TOLERANCE)
+    products = baskets.partner_counts()
+    try:
+        return pagerank(products, "product_key", baskets.partner_sums, SCORE_TOLERANCE)
+    finally:
+        baskets.release()
 
 
 def product_pairs(lines: DataFrame) -> DataFrame:

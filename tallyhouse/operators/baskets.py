@@ -9,6 +9,7 @@ product meets in an order. Such work is cut into blocks and spread over the clus
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ MAX_ORDINARY_LINES = 256
 SHARED_ORDERS = 16
 # Batches of orders fall on tasks by hash, so it takes several for each task to fill them evenly.
 BATCHES_PER_TASK = 16
+# Edges only stream through a task. The more it has, the more of their terms it adds up by itself.
+EDGES_PER_TASK = 5_000_000
 
 PAIR = ["product_key", "partner"]
 LINE = ["order_id", "product_key"]
@@ -167,13 +170,17 @@ class Baskets:
         """Per product, the sum of each partner's ``value`` times the orders shared with it.
 
         In a bulk order that is the sum over the whole order less the product's own value.
+
+        This is made to be called pass after pass. The edges stay on the executors' disks until
+        ``release``, and the values are shuffled to them: a broadcast would take the whole
+        catalogue through the driver each time.
         """
-        of_partners = values.withColumnRenamed("product_key", "partner")
-        terms = lookup(self._edges, of_partners, "partner", "inner").select(
+        of_partners = values.withColumnRenamed("product_key", "partner").hint("shuffle_hash")
+        terms = self._edges_by_partner.join(of_partners, "partner").select(
             "product_key", (F.col("weight") * F.col("value")).alias("value")
         )
         if self._has_bulk:
-            valued = lookup(self._bulk, values, "product_key", "inner")
+            valued = self._bulk.join(values.hint("merge"), "product_key")
             order_sums = valued.groupBy("order_id").agg(F.sum("value").alias("order_sum"))
             in_bulk = lookup(valued, order_sums, "order_id", keys_like=self._bulk).select(
                 "product_key", (F.col("order_sum") - F.col("value")).alias("value")
@@ -181,6 +188,21 @@ class Baskets:
             terms = terms.unionByName(in_bulk)
         return terms.groupBy("product_key").agg(F.sum("value").alias("value"))
 
+    def release(self) -> None:
+        """Free what ``partner_sums`` keeps between its calls."""
+        if "_edges_by_partner" in vars(self):
+            self._edges_by_partner.unpersist()
+            del self._edges_by_partner
+
+    @cached_property
+    def _edges_by_partner(self) -> DataFrame:
+        cores = self.lines.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, 2 * self._ordinary_pairs // EDGES_PER_TASK)
+        edges = self._edges.repartition(tasks, "partner").persist(StorageLevel.DISK_ONLY)
+        # Spark relies on the partitioning of a cache only once that is filled.
+        edges.count()
+        return edges
+
     @cached_property
     def _edges(self) -> DataFrame:
         """Both directions of each pair in ordinary orders, with their number as ``weight``."""

@@ -37,7 +37,9 @@ def pagerank(
     def with_image(state: DataFrame, vector: Column) -> Written:
         """Apply the system's matrix to a vector, and write the state down."""
         flow = neighbour_sums(state.select(key, (vector / weight).alias("value")))
-        applied = state.join(flow, key).withColumn("image", vector - DAMPING * F.col("value"))
+        # Both sides have a row per node, and neither should cross the driver in every pass.
+        both = state.join(flow.hint("merge"), key)
+        applied = both.withColumn("image", vector - DAMPING * F.col("value"))
         return write_scratch(applied.drop("value"), curvature=dot(vector, image))
 
     start = write_scratch(nodes, mean_weight=F.avg(weight))

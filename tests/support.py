@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -117,6 +118,18 @@ def final_plan(result):
     return Collected(result).plan
 
 
+def record_writes(monkeypatch):
+    """A list that gets the physical plan of each Parquet write from now on, as text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def writing(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    return plans
+
+
 def _executed_plan(result):
     plan = result._jdf.queryExecution().executedPlan()
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()

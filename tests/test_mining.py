@@ -16,7 +16,7 @@ from tallyhouse.operators import baskets
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.schemas import BACKLOG
-from tests.support import frame, read_rows, rows_of
+from tests.support import frame, read_rows, record_writes, rows_of
 
 LINE = "order_id long, product_key long"
 
@@ -75,6 +75,18 @@ def test_centrality_is_exact_across_bulk_orders(spark, monkeypatch):
     assert_true_pagerank(centrality(orders), lines)
 
 
+def test_centrality_broadcasts_no_scores_and_leaves_nothing_cached(spark, monkeypatch):
+    lines = [(1, 1), (1, 2), (2, 2), (2, 3), (2, 4)]
+    cached, plans = spark.sparkContext._jsc.getPersistentRDDs, record_writes(monkeypatch)
+    before = set(cached())
+    assert_true_pagerank(centrality(Baskets(frame(spark, lines, LINE), 2)), lines)
+    passes = [plan for plan in plans if " AS image" in plan]
+    assert passes
+    for key in ("product_key", "partner"):
+        assert not any(f"BroadcastHashJoin [{key}" in plan for plan in passes)
+    assert set(cached()) <= before
+
+
 def test_centrality_of_the_sample_tables(spark, sample_dir):
     data_dir = sample_dir("0.01")
     lines = [(row["order_id"], row["product_key"]) for row in read_rows(data_dir, "fact_orders")]
