@@ -22,11 +22,17 @@ class Written:
 
     ``count`` and the aggregates named in ``metrics`` are taken during the write. That is the last
     stage of its job, where Spark counts each task once however often it is retried. ``paths`` are
-    the folders that hold the rows: one, or one for each value of ``partition``.
+    the folders that hold the rows: one, or one for each value of ``partition``. Without a
+    ``compression``, that of the session is used.
     """
 
     def __init__(
-        self, rows: DataFrame, folder: NewFolder, partition: Column | None = None, **metrics: Column
+        self,
+        rows: DataFrame,
+        folder: NewFolder,
+        partition: Column | None = None,
+        compression: str | None = None,
+        **metrics: Column,
     ):
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in metrics.items()]
@@ -34,6 +40,8 @@ class Written:
         writer = observed.write
         if partition is not None:
             writer = observed.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
+        if compression:
+            writer = writer.option("compression", compression)
         writer.mode("append").option(MARK_SUCCESS, False).parquet(folder.path)
         self.paths = [folder.path]
         if partition is not None:

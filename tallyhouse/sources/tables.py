@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.schemas import ROW_HASH
 from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.files import Folder, NewFolder
 from tallyhouse.sources.scratch import Written
 
 MAX_VALUES_TO_BROADCAST = 250_000
+# Row hashes are most of a silver table. Snappy cannot shorten hex digits; Zstandard halves them.
+HASH_COMPRESSION = "zstd"
 
 
 class Span(NamedTuple):
@@ -111,8 +114,9 @@ class Table:
         The rows may carry working columns; readers of the table see the declared ones only.
         """
         folder = NewFolder(self.spark, f"{self.path}/data", "rows")
+        compression = HASH_COMPRESSION if ROW_HASH in self.schema.names else None
         try:
-            yield Written(rows, folder, partition, **metrics)
+            yield Written(rows, folder, partition, compression, **metrics)
         finally:
             if not (self.current.uses(folder.path) or self._latest().uses(folder.path)):
                 folder.discard()

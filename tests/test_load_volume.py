@@ -1,5 +1,6 @@
 """What the loads and their reports shuffle and store when the tables are large."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
@@ -98,3 +99,12 @@ def test_the_precheck_looks_a_member_up_once_per_delivery(spark, tmp_path, monke
     failed = rows_of(result.where("rows_failed > 0"), "rule_name", "rows_checked", "rows_failed")
     assert failed == [("PRODUCT_FK", 50, 10)]
     assert asked == [1, 2]
+
+
+def test_a_stored_row_hash_takes_little_more_than_its_32_bytes(spark, tmp_path):
+    data_dir = star_and_backlog(tmp_path, *((n, 1, 1) for n in range(2_000)))
+    files = loaded(spark, data_dir).silver["orders"].read().inputFiles()
+    place = schemas.SILVER["orders"].names.index(schemas.ROW_HASH)
+    groups = [pq.read_metadata(name.removeprefix("file:")).row_group(0) for name in files]
+    assert sum(group.num_rows for group in groups) == 2_000
+    assert sum(group.column(place).total_compressed_size for group in groups) < 40 * 2_000
