@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, any_null, any_of
@@ -16,16 +16,22 @@ NULLS_CHANGED = "NULLS_CHANGED"
 UNCHANGED = "UNCHANGED"
 
 
-def hash_delta(source: DataFrame, stored: DataFrame, key: str, *carry: str) -> DataFrame:
+def hash_delta(
+    source: DataFrame, stored: DataFrame, key: str, *carry: str, hashed: Column | None = None
+) -> DataFrame:
     """The source rows, repeats included, that have no stored row of equal key and hash.
 
     ``is_new`` tells whether the key is unknown, and ``carry`` names stored columns to bring along.
     A null key matches nothing, so such rows reach the quality checks.
+
+    A hex hash is longer than most rows. So the stored ones cross the join as bytes, and a source
+    can come without its own: ``hashed`` then computes them after the join.
     """
-    known = stored.select(key, F.col(ROW_HASH).alias("_stored_hash"), *carry)
+    known = stored.select(key, F.unhex(ROW_HASH).alias("_stored_hash"), *carry)
     return (
         lookup(source, known, key)
-        .where(f"{ROW_HASH} IS DISTINCT FROM _stored_hash")
+        .withColumn(ROW_HASH, F.col(ROW_HASH) if hashed is None else hashed)
+        .where(f"_stored_hash IS NULL OR unhex({ROW_HASH}) IS DISTINCT FROM _stored_hash")
         .withColumn("is_new", F.isnull("_stored_hash"))
         .drop("_stored_hash")
     )

@@ -8,7 +8,7 @@ see the delta alone, so a key sent twice passes if one copy is stored already; t
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -17,11 +17,12 @@ from tallyhouse.operators.changes import hash_delta, upsert
 from tallyhouse.operators.checks import count_offenders, row_check_metrics
 from tallyhouse.operators.cleansing import CLEANSERS, cleanse_orders
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, match_shared_ids
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import BLOCKED, ErrorNumber, LoadRefused
 from tallyhouse.quality.rules import CHECKS
 from tallyhouse.schemas import CREATE_DATE, LINE_VERSION, ROW_HASH
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.backlog import Sent
 from tallyhouse.sources.scratch import Written
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,8 +57,10 @@ def upsert_members(sent: Sent, run: StepRun) -> None:
     key, *attributes = schemas.BRONZE[entity].names
     run.counts.rows_in_source = sent.count
 
-    hashed = CLEANSERS[entity](sent.spread()).withColumn(ROW_HASH, row_hash([key, *attributes]))
-    changes = hash_delta(hashed, stored, key, CREATE_DATE).withColumn(
+    # The join with a large table spreads the rows by itself, before they are hashed.
+    cleansed = CLEANSERS[entity](sent.spread() if fits_broadcast(stored) else sent.rows)
+    hashed = row_hash([key, *attributes])
+    changes = hash_delta(cleansed, stored, key, CREATE_DATE, hashed=hashed).withColumn(
         CREATE_DATE, F.coalesce(CREATE_DATE, _load_time(run))
     )
     metrics = {"new": F.count_if("is_new"), "checks": row_check_metrics(CHECKS[entity])}
@@ -88,12 +91,15 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         run.counts.rows_to_load = 0
         return
 
+    def mark_seen(rows: DataFrame, known: DataFrame) -> DataFrame:
+        cleansed = cleanse_orders(rows)
+        return lookup(cleansed, known, LINE_VERSION, nulls_match=True, keys_like=sent.rows)
+
     # The four numbers say as much as their hash in half the bytes.
     nearby = target.read_range("order_id", sent.rows, sent.span)
     stored = nearby.selectExpr(*LINE_VERSION, "true AS seen")
     lines = (
-        cleanse_orders(sent.spread())
-        .transform(lookup, stored, LINE_VERSION, nulls_match=True, keys_like=sent.rows)
+        match_shared_ids(sent.spread(), stored, "order_id", mark_seen, keys_like=sent.rows)
         .where("seen IS NULL OR NOT converted")
         .withColumns({ROW_HASH: row_hash(LINE_VERSION), CREATE_DATE: _load_time(run)})
         .transform(conform, target.schema, "converted")

@@ -13,46 +13,65 @@ from tallyhouse.sources.tables import Span
 # Fewer rows than the first are not worth a task. A split of Parquet holds up to about the second.
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_SPLIT = 5_000_000
+# Up to so many rows are spread by a shuffle, which is quicker to plan than several scans.
+MAX_ROWS_TO_SHUFFLE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Sent:
     """The bronze rows of one entity in one delivery, and how many they are.
 
-    Where known, ``version`` is that of their bronze table and ``span`` that of their id.
+    Where known, ``version`` is that of their bronze table, ``span`` that of their id, and
+    ``splits`` how many tasks their scan keeps busy: all rows over those of the fullest split.
     """
 
     rows: DataFrame
     count: int
     version: int | None = None
     span: Span | None = None
+    splits: int = 1
 
     def spread(self) -> DataFrame:
         """The rows, on as many cores as they can keep busy.
 
         A modest delivery fills fewer splits than there are cores, and spreading it costs a tenth
-        of what cleansing and hashing it does. A large one is not shuffled.
+        of what cleansing and hashing it does. A large one is not shuffled: if cores would idle,
+        several tasks read each split, and each of them keeps its own share of the ids.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(self.count // MIN_ROWS_PER_TASK, cores)
-        if tasks <= 1 + self.count // MAX_ROWS_PER_SPLIT:
+        splits = max(self.splits, 1 + self.count // MAX_ROWS_PER_SPLIT)
+        if tasks <= splits:
             return self.rows
+        if self.count > MAX_ROWS_TO_SHUFFLE:
+            shares = tasks // splits
+            share = F.pmod(F.xxhash64(self.rows.columns[0]), F.lit(shares))
+            return stack(self.rows.where(share == number) for number in range(shares))
         # A scan yields its rows in the same order on a retry, so runs of them can be dealt out.
         return self.rows.repartition(tasks, F.expr("monotonically_increasing_id() div 256"))
 
 
 def split_backlog(backlog: Mapping[str, DataFrame]) -> Iterator[tuple[int, dict[str, Sent]]]:
     """The number and the rows of each delivery that any entity has rows of, oldest first."""
+    place = ["delivery_no", "spark_partition_id() AS split"]
     tagged = stack(
-        rows.selectExpr(f"'{entity}' AS entity", "delivery_no", f"{BRONZE[entity].names[0]} AS id")
+        rows.selectExpr(f"'{entity}' AS entity", *place, f"{BRONZE[entity].names[0]} AS id")
         for entity, rows in backlog.items()
     )
-    tally = tagged.groupBy("entity", "delivery_no").agg(*Span.of("id")).collect()
-    spans = {(entity, number): Span(*span) for entity, number, *span in tally}
+    delivery = ["entity", "delivery_no"]
+    tally = (
+        tagged.groupBy(*delivery, "split")
+        .agg(*(column.alias(name) for column, name in zip(Span.of("id"), Span._fields)))
+        .groupBy(*delivery)
+        .agg(F.max("rows"), F.min("lowest"), F.max("highest"), F.sum("rows"))
+        .collect()
+    )
+    spans = {(entity, number): (Span(*span), fullest) for entity, number, fullest, *span in tally}
 
     def sent(entity: str, number: int) -> Sent:
-        span = spans.get((entity, number), Span())
-        return Sent(backlog[entity].where(f"delivery_no = {number}"), span.rows, span=span)
+        span, fullest = spans.get((entity, number), (Span(), 1))
+        rows = backlog[entity].where(f"delivery_no = {number}")
+        return Sent(rows, span.rows, span=span, splits=span.rows // fullest)
 
     for number in sorted({number for _, number in spans}):
         yield number, {entity: sent(entity, number) for entity in backlog}

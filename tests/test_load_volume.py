@@ -2,14 +2,17 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import changes, joins
+from tallyhouse.plans import silver
 from tallyhouse.plans.jobs import run_backlog
 from tallyhouse.quality import deliveries, lineage
+from tallyhouse.sources.backlog import Sent, split_backlog
 from tallyhouse.sources.datasets import read_backlog
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import customer, line, product, rows_of, write_tables
+from tests.support import customer, final_plan, line, product, rows_of, write_tables
 
 
 def sent_line(order_id, product_id, delivery_no):
@@ -108,3 +111,28 @@ def test_a_stored_row_hash_takes_little_more_than_its_32_bytes(spark, tmp_path):
     groups = [pq.read_metadata(name.removeprefix("file:")).row_group(0) for name in files]
     assert sum(group.num_rows for group in groups) == 2_000
     assert sum(group.column(place).total_compressed_size for group in groups) < 40 * 2_000
+
+
+def test_silver_joins_only_the_orders_that_are_sent_again(spark, tmp_path, monkeypatch, many_lines):
+    data_dir = star_and_backlog(tmp_path, (1, 1, 1), (3, 1, 1), (1, 1, 2), (1, 2, 2), (5, 1, 2))
+    joined = record_calls(monkeypatch, silver, "lookup", side_counts)
+    lines = loaded(spark, data_dir).silver["orders"].read()
+    assert rows_of(lines, "order_id", "product_id") == [(1, 1), (1, 2), (3, 1), (5, 1)]
+    assert [counts for counts in joined if all(counts)] == [(2, 1)]
+
+
+def test_a_large_delivery_keeps_the_cores_busy_without_a_shuffle(spark, tmp_path):
+    ids = spark.range(0, 1_000, 1, 1).selectExpr("nullif(id % 500, 0) AS id")
+    ids.write.parquet(f"{tmp_path}/one_file")
+    rows = spark.read.parquet(f"{tmp_path}/one_file")
+    spread = Sent(rows, 4_000_000).spread()
+    assert "Exchange" not in final_plan(spread)
+    assert rows_of(spread) == rows_of(rows)
+    assert len(set(rows_of(spread, F.spark_partition_id()))) == spread.rdd.getNumPartitions()
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_delivery_knows_how_many_splits_it_fills(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS order_id", "int(id >= 90) AS delivery_no")
+    sent = [delivery["orders"] for _, delivery in split_backlog({"orders": rows})]
+    assert [(each.span, each.splits) for each in sent] == [((0, 89, 90), 1), ((90, 399, 310), 3)]
