@@ -32,12 +32,14 @@ def meet(
     *,
     expected_entries: int,
     crowd: int,
+    room: int = 0,
 ) -> DataFrame:
     """The rows that ``examine`` makes of the entries of ``rows``, bucket by bucket.
 
     ``examine`` sees every entry exactly once, in arrays sorted by key. A key with up to ``crowd``
     entries has them side by side. The entries of a more frequent key are all marked ``crowded``
-    and may be spread over any buckets, so that a hot key fills none.
+    and may be spread over any buckets, so that a hot key fills none. Given more ``room``, a key
+    with up to that many entries stays unmarked if none of them was in fact spread.
 
     Which entries are spread depends on the order of the rows. So each task sorts them by the first
     column, which must be unique: run again after an executor is lost, it sends the same as before.
@@ -53,8 +55,11 @@ def meet(
         parts = [flat_bytes(chunk)[0] for chunk in bucket["entries"].chunks]
         entries = np.concatenate(parts).view(layout)
         entries = entries.take(np.argsort(entries["key"]))
-        sizes = run_lengths(run_starts(entries["key"]), len(entries))
-        entries["crowded"] |= np.repeat(sizes > crowd, sizes)
+        starts = run_starts(entries["key"])
+        sizes = run_lengths(starts, len(entries))
+        crowded = sizes > max(crowd, room)
+        crowded[np.searchsorted(starts, np.flatnonzero(entries["crowded"]), "right") - 1] = True
+        entries["crowded"] = np.repeat(crowded, sizes)
         return examine(entries)
 
     in_order = rows.sortWithinPartitions(rows.columns[0])
@@ -82,7 +87,7 @@ def _into_buckets(entries: np.ndarray, buckets: int, crowd: int) -> pa.RecordBat
     by_key = (placed & ((1 << bits) - 1)).view(np.int64)
     rank = np.empty(len(keys), np.int64)
     rank[by_key] = places(run_lengths(run_starts(keys[by_key]), len(keys)))
-    entries["crowded"] = rank > crowd
+    entries["crowded"] = rank >= crowd
     bucket = ((keys >> 8).view(np.int64) + rank * (rank > crowd)) % buckets
     # A stable order keeps a document's entries together, which compresses them well.
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")

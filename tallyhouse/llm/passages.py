@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import bloom
 from tallyhouse.llm.arrays import (
     bounds_of,
     flat_bytes,
     hash_shingles,
     owners,
     places,
+    ranges,
     records,
     run_lengths,
     run_starts,
@@ -39,15 +41,16 @@ from tallyhouse.llm.arrays import (
     whole_groups,
 )
 from tallyhouse.llm.collisions import entry_layout, meet
-from tallyhouse.llm.corpus import Corpus, fetch
+from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.expressions import SPACING, WORD, bind, whole_text
-from tallyhouse.llm.staging import stage
+from tallyhouse.llm.staging import Hold, interim_tables, stage
 from tallyhouse.llm.windows import (
     WINDOWS,
+    bit_range,
     compact_windows,
     coverage,
     covering_passages,
-    held_by,
+    holder_bits,
     least_overlap,
     open_gaps,
     possible_passages,
@@ -56,15 +59,24 @@ from tallyhouse.llm.windows import (
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.sizing import shuffle_partitions
+from tallyhouse.sizing import fits_broadcast, shuffle_partitions
+from tallyhouse.sources.scratch import Written
 
 # A generous guess at the text per shingle. It only sizes the shuffles.
 BYTES_PER_SHINGLE = 6
+# The hashes of this many bytes of text stay in the processor's cache.
+TEXT_PER_SLICE = 1 << 18
 # A min-hash with more windows than this is not gathered in one task.
 CROWD = 64
+# Up to this many entries of a shingle are ranked where they meet, if all of them do.
+RANKED_AT_ONCE = 10_000
 SHARED = "key long, node long, centre long, back long, count long, source long, source_centre long"
 MATCHES = "node long, source long, shift long, first long, end long, similarity double"
 PROBES = "node long, key long, earlier long, first long, end long, ours binary"
+PAIRS = (
+    "node long, first long, key long, ours binary, "
+    "source long, low long, theirs binary, wanted binary"
+)
 SHINGLES = entry_layout(node="i8", at="i4")
 # All shingles are indexed, in this many parts one after the other, to need less disk at a time.
 INDEX_PARTS = 2
@@ -73,6 +85,11 @@ FIRST_REACH, REACH_GROWTH = 4, 32
 # So few pairs cost less to compare at once than in waves.
 FEW_PAIRS = 60_000
 PAIRS_PER_SLICE = 256
+# A key's probes meet its sources in tiles. Each source of a tile has a bit of a 64-bit word.
+PROBES_PER_TILE, SOURCES_PER_TILE = 128, 64
+TILE_ROWS_PER_SLICE = 1024
+# This many neighbouring gaps share a task, which remembers this many comparisons.
+GAPS_IN_A_ROW, REMEMBERED = 16, 256
 
 
 @dataclass(frozen=True)
@@ -147,27 +164,32 @@ def _matches(corpus: Corpus, repeats: Repeats) -> DataFrame:
     """``MATCHES``: the shingles ``first`` to ``end`` stand ``shift`` later in the ``source``."""
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for part in slices(batches):
+        for part in slices(batches, TEXT_PER_SLICE):
             shingles = hash_shingles(part["text"], repeats.width)
             yield compact_windows(part["node"].to_numpy(), *shingles, repeats.span, repeats.hashes)
 
     expected = corpus.text_bytes // BYTES_PER_SHINGLE * 2 * repeats.hashes // (repeats.span + 1)
-    suspects = _suspects(_links_to_earliest(corpus.texts, windows, expected), repeats)
-    verified = stage(_verified(corpus, suspects, repeats)).rows
-    return _completed(corpus, verified, _holders(corpus.texts, corpus.text_bytes, repeats), repeats)
+    with interim_tables() as hold:
+        links = _links_to_earliest(corpus.texts, windows, expected, hold)
+        suspects = hold(_suspects(links, repeats))
+        prints = hold(_fingerprints(corpus, suspects, ["node", "source"], repeats))
+        verified = stage(_verified(suspects.rows, prints.rows, repeats)).rows
+    with interim_tables() as hold:
+        holders = _holders(corpus.texts, corpus.text_bytes, repeats, hold)
+        return _completed(corpus, verified, holders, repeats, hold)
 
 
-def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int) -> DataFrame:
+def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int, hold: Hold) -> DataFrame:
     """``node, first, count, source, shift`` for each window whose key an earlier one has."""
     met = meet(
         rows, windows, WINDOWS, _with_earliest, SHARED, expected_entries=expected, crowd=CROWD
     )
-    shared = stage(met).rows
+    shared = hold(met).rows
     place = F.struct("node", "centre")
     is_later = F.expr("source != node OR source_centre != centre")
     # The windows of a crowded key were spread over buckets, each of which found its own earliest.
     crowded = shared.where("key IS NOT NULL")
-    earliest = stage(crowded.where(~is_later).groupBy("key").agg(F.min(place).alias("earliest")))
+    earliest = hold(crowded.where(~is_later).groupBy("key").agg(F.min(place).alias("earliest")))
     corrected = lookup(crowded, earliest.rows, "key").withColumns(
         {"source": F.col("earliest.node"), "source_centre": F.col("earliest.centre")}
     )
@@ -176,11 +198,24 @@ def _links_to_earliest(rows: DataFrame, windows: Callable, expected: int) -> Dat
     )
 
 
+def _shared_entries(bucket: np.ndarray, position: str) -> np.ndarray:
+    """The entries that are not alone with their key, by key, node and ``position``."""
+    keys, is_shared = bucket["key"], bucket["crowded"].copy()
+    same = keys[1:] == keys[:-1]
+    is_shared[1:] |= same
+    is_shared[:-1] |= same
+    shared = bucket.compress(is_shared)
+    # Two sorts of small numbers packed in pairs are much faster than one by three columns.
+    nodes = np.unique(shared["node"], return_inverse=True)[1]
+    by_place = np.argsort(nodes << 32 | shared[position])
+    keys = owners(np.append(run_starts(shared["key"]), len(shared)))
+    by_key = np.sort(keys[by_place] << 32 | np.arange(len(shared))) & 0xFFFFFFFF
+    return shared.take(by_place[by_key])
+
+
 def _with_earliest(bucket: np.ndarray) -> pa.Table:
     """The windows that share their key, each with the earliest here. Crowded ones keep the key."""
-    sizes = run_lengths(run_starts(bucket["key"]), len(bucket))
-    shared = bucket[bucket["crowded"] | np.repeat(sizes > 1, sizes)]
-    shared = shared.take(np.lexsort((shared["centre"], shared["node"], shared["key"])))
+    shared = _shared_entries(bucket, "centre")
     starts = run_starts(shared["key"])
     earliest = shared.take(np.repeat(starts, run_lengths(starts, len(shared))))
     columns = {name: shared[name] for name in ("node", "centre", "back", "count")}
@@ -203,7 +238,7 @@ def _suspects(links: DataFrame, repeats: Repeats) -> DataFrame:
 
     by_document = links.repartition("node").sortWithinPartitions("node")
     schema = "node long, first long, end long, source long, shift long"
-    return stage(by_document.mapInArrow(sweep, schema)).rows
+    return by_document.mapInArrow(sweep, schema).where("source != node")
 
 
 def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordBatch:
@@ -233,41 +268,44 @@ def _join_intervals(links: pa.RecordBatch, enough: int, span: int) -> pa.RecordB
     )
 
 
-def _fingerprints(corpus: Corpus, nodes: DataFrame, repeats: Repeats) -> DataFrame:
-    """``node, prints``: four bytes for each shingle of a text, in order."""
-    involved = stage(nodes.toDF("node").distinct())
-    texts = fetch(corpus.texts, involved.rows, "node", involved.count)
+def _fingerprints(corpus: Corpus, links: Written, ends: list[str], repeats: Repeats) -> DataFrame:
+    """``node, prints``: four bytes for each shingle of a text, in order.
+
+    The texts are those that the columns ``ends`` of the ``links`` name, and a few more: a Bloom
+    filter picks them, so that none is shuffled.
+    """
+    nodes = links.rows.select(F.explode(F.array(*ends)).alias("node"))
+    texts, _ = bloom.of_keys(nodes, "node", links.count * len(ends)).split(corpus.texts, "node")
 
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, TEXT_PER_SLICE):
             shingles, bounds = hash_shingles(part["text"], repeats.width)
             each = np.split(shingles.astype(np.uint32), bounds[1:-1])
             prints = pa.array([own.tobytes() for own in each], pa.binary())
             yield pa.record_batch({"node": part["node"], "prints": prints})
 
-    return stage(texts.mapInArrow(fingerprint, "node long, prints binary")).rows
+    return texts.mapInArrow(fingerprint, "node long, prints binary")
 
 
-def _verified(corpus: Corpus, suspects: DataFrame, repeats: Repeats) -> DataFrame:
-    suspects = suspects.where("source != node")
-    prints = _fingerprints(corpus, suspects.select(F.explode(F.array("node", "source"))), repeats)
+def _verified(suspects: DataFrame, prints: DataFrame, repeats: Repeats) -> DataFrame:
     threshold = repeats.ratio
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, pair in enumerate(zip(batch["ours"].to_pylist(), batch["theirs"].to_pylist())):
-                length = min(map(len, pair)) // 4
-                if length >= repeats.span:
-                    runs = (np.frombuffer(each, np.uint32, length) for each in pair)
-                    passages = similar_passages(*runs, repeats.span, threshold)
-                    found += [(row, *passage) for passage in passages]
-            if found:
-                rows, starts, ends, similarities = map(np.array, zip(*found))
+            sides = [flat_bytes(batch[name]) for name in ("ours", "theirs")]
+            lengths = np.minimum(*(np.diff(bounds) // 4 for _, bounds in sides))
+            cuts = run_starts(bounds_of(lengths)[:-1] // (TEXT_PER_SLICE // BYTES_PER_SHINGLE))
+            for part in np.split(np.arange(batch.num_rows), cuts[1:]):
+                sizes = lengths[part]
+                runs = (data.view(np.uint32)[ranges(at[part] // 4, sizes)] for data, at in sides)
+                pairs, starts, ends, similarities = similar_passages(
+                    *runs, bounds_of(sizes), repeats.span, threshold
+                )
+                rows = part[pairs]
                 first = batch["first"].to_numpy()[rows]
-                ranges = {"first": first + starts, "end": first + ends, "similarity": similarities}
+                found = {"first": first + starts, "end": first + ends, "similarity": similarities}
                 links = {name: batch[name].take(rows) for name in ("node", "source", "shift")}
-                yield pa.record_batch(links | ranges)
+                yield pa.record_batch(links | found)
 
     first, end, shift = F.col("first"), F.col("end"), F.col("shift")
 
@@ -281,15 +319,15 @@ def _verified(corpus: Corpus, suspects: DataFrame, repeats: Repeats) -> DataFram
     return excerpts.mapInArrow(verify, MATCHES)
 
 
-def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
+def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats, hold: Hold) -> DataFrame:
     """``key, node, at, earlier``: where shared shingles stand, and in how many earlier texts.
 
-    The first of a text's equal shingles also has the position of the ``last``.
+    If a later text may hold them, the first of a text's equal shingles also names the ``last``.
     """
 
     def indexed(part_no: int) -> DataFrame:
         def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for part in slices(batches):
+            for part in slices(batches, TEXT_PER_SLICE):
                 keys, bounds = hash_shingles(part["text"], repeats.width)
                 text, is_long = owners(bounds), np.diff(bounds) >= repeats.span
                 own = np.flatnonzero((keys % INDEX_PARTS == part_no) & is_long[text])
@@ -298,13 +336,12 @@ def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
 
         expected = text_bytes // BYTES_PER_SHINGLE // INDEX_PARTS
         schema = "key long, node long, at int, earlier long, last int"
-        return stage(
-            meet(texts, entries, SHINGLES, _ranked, schema, expected_entries=expected, crowd=CROWD)
-        ).rows
+        sizes = {"expected_entries": expected, "crowd": CROWD, "room": RANKED_AT_ONCE}
+        return hold(meet(texts, entries, SHINGLES, _ranked, schema, **sizes)).rows
 
     shared = stack([indexed(part_no) for part_no in range(INDEX_PARTS)])
     crowded = shared.where("earlier IS NULL").groupBy("key", "node")
-    crowded = stage(crowded.agg(F.sort_array(F.collect_list("at")).alias("positions")))
+    crowded = hold(crowded.agg(F.sort_array(F.collect_list("at")).alias("positions")))
     if not crowded.count:
         return shared
     ranked = (
@@ -312,54 +349,57 @@ def _holders(texts: DataFrame, text_bytes: int, repeats: Repeats) -> DataFrame:
         .selectExpr("*", "element_at(positions, -1) AS last", "posexplode(positions) AS (n, at)")
         .selectExpr("key", "node", "at", "place - 1 AS earlier", "if(n = 0, last, NULL) AS last")
     )
-    return stack([shared.where("earlier IS NOT NULL"), stage(ranked).rows])
+    return stack([shared.where("earlier IS NOT NULL"), hold(ranked).rows])
 
 
 def _ranked(bucket: np.ndarray) -> pa.Table:
     """The shingles that several texts hold. ``earlier`` is null where not all of those are here."""
-    sizes = run_lengths(run_starts(bucket["key"]), len(bucket))
-    shared = bucket[bucket["crowded"] | np.repeat(sizes > 1, sizes)]
-    shared = shared.take(np.lexsort((shared["at"], shared["node"], shared["key"])))
+    shared = _shared_entries(bucket, "at")
     texts = run_starts(shared["key"], shared["node"])
     per_key = run_lengths(run_starts(shared["key"][texts]), len(texts))
     per_text = run_lengths(texts, len(shared))
     crowded = shared["crowded"].copy()
     lasts = np.repeat(shared["at"][texts + per_text - 1], per_text)
+    earlier = np.repeat(places(per_key), per_text)
+    has_later = earlier + 1 < np.repeat(np.repeat(per_key, per_key), per_text)
+    is_source = (crowded | has_later) & (places(per_text) == 0)
     columns = {
         "key": shared["key"].astype(np.int64),
         "node": shared["node"].copy(),
         "at": shared["at"].copy(),
-        "earlier": pa.array(np.repeat(places(per_key), per_text), mask=crowded),
-        "last": pa.array(lasts, mask=places(per_text) > 0),
+        "earlier": pa.array(earlier, mask=crowded),
+        "last": pa.array(lasts, mask=~is_source),
     }
-    return pa.table(columns).filter(crowded | np.repeat(np.repeat(per_key > 1, per_key), per_text))
+    return pa.table(columns).filter(crowded | is_source | (earlier > 0))
 
 
-def _completed(corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Repeats) -> DataFrame:
+def _completed(
+    corpus: Corpus, known: DataFrame, holders: DataFrame, repeats: Repeats, hold: Hold
+) -> DataFrame:
     """The ``known`` matches, and further ones for all repeats that they leave uncovered.
 
     The earliest holders of a shingle are tried first, in growing waves. The many copies of one
     passage are proven by its first, and leave the search before they would meet each other.
     """
     sources = holders.where("last IS NOT NULL").toDF("key", "source", "low", "place", "high")
-    seen = unsettled = holders.where("earlier > 0")
+    unsettled = holders.where("earlier > 0")
     reach = FIRST_REACH
     while True:
-        probes = stage(
+        probes = hold(
             _probes(unsettled, known, repeats), pairs=F.sum("earlier"), longest=F.max("earlier")
         )
         if not probes.count:
             return known
         if probes.metrics["pairs"] <= FEW_PAIRS:
             reach = probes.metrics["longest"]
-        keys = probes.rows.select("key").distinct()
-        tried = lookup(sources.where(F.col("place") < reach), keys, "key", "left_semi")
-        found = _compared(corpus, probes.rows, stage(tried).rows, repeats)
-        known = known.unionByName(stage(_beyond(known, found)).rows)
+        with interim_tables() as hold_briefly:
+            tiles = _tiles(corpus, probes.rows, sources, reach, repeats, hold_briefly)
+            found = _compared(_screened(tiles, repeats), repeats)
+            known = known.unionByName(stage(_beyond(known, found)).rows)
         if reach >= probes.metrics["longest"]:
             return known
-        waiting = stage(probes.rows.where(F.col("earlier") > reach).select("node").distinct())
-        unsettled = lookup(seen, waiting.rows, "node", "left_semi")
+        waiting = hold(probes.rows.where(F.col("earlier") > reach).select("node").distinct())
+        unsettled = hold(lookup(unsettled, waiting.rows, "node", "left_semi")).rows
         reach *= REACH_GROWTH
 
 
@@ -369,7 +409,6 @@ def _probes(seen: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
     ``ours`` has the prints of a stretch from ``first`` and its margins, with 0 for new shingles.
     """
     span, overlap, margin = repeats.span, repeats.overlap, repeats.margin
-    names = [field.split()[0] for field in PROBES.split(",")]
 
     def of_text(node, at, key, earlier, end) -> Iterator[tuple]:
         is_match = earlier == 0
@@ -381,14 +420,24 @@ def _probes(seen: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
             ours = prints[first : first + span + 2 * margin].tobytes()
             yield from ((node[0], keys[n], holders[n], first, int(stop), ours) for n in telling)
 
+    def with_gaps(bounds, node, at, key, earlier, end) -> np.ndarray:
+        # The texts lie on one axis, too far apart to share a passage.
+        origins = bounds_of(np.maximum.reduceat(np.maximum(at, end), bounds[:-1]) + 2 * span + 1)
+        origin, is_match = np.repeat(origins[:-1], np.diff(bounds)), earlier == 0
+        held = np.zeros(origins[-1], bool)
+        held[(origin + at)[~is_match]] = True
+        proven = coverage((origin + at)[is_match], (origin + end)[is_match], len(held)) > 0
+        gaps = np.flatnonzero(possible_passages(held, span, overlap) & ~proven)
+        return np.flatnonzero(np.diff(np.searchsorted(gaps, origins)))
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
             columns = [column.to_numpy() for column in batch.columns]
             bounds, found = np.append(run_starts(columns[0]), batch.num_rows), []
-            for text in np.flatnonzero(np.diff(bounds) >= overlap):
+            for text in with_gaps(bounds, *columns):
                 found += of_text(*(column[bounds[text] : bounds[text + 1]] for column in columns))
             if found:
-                yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
+                yield pa.record_batch([pa.array(column) for column in zip(*found)], _names(PROBES))
 
     both = seen.selectExpr("node", "bigint(at) AS at", "key", "earlier", "0L AS end").union(
         known.selectExpr("node", "first", "0L AS key", "0L AS earlier", "end")
@@ -396,55 +445,124 @@ def _probes(seen: DataFrame, known: DataFrame, repeats: Repeats) -> DataFrame:
     return both.repartition("node").sortWithinPartitions("node").mapInArrow(choose, PROBES)
 
 
-def _compared(corpus: Corpus, probes: DataFrame, sources: DataFrame, repeats: Repeats) -> DataFrame:
-    """``MATCHES`` over the gaps of the ``probes``, from the earlier ``sources`` with their keys."""
-    span, overlap, margin, threshold = repeats.span, repeats.overlap, repeats.margin, repeats.ratio
-
-    def matches(batch: pa.RecordBatch, uncovered: Callable) -> Iterator[tuple]:
-        node, key, first, end = (batch[name].to_numpy() for name in ("node", "key", "first", "end"))
-        ours = flat_bytes(batch["ours"])[0].view(np.uint32).reshape(batch.num_rows, -1)
-        theirs, bounds = flat_bytes(batch["theirs"])
-        theirs, bounds = theirs.view(np.uint32), bounds // 4
-        # Most sources lack too many of our shingles, however they are aligned.
-        possible = possible_passages(held_by(ours, theirs, bounds), span, overlap)
-        offsets = np.arange(ours.shape[1]) - margin
-        wanted = possible.reshape(ours.shape) & (offsets >= 0) & (offsets < (end - first)[:, None])
-        for row in np.flatnonzero(wanted.any(axis=1)):
-            left = uncovered(node[row], first[row])
-            if not left[wanted[row]].any():
-                continue
-            pair = ours[row], theirs[bounds[row] : bounds[row + 1]], key[row] & 0xFFFFFFFF
-            for passage in covering_passages(*pair, wanted[row] & left, span, threshold):
-                left[slice(*passage[1:3])] = False
-                yield row, *passage
+def _tiles(
+    corpus: Corpus, probes: DataFrame, sources: DataFrame, reach: int, repeats: Repeats, hold: Hold
+) -> DataFrame:
+    """``tile, key, node, first, end, prints, slot``: the probes, and excerpts of their sources.
+
+    A probe shares exactly one tile with each earlier holder of its key, up to the ``reach``. So
+    their pairs need not be shuffled, and a frequent key fills no task. A probe's ``slot`` is -1.
+    """
+    per_key = probes.groupBy("key").agg(
+        F.max("earlier").alias("needed"), F.ceil(F.count("*") / PROBES_PER_TILE).alias("shares")
+    )
+    keys = hold(per_key)
+    in_reach = sources.where(F.col("place") < reach)
+    if not fits_broadcast(keys.rows):
+        likely, _ = bloom.of_keys(keys.rows, "key", keys.count).split(in_reach, "key")
+        in_reach = hold(likely).rows
+    tried = hold(lookup(in_reach, keys.rows, "key", "inner").where("place < needed"))
+
+    prints = _fingerprints(corpus, tried, ["source"], repeats).toDF("source", "prints")
+    first, end = F.greatest(F.col("low") - repeats.margin, F.lit(0)), F.col("high") + repeats.margin
+    excerpts = tried.rows.join(prints, "source").select(
+        "key",
+        F.col("source").alias("node"),
+        first.alias("first"),
+        (end + 1).alias("end"),
+        F.substring("prints", 4 * first + 1, 4 * (end + 1 - first)).alias("prints"),
+        F.expr(f"place % {SOURCES_PER_TILE} AS slot"),
+        F.expr(f"place DIV {SOURCES_PER_TILE} AS block"),
+        F.expr("explode(sequence(0, shares - 1)) AS share"),
+    )
+    gaps = lookup(probes, keys.rows, "key").selectExpr(
+        *("key", "node", "first", "end", "ours AS prints", "-1L AS slot"),
+        f"explode(sequence(0, (least(earlier, {reach}) - 1) DIV {SOURCES_PER_TILE})) AS block",
+        "pmod(xxhash64(node, first), shares) AS share",
+    )
+    tiled = excerpts.unionByName(gaps).withColumn("tile", F.xxhash64("key", "block", "share"))
+    return tiled.drop("block", "share")
+
+
+def _screened(tiles: DataFrame, repeats: Repeats) -> DataFrame:
+    """``PAIRS`` of a probe and a source that may cover the shingles whose bits are ``wanted``."""
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = TILE_ROWS_PER_SLICE
+        parts = (each.slice(at, size) for each in batches for at in range(0, each.num_rows, size))
+        for part in whole_groups(parts, "tile"):
+            yield from _promising_pairs(part, repeats)
+
+    by_tile = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return by_tile.sortWithinPartitions("tile").mapInArrow(screen, PAIRS)
+
+
+def _promising_pairs(tiles: pa.RecordBatch, repeats: Repeats) -> Iterator[pa.RecordBatch]:
+    """The pairs of whole tiles, but for those that share too little however they are aligned."""
+    span, overlap, margin = repeats.span, repeats.overlap, repeats.margin
+    node, first, end, slot = (tiles[name].to_numpy() for name in ("node", "first", "end", "slot"))
+    tile = owners(np.append(run_starts(tiles["tile"].to_numpy()), tiles.num_rows))
+    prints, bounds = flat_bytes(tiles["prints"])
+    row = owners(bounds // 4)
+    shingles, is_theirs = tile[row] << 32 | prints.view(np.uint32), (slot >= 0)[row]
+    bits, shared = holder_bits(shingles[~is_theirs], shingles[is_theirs], slot[row[is_theirs]])
+
+    probes = np.flatnonzero(slot < 0)
+    sources = np.flatnonzero(np.bincount(row[is_theirs][shared]) >= overlap)
+    low, high = (np.searchsorted(tile[sources], tile[probes], side) for side in ("left", "right"))
+    pairs = np.stack([owners(bounds_of(high - low)), sources[ranges(low, high - low)]])
+    pairs = pairs[:, node[pairs[1]] < node[probes[pairs[0]]]]
+    bits, offsets = bits.reshape(-1, span + 2 * margin), np.arange(-margin, span + margin)
+    in_gap = (offsets >= 0) & (offsets < (end - first)[probes, None])
+    for start in range(0, pairs.shape[1], PAIRS_PER_SLICE):
+        probe, source = pairs[:, start : start + PAIRS_PER_SLICE]
+        held = (bits[probe] & 1 << slot[source, None]) != 0
+        wanted = possible_passages(held.ravel(), span, overlap).reshape(held.shape) & in_gap[probe]
+        kept = np.flatnonzero(wanted.any(axis=1))
+        if len(kept):
+            ours = tiles.select(["node", "first", "key", "prints"]).take(probes[probe[kept]])
+            theirs = tiles.select(["node", "first", "prints"]).take(source[kept])
+            masks = map(bytes, np.packbits(wanted[kept], axis=1, bitorder="little"))
+            yield pa.record_batch([*ours.columns, *theirs.columns, pa.array(masks)], _names(PAIRS))
+
+
+def _compared(pairs: DataFrame, repeats: Repeats) -> DataFrame:
+    """``MATCHES`` over the gaps of the ``pairs``."""
+    span, margin, threshold = repeats.span, repeats.margin, repeats.ratio
+
+    def covering(ours: bytes, theirs: bytes, key: int, wanted: int) -> list[tuple]:
+        texts = np.frombuffer(ours, np.uint32), np.frombuffer(theirs, np.uint32)
+        return list(covering_passages(*texts, key & 0xFFFFFFFF, wanted, span, threshold))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The sources of a gap come in a row, and later ones only get what the earlier have left.
-        uncovered = lru_cache(1)(lambda node, first: np.ones(span + 2 * margin, bool))
+        # A text that repeats itself asks the same of a source again and again.
+        remembered, gap, covered = lru_cache(REMEMBERED)(covering), None, 0
         for batch in batches:
-            for start in range(0, batch.num_rows, PAIRS_PER_SLICE):
-                part = batch.slice(start, PAIRS_PER_SLICE)
-                if found := list(matches(part, uncovered)):
-                    rows, shifts, starts, ends, similarities = map(np.array, zip(*found))
-                    origin = part["first"].to_numpy()[rows] - margin
-                    columns = {name: part[name].take(rows) for name in ("node", "source")}
-                    columns["shift"] = part["low"].to_numpy()[rows] + shifts - origin
-                    columns |= {"first": origin + starts, "end": origin + ends}
-                    yield pa.record_batch(columns | {"similarity": similarities})
-
-    prints = _fingerprints(corpus, sources.select("source"), repeats).toDF("source", "prints")
-    low = F.greatest(F.col("low") - margin, F.lit(0))
-    theirs = F.substring("prints", 4 * low + 1, 4 * (F.col("high") + margin + 1 - low))
-    excerpts = sources.join(prints, "source").select(
-        "key", "source", low.alias("low"), theirs.alias("theirs")
-    )
-    pairs = lookup(excerpts, probes, "key", "inner", keys_like=sources).where("source < node")
-    by_gap = pairs.repartition(shuffle_partitions(probes.sparkSession), "node", "first")
+            rows, found = zip(*(column.to_pylist() for column in batch.columns)), []
+            for node, first, key, ours, source, low, theirs, wanted in rows:
+                # A gap's sources come in a row, and later ones only get what the earlier have left.
+                if gap != (node, first):
+                    gap, covered = (node, first), 0
+                if left := int.from_bytes(wanted, "little") & ~covered:
+                    origin = first - margin
+                    for shift, start, end, similarity in remembered(ours, theirs, key, left):
+                        covered |= bit_range(start, end)
+                        place = low + shift - origin, origin + start, origin + end
+                        found.append((node, source, *place, similarity))
+            if found:
+                yield pa.record_batch([pa.array(column) for column in zip(*found)], _names(MATCHES))
+
+    section = F.expr(f"first DIV {GAPS_IN_A_ROW * span}")
+    by_gap = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", section)
     return by_gap.sortWithinPartitions("node", "first", "source", "key").mapInArrow(
         compare, MATCHES
     )
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def _beyond(known: DataFrame, found: DataFrame) -> DataFrame:
     """The ``found`` matches that cover more than the ``known`` and those with earlier sources."""
 
@@ -467,19 +585,31 @@ def _beyond(known: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _cut_out(text: Column, passages: Column) -> Column:
-    """``text, n_removed_words``: the text without the passages and the white space after them."""
+    """``text, n_removed_words``: the text without the sorted passages and the space after them."""
 
     def result(kept: Column, removed: Column) -> Column:
         return F.struct(kept.alias("text"), removed.cast("long").alias("n_removed_words"))
 
+    def piece(start: Column, end: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    def cut(pieces: Column, passage: Column) -> Column:
+        """Only the last of the pieces that stay can reach into the next passage."""
+        last, others = F.element_at(pieces, -1), F.slice(pieces, 1, F.size(pieces) - 1)
+        with_before = F.array_append(others, piece(last["start"], passage["start"]))
+        closed = F.when(passage["start"] > last["start"], with_before).otherwise(others)
+        return F.array_append(closed, piece(F.greatest(last["start"], passage["end"]), last["end"]))
+
     def rejoined(words: Column) -> Column:
         def of(staying: Column) -> Column:
-            rest = F.array_join(F.transform(staying, lambda at: words[at]), "")
             indent = F.regexp_extract(text, f"^{SPACING}", 0)
+            rest = F.array_join(staying, "")
             return result(F.concat(indent, rest), F.size(words) - F.size(staying))
 
-        gone = F.flatten(F.transform(passages, lambda p: F.sequence(p["start"], p["end"] - 1)))
-        return bind(F.array_except(F.sequence(F.lit(0), F.size(words) - 1), gone), of)
+        whole = F.array(piece(F.lit(0), F.size(words))).cast("array<struct<start:int,end:int>>")
+        pieces = F.aggregate(passages, whole, cut)
+        parts = F.transform(pieces, lambda p: F.slice(words, p["start"] + 1, p["end"] - p["start"]))
+        return bind(F.flatten(parts), of)
 
     spaced_words = F.regexp_extract_all(text, F.lit(WORD + SPACING), 0)
     return F.when(F.size(passages) > 0, bind(spaced_words, rejoined)).otherwise(

@@ -1,5 +1,8 @@
 """Keeping the result of one step of a long job, and nothing else of it."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.sources.scratch import Written, write_scratch
@@ -11,6 +14,7 @@ SETTINGS = {
     # Both an executor and its Python worker hold a few copies of a batch, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+Hold = Callable[..., Written]
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:
@@ -27,3 +31,16 @@ def stage(rows: DataFrame, **metrics: Column) -> Written:
     finally:
         for name, value in before.items():
             settings.set(name, value)
+
+
+@contextmanager
+def interim_tables() -> Iterator[Hold]:
+    """A function like ``stage``, whose tables are removed when the block ends."""
+    with ExitStack() as removals:
+
+        def hold(rows: DataFrame, **metrics: Column) -> Written:
+            written = stage(rows, **metrics)
+            removals.callback(written.folder.discard)
+            return written
+
+        yield hold

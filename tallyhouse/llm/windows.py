@@ -24,8 +24,9 @@ from tallyhouse.llm.collisions import entry_layout
 
 # The stretches from ``centre - back`` on, ``count`` in all, have their min-hash at ``centre``.
 WINDOWS = entry_layout(node="i8", centre="i4", back="u2", count="i4")
-# So few alignments cost less to compare one by one than to screen first.
+# So few alignments cost less to compare end to end than in a matrix.
 FEW_SHIFTS = 8
+SHIFTS_PER_SLICE = 64
 
 
 def compact_windows(
@@ -83,36 +84,41 @@ def true_runs(marks: np.ndarray) -> np.ndarray:
 
 
 def similar_passages(
-    ours: np.ndarray, theirs: np.ndarray, span: int, threshold: Fraction
-) -> Iterator[tuple[int, int, float]]:
-    """Start, end and similarity of the passages that two aligned runs of shingles share.
+    ours: np.ndarray, theirs: np.ndarray, bounds: np.ndarray, span: int, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, start, end and similarity of the passages that pairs of aligned runs of shingles share.
 
     A stretch counts if the Jaccard similarity of its shingles with those of the stretch beside it
     reaches the threshold. A passage joins overlapping ones, begins and ends with a shared shingle,
-    and is at least a stretch long.
+    and is at least a stretch long. The pairs lie end to end, and their shingles have 32 bits.
     """
-    level = np.flatnonzero(ours == theirs)
-    if len(level) == len(ours):
-        yield 0, len(ours), 1.0
-        return
-    rest = np.flatnonzero(ours != theirs)
-    _, here, there = np.intersect1d(ours[rest], theirs[rest], return_indices=True)
-    here, there = np.append(level, rest[here]), np.append(level, rest[there])
-
-    stretches = len(ours) - span + 1
-    firsts = np.maximum(np.maximum(here, there) - span + 1, 0)
-    ends = np.minimum(np.minimum(here, there) + 1, stretches)
-    in_reach = firsts < ends
-    overlap = coverage(firsts[in_reach], ends[in_reach], stretches)
-    part, whole = threshold.as_integer_ratio()
-    similar = np.flatnonzero(whole * overlap >= part * (2 * span - overlap))
-
-    shared = np.sort(here[in_reach])
-    for run in true_runs(coverage(similar, similar + span, len(ours)) > 0):
-        low, high = np.searchsorted(shared, run).tolist()
-        start, end = int(shared[low]), int(shared[high - 1]) + 1
-        if end - start >= span:
-            yield start, end, (high - low) / (2 * (end - start) - (high - low))
+    level, pair = ours == theirs, owners(bounds)
+    rest = np.flatnonzero(~level)
+    sides = [side[rest].astype(np.int64) << 32 | rest << 1 for side in (ours, theirs)]
+    packed = np.sort(np.append(sides[0], sides[1] | 1))
+    # Off the diagonal, a shingle's first place on one side is paired with its first on the other.
+    at = (packed & 0xFFFFFFFF) >> 1
+    heads = run_starts(packed >> 32, pair[at])
+    turns = np.zeros(len(packed), bool)
+    turns[1:] = (packed[1:] ^ packed[:-1]) & 1
+    turns[heads] = False
+    turns = np.flatnonzero(turns)
+    heads = heads[np.searchsorted(heads, turns) - 1]
+    firsts = run_starts(heads)
+    firsts = firsts[at[turns[firsts]] - at[heads[firsts]] < span]
+
+    # From here on, an empty place after each pair keeps the passages of neighbours apart.
+    low, high = (place + pair[place] for place in (at[heads[firsts]], at[turns[firsts]]))
+    shared, inside = (np.insert(marks, bounds[1:], False) for marks in (level, np.ones_like(level)))
+    counts = _range_sums(shared, span)
+    moved = coverage(np.maximum(high - span + 1, 0), low + 1, len(shared))[: len(counts)]
+    similar = counts + moved >= least_overlap(span, threshold)
+    shared[np.where(packed[turns[firsts]] & 1, low, high)] = True
+    starts, ends, sizes = _joined(similar & (_range_sums(inside, span) == span), shared, span)
+    origins = bounds + np.arange(len(bounds))
+    pairs = np.searchsorted(origins, starts, "right") - 1
+    similarities = sizes / (2 * (ends - starts) - sizes)
+    return pairs, starts - origins[pairs], ends - origins[pairs], similarities
 
 
 def least_overlap(span: int, threshold: Fraction) -> int:
@@ -122,12 +128,8 @@ def least_overlap(span: int, threshold: Fraction) -> int:
 
 def possible_passages(held: np.ndarray, span: int, overlap: int) -> np.ndarray:
     """Mark where passages can lie if a source has no other shingles than the ``held`` ones."""
-    before, positions = bounds_of(held), np.flatnonzero(held)
-    starts, ends = true_runs(before[span:] - before[:-span] >= overlap).T
-    apart = np.flatnonzero(starts[1:] >= ends[:-1] + span)
-    starts = positions[before[np.append(starts[:1], starts[apart + 1])]]
-    ends = positions[before[np.append(ends[apart], ends[-1:]) + span - 1] - 1] + 1
-    edges = np.column_stack([starts, ends])[ends - starts >= span].ravel()
+    starts, ends, _ = _joined(_range_sums(held, span) >= overlap, held, span)
+    edges = np.column_stack([starts, ends]).ravel()
     return np.repeat(np.arange(len(edges) + 1) % 2 > 0, np.diff(edges, prepend=0, append=len(held)))
 
 
@@ -169,60 +171,125 @@ def open_gaps(
             yield first, end, min(choices, key=lambda choice: holders[choice].sum())
 
 
-def held_by(ours: np.ndarray, theirs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each 32-bit shingle in a row of ``ours`` is in the text of ``theirs`` beside it."""
-    ours = (np.arange(len(ours))[:, None] << 32 | ours).ravel()
-    theirs = owners(bounds) << 32 | theirs
-    theirs, starts = np.sort(theirs[run_starts(theirs)]), run_starts(ours)
-    found = find_sorted(theirs, ours[starts]) < len(theirs)
-    return np.repeat(found, run_lengths(starts, len(ours)))
+def holder_bits(
+    ours: np.ndarray, theirs: np.ndarray, slots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of up to 64 sources hold each of our shingles, as bits, and which of theirs we hold.
+
+    ``slots`` has the number of the source of each shingle in ``theirs``.
+    """
+    starts = run_starts(ours)
+    distinct, numbers = np.unique(ours[starts], return_inverse=True)
+    found = find_sorted(distinct, theirs)
+    shared, bits = found < len(distinct), np.zeros(len(distinct), np.int64)
+    np.bitwise_or.at(bits, found[shared], 1 << slots[shared])
+    return np.repeat(bits[numbers], run_lengths(starts, len(ours))), shared
+
+
+def bit_range(start: int, end: int) -> int:
+    """A number with the bits from ``start`` up to ``end`` set."""
+    return (1 << end) - (1 << start)
 
 
 def covering_passages(
-    ours: np.ndarray,
-    theirs: np.ndarray,
-    anchor: int,
-    wanted: np.ndarray,
-    span: int,
-    threshold: Fraction,
+    ours: np.ndarray, theirs: np.ndarray, anchor: int, wanted: int, span: int, threshold: Fraction
 ) -> Iterator[tuple[int, int, int, float]]:
-    """Shift, start, end and similarity of passages over the ``wanted`` shingles of ours.
+    """Shift, start, end and similarity of passages over our shingles whose bits are ``wanted``.
 
     The texts are aligned in every way that pairs the shingle ``anchor``, until all are covered.
     """
-    wanted = wanted.copy()
-    shifts = np.unique(np.flatnonzero(theirs == anchor)[:, None] - np.flatnonzero(ours == anchor))
-    in_reach = np.ones((len(shifts), len(ours)), bool)
-    if len(shifts) > FEW_SHIFTS:
-        shared = np.pad(_shared_by_shift(ours, theirs, shifts, span), ((0, 0), (0, span)))
-        possible = possible_passages(shared.ravel(), span, least_overlap(span, threshold))
-        in_reach = possible.reshape(shared.shape)[:, :-span]
-    useful = (in_reach & wanted).any(axis=1)
-    for shift, reached in zip(shifts[useful].tolist(), in_reach[useful]):
-        low, high = max(-shift, 0), min(len(ours), len(theirs) - shift)
-        if high - low < span or not wanted[reached].any():
-            continue
-        aligned = ours[low:high], theirs[low + shift : high + shift]
-        for start, end, similarity in similar_passages(*aligned, span, threshold):
-            if wanted[low + start : low + end].any():
-                wanted[low + start : low + end] = False
-                yield shift, low + start, low + end, similarity
-
-
-def _shared_by_shift(
-    ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, span: int
-) -> np.ndarray:
-    """For all shifts at once, which of our shingles ``similar_passages`` takes as shared."""
-    padded = np.pad(theirs.astype(np.int64), len(ours), constant_values=-1)
-    beside = np.lib.stride_tricks.sliding_window_view(padded, len(ours))[shifts + len(ours)]
-    shared = beside == ours
-    rest, rows = ~shared & (beside >= 0), np.arange(len(shifts))
-    for value in np.intersect1d(ours, theirs):
-        in_ours, in_theirs = rest & (ours == value), rest & (beside == value)
-        here, there = in_ours.argmax(axis=1), in_theirs.argmax(axis=1)
-        in_both = in_ours[rows, here] & in_theirs[rows, there]
-        shared[rows, here] |= in_both & (abs(here - there) < span)
-    return shared
+    # Two runs of the anchor are paired by a whole range of shifts.
+    here, there = true_runs(ours == anchor), true_runs(theirs == anchor) + len(ours)
+    lowest, beyond = there[:, :1] - here[:, 1] + 1, there[:, 1:] - here[:, 0]
+    paired = coverage(lowest.ravel(), beyond.ravel(), len(ours) + len(theirs))
+    shifts = np.flatnonzero(paired) - len(ours)
+    shifts = shifts[np.minimum(len(ours), len(theirs) - shifts) - np.maximum(-shifts, 0) >= span]
+    if not len(shifts):
+        return
+    compare = _end_to_end if len(shifts) <= FEW_SHIFTS else _in_a_matrix
+    for shift, start, end, similarity in compare(ours, theirs, shifts, span, threshold):
+        if wanted & bit_range(start, end):
+            yield shift, start, end, similarity
+            wanted &= ~bit_range(start, end)
+            if not wanted:
+                return
+
+
+def _end_to_end(
+    ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, span: int, threshold: Fraction
+) -> Iterator[tuple[int, int, int, float]]:
+    """Each shift with its ``similar_passages``, placed in ``ours``."""
+    lows = np.maximum(-shifts, 0)
+    lengths = np.minimum(len(ours), len(theirs) - shifts) - lows
+    aligned = ours[ranges(lows, lengths)], theirs[ranges(lows + shifts, lengths)]
+    row, starts, ends, similarity = similar_passages(*aligned, bounds_of(lengths), span, threshold)
+    columns = shifts[row], lows[row] + starts, lows[row] + ends, similarity
+    return zip(*(column.tolist() for column in columns))
+
+
+def _in_a_matrix(
+    ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, span: int, threshold: Fraction
+) -> Iterator[tuple[int, int, int, float]]:
+    """The same as ``_end_to_end``, from a matrix with a row for each shift."""
+    overlap, common = least_overlap(span, threshold), np.intersect1d(ours, theirs)
+    # Common shingles are numbered from 0. Further numbers mark all others, and the lack of any.
+    only_theirs, only_ours, nothing = range(len(common), len(common) + 3)
+    ours, theirs = find_sorted(common, ours), find_sorted(common, theirs)
+    if _range_sums(theirs != only_theirs, span).max() < overlap:
+        return
+    # One more column keeps the passages of neighbouring rows apart.
+    width, narrow = len(ours) + 1, np.min_scalar_type(nothing)
+    ours = np.append(np.where(ours < len(common), ours, only_ours), only_ours).astype(narrow)
+    padded = np.full(len(theirs) + 2 * width, nothing, narrow)
+    padded[width:-width] = theirs
+    alignments = np.lib.stride_tricks.sliding_window_view(padded, width)
+    for first in range(0, len(shifts), SHIFTS_PER_SLICE):
+        part = shifts[first : first + SHIFTS_PER_SLICE]
+        beside, rows = alignments[part + width], np.arange(len(part))
+        beside[:, -1] = nothing
+        shared, inside = beside == ours, beside != nothing
+        rest, counts = inside & ~shared, _range_sums(shared.ravel(), span)
+        for value in range(len(common)):
+            in_ours, in_theirs = rest & (ours == value), rest & (beside == value)
+            here, there = in_ours.argmax(axis=1), in_theirs.argmax(axis=1)
+            moved = rows[in_ours[rows, here] & in_theirs[rows, there] & (abs(here - there) < span)]
+            if len(moved):
+                here, there = here[moved], there[moved]
+                low = np.maximum(np.maximum(here, there) - span + 1, 0)
+                high = np.minimum(np.minimum(here, there) + 1, width - span)
+                counts[ranges(moved * width + low, high - low)] += 1
+                shared[moved, here] = True
+        similar = (counts >= overlap) & (_range_sums(inside.ravel(), span) == span)
+        if similar.any():
+            starts, ends, sizes = _joined(similar, shared.ravel(), span)
+            similarities = sizes / (2 * (ends - starts) - sizes)
+            columns = part[starts // width], starts % width, ends % width, similarities
+            yield from zip(*(column.tolist() for column in columns))
+
+
+def _joined(
+    stretches: np.ndarray, shared: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and number of ``shared`` shingles of the passages that marked stretches make."""
+    starts, ends = true_runs(stretches).T
+    apart, positions = np.flatnonzero(starts[1:] >= ends[:-1] + span), np.flatnonzero(shared)
+    low = np.searchsorted(positions, np.append(starts[:1], starts[apart + 1]))
+    high = np.searchsorted(positions, np.append(ends[apart], ends[-1:]) + span - 1)
+    starts, ends = positions[low], positions[high - 1] + 1
+    long = ends - starts >= span
+    return starts[long], ends[long], (high - low)[long]
+
+
+def _range_sums(marks: np.ndarray, span: int) -> np.ndarray:
+    """The number of true values in each run of ``span``, from runs whose length doubles."""
+    runs, length, taken = marks.astype(np.min_scalar_type(span)), 1, 0
+    sums = np.zeros(max(len(marks) - span + 1, 0), runs.dtype)
+    while taken < span:
+        if span & length:
+            sums += runs[taken : taken + len(sums)]
+            taken += length
+        runs, length = runs[:-length] + runs[length:], 2 * length
+    return sums
 
 
 def _range_minima(values: np.ndarray, span: int) -> np.ndarray:

@@ -27,6 +27,25 @@ def test_short_lists_meet_whole_and_a_hot_key_is_spread(spark):
     assert np.unique([row.bucket for row in seen], return_counts=True)[1].max() < 800
 
 
+def test_a_key_is_crowded_only_if_it_was_spread_or_lacks_room(spark):
+    layout = entry_layout(id="i8")
+
+    def entries(batches):
+        for batch in batches:
+            keys = mix(batch["key"].to_numpy().astype(np.uint64))
+            yield records(layout, key=keys, id=batch["id"].to_numpy())
+
+    def examine(bucket):
+        return pa.table({"id": bucket["id"][bucket["crowded"]]})
+
+    # Each task has key 1 twice and key 2 three times. The first alone has key 3, six times.
+    key = "CASE WHEN id % 20 < 2 THEN 1 WHEN id % 20 < 5 THEN 2 WHEN id < 11 THEN 3 ELSE id END"
+    rows = spark.range(0, 100, 1, 5).selectExpr("id", f"{key} AS key")
+    crowded = meet(rows, entries, layout, examine, "id long", expected_entries=0, crowd=3, room=10)
+    expected = [n for n in range(100) if 2 <= n % 20 < 5 or 5 <= n < 11]
+    assert sorted(row.id for row in crowded.collect()) == expected
+
+
 def test_shingle_hashes_tell_texts_apart_by_every_byte_and_by_order():
     texts = ["a b", "b a", "ab", "a b\x00", "x" * 8, "x" * 9, "x" * 40 + "y", "x" * 41, "A\t B\n"]
     hashes, bounds = hash_shingles(pa.array(texts), 5)

@@ -1,13 +1,15 @@
 import itertools
 import random
+from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import passages, queries
-from tallyhouse.llm.arrays import mix, odd_numbers
+from tallyhouse.llm.arrays import bounds_of, mix, odd_numbers
 from tallyhouse.llm.passages import remove_repeated_passages
-from tallyhouse.llm.windows import compact_windows
+from tallyhouse.llm.windows import compact_windows, covering_passages, similar_passages
 from tests.llm.support import by_id, documents, invented_words, prose
 from tests.support import read_rows, rows_of
 
@@ -39,6 +41,78 @@ def exact_repeats(texts, length=50):
     return repeated
 
 
+def aligned_passages(ours, theirs, span, threshold):
+    """``start, end, similarity`` of what two lists of one length share, stretch by stretch."""
+    rest = [at for at in reversed(range(len(ours))) if ours[at] != theirs[at]]
+    here, there = ({side[at]: at for at in rest} for side in (ours, theirs))
+    pairs = [(at, at) for at in range(len(ours)) if ours[at] == theirs[at]]
+    pairs += [(at, there[n]) for n, at in here.items() if n in there and abs(at - there[n]) < span]
+    covered = set()
+    for first in range(len(ours) - span + 1):
+        common = sum(first <= min(pair) and max(pair) < first + span for pair in pairs)
+        if Fraction(common, 2 * span - common) >= threshold:
+            covered.update(range(first, first + span))
+    for is_covered, run in itertools.groupby(range(len(ours)), covered.__contains__):
+        shared = set(run) & {at for at, _ in pairs}
+        if is_covered and (length := max(shared) + 1 - min(shared)) >= span:
+            yield min(shared), max(shared) + 1, len(shared) / (2 * length - len(shared))
+
+
+def stuttering(generator, length):
+    """Shingles of few values, in runs."""
+    runs = generator.integers(1, generator.integers(2, 15), length)
+    return np.repeat(generator.integers(1, 5, length) * 10**9, runs)[:length].astype(np.uint32)
+
+
+def test_pairs_compared_together_share_what_each_does_alone():
+    generator, rule = np.random.default_rng(7), (8, Fraction(1, 2))
+    lengths = generator.integers(0, 40, 400)
+    ours, theirs = ([stuttering(generator, length) for length in lengths] for _ in range(2))
+    theirs[:20] = ours[:20]
+    found = similar_passages(*map(np.concatenate, (ours, theirs)), bounds_of(lengths), *rule)
+    pairs = enumerate(zip(ours, theirs))
+    expected = [(n, *each) for n, pair in pairs for each in aligned_passages(*pair, *rule)]
+    assert list(zip(*found)) == expected
+
+
+def test_every_alignment_of_a_repeated_anchor_is_tried_in_order():
+    generator, rule = np.random.default_rng(8), (8, Fraction(1, 2))
+    for length in generator.integers(1, 40, 150):
+        ours, theirs = stuttering(generator, 30), stuttering(generator, length)
+        here, there = np.flatnonzero(ours == ours[15]), np.flatnonzero(theirs == ours[15])
+        wanted, expected = set(range(30)), []
+        for shift in np.unique(there[:, None] - here):
+            low, high = max(-shift, 0), min(30, length - shift)
+            aligned = ours[low:high], theirs[low + shift : high + shift]
+            for start, end, similarity in aligned_passages(*aligned, *rule):
+                if gained := wanted & set(range(low + start, low + end)):
+                    wanted -= gained
+                    expected.append((shift, low + start, low + end, similarity))
+        assert list(covering_passages(ours, theirs, ours[15], 2**30 - 1, *rule)) == expected
+
+
+def test_the_index_is_off_the_disk_before_the_texts_are_rewritten(spark):
+    generator, scratch = random.Random(9), Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = [prose(generator, 2_000) for _ in range(20)] * 2
+    before = set(scratch.rglob("*.parquet"))
+    result = remove_repeated_passages(documents(spark, dict(enumerate(texts))))
+    left = sum(file.stat().st_size for file in set(scratch.rglob("*.parquet")) - before)
+    assert left < sum(map(len, texts)) / 10
+    assert rows_of(result, "doc_id", "text") == list(enumerate(texts[:20] + [""] * 20))
+
+
+def test_the_size_of_tiles_does_not_change_the_result(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(passages, "PROBES_PER_TILE", 1)
+    monkeypatch.setattr(passages, "SOURCES_PER_TILE", 2)
+    generator = random.Random(10)
+    passage = invented_words(generator, 60)
+    inserts = [passage[at : at + 20] for at in range(0, 50, 10)] * 5 + [passage] * 4
+    texts = {n: " ".join([prose(generator, 60), f"<{n}", *each]) for n, each in enumerate(inserts)}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {n: removed_words(row) for n, row in found.items()} == exact_repeats(texts)
+    assert all(found[n].source_doc_ids == [25] for n in (26, 27, 28))
+
+
 @pytest.mark.parametrize("distinct", [3, 1_000])
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(distinct):
     shingles = mix(np.random.default_rng(1).integers(1, distinct + 1, 300).astype(np.uint64))
