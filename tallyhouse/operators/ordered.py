@@ -29,6 +29,9 @@ def running_totals(
     A plain window would hand each ``within`` group to one task. Here the order is cut into ranges
     that are summed on their own, and each then adds the totals of the ranges before it. Spark
     picks the cuts from a sample, so they are written down once to be the same for both readers.
+
+    Only a group that crosses a cut has anything to add. Its total so far enters the next range as
+    one leading row, so there are fewer such carries than ranges, and no row is joined to another.
     """
     ranges = materialize(
         rows.withColumns(dict(totals))
@@ -39,17 +42,25 @@ def running_totals(
     through_piece = Window.partitionBy(*(f"_piece.{name}" for name in within)).orderBy("_piece")
     before = {f"_before_{name}": F.sum(name).over(through_piece) - F.col(name) for name in totals}
     piece_totals = pieces.groupBy("_piece").agg(*(F.sum(name).alias(name) for name in totals))
+    carries = piece_totals.select(
+        "_piece", *named(before), (F.row_number().over(through_piece) > 1).alias("_is_carry")
+    ).where("_is_carry")
     so_far = (
         Window.partitionBy("_piece")
-        .orderBy(*order_by)
+        .orderBy(F.desc("_is_carry"), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = pieces.withColumns({name: F.sum(name).over(so_far) for name in totals})
-    # No piece is larger than a range, and the join shares the window's shuffle.
-    return local.join(piece_totals.select("_piece", *named(before)), "_piece", "left").select(
-        *(name for name in rows.columns if name not in totals),
-        *((F.col(name) + F.col(f"_before_{name}")).alias(name) for name in totals),
+
+    def total(name: str) -> Column:
+        carried = F.coalesce(F.first(f"_before_{name}").over(so_far), F.lit(0))
+        return (F.sum(name).over(so_far) + carried).alias(name)
+
+    both = pieces.withColumn("_is_carry", F.lit(False)).unionByName(
+        carries, allowMissingColumns=True
     )
+    others = (name for name in rows.columns if name not in totals)
+    summed = both.select(*others, *map(total, totals), "_is_carry")
+    return summed.where("NOT _is_carry").drop("_is_carry")
 
 
 def assign_keys(rows: DataFrame, key: str, after: Column | int, order_by: str) -> DataFrame:

@@ -111,6 +111,16 @@ def test_running_totals_carry_over_the_cuts_of_a_hot_group(spark, as_if_large):
     assert Counter(rows_of(result)) == Counter(expected)
 
 
+@pytest.mark.parametrize("size", [1, 7, 600], ids=["no group is cut", "some are", "one group"])
+def test_running_totals_join_no_rows(spark, as_if_large, size):
+    rows = spark.range(600).selectExpr("id", f"id DIV {size} AS team").orderBy(F.hash("id"))
+    result = running_totals(rows, [F.desc("id")], {"place": F.lit(1)}, ["team"])
+    assert rows_of(result) == [
+        (n, n // size, min((n // size + 1) * size, 600) - n) for n in range(600)
+    ]
+    assert "Join" not in final_plan(result)
+
+
 def test_new_keys_are_consecutive_and_in_order(spark, as_if_large):
     ids = spark.range(0, 3000, 3, 5).orderBy(F.hash("id"))
     assert rows_of(assign_keys(ids, "key", 100, "id")) == [(3 * n, 101 + n) for n in range(1000)]
