@@ -38,13 +38,19 @@ def hash_delta(
 
 
 def compare_members(
-    source: DataFrame, stored: DataFrame, key: str, attributes: Sequence[str], *carry: str
+    source: DataFrame,
+    stored: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    *carry: str,
+    unique: bool = False,
 ) -> DataFrame:
     """Add to every source row how it relates to the stored member of its key, as ``change``.
 
     That is NEW, UNCHANGED, NULLS_CHANGED if only values on one side of a null differ, or CHANGED.
     Case is ignored, null text equals '' and a null number equals -1, because sources write "no
-    value" in all these ways. ``carry`` names stored columns to bring along.
+    value" in all these ways. ``carry`` names stored columns to bring along. A source whose keys are
+    ``unique`` is not searched for hot ones.
     """
 
     def differs(name: str, fill_nulls: bool) -> str:
@@ -65,7 +71,8 @@ def compare_members(
         WHEN {any_of(differs(name, fill_nulls=True) for name in attributes)} THEN '{NULLS_CHANGED}'
         ELSE '{UNCHANGED}' END"""
     members = stored.select(key, F.struct(*attributes).alias("_stored"), *carry)
-    return lookup(source, members, key).withColumn("change", F.expr(change)).drop("_stored")
+    compared = lookup(source, members, key, even=unique)
+    return compared.withColumn("change", F.expr(change)).drop("_stored")
 
 
 def absent_from(

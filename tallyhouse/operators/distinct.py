@@ -7,7 +7,7 @@ group are well filled; scattered ids merely get a word each.
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,7 +46,7 @@ def mark_present(members: DataFrame, rows: DataFrame, key: str, flag: str) -> Da
     )
 
 
-def words_of(rows: DataFrame, by: Sequence[str], ids: str) -> DataFrame:
+def words_of(rows: DataFrame, by: Sequence[str], ids: str, *aggregates: Column) -> DataFrame:
     """Per ``by`` group, each ``_word`` of 64 neighbouring ids and the ``_bits`` that are set."""
     bits = F.expr(f"bit_or(shiftleft(1L, int({ids} & 63))) AS _bits")
-    return rows.groupBy(*by, F.shiftright(ids, 6).alias("_word")).agg(bits)
+    return rows.groupBy(*by, F.shiftright(ids, 6).alias("_word")).agg(bits, *aggregates)

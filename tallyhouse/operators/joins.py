@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.distinct import words_of
 from tallyhouse.sizing import fingerprint, fits_broadcast, shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Written, materialize, write_scratch
 
 # At most this many keys are treated as hot, and each is spread over at most this many tasks.
 MAX_SPREAD = 1000
@@ -30,6 +30,8 @@ def lookup(
     *,
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    probe_with: Sequence[str] = (),
+    even: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds few rows per key, as a dimension does.
 
@@ -39,20 +41,21 @@ def lookup(
 
     ``how`` is "left", "inner", "left_semi" or "left_anti". ``keys_like`` is a table with the same
     keys as ``rows`` to look for hot ones in, where ``rows`` is costly to compute. A table's hot
-    keys are looked for once, however many joins ask.
+    keys are looked for once, however many joins ask, and in one pass with those of the columns
+    ``probe_with``. They are not looked for if the keys are known to be ``even``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     join = join_null_safe if nulls_match else type(rows).join
     if fits_broadcast(members):
         return join(rows, F.broadcast(members), keys, how)
 
-    spread = min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
-    key_hash = F.xxhash64(*keys)
-    probe = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    hot = _hot_keys(probe, spread)
+    probed = sorted({tuple(keys), *((name,) for name in probe_with)})
+    probe = (rows if keys_like is None else keys_like).select(*(F.xxhash64(*key) for key in probed))
+    hot = {} if even else _hot_keys(probe, _spread(rows))[probed.index(tuple(keys))]
     if not hot:
         return join(rows, hinted_by_size(members), keys, how)
 
+    key_hash = F.xxhash64(*keys)
     salts_of = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
     salt_count = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
     salts = F.sequence(F.lit(0), salt_count - 1)
@@ -70,31 +73,50 @@ def match_shared_ids(
     match: Callable[[DataFrame, DataFrame], DataFrame],
     *,
     keys_like: DataFrame | None = None,
+    mostly_new: bool = False,
+    match_even: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``match(rows, stored)``, which judges each row by the stored ones with its id in ``column``.
 
     If ``stored`` is too large to broadcast, the ids that both sides hold are found first, as bits.
     Only rows with those ids are shuffled; the others are matched against nothing, where they are.
     ``keys_like`` is a table with the same ids as ``rows``, where ``rows`` is costly to compute.
+
+    If the ids are ``mostly_new``, the few stored rows that have one are written aside, so that
+    ``stored`` is read only once. ``match_even`` stands in for ``match`` if the search for shared
+    ids has shown that none of them is hot among ``rows``.
     """
     if fits_broadcast(stored):
         return match(rows, stored)
-    shared = _shared_ids(rows if keys_like is None else keys_like, stored, column)
-    if not fits_broadcast(shared):
+    ids = _ids_of(rows if keys_like is None else keys_like, column)
+    if mostly_new:
+        ids = materialize(ids)
+        if fits_broadcast(ids):
+            stored = materialize(_by_ids(stored, ids, column, "left_semi"))
+        if fits_broadcast(stored):
+            return match(rows, stored)
+
+    shared = _shared_ids(ids, stored, column)
+    if not fits_broadcast(shared.rows):
         return match(rows, stored)
-    met = match(*(_by_ids(side, shared, column, "left_semi") for side in (rows, stored)))
-    return met.unionByName(match(_by_ids(rows, shared, column, "left_anti"), stored.limit(0)))
+    if match_even and shared.metrics["fullest"] * _spread(rows) <= shared.metrics["total"]:
+        match = match_even
+    met = match(*(_by_ids(side, shared.rows, column, "left_semi") for side in (rows, stored)))
+    return met.unionByName(match(_by_ids(rows, shared.rows, column, "left_anti"), stored.limit(0)))
 
 
 def narrowed_to_ids(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """All stored rows whose id in ``column`` is among ``rows``, found without shuffling them.
 
     Other stored rows stay too if they are few, or if those ids are too many to broadcast as bits.
+    ``stored`` is searched for the ids that it shares only if those of ``rows`` are too many.
     """
     if fits_broadcast(stored):
         return stored
-    shared = _shared_ids(rows, stored, column)
-    return _by_ids(stored, shared, column, "left_semi") if fits_broadcast(shared) else stored
+    ids = materialize(_ids_of(rows, column))
+    if not fits_broadcast(ids):
+        ids = _shared_ids(ids, stored, column).rows
+    return _by_ids(stored, ids, column, "left_semi") if fits_broadcast(ids) else stored
 
 
 def hinted_by_size(members: DataFrame) -> DataFrame:
@@ -116,12 +138,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _shared_ids(one: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The ``words_of`` the ids that both tables hold. Null counts as 0, so nulls can still meet."""
-    ids = (side.selectExpr(f"ifnull({column}, 0) AS id") for side in (one, other))
-    ours, theirs = (words_of(side, [], "id") for side in ids)
+def _ids_of(rows: DataFrame, column: str) -> DataFrame:
+    """The ``words_of`` the ids, each with its ``_rows``. Null counts as 0, so nulls can meet."""
+    ids = rows.selectExpr(f"ifnull({column}, 0) AS id")
+    return words_of(ids, [], "id", F.count("*").alias("_rows"))
+
+
+def _shared_ids(ids: DataFrame, stored: DataFrame, column: str) -> Written:
+    """The ``_ids_of`` a table that are stored too, with its rows in the fullest and all words."""
+    words = ids.union(_ids_of(stored, column).withColumn("_rows", F.lit(0))).groupBy("_word")
     both = F.expr("if(count(*) = 2, bit_and(_bits), 0) AS _bits")
-    return materialize(ours.union(theirs).groupBy("_word").agg(both).where("_bits != 0"))
+    return write_scratch(
+        words.agg(both, F.sum("_rows").alias("_rows")).where("_bits != 0"),
+        fullest=F.expr("ifnull(max(_rows), 0)"),
+        total=F.expr("ifnull(sum(_rows), 0)"),
+    )
 
 
 def _by_ids(rows: DataFrame, words: DataFrame, column: str, how: str) -> DataFrame:
@@ -130,10 +161,14 @@ def _by_ids(rows: DataFrame, words: DataFrame, column: str, how: str) -> DataFra
     return rows.join(F.broadcast(words), F.expr(is_set), how)
 
 
+def _spread(rows: DataFrame) -> int:
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SPREAD)
+
+
 @dataclass
 class _Finding:
     lock: Lock = field(default_factory=Lock)
-    hot_keys: dict[int, int] | None = None
+    hot_keys: list[dict[int, int]] | None = None
 
 
 @lru_cache(maxsize=256)
@@ -141,21 +176,23 @@ def _finding(keys: tuple[int, int], spread: int) -> _Finding:
     return _Finding()
 
 
-def _hot_keys(keys: DataFrame, spread: int) -> dict[int, int]:
-    """The values with over one ``spread``-th of the column ``key``, and how many salts each needs.
+def _hot_keys(keys: DataFrame, spread: int) -> list[dict[int, int]]:
+    """Per column, the values with over one ``spread``-th of it, and how many salts each needs.
 
     The salts follow a key's share, so all hot keys together add few copies of their members.
     """
     finding = _finding(fingerprint(keys), spread)
     with finding.lock:
         if finding.hot_keys is None:
-            tally = keys.sample(PROBE_FRACTION, seed=0).rollup("key").count()
+            sample, width = keys.sample(PROBE_FRACTION, seed=0), len(keys.columns)
+            values = sample.selectExpr("posexplode(array(*)) AS (place, key)")
+            tally = values.rollup("place", "key").count()
             frequent = tally.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"), "key")
-            counts = dict(frequent.take(spread + 1))
-            total = counts.pop(None, 0)
-            finding.hot_keys = {
-                key: min(SALTS_PER_SHARE * spread * count // total, spread)
-                for key, count in counts.items()
-                if count * spread >= total
-            }
+            counts = frequent.where("place IS NOT NULL").take(width * (spread + 1))
+            total = next((count for _, key, count in counts if key is None), 0)
+            hot = [{} for _ in range(width)]
+            for place, key, count in counts:
+                if key is not None and count * spread >= total:
+                    hot[place][key] = min(SALTS_PER_SHARE * spread * count // total, spread)
+            finding.hot_keys = hot
     return finding.hot_keys

@@ -20,8 +20,8 @@ from tallyhouse.operators.ordered import assign_keys, clustered
 from tallyhouse.plans.audited import Step, StepRun
 from tallyhouse.plans.errors import ErrorNumber, LoadRefused
 from tallyhouse.quality import rules
-from tallyhouse.schemas import FACT_GRAIN
-from tallyhouse.sources.tables import Table
+from tallyhouse.schemas import CREATE_DATE, FACT_GRAIN, ROW_HASH
+from tallyhouse.sources.tables import Span, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 FIRST_KEY = 101
@@ -101,7 +101,7 @@ def load_dimension(dimension: Dimension, source: Table, run: StepRun) -> None:
         return
 
     differing = changes.compare_members(
-        source.read(), stored, dimension.business_key, dimension.attributes, key
+        source.read(), stored, dimension.business_key, dimension.attributes, key, unique=True
     ).where(F.col("change") != changes.UNCHANGED)
     is_applied = f"change IN {dimension.applied}"
     is_new = F.col("change") == changes.NEW
@@ -145,14 +145,16 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
     if loaded == set(silver.paths):
         run.counts.rows_to_load = 0
         return
-    pending = source.read([path for path in silver.paths if path not in loaded])
-    unseen = match_shared_ids(
-        with_member_keys(pending, warehouse),
-        target.read_range("order_id", pending).select(*FACT_GRAIN),
-        "order_id",
-        partial(changes.absent_from, keys=FACT_GRAIN),
-        keys_like=pending,
-    )
+
+    def lacking(lines: DataFrame, stored: DataFrame) -> DataFrame:
+        keyed = with_member_keys(lines, warehouse, keys_like=pending)
+        return changes.absent_from(keyed, stored, FACT_GRAIN)
+
+    appended = [path for path in silver.paths if path not in loaded]
+    pending = source.read(appended).drop(ROW_HASH, CREATE_DATE)
+    span = _order_ids_since(source, silver_version(target))
+    nearby = target.read_range("order_id", pending, span).select(*FACT_GRAIN)
+    unseen = match_shared_ids(pending, nearby, "order_id", lacking, mostly_new=True)
     lines = conform(unseen, target.schema, "customer_id", "product_id")
     constraints = [*rules.CONSTRAINTS["orders"], *rules.FOREIGN_KEYS]
     with target.stage(lines, checks=row_check_metrics(constraints)) as delta:
@@ -168,10 +170,16 @@ def load_fact(warehouse: Warehouse, run: StepRun) -> None:
             append(in_order, inserted=delta.count)
 
 
-def with_member_keys(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_member_keys(
+    lines: DataFrame, warehouse: Warehouse, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the surrogate keys of each line's customer and product, null for an unknown id."""
-    keyed = lookup(lines, PRODUCTS.keys_in(warehouse), "product_id")
-    return lookup(keyed, CUSTOMERS.keys_in(warehouse), "customer_id", keys_like=lines)
+    probe = {
+        "keys_like": lines if keys_like is None else keys_like,
+        "probe_with": [dimension.business_key for dimension in DIMENSIONS],
+    }
+    keyed = lookup(lines, PRODUCTS.keys_in(warehouse), "product_id", **probe)
+    return lookup(keyed, CUSTOMERS.keys_in(warehouse), "customer_id", **probe)
 
 
 def silver_version(target: Table) -> int:
@@ -179,6 +187,13 @@ def silver_version(target: Table) -> int:
     return target.current.note.get("silver_version", 0)
 
 
+def _order_ids_since(orders: Table, version: int) -> Span | None:
+    """The span of the silver lines appended after ``version``, if each append has noted its own."""
+    numbers = range(version + 1, orders.current.number + 1)
+    noted = [orders.version(number).note.get("order_ids") for number in numbers]
+    return Span.covering([Span(*span) for span in noted]) if all(noted) else None
+
+
 def _enforce(offenders: Mapping[str, int]) -> None:
     if broken := {name: rows for name, rows in offenders.items() if rows}:
         number = ErrorNumber.KEY_REPEATED if "UNIQUE" in broken else ErrorNumber.VALUE_REQUIRED

@@ -14,7 +14,7 @@ from tallyhouse.plans import bronze, gold, silver
 from tallyhouse.plans.audited import Job, Step, StepRun
 from tallyhouse.plans.history import History
 from tallyhouse.schemas import ENTITIES, GOLD
-from tallyhouse.sources.backlog import split_backlog
+from tallyhouse.sources.backlog import Sent, split_backlog
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import Delivery, list_deliveries
 from tallyhouse.sources.warehouse import Warehouse
@@ -85,11 +85,11 @@ def run_backlog(
     backlog: Mapping[str, DataFrame],
     gold_tables: Collection[str] = GOLD,
     after_delivery: Callable[[int], None] | None = None,
-) -> None:
+) -> dict[int, dict[str, Sent]]:
     """Work off waiting deliveries, given per entity as bronze rows with a ``delivery_no``.
 
     Each delivery gets a silver job, then a gold job for the ``gold_tables``, if there are any.
-    After that, ``after_delivery`` is called with its number.
+    After that, ``after_delivery`` is called with its number. Returns the deliveries by number.
     """
     audit = warehouse.audit
     deliveries = dict(split_backlog(backlog))
@@ -103,6 +103,7 @@ def run_backlog(
                 _load_star(job, warehouse, gold_tables)
         if after_delivery:
             after_delivery(number)
+    return deliveries
 
 
 def run_fact_load(warehouse: Warehouse, verb: str, load: Callable[[StepRun], T]) -> T:

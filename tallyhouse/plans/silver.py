@@ -25,6 +25,7 @@ from tallyhouse.schemas import CREATE_DATE, LINE_VERSION, ROW_HASH
 from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.backlog import Sent
 from tallyhouse.sources.scratch import Written
+from tallyhouse.sources.tables import Span
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -83,7 +84,8 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
     """Append the line versions not seen before. One unreadable line refuses the whole delivery.
 
     Unreadable lines are staged too, seen or not, so that every line is converted only once. A
-    bronze version that has been appended cannot hold anything new, and is not read again.
+    bronze version that has been appended cannot hold anything new, and is not read again. Each
+    append notes the range of its order ids, which spares the fact's load a scan.
     """
     target = run.target
     run.counts.rows_in_source = sent.count
@@ -91,20 +93,37 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         run.counts.rows_to_load = 0
         return
 
-    def mark_seen(rows: DataFrame, known: DataFrame) -> DataFrame:
-        cleansed = cleanse_orders(rows)
-        return lookup(cleansed, known, LINE_VERSION, nulls_match=True, keys_like=sent.rows)
+    def mark_seen(rows: DataFrame, known: DataFrame, even: bool = False) -> DataFrame:
+        return lookup(
+            cleanse_orders(rows),
+            known,
+            LINE_VERSION,
+            nulls_match=True,
+            keys_like=sent.rows,
+            even=even,
+        )
 
     # The four numbers say as much as their hash in half the bytes.
     nearby = target.read_range("order_id", sent.rows, sent.span)
     stored = nearby.selectExpr(*LINE_VERSION, "true AS seen")
+    marked = match_shared_ids(
+        sent.spread(),
+        stored,
+        "order_id",
+        mark_seen,
+        keys_like=sent.rows,
+        match_even=partial(mark_seen, even=True),
+    )
     lines = (
-        match_shared_ids(sent.spread(), stored, "order_id", mark_seen, keys_like=sent.rows)
-        .where("seen IS NULL OR NOT converted")
+        marked.where("seen IS NULL OR NOT converted")
         .withColumns({ROW_HASH: row_hash(LINE_VERSION), CREATE_DATE: _load_time(run)})
         .transform(conform, target.schema, "converted")
     )
-    metrics = {"readable": F.count_if("converted"), "checks": row_check_metrics(CHECKS["orders"])}
+    metrics = {
+        "readable": F.count_if("converted"),
+        "checks": row_check_metrics(CHECKS["orders"]),
+        "order_ids": F.struct(*Span.of("order_id")),
+    }
     with target.stage(lines, **metrics) as delta:
         if unreadable := delta.count - delta.metrics["readable"]:
             raise LoadRefused(
@@ -115,7 +134,8 @@ def append_order_lines(sent: Sent, run: StepRun) -> None:
         if not delta.count:
             return
         _gate(run, delta)
-        run.publish(delta, replace_all=False, inserted=delta.count, bronze_version=sent.version)
+        note = {"bronze_version": sent.version, "order_ids": list(delta.metrics["order_ids"])}
+        run.publish(delta, replace_all=False, inserted=delta.count, **note)
 
 
 def _gate(run: StepRun, delta: Written) -> None:

@@ -21,19 +21,21 @@ def source_to_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """Which delivered order lines are missing from the star or out of date once all are loaded."""
     warehouse, backlog = Warehouse.temporary(spark), read_backlog(spark, data_dir)
     warehouse.clone_star(data_dir)
-    run_backlog(warehouse, backlog)
-    return trace_lines(warehouse, backlog["orders"])
+    deliveries = run_backlog(warehouse, backlog)
+    span = Span.covering([delivery["orders"].span for delivery in deliveries.values()])
+    return trace_lines(warehouse, backlog["orders"], span)
 
 
-def trace_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def trace_lines(warehouse: Warehouse, orders: DataFrame, span: Span | None = None) -> DataFrame:
     """One row per order and product among the bronze ``orders``, with how far it has come.
 
     A line is held against its latest sending: of its rows that convert and name a customer, that
     of the latest delivery, and within it the greatest. The ``status`` is UNREADABLE without one,
     NOT_LOADED if neither silver nor the fact has the line, STUCK_IN_SILVER if only silver has it,
     and else DIFFERS or MATCHED, with amounts compared to the cent. The warehouse is only read.
+    Giving the ``span`` of the order ids saves a scan of ``orders``.
     """
-    span = Span(*orders.agg(*Span.of("order_id")).first())
+    span = span or Span(*orders.agg(*Span.of("order_id")).first())
     is_sending = F.col("converted") & F.isnotnull("customer_id")
     sending = F.when(is_sending, F.struct("delivery_no", *_CONTENT)).alias("sent")
     delivered = cleanse_orders(orders.dropna(subset=_LINE)).select(*_LINE, "delivery_no", sending)
@@ -42,8 +44,9 @@ def trace_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     fact = warehouse.gold["fact_orders"].read_range("order_id", orders, span)
     # One late correction stretches the range over much history that no delivery names.
     lines = narrowed_to_ids(fact, orders, "order_id")
-    for dimension in DIMENSIONS:
-        lines = lookup(lines, dimension.keys_in(warehouse), dimension.surrogate_key, keys_like=fact)
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+    for dimension, key in zip(DIMENSIONS, keys):
+        lines = lookup(lines, dimension.keys_in(warehouse), key, keys_like=fact, probe_with=keys)
     stored = lines.select(*_LINE, F.struct(*_CONTENT).alias("stored"))
 
     # One grouping stands in for two joins, and thins out a much-repeated line before the shuffle.

@@ -6,7 +6,7 @@ and a running report keeps the state it started with. Of two writers at a time,
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -37,6 +37,13 @@ class Span(NamedTuple):
     def of(column: str) -> list[Column]:
         return [F.min(column), F.max(column), F.count("*")]
 
+    @classmethod
+    def covering(cls, spans: Sequence["Span"]) -> "Span":
+        """The span of all their rows together."""
+        ends = [end for span in spans for end in (span.lowest, span.highest) if end is not None]
+        rows = sum(span.rows for span in spans)
+        return cls(min(ends, default=None), max(ends, default=None), rows)
+
 
 @dataclass(frozen=True)
 class Version:

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import Collected, write_tables
+from tests.support import Collected, record_reads, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -73,6 +73,13 @@ def as_if_large(settings):
         yield
 
 
+@pytest.fixture
+def plans(spark, settings, monkeypatch):
+    """A list that gets the plan of each write and fetch in the test, with its paths in full."""
+    with settings({"spark.sql.maxMetadataStringLength": "10000"}):
+        yield record_reads(monkeypatch, spark)
+
+
 @pytest.fixture(scope="session")
 def results_ahead():
     return {}

@@ -130,6 +130,24 @@ def record_writes(monkeypatch):
     return plans
 
 
+def record_reads(monkeypatch, spark):
+    """Like ``record_writes``, with the plans of the results fetched on the way as well."""
+    plans, frames = record_writes(monkeypatch), type(spark.range(0))
+    collect = frames.collect
+
+    def collecting(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", collecting)
+    return plans
+
+
+def scans_of(plans, folder):
+    """How many scans in these plans read from a path that holds the text ``folder``."""
+    return sum("FileScan" in row and folder in row for plan in plans for row in plan.splitlines())
+
+
 def _executed_plan(result):
     plan = result._jdf.queryExecution().executedPlan()
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()

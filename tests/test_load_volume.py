@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators import changes, joins
 from tallyhouse.plans import silver
-from tallyhouse.plans.jobs import run_backlog
+from tallyhouse.plans.jobs import run_backlog, run_gold
 from tallyhouse.quality import deliveries, lineage
 from tallyhouse.sources.backlog import Sent, split_backlog
 from tallyhouse.sources.datasets import read_backlog
+from tallyhouse.sources.tables import Span
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import customer, final_plan, line, product, rows_of, write_tables
+from tests.support import customer, final_plan, line, product, rows_of, scans_of, write_tables
 
 
 def sent_line(order_id, product_id, delivery_no):
@@ -72,7 +73,8 @@ def test_the_fact_load_joins_only_orders_that_both_sides_hold(
     assert joined == [(2, 1), (2, 0)]
 
 
-def test_null_negative_and_repeated_ids_are_matched_as_ever(spark, many_lines):
+@pytest.mark.parametrize("mostly_new", [False, True])
+def test_null_negative_and_repeated_ids_are_matched_as_ever(spark, many_lines, mostly_new):
     def ids(*values):
         return spark.createDataFrame([(value,) for value in values], "order_id long")
 
@@ -80,10 +82,66 @@ def test_null_negative_and_repeated_ids_are_matched_as_ever(spark, many_lines):
         return changes.absent_from(rows, stored, ["order_id"], nulls_match=True)
 
     rows, stored = ids(None, 0, -1, -65, 63, 63, 2**62), ids(None, -1, -1, 127, 2**62)
-    found = joins.match_shared_ids(rows, stored, "order_id", absent)
+    found = joins.match_shared_ids(rows, stored, "order_id", absent, mostly_new=mostly_new)
     assert rows_of(found) == [(-65,), (0,), (63,), (63,)]
 
 
+def test_the_fact_load_reads_the_noted_range_once(spark, tmp_path, as_if_large, many_lines, plans):
+    data_dir = star_and_backlog(tmp_path, (2, 2, 1), (7, 1, 2))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.clone_star(data_dir)
+    run_backlog(warehouse, read_backlog(spark, data_dir), gold_tables=())
+    plans.clear()
+    run_gold(warehouse)
+    assert warehouse.gold["fact_orders"].current.row_count == 502
+    assert scans_of(plans, "fact_orders.parquet") == 1
+    assert any("LessThanOrEqual(order_id,7)" in plan for plan in plans)
+    assert not any("min(order_id" in plan for plan in plans)
+
+
+def test_silver_lines_without_a_noted_range_still_meet_the_fact(spark, tmp_path, as_if_large):
+    data_dir = star_and_backlog(tmp_path, (2, 1, 1), (7, 1, 1))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.clone_star(data_dir)
+    with warehouse.silver["orders"].stage(loaded(spark, data_dir).silver["orders"].read()) as lines:
+        warehouse.silver["orders"].append(lines)
+    run_gold(warehouse)
+    assert warehouse.gold["fact_orders"].current.row_count == 501
+
+
+def test_spans_without_ids_or_rows_widen_no_range():
+    assert Span.covering([Span(3, 9, 2), Span(), Span(rows=4), Span(-1, 0, 2)]) == (-1, 9, 8)
+    assert Span.covering([]) == Span()
+
+
+@pytest.mark.parametrize(
+    ("order_id", "expected"),
+    [("id", "even"), ("if(id % 5 = 0, 5, id)", "hot"), ("if(id % 5 = 0, NULL, id)", "hot")],
+)
+def test_the_search_for_shared_ids_tells_whether_one_is_hot(spark, many_lines, order_id, expected):
+    def marking(verdict):
+        return lambda rows, _: rows.withColumn("verdict", F.lit(verdict))
+
+    rows = spark.range(20_000).selectExpr(f"{order_id} AS order_id")
+    found = joins.match_shared_ids(
+        rows, rows, "order_id", marking("hot"), match_even=marking("even")
+    )
+    assert rows_of(found.groupBy("verdict").count()) == [(expected, 20_000)]
+
+
+def test_tracing_reads_a_large_backlog_and_the_fact_twice(
+    spark, tmp_path, monkeypatch, as_if_large, plans
+):
+    data_dir = star_and_backlog(tmp_path, (2, 1, 1), (None, 1, 2), (3, 1, 3), (3, 1, 3))
+    warehouse = loaded(spark, data_dir)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows, **_: "_bits" in rows.columns)
+    monkeypatch.setattr("tallyhouse.sources.tables.MAX_VALUES_TO_BROADCAST", 0)
+    plans.clear()
+    traced = lineage.trace_lines(warehouse, read_backlog(spark, data_dir)["orders"], Span(2, 3, 4))
+    assert rows_of(traced, "order_id", "status") == [(2, "DIFFERS"), (3, "NOT_LOADED")]
+    assert [scans_of(plans, f"{name}_orders.parquet") for name in ("raw", "fact")] == [2, 2]
+
+
 def test_tracing_leaves_out_the_orders_that_no_delivery_names(
     spark, tmp_path, monkeypatch, many_lines
 ):

@@ -52,6 +52,19 @@ def test_a_large_lookup_spreads_its_hot_keys(spark, as_if_large, skewed):
     assert largest_task(lookup(skewed, members, "key")) < 12_000
 
 
+def test_one_probe_finds_the_hot_keys_of_several_columns(spark, as_if_large, plans):
+    columns = {"first": "if(id % 3 = 0, 7, id)", "second": "if(id % 3 = 1, NULL, id)", "flat": "id"}
+    rows = spark.range(0, 60_000, 1, 32).selectExpr(*columns.values()).toDF(*columns)
+    joined = {
+        key: lookup(rows, spark.range(60_000).toDF(key), key, probe_with=list(columns))
+        for key in columns
+    }
+    assert len(plans) == 1
+    assert ["_salt" in final_plan(each) for each in joined.values()] == [True, True, False]
+    for each in joined.values():
+        assert max(Counter(each.select(F.spark_partition_id()).collect()).values()) < 15_000
+
+
 def test_a_small_lookup_shuffles_nothing(spark, skewed):
     plan = final_plan(lookup(skewed, spark.range(9).withColumnRenamed("id", "key"), "key"))
     assert "BroadcastHashJoin" in plan
