@@ -3,9 +3,10 @@
 The summary notes which versions of the three gold tables it reflects. A refresh takes out what
 the changed lines gave under those versions, and adds what they give now. A line has changed if it
 is new or rewritten, if its customer has moved to another country, or if its product was refiled.
+It carries its former labels along, so one pass over the changed lines gives both amounts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from tallyhouse.sources.warehouse import Warehouse
 _LABELS = {"dim_customers": "country", "dim_products": "category"}
 _GRAIN = ["order_month", *_LABELS.values()]
 _TOTALS = [name for name in MONTHLY_SALES.names if name not in _GRAIN]
+# The fact columns that the summary is made from.
+_KEYS = ["customer_key", "product_key"]
+_AMOUNTS = ["gross_sales", "net_sales", "profit"]
+# A line's ``change``: what it has done to the number of fact lines since the last refresh.
+_ADDED, _KEPT, _REMOVED = 1, 0, -1
 
 # The folders of each gold table at one time.
 State = Mapping[str, list[str]]
@@ -62,49 +68,69 @@ def refresh_monthly_sales(warehouse: Warehouse) -> None:
     replaced = [path for name, paths in then.items() for path in set(paths) - set(now[name])]
 
     if then and all(Folder(warehouse.spark, path).exists() for path in replaced):
-        parts = [summary.read(), *_changes(warehouse, then, now)]
+        parts = [summary.read(), _summarize(warehouse, _changes(warehouse, then, now), now)]
     else:
-        parts = [_summarize(warehouse, gold["fact_orders"].read(), now)]
+        parts = [_summarize(warehouse, _lines(warehouse, now["fact_orders"], _ADDED), now)]
     groups = stack(parts).groupBy(*_GRAIN).agg(*(F.sum(name).alias(name) for name in _TOTALS))
     with summary.stage(conform(groups.where("total_lines > 0"), summary.schema)) as staged:
         summary.replace(staged, **versions)
 
 
-def _changes(warehouse: Warehouse, then: State, now: State) -> list[DataFrame]:
-    """The totals that the changed lines give now, and the negated ones that they gave then."""
-    fact = warehouse.gold["fact_orders"]
+def _changes(warehouse: Warehouse, then: State, now: State) -> DataFrame:
+    """The lines that were added, removed or relabelled, each once."""
     before, after = set(then["fact_orders"]), set(now["fact_orders"])
-    restated = _relabelled(warehouse, fact.read(sorted(before & after)), then, now)
-    gained = _summarize(warehouse, restated.union(fact.read(sorted(after - before))), now)
-    lost = _summarize(warehouse, restated.union(fact.read(sorted(before - after))), then)
-    return [gained, lost.withColumns({name: -F.col(name) for name in _TOTALS})]
+    kept = _lines(warehouse, before & after, _KEPT)
+    removed = _lines(warehouse, before - after, _REMOVED)
+    added = _lines(warehouse, after - before, _ADDED)
+    return stack([_relabelled(warehouse, kept.union(removed), then, now), added])
 
 
 def _relabelled(warehouse: Warehouse, lines: DataFrame, then: State, now: State) -> DataFrame:
-    """The lines whose country or category has changed. If no member's has, none is read."""
-    marked, is_changed = lines, F.lit(False)
+    """The lines that are removed or have a new country or category, with their former one.
+
+    If no member has a new one, no kept line is read.
+    """
+    marked, is_changed = lines, F.col("change") == _REMOVED
     for name, label in _LABELS.items():
         if then[name] == now[name]:
             continue
         current, former = _labels(warehouse, name, now), _labels(warehouse, name, then)
-        key = current.columns[0]
-        both = current.join(former.toDF(key, "former"), key, "left")
-        changed = write_scratch(both.where(f"{label} IS DISTINCT FROM former").select(key))
+        key, was = current.columns[0], f"former_{label}"
+        both = current.join(former.toDF(key, was), key, "left")
+        changed = write_scratch(both.where(f"{label} IS DISTINCT FROM {was}").select(key, was))
         if changed.count:
             flags = changed.rows.withColumn(f"new_{label}", F.lit(True))
-            marked = lookup(marked, flags, key, keys_like=lines)
+            marked = lookup(marked, flags, key, keys_like=lines, probe_with=_KEYS)
             is_changed |= F.col(f"new_{label}")
-    if marked is lines:
-        return lines.limit(0)
-    return materialize(marked.where(is_changed).select(lines.columns))
+    return lines.where(is_changed) if marked is lines else materialize(marked.where(is_changed))
 
 
 def _summarize(warehouse: Warehouse, lines: DataFrame, state: State) -> DataFrame:
+    """What the lines add to the groups they are in, and take from those they were in."""
     labelled = lines.withColumn("order_month", F.expr(PERIODS["month_start"]))
     for name in _LABELS:
         members = _labels(warehouse, name, state)
-        labelled = lookup(labelled, members, members.columns[0], keys_like=lines)
-    return labelled.groupBy(*_GRAIN).agg(*summed(*_TOTALS))
+        labelled = lookup(labelled, members, members.columns[0], keys_like=lines, probe_with=_KEYS)
+    signs = F.expr(f"explode(if(change = {_KEPT}, array({_ADDED}, {_REMOVED}), array(change)))")
+    as_counted = {
+        label: F.expr(f"if(sign < 0 AND new_{label}, former_{label}, {label})")
+        for label in _LABELS.values()
+        if f"new_{label}" in lines.columns
+    }
+    totals = summed(*(f"total_{name}" for name in ("quantity", *_AMOUNTS)))
+    return (
+        labelled.withColumn("sign", signs)
+        .withColumns(as_counted)
+        .withColumn("quantity", F.expr("sign * bigint(quantity)"))
+        .withColumns({name: F.expr(f"if(sign < 0, -{name}, {name})") for name in _AMOUNTS})
+        .groupBy(*_GRAIN)
+        .agg(F.sum("sign").alias("total_lines"), *totals)
+    )
+
+
+def _lines(warehouse: Warehouse, paths: Iterable[str], change: int) -> DataFrame:
+    lines = warehouse.gold["fact_orders"].read(sorted(paths))
+    return lines.select(*_KEYS, "order_date", "quantity", *_AMOUNTS, F.lit(change).alias("change"))
 
 
 def _labels(warehouse: Warehouse, dimension: str, state: State) -> DataFrame:

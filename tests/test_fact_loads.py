@@ -9,7 +9,16 @@ from tallyhouse.plans.quarantine import load_with_quarantine
 from tallyhouse.schemas import BACKLOG
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import customer, frame, line, product, rows_of, write_delivery, write_tables
+from tests.support import (
+    customer,
+    frame,
+    line,
+    product,
+    rows_of,
+    scans_of,
+    write_delivery,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -137,3 +146,37 @@ def test_the_monthly_summary_follows_a_move_and_a_correction(
     assert rows_of(summary.read(), "country", "total_lines", "total_profit") == [("France", 2, 8)]
     refresh_monthly_sales(warehouse)
     assert summary.current.number == 2
+
+
+def test_a_refresh_labels_the_changed_lines_in_one_pass(spark, warehouse, as_if_large, plans):
+    refresh_monthly_sales(warehouse)
+    assert scans_of(plans, "fact_orders.parquet") == 2
+    moved = [(1, "First1", "Last1", None, None, "France", None, 1)]
+    jobs.run_backlog(warehouse, {"customers": frame(spark, moved, BACKLOG["raw_customers"])})
+    plans.clear()
+    refresh_monthly_sales(warehouse)
+    assert [scans_of(plans, f"{name}.parquet") for name in warehouse.gold] == [1, 1, 1]
+
+
+def test_the_monthly_summary_follows_null_labels_and_odd_lines(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, tmp_path)
+
+    def refreshed(**tables):
+        for name, rows in tables.items():
+            table = warehouse.gold[name]
+            with table.stage(frame(spark, rows, table.schema)) as staged:
+                table.replace(staged)
+        refresh_monthly_sales(warehouse)
+        return rows_of(warehouse.monthly_sales.read(), "country", "category", "total_lines")
+
+    assert refreshed(
+        dim_customers=[customer(1), customer(2, None)],
+        dim_products=[product(1)],
+        fact_orders=[line(1), line(1), line(2, 2), line(3, 3), line(4, None, None)],
+    ) == [(None, None, 1), (None, "Furniture", 2), ("Italy", "Furniture", 2)]
+    assert refreshed(
+        dim_customers=[customer(1, None), customer(2, "France"), customer(3, "France")],
+        dim_products=[product(1, "Technology")],
+    ) == [(None, None, 1), (None, "Technology", 2), ("France", "Technology", 2)]
+    assert refreshed(fact_orders=[line(2, 2)]) == [("France", "Technology", 1)]
+    assert refreshed(dim_products=[product(1)], fact_orders=[]) == []
