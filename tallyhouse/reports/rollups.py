report_pack_publish: keep the rollups at the grains that reports use

Symptom: Eight breakdowns each reread sums by product and month, a table half as long as the fact, and four reshuffled id sets that were already at their grain.
Evidence: The event log of the profiler on the large input shows 45,104,702 rows read in 54 scans and 118 stages, and 849 MB shuffled; those sums had 962,000 rows.
Fix: One pass gives the sums by product and year and the sums by month, id sets at a report's own grain are counted as they are, and one probe covers both member keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1602 -> 1537 s, shuffle 9.07 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 616 -> 616 MB; at 6 GB of input CPU 8277 -> 6832 s, shuffle 50.29 -> 30.77 GB, spill 14.83 -> 10.49 GB, read 27.31 -> 18.19 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 1611 -> 1544 MB; with hot keys, at 1 GB of input CPU 1780 -> 1067 s, shuffle 8.76 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.89 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 616 -> 616 MB.

@@ -30,6 +30,7 @@ YEAR = ("order_date_year",)
 MONTH = (*YEAR, "month_name")
 # A product name, with the key of its group standing in for the long text.
 KEYED_PRODUCT = (*SUB_CATEGORY, "group_key")
+_MEMBER_KEYS = ("customer_key", "product_key")
 
 
 class Rollups:
@@ -42,26 +43,35 @@ class Rollups:
         names = keyed_groups(products, PRODUCT).drop("is_alone")
         products = materialize(lookup(products, names, PRODUCT, nulls_match=True))
 
-        def sums(members: DataFrame, *periods: str) -> DataFrame:
+        per_customer = lines.groupBy("customer_key").agg(*whole_sums(SUMS))
+        # Sums by product and month would be nearly as many as the lines, and no report needs them.
+        per_product_or_month = lines.groupingSets(
+            [["product_key", *YEAR], MONTH], "product_key", *MONTH
+        ).agg(*whole_sums(SUMS), (F.grouping("product_key") == 1).alias("is_month"))
+
+        def sums(per_member: DataFrame, members: DataFrame, *periods: str) -> DataFrame:
             key, *attributes = members.columns
-            per_member = lines.groupBy(key, *periods).agg(*whole_sums(SUMS))
             return per_member.join(members, key, "left").groupBy(*attributes, *periods).agg(
                 *rolled_up(SUMS)
             )
 
         def words(members: DataFrame | None, *by: str) -> DataFrame:
-            labelled = lines if members is None else lookup(lines, members, members.columns[0])
+            labelled = lines
+            if members is not None:
+                labelled = lookup(lines, members, members.columns[0], probe_with=_MEMBER_KEYS)
             return id_words(labelled, by, DISTINCT_COUNTS)
 
         tables = [
-            partial(sums, places),
-            partial(sums, products, *MONTH),
+            partial(sums, per_customer, places),
+            partial(sums, per_product_or_month, products, *MONTH, "is_month"),
             partial(words, places, *CITY),
             partial(words, None, *MONTH),
             partial(words, products.drop("product_name"), *KEYED_PRODUCT, *YEAR),
         ]
         written = side_by_side(star.spark, [partial(_written, table) for table in tables])
-        self._sums, self._words = written[:2], written[2:]
+        by_city, by_period, *self._words = written
+        by_month = by_period.where("is_month").select(*MONTH, *SUMS)
+        self._sums = [by_city, by_month, by_period.where("NOT is_month").drop("month_name")]
         self._words.insert(-1, materialize(merge_words(self._words[-1], [*SUB_CATEGORY, *YEAR])))
 
     def summarize(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -72,9 +82,15 @@ class Rollups:
             for tables in (self._sums, self._words)
         )
         totals = sums.groupBy(*dict.fromkeys([*grain, *by])).agg(*rolled_up(SUMS))
-        counts = count_words(merge_words(words, grain), grain, DISTINCT_COUNTS)
+        counts = count_words(_at_grain(words, grain), grain, DISTINCT_COUNTS)
         return merge_on(grain, [totals, counts]).select(*by, *map(measure, measures))
 
 
+def _at_grain(words: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The words of each group. Those that were written at this very grain need no merging."""
+    written_at = {name for name in words.columns if not name.startswith("_")}
+    return words if written_at == set(grain) else merge_words(words, grain)
+
+
 def _written(table: partial[DataFrame]) -> DataFrame:
     return materialize(table())

@@ -1,6 +1,7 @@
 """The plans have the shapes that let them scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,10 +11,20 @@ from tallyhouse.operators import joins
 from tallyhouse.operators.cleansing import cleanse_orders
 from tallyhouse.quality.deliveries import gold_constraint_precheck
 from tallyhouse.reports import audit, customers, kpis, magnitude, pack, ranking, scorecards, top
+from tallyhouse.reports.rollups import Rollups
 from tallyhouse.reports.subtotals import hierarchy_subtotals
 from tallyhouse.sources.backlog import Sent, split_backlog
 from tallyhouse.sources.datasets import Star, read_table
-from tests.support import assert_same_rows, final_plan
+from tests.support import (
+    assert_same_rows,
+    customer,
+    final_plan,
+    line,
+    product,
+    rows_of,
+    scans_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -89,6 +100,36 @@ def test_the_packs_rolled_up_breakdowns_equal_the_direct_ones(spark, awkward_dir
         assert_same_rows(published.read(name).collect(), direct.collect())
 
 
+def test_the_rollups_are_no_finer_than_needed_and_not_merged_again(
+    spark, tmp_path, as_if_large, plans
+):
+    monthly = [line(month, on=date(2024, month, 1)) for month in range(1, 13)]
+    lines = [each | {"product_key": key} for each in monthly for key in range(5)]
+    folder = write_tables(tmp_path, dim_products=map(product, range(5)), fact_orders=lines)
+    rollups = Rollups(Star(spark, folder))
+    assert scans_of(plans, "fact_orders.parquet") == 6
+    assert [table.count() for table in rollups._sums] == [1, 12, 5]
+    yearly = magnitude.BREAKDOWNS["magnitude_product_year"]
+    plan = final_plan(rollups.summarize(yearly.by, yearly.measures))
+    assert not re.search("Exchange hashpartitioning.*_word", plan)
+
+
+def test_the_rollups_count_null_keys_null_dates_and_repeated_lines_once_each(spark, tmp_path):
+    lines = [line(1), line(1), line(2, None, None), line(3, 9, 9, on=None, days=None)]
+    members = {"dim_customers": [customer(1)], "dim_products": [product(1)]}
+    rollups = Rollups(Star(spark, write_tables(tmp_path, fact_orders=lines, **members)))
+
+    def by(*names):
+        return rows_of(rollups.summarize(names, ["total_lines", "total_orders"]))
+
+    assert by("order_date_year", "month_name") == [(None, None, 1, 1), (2024, "January", 3, 2)]
+    assert by("category", "order_date_year") == [
+        (None, None, 1, 1),
+        (None, 2024, 1, 1),
+        ("Furniture", 2024, 2, 1),
+    ]
+
+
 def test_product_leaders_drop_the_losers_before_the_shuffle(spark, data_dir):
     plan = final_plan(ranking.rank_product_leaders(spark, data_dir))
     assert re.search("WindowGroupLimit .*, 1, Partial", plan)
